@@ -1,12 +1,12 @@
-"""Sums and ratios of money."""
+"""Sums of money."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The two columns that hold an amount which will be added to a total and later taken back.
-REVERSIBLE_AMOUNT = {"amount_exact": "decimal(38, 6)", "amount_rest": "double"}
+# A count of orders and their amount, to which orders are added and from which they are taken back.
+TALLY = {"order_count": "bigint", "amount_exact": "decimal(38, 6)", "amount_rest": "double"}
 
 
 def sum_or_zero(value: Column | str) -> Column:
@@ -14,17 +14,26 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0.0))
 
 
-def reversible_amount(amount: Column) -> list[Column]:
-    """Split an amount into a decimal and the rest, usually 0, that the decimal cannot hold.
+def tally(amount: str, sign: str) -> list[Column]:
+    """What one order contributes to a `TALLY`, where the SQL `sign` gives 1 or -1.
 
-    A running total of doubles drifts when amounts are added and taken back, and one mistyped
-    giant wipes out its low digits for good. Summing these two parts separately does neither.
+    A running total of doubles drifts when amounts are added and taken back, and one mistyped giant
+    wipes out its low digits for good. So the amount is split into a decimal and the rest, usually
+    0, that the decimal cannot hold, and the two are summed separately.
     """
-    amount = F.coalesce(amount, F.lit(0.0))
-    exact = F.coalesce(amount.try_cast("decimal(24, 6)"), F.lit(0))
-    return [exact.alias("amount_exact"), (amount - exact.cast("double")).alias("amount_rest")]
+    exact = f"zeroifnull(try_cast({sign} * {amount} AS decimal(24, 6)))"
+    return [
+        F.expr(sign).alias("order_count"),
+        F.expr(f"{exact} AS amount_exact"),
+        F.expr(f"zeroifnull({sign} * {amount}) - CAST({exact} AS double) AS amount_rest"),
+    ]
 
 
-def reversible_total() -> Column:
-    """The amount that the summed parts of `reversible_amount` stand for."""
+def summed_tally() -> list[Column]:
+    """The aggregates that add up the tallies of a group."""
+    return [F.sum(column).cast(type_).alias(column) for column, type_ in TALLY.items()]
+
+
+def tallied_amount() -> Column:
+    """The amount that a tally stands for."""
     return F.expr("CAST(amount_exact AS double) + amount_rest")

@@ -25,7 +25,9 @@ def as_double(text: str) -> str:
 
 def as_boolean(text: str) -> str:
     """true, false, 1 or 0, whether it was sent bare or quoted."""
-    return f"CASE WHEN {text} IN ('true', '1') THEN true WHEN {text} IN ('false', '0') THEN false END"
+    return f"""CASE
+        WHEN {text} IN ('true', '1') THEN true
+        WHEN {text} IN ('false', '0') THEN false END"""
 
 
 def wall_time(text: str) -> str:

@@ -66,12 +66,19 @@ def one_object(text: str, type_: str) -> str:
     )
 
 
-def may_be_respelled(values: Sequence[str]) -> str:
-    """Whether the quick pass may have altered any of these strings or arrays of strings."""
+def may_be_respelled(text: str, values: Sequence[str]) -> str:
+    """Whether the quick pass over `text` may have altered any of these strings or string arrays.
+
+    It rewrites fractions and exponents, escapes characters beyond U+FFFF, and turns -0 into 0.
+    """
+    may_hold_zero = "contains(joined, ',0,') OR contains(joined, '},') OR contains(joined, '],')"
     return let(
         "joined",
-        f"concat_ws(',', {', '.join(values)})",
-        rf"joined RLIKE r'{_DECIMAL_POINT}' OR contains(joined, r'\uD')",
+        f"concat_ws(',', '', {', '.join(values)}, '')",
+        rf"""joined RLIKE r'{_DECIMAL_POINT}'
+             OR contains(joined, '"Infinity"') OR contains(joined, '"-Infinity"')
+             OR contains(joined, r'\uD')
+             OR (({may_hold_zero}) AND {text} RLIKE r'-0[\s,}}\]]')""",
     )
 
 
@@ -120,9 +127,18 @@ def is_array_or_absent(tagged: str) -> str:
     return f"({tagged} IS NULL OR {tagged} = 'null|' OR startswith({tagged}, '['))"
 
 
-def elements(tagged: str) -> str:
-    """The tagged elements of a tagged array, or NULL for any other value."""
-    return f"IF(startswith({tagged}, '['), from_json({tagged}, 'array<string>'), NULL)"
+def objects(tagged: str, names: Sequence[str]) -> str:
+    """A tagged array as structs of plain strings, null for each element that is no object.
+
+    Any other value than an array gives NULL.
+    """
+    members = let(
+        "object",
+        f"IF(startswith(item, '{{'), from_json(item, '{struct_of_strings(names)}'), NULL)",
+        members_as_strings("object", names),
+    )
+    items = f"IF(startswith({tagged}, '['), from_json({tagged}, 'array<string>'), NULL)"
+    return f"transform({items}, item -> {members})"
 
 
 def spaced_members(text: str) -> str:

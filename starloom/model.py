@@ -50,6 +50,8 @@ class Entity:
     fields: tuple[Field, ...]
     # Fields that feed other tables than the entity's own.
     extra_fields: tuple[Field, ...] = ()
+    # The fields of one line, if the entity's records have a list of lines.
+    line_fields: tuple[Field, ...] = ()
     # False if the source always lists the entity whole, so that no watermark applies.
     incremental: bool = True
 
@@ -138,6 +140,20 @@ STOCKS = Entity(
     incremental=False,
 )
 
+# The member of an order that lists its lines, and the fields of one line.
+LINE_LIST = "sale_order_product_mappings"
+LINE_FIELDS = (
+    Field("id", "order_item_id"),
+    Field("product_code", "product_code"),
+    Field("amount", "quantity", DOUBLE),
+    Field("price", "unit_price", DOUBLE),
+    Field("discount", "discount_amount", DOUBLE),
+    Field("tax", "tax_amount", DOUBLE),
+    Field("total", "total_amount", DOUBLE),
+    Field("is_promotion", "is_promotion", BOOLEAN),
+)
+LINE_COLUMNS = tuple(field.column for field in LINE_FIELDS)
+
 ORDERS = Entity(
     "sale_orders",
     "fact_sale_orders",
@@ -155,21 +171,10 @@ ORDERS = Entity(
         MODIFIED_DATE,
     ),
     extra_fields=(Field("recorded_sale_users_name", "employee_name"),),
+    line_fields=LINE_FIELDS,
 )
 
-# The member of an order that lists its lines, and the fields of one line.
-LINE_LIST = "sale_order_product_mappings"
-LINE_FIELDS = (
-    Field("id", "order_item_id"),
-    Field("product_code", "product_code"),
-    Field("amount", "quantity", DOUBLE),
-    Field("price", "unit_price", DOUBLE),
-    Field("discount", "discount_amount", DOUBLE),
-    Field("tax", "tax_amount", DOUBLE),
-    Field("total", "total_amount", DOUBLE),
-    Field("is_promotion", "is_promotion", BOOLEAN),
-)
-LINE_COLUMNS = tuple(field.column for field in LINE_FIELDS)
+ORDER_AMOUNTS = ("total_amount", "total_discount", "total_vat")
 
 ENTITIES = (CONTACTS, CUSTOMERS, PRODUCTS, ORDERS, STOCKS)
 ENTITY_NAMES = [entity.name for entity in ENTITIES]

@@ -25,29 +25,41 @@ def one_row_each(counts: DataFrame, column: str, names: Sequence[str]) -> DataFr
     return wanted.toDF(column).join(counts, column, "left").fillna(0)
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """The first row of each key in the given order.
+def top_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column], count: int
+) -> DataFrame:
+    """The first `count` rows of each key in the given order, with their `place` from 1.
 
-    Spark applies the limit of one on both sides of the shuffle, so however many versions a key
-    has, each input partition sends only one of them.
+    Spark applies the limit on both sides of the shuffle, so however many rows a key has, each
+    input partition sends only `count` of them.
     """
-    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("place", place).where(f"place <= {count}")
+
+
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The first row of each key in the given order."""
+    return top_per_key(rows, key, order, 1).drop("place")
 
 
-def delete_matching(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows whose `column` has a value that the batch lacks. Null matches nothing."""
-    return stored.join(batch.select(column), column, "left_anti").select(stored.columns)
+def delete_matching(stored: DataFrame, values: DataFrame) -> DataFrame:
+    """The stored rows that match no row of `values` in its columns. Null matches nothing."""
+    return stored.join(values, values.columns, "left_anti").select(stored.columns)
 
 
-def upsert(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Replace stored rows by the batch's, and add its new keys. The batch has one row per key."""
-    return delete_matching(stored, batch, key).unionByName(batch.select(stored.columns))
+def upsert(stored: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
+    """Replace stored rows by the batch's, and add its new keys.
+
+    The batch has one row per key. A key may have null parts, as the key of a group does.
+    """
+    keys = batch.selectExpr(*(f"{column} AS _{column}" for column in key))
+    same_key = F.expr(" AND ".join(f"{column} <=> _{column}" for column in key))
+    return stored.join(keys, same_key, "left_anti").unionByName(batch.select(stored.columns))
 
 
 def unseen_rows(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows that an insert-or-ignore adds: those of the batch whose key is not stored."""
-    return delete_matching(batch, stored, key).select(stored.columns)
+    return delete_matching(batch.select(stored.columns), stored.select(key))
 
 
 def upsert_columns(
@@ -70,20 +82,13 @@ def upsert_if_newer(stored: DataFrame, batch: DataFrame, key: str, version: str)
     return pairs.selectExpr(f"IF({replaces}, new, old) AS merged").select("merged.*")
 
 
-def replace_children(
-    stored: DataFrame, parents: DataFrame, children: DataFrame, parent_key: str
-) -> DataFrame:
-    """Give each of `parents` exactly its rows in `children`, which may be none at all."""
-    return delete_matching(stored, parents, parent_key).unionByName(children.select(stored.columns))
-
-
-def pair_by_key(old: DataFrame, new: DataFrame, key: Sequence[str], how: str = "full") -> DataFrame:
+def pair_by_key(old: DataFrame, new: DataFrame, key: list[str], how: str = "full") -> DataFrame:
     """Match two versions of a table: the key, and each side's row as the struct `old` or `new`.
 
     A struct is null where its side lacks the key. Both have the columns of `old`.
     """
     row = F.struct(*old.columns)
-    return old.select(*key, row.alias("old")).join(new.select(*key, row.alias("new")), list(key), how)
+    return old.select(*key, row.alias("old")).join(new.select(*key, row.alias("new")), key, how)
 
 
 def add_missing_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:

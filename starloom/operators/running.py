@@ -46,3 +46,16 @@ def running_totals(
     return ranged.join(offsets, "_range").select(
         *rows.columns, *running, *(f"total_{name}" for name in values)
     )
+
+
+def rank_descending(rows: DataFrame, group: Sequence[str], score: Column) -> DataFrame:
+    """Add `rank`: 1 plus the number of rows in the group with a greater `score`.
+
+    Neither the group nor the score may be null. Rows that tie are counted, not sorted.
+    """
+    scored = checkpointed(rows.withColumn("_score", score))
+    ties = scored.groupBy(*group, "_score").agg(F.count("*").alias("tied"))
+    ranks = running_totals(ties, group, [F.desc("_score")], {"tied": F.col("tied")}).selectExpr(
+        *group, "_score", "running_tied - tied + 1 AS rank"
+    )
+    return scored.join(ranks, [*group, "_score"]).select(*rows.columns, "rank")

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.model import DIM_EMPLOYEES, DIM_PRODUCTS, PRODUCTS, REJECTS, Entity
-from starloom.operators.merge import delete_matching, first_per_key, upsert
+from starloom.operators.merge import first_per_key
 from starloom.operators.partitioning import splittable
 from starloom.plans import rejects
-from starloom.session import checkpointed, run_together
+from starloom.session import run_together
 from starloom.sources.records import newest_records, parse_records
 from starloom.sources.warehouse import Transaction
 
@@ -21,14 +21,14 @@ def load_dimension(changes: Transaction, entity: Entity, staged: DataFrame) -> D
 
     Returns the parsed records, which are computed only once.
     """
-    records = checkpointed(parse_records(staged, entity))
+    records = changes.spool(parse_records(staged, entity))
 
     def merge_winners() -> None:
-        winners = newest_records(records, entity)
+        winners = newest_records(records.drop("record"), entity)
         if entity is PRODUCTS:
-            _upsert_products(changes, checkpointed(winners.drop("record")))
+            _upsert_products(changes, winners)
         else:
-            changes.upsert(entity.table, checkpointed(winners.select(entity.table.columns)))
+            changes.upsert(entity.table, winners)
 
     run_together(
         changes.spark,
@@ -40,47 +40,42 @@ def load_dimension(changes: Transaction, entity: Entity, staged: DataFrame) -> D
 
 def _upsert_products(changes: Transaction, winners: DataFrame) -> None:
     """Order lines refer to products by code, so a winner may not take another product's code."""
-    contested = checkpointed(contested_products(changes.read(DIM_PRODUCTS), winners))
+    judged = changes.spool(flag_contested(changes.read(DIM_PRODUCTS), winners))
     run_together(
         changes.spark,
-        lambda: changes.upsert(DIM_PRODUCTS, delete_matching(winners, contested, "product_id")),
-        lambda: changes.append(REJECTS, rejects.as_contested_code(contested)),
+        lambda: changes.upsert(DIM_PRODUCTS, judged.where("NOT is_contested")),
+        lambda: changes.append(REJECTS, rejects.as_contested_code(judged.where("is_contested"))),
     )
 
 
-def contested_products(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """The winners that move to a code which another stored product or winner has."""
+def flag_contested(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """Add `is_contested`: the winner moves to a code that another stored product or winner has."""
     claim = ["product_id", "product_code"]
     shared_codes = (
         stored.select(claim)
         .union(winners.select(claim))
         .groupBy("product_code")
-        .agg((F.count_distinct("product_id") > 1).alias("is_shared"))
+        .agg(F.expr("min(product_id) != max(product_id) AS is_shared"))
         .where("is_shared")
     )
-    return winners.join(splittable(shared_codes), "product_code", "left_semi").join(
-        stored.select(claim), claim, "left_anti"
+    return (
+        winners.join(stored.selectExpr("product_id", "product_code AS held"), "product_id", "left")
+        .join(splittable(shared_codes), "product_code", "left")
+        .selectExpr(
+            *winners.columns, "is_shared IS TRUE AND NOT product_code <=> held AS is_contested"
+        )
     )
 
 
-def product_codes_after_load(stored: DataFrame, staged: DataFrame) -> DataFrame:
-    """The ids and codes that the product dimension would hold after a load, without writing it."""
-    stored = stored.select("product_id", "product_code")
-    records = parse_records(staged, PRODUCTS, stored.columns)
-    winners = checkpointed(newest_records(records, PRODUCTS).select(stored.columns))
-    accepted = delete_matching(winners, contested_products(stored, winners), "product_id")
-    return upsert(stored, checkpointed(accepted), "product_id")
-
-
 def employee_aggregates() -> list[Column]:
     """Over a group of order records: the latest name given for the employee, and the latest time.
 
     A record without a name or without a time never decides the name. Ties take the greatest name.
     """
     named = "employee_name IS NOT NULL AND modified_date IS NOT NULL"
-    latest = f"max(struct(modified_date, employee_name)) FILTER (WHERE {named})"
+    latest = f"max(IF({named}, struct(modified_date, employee_name), NULL))"
     return [
-        F.expr(f"({latest}).employee_name AS employee_name"),
+        F.expr(f"{latest}.employee_name AS employee_name"),
         F.max("modified_date").alias("modified_date"),
     ]
 
@@ -97,5 +92,5 @@ def derive_employees(orders: DataFrame) -> DataFrame:
 
 
 def load_employees(changes: Transaction, orders: DataFrame) -> None:
-    """Upsert the sales staff of parsed order records. The CRM has no listing of its own for them."""
-    changes.upsert(DIM_EMPLOYEES, checkpointed(derive_employees(orders)))
+    """Upsert the sales staff of parsed order records. The CRM has no listing of them."""
+    changes.upsert(DIM_EMPLOYEES, derive_employees(orders))

@@ -1,8 +1,12 @@
-"""The extract half of a run: from pulled pages to one staged batch per entity."""
+"""The extract half of a run: from pulled pages to one staged batch per entity.
+
+A *cutoff* is a column that gives, for the `entity` of a row, the last instant that counts as old.
+Where it is null nothing is old, and an undated record never is.
+"""
 
 from __future__ import annotations
 
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -13,67 +17,69 @@ from starloom.model import ENTITIES, ENTITY_NAMES, REJECTS, STRING, TIMESTAMP, E
 from starloom.operators.merge import one_row_each
 from starloom.plans.watermarks import watermark_of
 from starloom.session import run_together
-from starloom.sources.pages import open_pages, page_elements
+from starloom.sources.pages import element_texts, open_pages, page_fault
 from starloom.sources.records import across_entities
 from starloom.sources.warehouse import Snapshot, Transaction
 
 
-def behind_watermark(watermarks: DataFrame) -> Column:
-    """What makes a record old for a daily run: it was modified at or before its watermark."""
-    return _is_old(F.col("modified_at") <= watermark_of(watermarks, F.col("entity")))
+def watermark_cutoff(watermarks: DataFrame) -> Column:
+    """The cutoff of a daily run, which takes what changed after the watermark."""
+    return _if_incremental(watermark_of(watermarks, F.col("entity")))
 
 
-def before_day(start: date) -> Column:
-    """What makes a record old for a backfill: it was modified before `start` began in UTC."""
-    return _is_old(F.col("modified_at") < timestamp_literal(datetime.combine(start, time.min)))
+def backfill_cutoff(start: date) -> Column:
+    """The cutoff of a backfill, which takes what changed since the day `start` began in UTC."""
+    midnight = timestamp_literal(datetime.combine(start, time.min))
+    return _if_incremental(midnight - F.lit(timedelta(microseconds=1)))
 
 
-def _is_old(is_early: Column) -> Column:
-    """Undated records are never old, nor those of an entity that is always listed whole."""
+def _if_incremental(cutoff: Column) -> Column:
     incremental = [entity.name for entity in ENTITIES if entity.incremental]
-    return F.col("entity").isin(incremental) & is_early.eqNullSafe(True)
+    return F.when(F.col("entity").isin(incremental), cutoff)
 
 
-def route_pages(pages: DataFrame, is_old: Column, extracted_at: datetime) -> DataFrame:
+def route_pages(pages: DataFrame, cutoff: Column, extracted_at: datetime) -> DataFrame:
     """Sort the content of `pages` into the `destination` tables that it belongs in.
 
     Records that are not old go to their entity's staged batch. Bad pages, and elements that are
     no records, go to the rejects with a `reason`. Every record is judged on its own, so unlike a
     pager that stops at the first old record, this loses nothing when a listing is out of order.
+    Pages that hold nothing but old records are not taken apart.
     """
-    opened = open_pages(pages).selectExpr(
-        "entity",
-        "page_id",
-        "body",
-        "IF(is_good, elements, NULL) AS elements",
-        "IF(is_good, NULL, body) AS bad_body",
-        """CASE WHEN status IN ('failed', 'unreadable') THEN status || '_page'
-                WHEN NOT is_good THEN 'unknown_entity' END AS page_fault""",
+    wanted = (
+        open_pages(pages)
+        .withColumn("cutoff", cutoff)
+        .where("NOT is_good OR exists(heads, head -> (head.modified_at <= cutoff) IS NOT TRUE)")
     )
-    elements = page_elements(opened).withColumn(
-        "reason", F.expr("IF(position IS NOT NULL AND NOT is_record, 'malformed', page_fault)")
+    listed = F.arrays_zip(element_texts().alias("text"), F.col("heads").alias("head"))
+    elements = (
+        wanted.withColumn("bad_body", F.expr("IF(is_good, NULL, body)"))
+        .select("*", F.posexplode_outer(F.when(F.col("is_good"), listed)).alias("position", "item"))
+        .select("*", "item.*")
+        .where("(head.modified_at <= cutoff) IS NOT TRUE")
     )
-    return elements.where(F.col("reason").isNotNull() | (F.col("is_record") & ~is_old)).select(
-        F.coalesce("data", "bad_body").alias("data"),
+    return elements.select(
+        F.coalesce("text", "bad_body").alias("data"),
         timestamp_literal(extracted_at).alias("extracted_at"),
         "entity",
         "page_id",
         "position",
-        "record_key",
-        "modified_at",
-        "reason",
-        F.expr(f"IF(reason IS NULL, 'stg_' || entity, '{REJECTS.name}') AS destination"),
+        "head.record_key",
+        "head.modified_at",
+        F.coalesce(page_fault(), F.expr("IF(head IS NULL, 'malformed', NULL)")).alias("reason"),
+        F.expr(f"IF(head IS NULL, '{REJECTS.name}', 'stg_' || entity) AS destination"),
     )
 
 
 def stage_pages(
-    changes: Transaction, pages: DataFrame, is_old: Column, extracted_at: datetime
+    changes: Transaction, pages: DataFrame, cutoff: Column, extracted_at: datetime
 ) -> None:
     """Overwrite every entity's staged batch, and add to the rejects, in one pass over `pages`.
 
     An entity without new records gets an empty batch, so that no batch is ever loaded twice.
     """
-    folders = changes.write_split("staging", route_pages(pages, is_old, extracted_at), "destination")
+    routed = route_pages(pages, cutoff, extracted_at)
+    folders = changes.write_split("staging", routed, "destination")
     if REJECTS.name in folders:
         changes.attach(REJECTS, folders[REJECTS.name])
 

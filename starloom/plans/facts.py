@@ -6,96 +6,76 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import Calendar
-from starloom.model import FACT_LINES, FACT_ORDERS, LINE_COLUMNS, ORDERS, REJECTS
+from starloom.model import DIM_PRODUCTS, FACT_LINES, FACT_ORDERS, ORDERS, REJECTS
 from starloom.operators import constraints
-from starloom.operators.merge import delete_matching, first_per_key, replace_children
+from starloom.operators.merge import delete_matching, first_per_key
 from starloom.plans import rejects
-from starloom.session import checkpointed, run_together, spooled
-from starloom.sources.records import explode_lines, newest_first, parse_records, winning_orders
+from starloom.session import run_together
+from starloom.sources.records import (
+    PRECEDENCE,
+    identified_lines,
+    newest_first,
+    parse_records,
+    winning_orders,
+)
 from starloom.sources.warehouse import Transaction
 
 
 def load_order_headers(changes: Transaction, staged: DataFrame, calendar: Calendar) -> None:
     """Upsert the headers of staged orders alone, without parsing their lines."""
-    records = checkpointed(parse_records(staged, ORDERS))
-    headers = winning_orders(records, calendar).select(FACT_ORDERS.columns)
+    records = changes.spool(parse_records(staged, ORDERS))
     run_together(
         changes.spark,
-        lambda: changes.upsert(FACT_ORDERS, checkpointed(headers)),
-        lambda: reject_order_faults(changes, records, calendar),
+        lambda: changes.upsert(FACT_ORDERS, winning_orders(records, calendar)),
+        lambda: changes.append(REJECTS, rejects.order_faults(records, calendar)),
     )
 
 
-def load_order_lines(
-    changes: Transaction, staged: DataFrame, products: DataFrame, calendar: Calendar
-) -> None:
-    """Replace the lines of staged orders alone, leaving their headers as they are."""
-    records = checkpointed(parse_records(staged, ORDERS, ["order_date"], LINE_COLUMNS))
-    run_together(
+def choose_orders(changes: Transaction, records: DataFrame, calendar: Calendar) -> DataFrame:
+    """Return the winning version of each order, and keep the faults of all versions as rejects."""
+    winners, _ = run_together(
         changes.spark,
-        lambda: replace_lines(changes, checkpointed(winning_orders(records, calendar)), products),
-        lambda: reject_order_faults(changes, records, calendar),
-    )
-
-
-def reject_order_faults(changes: Transaction, records: DataFrame, calendar: Calendar) -> None:
-    """Keep as rejects what cannot be read in order records, and those outside the calendar."""
-    faults = rejects.reading_faults(records, ORDERS).unionByName(
-        rejects.outside_calendar(records, calendar), allowMissingColumns=True
+        lambda: changes.spool(winning_orders(records, calendar)),
+        lambda: changes.append(REJECTS, rejects.order_faults(records, calendar)),
     )
-    changes.append(REJECTS, faults)
-
-
-def identified_lines(winners: DataFrame) -> DataFrame:
-    """The lines of winning orders that have an id."""
-    carried = ("sale_order_id", "modified_date", "extracted_at", "page_id", "position")
-    return explode_lines(winners, *carried).where("order_item_id IS NOT NULL")
+    return winners
 
 
-def replace_lines(changes: Transaction, winners: DataFrame, products: DataFrame) -> None:
+def replace_lines(changes: Transaction, winners: DataFrame) -> None:
     """Give every winning order exactly the lines in its record.
 
     The source never announces that a line was removed, so all stored lines of such an order go.
-    A line that moved here from another order leaves that order. Lines whose product is not in
-    `products` are held back as rejects.
+    A line that moved here from another order leaves that order. Lines whose product is not in the
+    dimension are held back as rejects.
     """
-    lines = identified_lines(winners)
-    unknown = constraints.orphans(lines, products, "product_code")
+    lines = identified_lines(winners, *rejects.ORIGIN)
+    products = changes.read(DIM_PRODUCTS)
 
     def merge_known() -> None:
         known = constraints.without_orphans(lines, products, "product_code")
-        known = checkpointed(known.select(*FACT_LINES.columns, "line_position"))
-        new_lines = _one_line_per_id(known, winners)
-        changes.merge(
-            FACT_LINES,
-            lambda stored: replace_children(
-                delete_matching(stored, known, "order_item_id"), winners, new_lines, "sale_order_id"
-            ),
-            winners.select("sale_order_id"),
-            known.select("order_item_id"),
-        )
+        new_lines = _one_line_per_id(changes, known, winners)
+        changes.upsert(FACT_LINES, new_lines, winners.select("sale_order_id"))
 
-    run_together(
-        changes.spark,
-        merge_known,
-        lambda: changes.append(REJECTS, rejects.as_unknown_product(unknown)),
-    )
+    def reject_unknown() -> None:
+        unknown = constraints.orphans(lines, products, "product_code")
+        changes.append(REJECTS, rejects.as_unknown_product(unknown))
 
+    run_together(changes.spark, merge_known, reject_unknown)
 
-def _one_line_per_id(lines: DataFrame, winners: DataFrame) -> DataFrame:
+
+def _one_line_per_id(changes: Transaction, lines: DataFrame, winners: DataFrame) -> DataFrame:
     """Of lines that share an id, keep that of the newest order record, then the first listed.
 
     The last tie-break between records is their whole text. Only the few lines that have a rival
     fetch it, so that an order's text is not shuffled once for each of its lines.
     """
+    lines = lines.select(*FACT_LINES.columns, "line_position")
     repeated = constraints.repeated_values(lines, "order_item_id")
-    rivals = spooled(lines.join(repeated, "order_item_id", "left_semi"))
-    precedence = winners.select(
-        "sale_order_id", "extracted_at", "modified_at", "page_id", "position", "data"
-    )
+    rivals = changes.spool(lines.join(repeated, "order_item_id", "left_semi"))
     chosen = first_per_key(
-        rivals.join(precedence, "sale_order_id"),
+        rivals.join(winners.select("sale_order_id", *PRECEDENCE), "sale_order_id"),
         ["order_item_id"],
         [*newest_first(), F.asc("line_position")],
     )
-    return delete_matching(lines, rivals, "order_item_id").unionByName(chosen.select(lines.columns))
+    unrivalled = delete_matching(lines, rivals.select("order_item_id"))
+    return unrivalled.unionByName(chosen.select(lines.columns))

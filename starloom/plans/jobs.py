@@ -18,11 +18,13 @@ from starloom.plans.calendar import add_years_of, create_calendar, stored_calend
 from starloom.plans.change_report import compare_snapshots
 from starloom.plans.transform import load_staged
 from starloom.plans.watermarks import store_watermarks
+from starloom.session import run_together
 from starloom.sources.folders import (
     landing_of,
     open_tables,
     read_all_staged,
     read_pages,
+    read_records,
     read_staged,
     working_copy,
 )
@@ -143,7 +145,7 @@ def load_dim_stocks(spark: SparkSession, folder: str) -> DataFrame:
 def load_dim_employees(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the sales staff named on staged orders, and return the employee dimension."""
     source = open_tables(spark, folder)
-    orders = parse_records(read_staged(source, ORDERS), ORDERS, dimensions.EMPLOYEE_COLUMNS)
+    orders = read_records(source, ORDERS, dimensions.EMPLOYEE_COLUMNS)
     return _loaded(source, model.DIM_EMPLOYEES, dimensions.load_employees, orders)
 
 
@@ -157,11 +159,16 @@ def load_fact_sale_orders(spark: SparkSession, folder: str) -> DataFrame:
 def load_fact_sale_order_items(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the lines of every staged order, and return the line table."""
     source = open_tables(spark, folder)
-    staged, calendar = read_staged(source, ORDERS), stored_calendar(source)
-    products = dimensions.product_codes_after_load(
-        source.read(model.DIM_PRODUCTS), read_staged(source, PRODUCTS)
-    )
-    return _loaded(source, model.FACT_LINES, facts.load_order_lines, staged, products, calendar)
+    orders = read_records(source, ORDERS, ["order_date"], model.LINE_COLUMNS)
+    warehouse = working_copy(source, model.DIM_PRODUCTS, model.FACT_LINES)
+    with warehouse.transaction() as changes:
+        winners, _ = run_together(
+            spark,
+            lambda: facts.choose_orders(changes, changes.spool(orders), stored_calendar(source)),
+            lambda: dimensions.load_dimension(changes, PRODUCTS, read_staged(source, PRODUCTS)),
+        )
+        facts.replace_lines(changes, winners)
+    return warehouse.read(model.FACT_LINES)
 
 
 def advance_watermarks(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,7 +184,7 @@ def advance_watermarks(spark: SparkSession, folder: str) -> DataFrame:
 def insert_new_customers_only(spark: SparkSession, folder: str) -> DataFrame:
     """Add the staged customers that were never seen, change none, and return the dimension."""
     source = open_tables(spark, folder)
-    records = parse_records(read_staged(source, CUSTOMERS), CUSTOMERS)
+    records = read_records(source, CUSTOMERS)
     return _loaded(source, model.DIM_CUSTOMERS, merge_modes.insert_unseen, CUSTOMERS, records)
 
 
@@ -198,7 +205,7 @@ def upsert_orders_if_newer(spark: SparkSession, folder: str) -> DataFrame:
 def extend_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Add the years that staged orders need to the calendar, and return it with `is_added`."""
     source = open_tables(spark, folder)
-    orders = keyed(parse_records(read_staged(source, ORDERS), ORDERS, ["order_date"]), ORDERS)
+    orders = keyed(read_records(source, ORDERS, ["order_date"]), ORDERS)
     warehouse = working_copy(source, model.DIM_DATE)
     with warehouse.transaction() as changes:
         create_calendar(changes)
@@ -221,5 +228,5 @@ def _loaded_dimension(source: Snapshot, entity: Entity) -> DataFrame:
 
 
 def _loadable_orders(source: Snapshot) -> DataFrame:
-    records = parse_records(read_staged(source, ORDERS), ORDERS)
+    records = read_records(source, ORDERS)
     return loadable_orders(records, stored_calendar(source))

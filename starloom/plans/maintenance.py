@@ -30,6 +30,8 @@ def compact(warehouse: Warehouse, table: Table) -> None:
     Ids grow with time and most changes concern recent records, so afterwards a merge finds the
     affected rows in fewer files.
     """
+    if not warehouse.snapshot().has(table):
+        return
     with warehouse.transaction() as changes:
         rows = changes.read(table)
         if table.key:

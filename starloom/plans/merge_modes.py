@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from starloom.model import Entity
 from starloom.operators import merge
-from starloom.session import checkpointed
 from starloom.sources.records import keyed, newest_in_batch_first, newest_records
 from starloom.sources.warehouse import Transaction
 
@@ -28,7 +27,7 @@ def update_columns(
 ) -> None:
     """Refresh only `columns` of stored rows from the newest records, and add new keys whole."""
     table = entity.table
-    winners = checkpointed(newest_records(records, entity).select(table.columns))
+    winners = changes.spool(newest_records(records, entity).select(table.columns))
     changes.merge(
         table,
         lambda stored: merge.upsert_columns(stored, winners, table.key, columns),
@@ -41,7 +40,7 @@ def upsert_newer(changes: Transaction, entity: Entity, records: DataFrame) -> No
     table = entity.table
     latest_first = [F.desc_nulls_last("modified_date"), F.desc("data")]
     latest = merge.first_per_key(keyed(records, entity), [table.key], latest_first)
-    latest = checkpointed(latest.select(table.columns))
+    latest = changes.spool(latest.select(table.columns))
     changes.merge(
         table,
         lambda stored: merge.upsert_if_newer(stored, latest, table.key, "modified_date"),

@@ -23,6 +23,9 @@ from starloom.functions.dates import Calendar
 from starloom.model import LINE_LIST, ORDERS, PRODUCTS, STRING, Entity, Field
 from starloom.sources.records import keyed, parsed_fields
 
+# The staged columns that tell where a rejected row came from.
+ORIGIN = ("extracted_at", "page_id", "position")
+
 
 def faulty_rows(records: DataFrame, entity: Entity) -> DataFrame:
     """The parsed rows that are malformed, lack a key or have a bad line list."""
@@ -33,21 +36,30 @@ def faulty_rows(records: DataFrame, entity: Entity) -> DataFrame:
     return _as_rejects(records, entity, reason, "data").where("reason IS NOT NULL")
 
 
-def unreadable_values(records: DataFrame, entity: Entity) -> DataFrame:
-    """One row per unreadable value of a keyed record or of its lines."""
-    values = keyed(records, entity).select("*", F.inline(list_unreadable(records, entity)))
-    return _as_rejects(values, entity, "'unreadable_value'", "line_position", "field", "value")
+def has_unreadable_value(records: DataFrame, entity: Entity) -> Column:
+    """Whether any parsed field of a record, or of its lines, is unreadable."""
+    fields, line_fields = parsed_fields(records, entity)
 
+    def in_any(struct: str, members: Sequence[Field]) -> str:
+        return " OR ".join(_is_unreadable(struct, field) for field in _typed(members))
 
-def list_unreadable(records: DataFrame, entity: Entity) -> Column:
-    """Per record, an array of (line_position, field, value) for the parsed fields that are so."""
+    found = in_any("record", fields)
+    if _typed(line_fields):
+        found += f" OR exists(record.{LINE_LIST}, line -> {in_any('line', line_fields)}) IS TRUE"
+    return F.expr(found)
+
+
+def unreadable_values(records: DataFrame, entity: Entity) -> DataFrame:
+    """One row per unreadable value of a keyed record or of its lines."""
     fields, line_fields = parsed_fields(records, entity)
-    own = _unreadable_members("record", fields, "CAST(NULL AS int)")
-    if not line_fields:
-        return F.expr(own)
-    of_line = _unreadable_members("line", line_fields, "place")
-    of_lines = f"flatten(transform(record.{LINE_LIST}, (line, place) -> {of_line}))"
-    return F.expr(f"concat({own}, coalesce({of_lines}, array()))")
+    listed = _list_unreadable("record", fields, "CAST(NULL AS int)")
+    if _typed(line_fields):
+        of_line = _list_unreadable("line", line_fields, "place")
+        of_lines = f"flatten(transform(record.{LINE_LIST}, (line, place) -> {of_line}))"
+        listed = f"concat({listed}, coalesce({of_lines}, array()))"
+    faulty = keyed(records, entity).where(has_unreadable_value(records, entity))
+    values = faulty.selectExpr("*", f"inline({listed}) AS (line_position, field, value)")
+    return _as_rejects(values, entity, "'unreadable_value'", "line_position", "field", "value")
 
 
 def reading_faults(records: DataFrame, entity: Entity) -> DataFrame:
@@ -57,6 +69,13 @@ def reading_faults(records: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
+def order_faults(orders: DataFrame, calendar: Calendar) -> DataFrame:
+    """The `reading_faults` of order records, and those `outside_calendar`."""
+    return reading_faults(orders, ORDERS).unionByName(
+        outside_calendar(orders, calendar), allowMissingColumns=True
+    )
+
+
 def outside_calendar(orders: DataFrame, calendar: Calendar) -> DataFrame:
     """The keyed order records that are dated outside the calendar."""
     return _as_rejects(
@@ -77,27 +96,43 @@ def as_contested_code(products: DataFrame) -> DataFrame:
 
 def as_unknown_product(lines: DataFrame) -> DataFrame:
     """Order lines as held back for their product. `data` is the line alone, not its order."""
-    details = ("'product_code' AS field", "product_code AS value", "to_json(line) AS data")
-    return _as_rejects(lines, ORDERS, "'unknown_product'", "line_position", "order_item_id", *details)
+    return _as_rejects(
+        lines,
+        ORDERS,
+        "'unknown_product'",
+        "line_position",
+        "order_item_id",
+        "'product_code' AS field",
+        "product_code AS value",
+        "to_json(line) AS data",
+    )
 
 
 def _as_rejects(rows: DataFrame, entity: Entity, reason: str, *details: str) -> DataFrame:
     return rows.selectExpr(
         f"'{entity.name}' AS entity",
-        "extracted_at",
         f"{reason} AS reason",
-        "page_id",
-        "position",
+        *ORIGIN,
         f"{entity.key.column} AS record_key",
         *details,
     )
 
 
-def _unreadable_members(struct: str, fields: Sequence[Field], line_position: str) -> str:
-    def check(field: Field) -> str:
-        text = f"{struct}.{field.source}"
-        value = f"IF({casts.read_as(text, field.type)} IS NULL, {text}, NULL)"
-        return f"struct({line_position} AS line_position, '{field.source}' AS field, {value} AS value)"
+def _typed(fields: Sequence[Field]) -> list[Field]:
+    return [field for field in fields if field.type != STRING]
+
+
+def _is_unreadable(struct: str, field: Field) -> str:
+    text = f"{struct}.{field.source}"
+    return f"({text} IS NOT NULL AND {casts.read_as(text, field.type)} IS NULL)"
 
-    checks = ", ".join(check(field) for field in fields if field.type != STRING)
-    return f"filter(array({checks}), checked -> checked.value IS NOT NULL)"
+
+def _list_unreadable(struct: str, fields: Sequence[Field], line_position: str) -> str:
+    """SQL for an array of (line position, field name, value), one per unreadable field."""
+    findings = ", ".join(
+        f"""IF({_is_unreadable(struct, field)},
+               struct({line_position} AS at, '{field.source}', {struct}.{field.source} AS value),
+               NULL)"""
+        for field in _typed(fields)
+    )
+    return f"array_compact(array({findings}))"

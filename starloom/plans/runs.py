@@ -1,7 +1,7 @@
 """Whole runs. Each commits once, so its tables and watermarks change together or not at all.
 
 A run that fails therefore leaves the watermarks where they were, and the next run takes the same
-records again. Every run may be repeated: merging a record a second time changes nothing.
+records again. Every run may be repeated without doubling a row.
 """
 
 from __future__ import annotations
@@ -14,48 +14,60 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from starloom.functions.dates import utc_now
-from starloom.model import WATERMARKS
+from starloom.model import REJECTS, WATERMARKS
 from starloom.plans import extract
 from starloom.plans.transform import Progress, load_staged, log_progress
 from starloom.plans.views import publish_all
 from starloom.plans.watermarks import store_watermarks
+from starloom.session import run_together
 from starloom.sources.folders import read_all_staged
 from starloom.sources.landing import read_landing
 from starloom.sources.records import Staged
-from starloom.sources.warehouse import Snapshot, Warehouse
+from starloom.sources.warehouse import Snapshot, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
 DEFAULT_BACKFILL_START = "2026-06-01"
 
 
-def run_daily(spark: SparkSession, landing: str, warehouse: str) -> Snapshot:
+class StrictLoadError(RuntimeError):
+    """A strict run met input that it would have had to reject. Nothing was committed."""
+
+
+def run_daily(spark: SparkSession, landing: str, warehouse: str, strict: bool = False) -> Snapshot:
     """Merge the landed records that are newer than the watermarks into the warehouse.
 
-    An empty `warehouse` folder makes this the first, full load. Returns the committed tables,
-    which are also registered in the session along with the reporting views.
+    An empty `warehouse` folder makes this the first, full load. A `strict` run fails instead of
+    setting faulty input aside. Returns the committed tables, which are also registered in the
+    session along with the reporting views.
     """
-    return _run(
-        spark, landing, warehouse, lambda tables: extract.behind_watermark(tables.read(WATERMARKS))
-    )
+
+    def cutoff(tables: Snapshot) -> Column:
+        return extract.watermark_cutoff(tables.read(WATERMARKS))
+
+    return _run(read_landing(spark, landing), Warehouse(spark, warehouse), cutoff, strict)
 
 
 def run_backfill(
-    spark: SparkSession, landing: str, warehouse: str, start_date: str = DEFAULT_BACKFILL_START
+    spark: SparkSession,
+    landing: str,
+    warehouse: str,
+    start_date: str = DEFAULT_BACKFILL_START,
+    strict: bool = False,
 ) -> Snapshot:
     """Like `run_daily`, but take every record modified on or after `start_date` (UTC).
 
     The watermarks play no part in the choice, and none is moved back.
     """
-    start = parse_start_date(start_date)
-    return _run(spark, landing, warehouse, lambda _: extract.before_day(start))
+    cutoff = extract.backfill_cutoff(parse_start_date(start_date))
+    return _run(read_landing(spark, landing), Warehouse(spark, warehouse), lambda _: cutoff, strict)
 
 
 def run_extract(pages: DataFrame, warehouse: Warehouse) -> dict[str, int]:
     """Only stage the new records, and return how many each entity has. No watermark moves."""
     with warehouse.transaction() as changes:
-        is_old = extract.behind_watermark(changes.read(WATERMARKS))
-        extract.stage_pages(changes, pages, is_old, utc_now())
+        cutoff = extract.watermark_cutoff(changes.read(WATERMARKS))
+        extract.stage_pages(changes, pages, cutoff, utc_now())
     return _report_staged(changes)
 
 
@@ -77,18 +89,30 @@ def parse_start_date(text: str) -> date:
 
 
 def _run(
-    spark: SparkSession, landing: str, root: str, is_old: Callable[[Snapshot], Column]
+    pages: DataFrame, warehouse: Warehouse, cutoff: Callable[[Snapshot], Column], strict: bool
 ) -> Snapshot:
-    warehouse = Warehouse(spark, root)
     with warehouse.transaction() as changes:
-        extract.stage_pages(changes, read_landing(spark, landing), is_old(changes), utc_now())
-        _report_staged(changes)
-        store_watermarks(changes, load_staged(changes, read_all_staged(changes)))
+        extract.stage_pages(changes, pages, cutoff(changes), utc_now())
+        instants, _ = run_together(
+            warehouse.spark,
+            lambda: load_staged(changes, read_all_staged(changes)),
+            lambda: _report_staged(changes),
+        )
+        if strict:
+            _refuse_faults(changes)
+        store_watermarks(changes, instants)
     committed = warehouse.snapshot(changes.version)
     publish_all(committed)
     return committed
 
 
+def _refuse_faults(changes: Transaction) -> None:
+    """Raise if this run rejected anything but records without a key, which no table could hold."""
+    faults = changes.read_added(REJECTS).where("reason != 'no_key'")
+    if counts := dict(faults.groupBy("reason").count().collect()):
+        raise StrictLoadError(f"The input has faults: {counts}")
+
+
 def _report_staged(tables: Snapshot) -> dict[str, int]:
     counts = dict(extract.staged_counts(tables).collect())
     log.info("Staged records per entity: %s", counts)

@@ -9,11 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from starloom.functions.dates import Calendar
-from starloom.model import DIM_PRODUCTS, FACT_ORDERS, LINE_COLUMNS, ORDERS
+from starloom.model import FACT_ORDERS, LINE_COLUMNS, ORDERS
 from starloom.plans import dimensions, facts
 from starloom.plans.calendar import create_calendar, stored_calendar
-from starloom.session import checkpointed, run_together
-from starloom.sources.records import Staged, across_entities, parse_records, winning_orders
+from starloom.session import run_together
+from starloom.sources.records import Staged, across_entities, parse_records
 from starloom.sources.warehouse import Transaction
 
 log = logging.getLogger(__name__)
@@ -26,11 +26,17 @@ def log_progress(step: str) -> None:
     log.info("Wrote the %s", step)
 
 
-def load_staged(changes: Transaction, staged: Staged, progress: Progress = log_progress) -> DataFrame:
+def load_staged(
+    changes: Transaction, staged: Staged, progress: Progress = log_progress
+) -> DataFrame:
     """Load the staged orders and whichever dimensions are staged, in dependency order.
 
-    Every batch is parsed once. Returns the `entity` and `modified_at` of all staged rows, held
-    back or not, which is what the watermarks advance by.
+    Every batch is parsed once. The constraints of the schema are enforced on the way: one winner
+    per primary key, unique product codes, order dates in the calendar and known products on
+    lines. Employees and lines come from the same records as the orders, so they always match.
+
+    Returns the `entity` and `modified_at` of all staged rows, held back or not, which is what the
+    watermarks advance by.
     """
     calendar = stored_calendar(changes)
     others = [entity for entity in staged if entity is not ORDERS]
@@ -43,7 +49,7 @@ def load_staged(changes: Transaction, staged: Staged, progress: Progress = log_p
     progress("dimensions")
     changes.upsert(FACT_ORDERS, winners)
     progress("orders")
-    facts.replace_lines(changes, winners, changes.read(DIM_PRODUCTS))
+    facts.replace_lines(changes, winners)
     progress("lines")
 
     records = {ORDERS: orders, **dict(zip(others, other_records, strict=True))}
@@ -54,11 +60,10 @@ def _prepare_orders(
     changes: Transaction, staged: DataFrame, calendar: Calendar
 ) -> tuple[DataFrame, DataFrame]:
     """Write what follows from all order records, and return them along with the winners."""
-    records = checkpointed(parse_records(staged, ORDERS, line_columns=LINE_COLUMNS))
-    winners, *_ = run_together(
+    records = changes.spool(parse_records(staged, ORDERS, line_columns=LINE_COLUMNS))
+    winners, _ = run_together(
         changes.spark,
-        lambda: checkpointed(winning_orders(records, calendar)),
-        lambda: dimensions.load_employees(changes, records),
-        lambda: facts.reject_order_faults(changes, records, calendar),
+        partial(facts.choose_orders, changes, records, calendar),
+        partial(dimensions.load_employees, changes, records),
     )
     return records, winners

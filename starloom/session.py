@@ -18,6 +18,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Stream state is never expired, so it belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column operation slows plan building tenfold.
@@ -62,18 +66,6 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def spooled(frame: DataFrame) -> DataFrame:
-    """Like `checkpointed`, but through Parquet, so that Spark knows the true size of the result.
-
-    Use it for a join side that is usually tiny but has no bound. Spark then broadcasts it while
-    it is under the broadcast threshold, and shuffles it otherwise.
-    """
-    spark = frame.sparkSession
-    folder = scratch_folder(spark, "spool")
-    frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
-
-
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side, so that small ones leave no core idle.
 

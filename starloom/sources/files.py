@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -48,3 +50,12 @@ class Files:
             stream.close()
         if self.exists(path) or not self._system.rename(draft, self._path(path)):
             raise FileExistsError(path)
+
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """A new folder under `parent`, with a random name, that is removed when the block ends."""
+        folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom import model
 from starloom.model import ENTITIES, Entity, Table
 from starloom.operators.partitioning import spread
 from starloom.session import scratch_folder
-from starloom.sources.records import Staged
+from starloom.sources.files import Files
+from starloom.sources.records import Staged, parse_records
 from starloom.sources.warehouse import Snapshot, Warehouse
 
 # In a plain folder each table is the file or folder `<name>.parquet`, under these names.
@@ -47,11 +50,35 @@ def working_copy(source: Snapshot, *tables: Table) -> Warehouse:
     return warehouse
 
 
+def import_tables(spark: SparkSession, folder: str, warehouse: str) -> None:
+    """Start a warehouse from a folder of Parquet tables, which are used in place and not changed.
+
+    A table that the folder lacks is created by the first run.
+    """
+    source = open_tables(spark, folder)
+    files = Files(spark, folder)
+    with Warehouse(spark, warehouse).transaction() as changes:
+        if changes.paths:
+            raise FileExistsError(f"{warehouse} already holds a warehouse")
+        for table in (*model.STAR_SCHEMA, model.WATERMARKS):
+            changes.adopt(table, [path for path in source.paths_of(table) if files.exists(path)])
+
+
 def read_staged(source: Snapshot, entity: Entity) -> DataFrame:
     """The staged rows of one entity, ready to be parsed."""
     return spread(source.read(entity.staged), "data")
 
 
+def read_records(
+    source: Snapshot,
+    entity: Entity,
+    columns: Collection[str] | None = None,
+    line_columns: Collection[str] = (),
+) -> DataFrame:
+    """The staged rows of one entity as `parse_records` reads them."""
+    return parse_records(read_staged(source, entity), entity, columns, line_columns)
+
+
 def read_all_staged(source: Snapshot) -> Staged:
     """The staged rows of every entity."""
     return {entity: read_staged(source, entity) for entity in ENTITIES}

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from starloom.functions import casts, json_sql
 from starloom.model import DOUBLE, ENTITIES, LINE_FIELDS, LINE_LIST
@@ -10,7 +11,11 @@ from starloom.model import DOUBLE, ENTITIES, LINE_FIELDS, LINE_LIST
 # The number of records on a full page.
 PAGE_SIZE = 100
 
-ENVELOPE = "struct<success: boolean, error_message: string, data: array<string>>"
+# The members that say which record an element is, and when it last changed.
+_HEAD = [*dict.fromkeys(entity.key.source for entity in ENTITIES), "modified_date"]
+_HEAD_TYPE = json_sql.struct_of_strings(_HEAD)
+
+ENVELOPE = f"struct<success: boolean, error_message: string, data: array<{_HEAD_TYPE}>>"
 
 
 def open_pages(pages: DataFrame) -> DataFrame:
@@ -18,54 +23,65 @@ def open_pages(pages: DataFrame) -> DataFrame:
 
     - `status`: ok, empty, failed (the CRM said so) or unreadable;
     - `error_message`, for a failed page;
-    - `elements`, the texts of the elements of `data`, for a page that is ok;
-    - `is_good`, true if the page is ok or empty and belongs to a known entity.
+    - `is_good`, true if the page is ok or empty and belongs to a known entity;
+    - `heads`, empty unless the page is ok, with one entry per element of `data`: null if the
+      element is no record, else its `record_key`, `modified_text` and `modified_at` (UTC).
     """
     entities = ", ".join(f"'{entity.name}'" for entity in ENTITIES)
-    classified = pages.selectExpr("*", f"explode(array({_read_envelope()})) AS envelope").selectExpr(
-        "*",
-        """CASE
-            WHEN envelope.failed THEN 'failed'
-            WHEN NOT envelope.readable THEN 'unreadable'
-            WHEN size(envelope.data) > 0 THEN 'ok'
-            ELSE 'empty' END AS status""",
+    keys = " ".join(f"WHEN '{entity.name}' THEN head.{entity.key.source}" for entity in ENTITIES)
+    typed_head = f"""IF(head IS NULL, NULL, struct(
+        CASE entity {keys} END AS record_key,
+        head.modified_date AS modified_text,
+        {casts.utc_time("head.modified_date")} AS modified_at))"""
+    status = """CASE
+        WHEN envelope.failed THEN 'failed'
+        WHEN NOT envelope.readable THEN 'unreadable'
+        WHEN size(envelope.data) > 0 THEN 'ok'
+        ELSE 'empty' END"""
+    return (
+        pages.selectExpr("*", f"explode(array({_read_envelope(typed_head)})) AS envelope")
+        .selectExpr("*", f"{status} AS status")
+        .selectExpr(
+            "* EXCEPT (envelope)",
+            "IF(status = 'failed', envelope.error_message, NULL) AS error_message",
+            f"status IN ('ok', 'empty') AND entity IN ({entities}) AS is_good",
+            "IF(status = 'ok', envelope.data, array()) AS heads",
+        )
     )
-    return classified.selectExpr(
-        "* EXCEPT (envelope)",
-        "IF(status = 'failed', envelope.error_message, NULL) AS error_message",
-        "IF(status = 'ok', envelope.data, NULL) AS elements",
-        f"status IN ('ok', 'empty') AND entity IN ({entities}) AS is_good",
+
+
+def page_fault() -> Column:
+    """Why an opened page is rejected, or NULL for a good one."""
+    return F.expr(
+        """CASE WHEN status IN ('failed', 'unreadable') THEN status || '_page'
+                WHEN NOT is_good THEN 'unknown_entity' END"""
     )
 
 
-def page_elements(opened: DataFrame) -> DataFrame:
-    """One row per element of each opened page; a page without elements gives one row of nulls.
+def element_texts() -> Column:
+    """The JSON text of each element in the `body` of a page that is ok.
 
-    `position` counts from 0, `data` is the element's text and `is_record` says whether it is an
-    object. Records also get `record_key`, `modified_date` (wall time) and `modified_at` (UTC).
+    This costs several times as much as opening the page. The quick pass is faithful if every
+    element is an object or null, and no number that a load reads as text is respelled on the way.
     """
-    key_names = dict.fromkeys(entity.key.source for entity in ENTITIES)
-    head = f"from_json(data, '{json_sql.struct_of_strings([*key_names, 'modified_date'])}')"
-    key = " ".join(f"WHEN '{entity.name}' THEN head.{entity.key.source}" for entity in ENTITIES)
-    return (
-        opened.selectExpr("* EXCEPT (body, elements)", "posexplode_outer(elements) AS (position, data)")
-        .selectExpr("*", f"explode(array(IF(startswith(data, '{{'), {head}, NULL))) AS head")
-        .selectExpr(
-            "* EXCEPT (head)",
-            "head IS NOT NULL AS is_record",
-            f"CASE entity {key} END AS record_key",
-            f"{casts.wall_time('head.modified_date')} AS modified_date",
-            f"{casts.utc_time('head.modified_date')} AS modified_at",
+    fields = [field for entity in ENTITIES for field in entity.source_fields]
+    line = json_sql.struct_of_strings(field.source for field in LINE_FIELDS if field.type != DOUBLE)
+    record = json_sql.struct_of_strings(
+        (field.source for field in fields if field.type != DOUBLE), **{LINE_LIST: f"array<{line}>"}
+    )
+    tagged = f"from_json({json_sql.tag('body')}, 'data array<string>').data"
+    return F.expr(
+        json_sql.let(
+            "spelled",
+            f"CAST({json_sql.one_object('body', f'struct<data: array<{record}>>')} AS string)",
+            f"""IF(spelled IS NULL OR {json_sql.may_be_respelled("body", ["spelled"])},
+                   transform({tagged}, item -> {json_sql.as_json_text("item")}),
+                   from_json(body, 'data array<string>').data)""",
         )
     )
 
 
-def page_records(pages: DataFrame) -> DataFrame:
-    """The records of all good pages, in the layout of `page_elements`."""
-    return page_elements(open_pages(pages).where("is_good")).where("is_record")
-
-
-def _read_envelope() -> str:
+def _read_envelope(typed_head: str) -> str:
     """SQL for the struct (failed, readable, error_message, data) of a page's body."""
     tagged_type = json_sql.struct_of_strings(["success", "error_message", "data"])
     careful = json_sql.let(
@@ -75,32 +91,14 @@ def _read_envelope() -> str:
             'failed', tagged.success <=> 'false',
             'readable', tagged IS NOT NULL AND {json_sql.is_array_or_absent("tagged.data")},
             'error_message', {json_sql.as_string("tagged.error_message")},
-            'data', transform({json_sql.elements("tagged.data")},
-                              item -> {json_sql.as_json_text("item")}))""",
+            'data', transform({json_sql.objects("tagged.data", _HEAD)}, head -> {typed_head}))""",
     )
+    respelled = json_sql.may_be_respelled("body", [f"quick.data.{name}" for name in _HEAD])
     return json_sql.let(
         "quick",
         json_sql.one_object("body", ENVELOPE),
-        f"""IF(quick.data IS NOT NULL AND quick.success IS NOT FALSE AND {_elements_are_intact()},
-               named_struct('failed', false, 'readable', true,
-                            'error_message', quick.error_message, 'data', quick.data),
-               {careful})""",
-    )
-
-
-def _elements_are_intact() -> str:
-    """SQL for whether the quick pass splits a body faithfully.
-
-    It does if each element is an object or null, and no number that a load reads as text is
-    respelled on the way.
-    """
-    fields = [field for entity in ENTITIES for field in entity.source_fields]
-    line = json_sql.struct_of_strings(field.source for field in LINE_FIELDS if field.type != DOUBLE)
-    record = json_sql.struct_of_strings(
-        (field.source for field in fields if field.type != DOUBLE), **{LINE_LIST: f"array<{line}>"}
-    )
-    return json_sql.let(
-        "spelled",
-        f"CAST(from_json(body, 'data array<{record}>').data AS string)",
-        f"spelled IS NOT NULL AND NOT {json_sql.may_be_respelled(['spelled'])}",
+        f"""IF(quick IS NULL OR quick.success IS FALSE OR {respelled},
+               {careful},
+               named_struct('failed', false, 'readable', true, 'error_message', NULL,
+                            'data', transform(quick.data, head -> {typed_head})))""",
     )

@@ -9,12 +9,32 @@ from pyspark.sql import functions as F
 
 from starloom.functions import casts, json_sql
 from starloom.functions.dates import DEFAULT_CALENDAR, Calendar
-from starloom.model import DOUBLE, LINE_FIELDS, LINE_LIST, MODIFIED_DATE, ORDERS, Entity, Field
+from starloom.model import (
+    BIGINT,
+    DOUBLE,
+    INT,
+    LINE_LIST,
+    MODIFIED_DATE,
+    ORDERS,
+    STRING,
+    TIMESTAMP,
+    Entity,
+    Field,
+)
 from starloom.operators.merge import first_per_key, stack
 
 # The staged rows of several entities.
 Staged = Mapping[Entity, DataFrame]
 
+# The columns that decide which version of a record wins; see `newest_first`.
+PRECEDENCE = {
+    "extracted_at": TIMESTAMP,
+    "modified_at": TIMESTAMP,
+    "page_id": BIGINT,
+    "position": INT,
+    "data": STRING,
+}
+
 
 def parse_records(
     staged: DataFrame,
@@ -37,7 +57,7 @@ def parse_records(
         for field in entity.source_fields
         if columns is None or field.column in columns or field in (entity.key, MODIFIED_DATE)
     ]
-    line_fields = [field for field in LINE_FIELDS if field.column in line_columns]
+    line_fields = [field for field in entity.line_fields if field.column in line_columns]
     # A filter cannot be pushed through a generator, so no later filter repeats the parse.
     parsed = staged.selectExpr("*", f"inline(array({_read_record(fields, line_fields)}))")
     return parsed.selectExpr(
@@ -57,13 +77,25 @@ def explode_lines(orders: DataFrame, *carried: str) -> DataFrame:
     return listed.where("line IS NOT NULL").selectExpr("*", *_typed_columns("line", line_fields))
 
 
+def identified_lines(orders: DataFrame, *carried: str) -> DataFrame:
+    """The lines of parsed orders that have an id, with the key and the time of their order."""
+    lines = explode_lines(orders, "sale_order_id", "modified_date", *carried)
+    return lines.where("order_item_id IS NOT NULL")
+
+
+def distinct_lines(winners: DataFrame) -> DataFrame:
+    """The `identified_lines` of one version per order; of an id that it repeats, only the first."""
+    key = ["sale_order_id", "order_item_id"]
+    return first_per_key(identified_lines(winners), key, [F.asc("line_position")])
+
+
 def parsed_fields(records: DataFrame, entity: Entity) -> tuple[list[Field], list[Field]]:
     """The record fields and the line fields that `records` were parsed with."""
     record = records.schema["record"].dataType
     line_names = record[LINE_LIST].dataType.elementType.names if LINE_LIST in record.names else []
     return (
         [field for field in entity.source_fields if field.source in record.names],
-        [field for field in LINE_FIELDS if field.source in line_names],
+        [field for field in entity.line_fields if field.source in line_names],
     )
 
 
@@ -124,7 +156,7 @@ def _read_record(fields: Sequence[Field], line_fields: Sequence[Field]) -> str:
     return json_sql.let(
         "quick",
         json_sql.one_object("data", record_type),
-        f"""IF(quick IS NULL OR {json_sql.may_be_respelled(spelled)},
+        f"""IF(quick IS NULL OR {json_sql.may_be_respelled("data", spelled)},
                {_read_record_carefully(fields, line_fields)},
                named_struct('record', quick, 'bad_line_list', false))""",
     )
@@ -134,15 +166,8 @@ def _read_record_carefully(fields: Sequence[Field], line_fields: Sequence[Field]
     names = [field.source for field in fields]
     lines, bad_line_list = {}, "false"
     if line_fields:
-        line_names = [field.source for field in line_fields]
-        line_type = json_sql.struct_of_strings(line_names)
-        line = json_sql.let(
-            "line",
-            f"IF(startswith(item, '{{'), from_json(item, '{line_type}'), NULL)",
-            json_sql.members_as_strings("line", line_names),
-        )
         line_list = f"tagged.{LINE_LIST}"
-        lines = {LINE_LIST: f"transform({json_sql.elements(line_list)}, item -> {line})"}
+        lines = {LINE_LIST: json_sql.objects(line_list, [field.source for field in line_fields])}
         bad_line_list = f"NOT {json_sql.is_array_or_absent(line_list)}"
     record = json_sql.members_as_strings("tagged", names, **lines)
     return json_sql.let(

@@ -16,12 +16,14 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.model import Table
 from starloom.operators import merge
+from starloom.session import checkpoint_root
 from starloom.sources.files import Files
 
 
@@ -101,15 +103,17 @@ class Warehouse:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Writes that all become visible when the block ends, or never if it raises."""
-        changes = Transaction(self, self.snapshot())
-        yield changes
+        shared = checkpoint_root(self.spark)
+        with Files(self.spark, shared).temporary_folder(shared) as spool_folder:
+            changes = Transaction(self, self.snapshot(), spool_folder)
+            yield changes
         commit = {
             "version": changes.version,
             "paths": changes.paths,
             "applied_slices": changes.applied_slices,
         }
         try:
-            self.files.publish_text(self._commit_path(changes.version), json.dumps(commit, indent=1))
+            self.files.publish_text(self._commit_path(changes.version), json.dumps(commit))
         except FileExistsError as error:
             raise ConcurrentRunError(f"{self.root} changed while this run was writing") from error
 
@@ -123,9 +127,26 @@ class Transaction(Snapshot):
     Several threads may write different tables, or append to the same one.
     """
 
-    def __init__(self, warehouse: Warehouse, base: Snapshot) -> None:
+    def __init__(self, warehouse: Warehouse, base: Snapshot, spool_folder: str) -> None:
         super().__init__(base.spark, base.paths, base.version + 1, base.applied_slices)
         self._warehouse = warehouse
+        self._base = base
+        self._spool_folder = spool_folder
+
+    def read_added(self, table: Table) -> DataFrame:
+        """The rows in the files that this transaction has added to the table."""
+        added = set(self.paths_of(table)) - set(self._base.paths_of(table))
+        return self.read_paths(table, sorted(added))
+
+    def spool(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once into shared storage, for several steps of this transaction to read.
+
+        Each step then reads only its own columns, and Spark decides on broadcasts by the measured
+        size of the files rather than by a guess. The files go when the transaction ends.
+        """
+        folder = f"{self._spool_folder}/{uuid.uuid4().hex}"
+        rows.write.option("parquet.enable.dictionary", False).parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def adopt(self, table: Table, paths: Sequence[str]) -> None:
         """Make existing Parquet files the table's content. They are neither copied nor changed."""
@@ -152,11 +173,20 @@ class Transaction(Snapshot):
         """Append the rows whose key is not stored. The batch has one row per key."""
         self.append(table, merge.unseen_rows(self.read(table), batch, table.key))
 
-    def upsert(self, table: Table, batch: DataFrame) -> None:
-        """Replace or add whole rows. The batch has one row per key, and is read more than once."""
-        self.merge(
-            table, lambda stored: merge.upsert(stored, batch, table.key), batch.select(table.key)
-        )
+    def upsert(self, table: Table, batch: DataFrame, *also_deleted: DataFrame) -> None:
+        """Replace or add whole rows. The batch has one row per key.
+
+        The batch is written first, and its keys are read back to `delete` the rows it replaces,
+        along with the stored rows that match any of `also_deleted`.
+        """
+        folder = self._write(table.name, batch.select(table.columns))
+        self.delete(table, self.read_paths(table, [folder]).select(table.key), *also_deleted)
+        self.attach(table, folder)
+
+    def delete(self, table: Table, *values: DataFrame) -> None:
+        """Remove the rows that match any of `values`, each of which holds one column."""
+        if self.has(table):
+            self.merge(table, lambda stored: reduce(merge.delete_matching, values, stored), *values)
 
     def merge(
         self, table: Table, change: Callable[[DataFrame], DataFrame], *affected: DataFrame
@@ -171,7 +201,7 @@ class Transaction(Snapshot):
         self.paths[table.name] = [*kept, self._write(table.name, rows)]
 
     def overwrite_partitions(
-        self, table: Table, rows: DataFrame, column: str, values: Collection[str]
+        self, table: Table, rows: DataFrame, column: str, values: Collection[str] = ()
     ) -> None:
         """In a table kept as one folder per value of `column`, replace the folders of `values`.
 
