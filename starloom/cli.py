@@ -19,7 +19,9 @@ from starloom.sources.folders import import_tables
 from starloom.sources.warehouse import Warehouse
 
 
-def pull(spark: SparkSession, url: str, landing: str, warehouse: str, start_date: str | None) -> None:
+def pull(
+    spark: SparkSession, url: str, landing: str, warehouse: str, start_date: str | None
+) -> None:
     """Fetch what the warehouse lacks. Logs in with $CRM_CLIENT_ID and $CRM_CLIENT_SECRET."""
     if start_date:
         cutoff = extract.backfill_cutoff(runs.parse_start_date(start_date))

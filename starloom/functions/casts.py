@@ -50,9 +50,12 @@ def offset_minutes(text: str) -> str:
              + try_cast({sign} || substr({text}, -2) AS int) END"""
 
 
-def utc_time(text: str) -> str:
-    """The instant of an ISO timestamp on the UTC clock. No offset means UTC."""
-    return f"timestampadd(MINUTE, -coalesce({offset_minutes(text)}, 0), {wall_time(text)})"
+def utc_time(text: str, wall: str | None = None) -> str:
+    """The instant of an ISO timestamp on the UTC clock. No offset means UTC.
+
+    Pass its `wall` time if that has been read already.
+    """
+    return f"timestampadd(MINUTE, -coalesce({offset_minutes(text)}, 0), {wall or wall_time(text)})"
 
 
 _READERS = {DOUBLE: as_double, BOOLEAN: as_boolean, TIMESTAMP: wall_time, DATE: wall_date}

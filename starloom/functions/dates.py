@@ -24,20 +24,18 @@ class Calendar:
         """The years as a parenthesised SQL list."""
         return f"({', '.join(map(str, self.years))})"
 
-    def contains(self, date: str) -> Column:
-        """Whether the calendar has the day in column `date`; NULL for a null date."""
-        return F.expr(self._has(date))
+    def contains_sql(self, date: str) -> str:
+        """SQL for whether the calendar has the day in column `date`; NULL for a null date."""
+        return f"(year({date}) IN {self.years_sql})"
 
     def excludes(self, date: str) -> Column:
         """Whether column `date` holds a day outside the calendar. A null date is not one."""
-        return F.expr(f"({self._has(date)}) IS FALSE")
+        return F.expr(f"{self.contains_sql(date)} IS FALSE")
 
     def parts(self, date: str, *parts: str) -> list[Column]:
         """The named parts (year, quarter, month) of column `date`; NULL outside the calendar."""
-        return [F.expr(f"IF({self._has(date)}, {part}({date}), NULL) AS {part}") for part in parts]
-
-    def _has(self, date: str) -> str:
-        return f"year({date}) IN {self.years_sql}"
+        inside = self.contains_sql(date)
+        return [F.expr(f"IF({inside}, {part}({date}), NULL) AS {part}") for part in parts]
 
 
 DEFAULT_CALENDAR = Calendar()

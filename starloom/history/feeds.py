@@ -41,7 +41,7 @@ def line_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     source = open_tables(spark, folder)
     records = read_records(source, ORDERS, ["order_date"], LINE_COLUMNS)
     winners = winning_orders(records, stored_calendar(source))
-    winners = checkpointed(winners.select("sale_order_id", "modified_date", "record"))
+    winners = checkpointed(winners.select("sale_order_id", "modified_date", "lines"))
     reloaded = (
         source.read(FACT_LINES)
         .select("sale_order_id", *LINE_COLUMNS)

@@ -19,7 +19,9 @@ from starloom.sources.warehouse import Snapshot
 
 # The numeric features. Each is clamped, so that no mistyped amount can dominate the fit.
 MEASURES = {
-    "discount_rate": "least(greatest(IF(total_amount > 0, total_discount / total_amount, 0), 0), 2)",
+    "discount_rate": (
+        "IF(total_amount > 0, least(greatest(total_discount / total_amount, 0), 2), 0)"
+    ),
     "magnitude": "round(log10(least(greatest(total_amount, 1), 1e12)))",
     "has_contact": "IF(contact_code IS NULL, 0D, 1D)",
 }

@@ -52,7 +52,7 @@ def customer_segments(spark: SparkSession, folder: str, segments: int = 5) -> Da
 def _with_standardised_logs(rows: DataFrame, columns: list[str]) -> DataFrame:
     logs = [F.log1p(F.greatest(column, F.lit(0))) for column in columns]
     moments = rows.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
-    scaled = [(log - mean) / (spread or 1) for log, (mean, spread) in zip(logs, moments, strict=True)]
+    scaled = [(log - mean) / (sd or 1) for log, (mean, sd) in zip(logs, moments, strict=True)]
     return rows.withColumn("point", F.array(*scaled))
 
 

@@ -178,6 +178,7 @@ ORDER_AMOUNTS = ("total_amount", "total_discount", "total_vat")
 
 ENTITIES = (CONTACTS, CUSTOMERS, PRODUCTS, ORDERS, STOCKS)
 ENTITY_NAMES = [entity.name for entity in ENTITIES]
+STAGED_BATCHES = tuple(entity.staged for entity in ENTITIES)
 
 DIM_CUSTOMERS = CUSTOMERS.table
 DIM_CONTACTS = CONTACTS.table

@@ -26,7 +26,7 @@ def frequent_pairs(contents: DataFrame, min_count: int, block_size: int = 256) -
     contents = checkpointed(contents.toDF("basket", "item").distinct())
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
     large, basket_count = run_together(
-        contents.sparkSession, lambda: checkpointed(sizes.where(f"size > {block_size}")), sizes.count
+        sizes.sparkSession, lambda: checkpointed(sizes.where(f"size > {block_size}")), sizes.count
     )
     giants = [row.basket for row in large.orderBy(F.desc("size")).take(min_count - 1)]
     in_giant = F.col("basket").isin(giants)
@@ -73,7 +73,8 @@ def _count_pairs(contents: DataFrame) -> DataFrame:
             "pmod(xxhash64(number), blocks) AS own",
             "explode(sequence(0, blocks - 1)) AS other",
         )
-        .groupBy("basket", F.expr("least(own, other) AS row"), F.expr("greatest(own, other) AS col"))
+        .withColumns({"row": F.least("own", "other"), "col": F.greatest("own", "other")})
+        .groupBy("basket", "row", "col")
         .agg(
             F.expr("collect_list(IF(own <= other, number, NULL)) AS row_items"),
             F.expr("collect_list(IF(own >= other, number, NULL)) AS col_items"),

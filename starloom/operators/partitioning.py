@@ -4,15 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# Spark cuts no file split smaller than this, however many cores are idle.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+# The least compressed JSON that is worth a task of its own.
+_BYTES_PER_TASK = 192 << 10
 
-def spread(rows: DataFrame, column: str) -> DataFrame:
-    """Deal out a file scan that has too few splits to occupy even half of the cores.
 
-    JSON compresses tenfold and is slow to parse, so a few files can hold minutes of work for the
-    few tasks that read them. An input with enough splits is returned as it is, unshuffled.
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out a scan of JSON texts that has too few splits to occupy even half of the cores.
+
+    JSON compresses tenfold and is slow to parse, so a few splits can hold much work for the few
+    tasks that read them. A large input, and a tiny one, is returned as it is, unshuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, column) if rows.rdd.getNumPartitions() < cores // 2 else rows
+    size = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    tasks = min(cores, size // _BYTES_PER_TASK)
+    splits = size // _SMALLEST_SPLIT_BYTES + 1
+    return rows.repartition(tasks) if tasks >= 2 * splits else rows
 
 
 def splittable(lookup: DataFrame) -> DataFrame:

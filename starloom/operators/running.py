@@ -28,19 +28,19 @@ def running_totals(
     ranged = checkpointed(ranged)
 
     whole_group = Window.partitionBy(*(f"_range.{column}" for column in group))
-    earlier_ranges = whole_group.orderBy("_range._number").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = whole_group.orderBy("_range._number").rowsBetween(Window.unboundedPreceding, -1)
     subtotals = ranged.groupBy("_range").agg(
         *(F.sum(value).alias(name) for name, value in values.items())
     )
     offsets = subtotals.select(
         "_range",
-        *(F.sum(name).over(earlier_ranges).alias(f"_before_{name}") for name in values),
+        *(F.sum(name).over(earlier).alias(f"_before_{name}") for name in values),
         *(F.sum(name).over(whole_group).alias(f"total_{name}") for name in values),
     )
 
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = [
-        (F.coalesce(f"_before_{name}", F.lit(0)) + F.sum(value).over(so_far)).alias(f"running_{name}")
+        (F.zeroifnull(f"_before_{name}") + F.sum(value).over(so_far)).alias(f"running_{name}")
         for name, value in values.items()
     ]
     return ranged.join(offsets, "_range").select(

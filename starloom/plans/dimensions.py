@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.model import DIM_EMPLOYEES, DIM_PRODUCTS, PRODUCTS, REJECTS, Entity
+from starloom.model import DIM_EMPLOYEES, DIM_PRODUCTS, PRODUCTS, Entity
 from starloom.operators.merge import first_per_key
 from starloom.operators.partitioning import splittable
 from starloom.plans import rejects
@@ -24,7 +24,7 @@ def load_dimension(changes: Transaction, entity: Entity, staged: DataFrame) -> D
     records = changes.spool(parse_records(staged, entity))
 
     def merge_winners() -> None:
-        winners = newest_records(records.drop("record"), entity)
+        winners = newest_records(records, entity)
         if entity is PRODUCTS:
             _upsert_products(changes, winners)
         else:
@@ -33,7 +33,7 @@ def load_dimension(changes: Transaction, entity: Entity, staged: DataFrame) -> D
     run_together(
         changes.spark,
         merge_winners,
-        lambda: changes.append(REJECTS, rejects.reading_faults(records, entity)),
+        lambda: rejects.keep(changes, rejects.reading_faults(records, entity)),
     )
     return records
 
@@ -44,7 +44,7 @@ def _upsert_products(changes: Transaction, winners: DataFrame) -> None:
     run_together(
         changes.spark,
         lambda: changes.upsert(DIM_PRODUCTS, judged.where("NOT is_contested")),
-        lambda: changes.append(REJECTS, rejects.as_contested_code(judged.where("is_contested"))),
+        lambda: rejects.keep(changes, rejects.find(judged, PRODUCTS, rejects.contested_code())),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import Calendar
-from starloom.model import DIM_PRODUCTS, FACT_LINES, FACT_ORDERS, ORDERS, REJECTS
+from starloom.model import DIM_PRODUCTS, FACT_LINES, FACT_ORDERS, ORDERS
 from starloom.operators import constraints
 from starloom.operators.merge import delete_matching, first_per_key
 from starloom.plans import rejects
@@ -27,7 +27,7 @@ def load_order_headers(changes: Transaction, staged: DataFrame, calendar: Calend
     run_together(
         changes.spark,
         lambda: changes.upsert(FACT_ORDERS, winning_orders(records, calendar)),
-        lambda: changes.append(REJECTS, rejects.order_faults(records, calendar)),
+        lambda: rejects.keep(changes, rejects.order_faults(records, calendar)),
     )
 
 
@@ -35,32 +35,39 @@ def choose_orders(changes: Transaction, records: DataFrame, calendar: Calendar)
     """Return the winning version of each order, and keep the faults of all versions as rejects."""
     winners, _ = run_together(
         changes.spark,
-        lambda: changes.spool(winning_orders(records, calendar)),
-        lambda: changes.append(REJECTS, rejects.order_faults(records, calendar)),
+        lambda: changes.spool(winning_orders(records, calendar).drop("unreadable")),
+        lambda: rejects.keep(changes, rejects.order_faults(records, calendar)),
     )
     return winners
 
 
-def replace_lines(changes: Transaction, winners: DataFrame) -> None:
-    """Give every winning order exactly the lines in its record.
+def choose_lines(changes: Transaction, winners: DataFrame) -> DataFrame:
+    """Return the lines of winning orders that can be stored, and hold back the others."""
+    known = constraints.without_orphans(
+        identified_lines(winners), changes.read(DIM_PRODUCTS), "product_code"
+    )
+    lines, _ = run_together(
+        changes.spark,
+        lambda: _one_line_per_id(changes, known, winners),
+        lambda: hold_back_unknown_products(changes, winners),
+    )
+    return lines
 
-    The source never announces that a line was removed, so all stored lines of such an order go.
-    A line that moved here from another order leaves that order. Lines whose product is not in the
-    dimension are held back as rejects.
-    """
+
+def hold_back_unknown_products(changes: Transaction, winners: DataFrame) -> None:
+    """Keep as rejects the lines of winning orders whose product is not in the dimension."""
     lines = identified_lines(winners, *rejects.ORIGIN)
-    products = changes.read(DIM_PRODUCTS)
+    unknown = constraints.orphans(lines, changes.read(DIM_PRODUCTS), "product_code")
+    rejects.keep(changes, rejects.find(unknown, ORDERS, rejects.unknown_product()))
 
-    def merge_known() -> None:
-        known = constraints.without_orphans(lines, products, "product_code")
-        new_lines = _one_line_per_id(changes, known, winners)
-        changes.upsert(FACT_LINES, new_lines, winners.select("sale_order_id"))
 
-    def reject_unknown() -> None:
-        unknown = constraints.orphans(lines, products, "product_code")
-        changes.append(REJECTS, rejects.as_unknown_product(unknown))
+def replace_lines(changes: Transaction, winners: DataFrame, lines: DataFrame) -> None:
+    """Give every winning order exactly its rows in `lines`, which may be none at all.
 
-    run_together(changes.spark, merge_known, reject_unknown)
+    The source never announces that a line was removed, so all stored lines of such an order go.
+    A line that moved here from another order leaves that order.
+    """
+    changes.upsert(FACT_LINES, lines, winners.select("sale_order_id"))
 
 
 def _one_line_per_id(changes: Transaction, lines: DataFrame, winners: DataFrame) -> DataFrame:
@@ -69,13 +76,12 @@ def _one_line_per_id(changes: Transaction, lines: DataFrame, winners: DataFrame)
     The last tie-break between records is their whole text. Only the few lines that have a rival
     fetch it, so that an order's text is not shuffled once for each of its lines.
     """
-    lines = lines.select(*FACT_LINES.columns, "line_position")
-    repeated = constraints.repeated_values(lines, "order_item_id")
+    repeated = changes.spool(constraints.repeated_values(lines, "order_item_id"))
     rivals = changes.spool(lines.join(repeated, "order_item_id", "left_semi"))
     chosen = first_per_key(
         rivals.join(winners.select("sale_order_id", *PRECEDENCE), "sale_order_id"),
         ["order_item_id"],
         [*newest_first(), F.asc("line_position")],
     )
-    unrivalled = delete_matching(lines, rivals.select("order_item_id"))
+    unrivalled = delete_matching(lines, repeated.select("order_item_id"))
     return unrivalled.unionByName(chosen.select(lines.columns))

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom import model
-from starloom.model import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, STAR_SCHEMA, WATERMARKS, Entity, Table
+from starloom.model import CUSTOMERS, ORDERS, PRODUCTS, STAR_SCHEMA, WATERMARKS, Entity, Table
 from starloom.operators.merge import stack
 from starloom.plans import dimensions, drills, extract, facts, merge_modes, runs, views
 from starloom.plans.calendar import add_years_of, create_calendar, stored_calendar
@@ -29,7 +29,7 @@ from starloom.sources.folders import (
     working_copy,
 )
 from starloom.sources.records import across_entities, keyed, loadable_orders, parse_records
-from starloom.sources.warehouse import Snapshot, Transaction
+from starloom.sources.warehouse import Snapshot
 
 
 def daily_incremental_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +51,7 @@ def backfill_from_date(
 
 
 def first_full_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Build a warehouse from nothing but the pages. Returns the key and time of each row written."""
+    """Build a warehouse from the pages alone. Returns the key and time of each row written."""
     source = open_tables(spark, folder)
     built = runs.run_daily(spark, landing_of(source), working_copy(source).root)
     time_columns = {table: "modified_date" for table in STAR_SCHEMA if table is not model.DIM_DATE}
@@ -76,7 +76,7 @@ def extract_to_staging(spark: SparkSession, folder: str) -> DataFrame:
 def transform_staged_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Load all staged batches into the star schema, and report per table what changed."""
     source = open_tables(spark, folder)
-    warehouse = working_copy(source, *STAR_SCHEMA, *(entity.staged for entity in ENTITIES))
+    warehouse = working_copy(source, *STAR_SCHEMA, *model.STAGED_BATCHES)
     with warehouse.transaction() as changes:
         load_staged(changes, read_all_staged(changes))
     loaded = warehouse.snapshot()
@@ -167,7 +167,7 @@ def load_fact_sale_order_items(spark: SparkSession, folder: str) -> DataFrame:
             lambda: facts.choose_orders(changes, changes.spool(orders), stored_calendar(source)),
             lambda: dimensions.load_dimension(changes, PRODUCTS, read_staged(source, PRODUCTS)),
         )
-        facts.replace_lines(changes, winners)
+        facts.replace_lines(changes, winners, facts.choose_lines(changes, winners))
     return warehouse.read(model.FACT_LINES)
 
 
@@ -214,7 +214,7 @@ def extend_calendar(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(model.DIM_DATE).withColumn("is_added", is_added)
 
 
-def _loaded(source: Snapshot, table: Table, load: Callable[..., object], *inputs: object) -> DataFrame:
+def _loaded(source: Snapshot, table: Table, load: Callable, *inputs: object) -> DataFrame:
     """`table` as read back after `load(transaction, *inputs)` has run on a working copy of it."""
     warehouse = working_copy(source, table)
     with warehouse.transaction() as changes:

@@ -36,7 +36,7 @@ def update_columns(
 
 
 def upsert_newer(changes: Transaction, entity: Entity, records: DataFrame) -> None:
-    """Upsert by `modified_date` alone, so that a replayed old version never replaces a newer row."""
+    """Upsert by `modified_date` alone, so that a replayed version never replaces a newer row."""
     table = entity.table
     latest_first = [F.desc_nulls_last("modified_date"), F.desc("data")]
     latest = merge.first_per_key(keyed(records, entity), [table.key], latest_first)

@@ -9,130 +9,106 @@ One bad value must not stop a load of billions of rows, nor pass unseen. The rea
     outside_calendar   an order's date is not in the calendar; the record is held back
     contested_code     a product claims another product's code; the record is held back
     unknown_product    a line's product is not in the dimension; the line is held back
+
+A *check* is SQL for the array of one row's faults, so that any number of checks share one scan.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from starloom.functions import casts
 from starloom.functions.dates import Calendar
-from starloom.model import LINE_LIST, ORDERS, PRODUCTS, STRING, Entity, Field
-from starloom.sources.records import keyed, parsed_fields
+from starloom.model import FACT_LINES, ORDERS, REJECTS, Entity
+from starloom.sources.warehouse import Transaction
 
 # The staged columns that tell where a rejected row came from.
 ORIGIN = ("extracted_at", "page_id", "position")
 
+_DETAILS = ("reason", "line_position", "order_item_id", "field", "value", "data")
 
-def faulty_rows(records: DataFrame, entity: Entity) -> DataFrame:
-    """The parsed rows that are malformed, lack a key or have a bad line list."""
-    reason = f"""CASE
-        WHEN record IS NULL THEN 'malformed'
-        WHEN {entity.key.column} IS NULL THEN 'no_key'
-        WHEN bad_line_list THEN 'bad_line_list' END"""
-    return _as_rejects(records, entity, reason, "data").where("reason IS NOT NULL")
-
-
-def has_unreadable_value(records: DataFrame, entity: Entity) -> Column:
-    """Whether any parsed field of a record, or of its lines, is unreadable."""
-    fields, line_fields = parsed_fields(records, entity)
 
-    def in_any(struct: str, members: Sequence[Field]) -> str:
-        return " OR ".join(_is_unreadable(struct, field) for field in _typed(members))
-
-    found = in_any("record", fields)
-    if _typed(line_fields):
-        found += f" OR exists(record.{LINE_LIST}, line -> {in_any('line', line_fields)}) IS TRUE"
-    return F.expr(found)
+def find(rows: DataFrame, entity: Entity, *checks: str) -> DataFrame:
+    """One reject for each fault that `checks` find in parsed records or lines."""
+    return rows.selectExpr(
+        f"'{entity.name}' AS entity",
+        *ORIGIN,
+        f"{entity.key.column} AS record_key",
+        f"inline(concat({', '.join(checks)}))",
+    )
 
 
-def unreadable_values(records: DataFrame, entity: Entity) -> DataFrame:
-    """One row per unreadable value of a keyed record or of its lines."""
-    fields, line_fields = parsed_fields(records, entity)
-    listed = _list_unreadable("record", fields, "CAST(NULL AS int)")
-    if _typed(line_fields):
-        of_line = _list_unreadable("line", line_fields, "place")
-        of_lines = f"flatten(transform(record.{LINE_LIST}, (line, place) -> {of_line}))"
-        listed = f"concat({listed}, coalesce({of_lines}, array()))"
-    faulty = keyed(records, entity).where(has_unreadable_value(records, entity))
-    values = faulty.selectExpr("*", f"inline({listed}) AS (line_position, field, value)")
-    return _as_rejects(values, entity, "'unreadable_value'", "line_position", "field", "value")
+def keep(changes: Transaction, found: DataFrame) -> None:
+    """Add to the rejects table. Faults are rare, so they are gathered into few files first."""
+    changes.append(REJECTS, found.hint("rebalance"))
 
 
 def reading_faults(records: DataFrame, entity: Entity) -> DataFrame:
-    """The `faulty_rows` and the `unreadable_values` together."""
-    return faulty_rows(records, entity).unionByName(
-        unreadable_values(records, entity), allowMissingColumns=True
-    )
+    """The rejects of reading an entity's records."""
+    return find(records, entity, faulty_row(entity), unreadable_values(entity))
 
 
 def order_faults(orders: DataFrame, calendar: Calendar) -> DataFrame:
-    """The `reading_faults` of order records, and those `outside_calendar`."""
-    return reading_faults(orders, ORDERS).unionByName(
-        outside_calendar(orders, calendar), allowMissingColumns=True
-    )
+    """The rejects of reading order records, and the records outside the calendar."""
+    checks = faulty_row(ORDERS), unreadable_values(ORDERS), outside_calendar(calendar)
+    return find(orders, ORDERS, *checks)
 
 
-def outside_calendar(orders: DataFrame, calendar: Calendar) -> DataFrame:
-    """The keyed order records that are dated outside the calendar."""
-    return _as_rejects(
-        keyed(orders, ORDERS).where(calendar.excludes("order_date")),
-        ORDERS,
-        "'outside_calendar'",
-        "'order_date' AS field",
-        "CAST(order_date AS string) AS value",
-        "data",
-    )
+def faulty_row(entity: Entity) -> str:
+    """The check for a row that is malformed, lacks a key or has a bad line list."""
+    reason = f"""CASE
+        WHEN NOT is_record THEN 'malformed'
+        WHEN {entity.key.column} IS NULL THEN 'no_key'
+        WHEN bad_line_list THEN 'bad_line_list' END"""
+    return _fault_if(f"{reason} IS NOT NULL", reason=reason, data="data")
 
 
-def as_contested_code(products: DataFrame) -> DataFrame:
-    """Product records as held back for their code."""
-    details = ("'product_code' AS field", "product_code AS value", "data")
-    return _as_rejects(products, PRODUCTS, "'contested_code'", *details)
+def unreadable_values(entity: Entity) -> str:
+    """The check for unreadable values in a keyed record or its lines."""
+    fault = _fault(
+        reason="'unreadable_value'", line_position="bad.line", field="bad.field", value="bad.text"
+    )
+    return f"IF({entity.key.column} IS NULL, array(), transform(unreadable, bad -> {fault}))"
 
 
-def as_unknown_product(lines: DataFrame) -> DataFrame:
-    """Order lines as held back for their product. `data` is the line alone, not its order."""
-    return _as_rejects(
-        lines,
-        ORDERS,
-        "'unknown_product'",
-        "line_position",
-        "order_item_id",
-        "'product_code' AS field",
-        "product_code AS value",
-        "to_json(line) AS data",
+def outside_calendar(calendar: Calendar) -> str:
+    """The check for a keyed order record that is dated outside the calendar."""
+    return _fault_if(
+        f"sale_order_id IS NOT NULL AND NOT {calendar.contains_sql('order_date')}",
+        reason="'outside_calendar'",
+        field="'order_date'",
+        value="order_date",
+        data="data",
     )
 
 
-def _as_rejects(rows: DataFrame, entity: Entity, reason: str, *details: str) -> DataFrame:
-    return rows.selectExpr(
-        f"'{entity.name}' AS entity",
-        f"{reason} AS reason",
-        *ORIGIN,
-        f"{entity.key.column} AS record_key",
-        *details,
+def contested_code() -> str:
+    """The check for a product record that was flagged as `is_contested`."""
+    return _fault_if(
+        "is_contested",
+        reason="'contested_code'",
+        field="'product_code'",
+        value="product_code",
+        data="data",
     )
 
 
-def _typed(fields: Sequence[Field]) -> list[Field]:
-    return [field for field in fields if field.type != STRING]
+def unknown_product() -> str:
+    """The fault of a line that is known to lack its product. `data` is the line as it was read."""
+    fault = _fault(
+        reason="'unknown_product'",
+        line_position="line_position",
+        order_item_id="order_item_id",
+        field="'product_code'",
+        value="product_code",
+        data=f"to_json(struct({', '.join(FACT_LINES.columns)}))",
+    )
+    return f"array({fault})"
 
 
-def _is_unreadable(struct: str, field: Field) -> str:
-    text = f"{struct}.{field.source}"
-    return f"({text} IS NOT NULL AND {casts.read_as(text, field.type)} IS NULL)"
+def _fault(**details: str) -> str:
+    members = (f"CAST({details.get(n, 'NULL')} AS {REJECTS.types[n]}) AS {n}" for n in _DETAILS)
+    return f"struct({', '.join(members)})"
 
 
-def _list_unreadable(struct: str, fields: Sequence[Field], line_position: str) -> str:
-    """SQL for an array of (line position, field name, value), one per unreadable field."""
-    findings = ", ".join(
-        f"""IF({_is_unreadable(struct, field)},
-               struct({line_position} AS at, '{field.source}', {struct}.{field.source} AS value),
-               NULL)"""
-        for field in _typed(fields)
-    )
-    return f"array_compact(array({findings}))"
+def _fault_if(condition: str, **details: str) -> str:
+    return f"IF({condition}, array({_fault(**details)}), array())"

@@ -47,9 +47,13 @@ def load_staged(
         *(partial(dimensions.load_dimension, changes, entity, staged[entity]) for entity in others),
     )
     progress("dimensions")
-    changes.upsert(FACT_ORDERS, winners)
+    lines, _ = run_together(
+        changes.spark,
+        partial(facts.choose_lines, changes, winners),
+        partial(changes.upsert, FACT_ORDERS, winners),
+    )
     progress("orders")
-    facts.replace_lines(changes, winners)
+    facts.replace_lines(changes, winners, lines)
     progress("lines")
 
     records = {ORDERS: orders, **dict(zip(others, other_records, strict=True))}

@@ -110,7 +110,7 @@ def publish_view(tables: Snapshot, view: Table) -> DataFrame:
 
 def publish_all(tables: Snapshot) -> None:
     """Register both reporting views, the tables under them and the staged batches for SQL."""
-    for table in (*model.STAR_SCHEMA, *(entity.staged for entity in model.ENTITIES)):
+    for table in (*model.STAR_SCHEMA, *model.STAGED_BATCHES):
         tables.read(table).createOrReplaceTempView(table.name)
     for view in VIEWS:
         publish_view(tables, view)
@@ -139,7 +139,7 @@ def latest_sales(tables: Snapshot, count: int = 10) -> DataFrame:
 
 
 def export_views(tables: Snapshot, extract: Warehouse) -> None:
-    """Write both views into `extract` as year and month folders, replacing the last export whole."""
+    """Write both views into `extract` as monthly folders, replacing the last export whole."""
     with extract.transaction() as changes:
 
         def export(view: Table) -> None:

@@ -20,10 +20,7 @@ def staged_batch_log(spark: SparkSession, folder: str) -> DataFrame:
 
     def heads(staged: DataFrame, entity: Entity) -> DataFrame:
         return parse_records(staged, entity, []).selectExpr(
-            "extracted_at",
-            "record IS NOT NULL AS is_record",
-            f"{entity.key.column} AS record_key",
-            "modified_at",
+            "extracted_at", "is_record", f"{entity.key.column} AS record_key", "modified_at"
         )
 
     batches = (
@@ -46,8 +43,7 @@ def normalise_modified_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct spelling of a modification time, read as wall time and as UTC."""
 
     def texts(staged: DataFrame, entity: Entity) -> DataFrame:
-        records = parse_records(staged, entity, []).where("record IS NOT NULL")
-        return records.selectExpr("record.modified_date AS modified_text")
+        return parse_records(staged, entity, []).where("is_record").select("modified_text")
 
     spellings = across_entities(read_all_staged(open_tables(spark, folder)), texts)
     counted = spellings.groupBy("entity", "modified_text").count()

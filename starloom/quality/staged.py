@@ -2,16 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.model import DIM_PRODUCTS, LINE_COLUMNS, LINE_LIST, ORDERS, PRODUCTS, REJECTS, Entity
+from starloom.model import (
+    DIM_PRODUCTS,
+    ENTITIES,
+    LINE_COLUMNS,
+    ORDERS,
+    PRODUCTS,
+    REJECTS,
+    STRING,
+    Entity,
+)
 from starloom.operators import constraints
 from starloom.operators.merge import pair_by_key, stack
 from starloom.operators.partitioning import splittable
 from starloom.plans import rejects
 from starloom.plans.calendar import stored_calendar
 from starloom.plans.dimensions import load_dimension
+from starloom.plans.facts import hold_back_unknown_products
 from starloom.session import checkpointed, run_together
 from starloom.sources.folders import (
     open_tables,
@@ -33,22 +45,16 @@ from starloom.sources.warehouse import Snapshot
 
 def malformed_records(spark: SparkSession, folder: str) -> DataFrame:
     """Store as rejects, and return, the staged rows with broken JSON, no key or a bad line list."""
-    source = open_tables(spark, folder)
-    faults = stack(
-        rejects.faulty_rows(parse_records(staged, entity, [], ["order_item_id"]), entity)
-        for entity, staged in read_all_staged(source).items()
-    )
-    return _stored_rejects(source, faults).select("entity", "extracted_at", "reason", "data")
+    found = _check_all_staged(open_tables(spark, folder), rejects.faulty_row, ["order_item_id"])
+    return found.select("entity", "extracted_at", "reason", "data")
 
 
 def cast_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Store as rejects, and return, every staged value that does not fit its column's type."""
-    source = open_tables(spark, folder)
-    faults = stack(
-        rejects.unreadable_values(parse_records(staged, entity, None, LINE_COLUMNS), entity)
-        for entity, staged in read_all_staged(source).items()
-    )
-    return _stored_rejects(source, faults).selectExpr(
+    fields = [field for entity in ENTITIES for field in entity.fields + entity.line_fields]
+    typed = [field.column for field in fields if field.type != STRING]
+    found = _check_all_staged(open_tables(spark, folder), rejects.unreadable_values, typed)
+    return found.selectExpr(
         "entity", "extracted_at", "record_key", "line_position", "field", "value AS raw_value"
     )
 
@@ -62,12 +68,12 @@ def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     def keys(staged: DataFrame, entity: Entity) -> DataFrame:
         listed = f"array(struct(false AS is_line, {entity.key.column} AS record_key))"
         if entity is ORDERS:
-            lines = f"array_compact(coalesce(record.{LINE_LIST}, array()))"
-            line_key = "struct(true AS is_line, line.id AS record_key)"
+            lines = "array_compact(coalesce(lines, array()))"
+            line_key = "struct(true AS is_line, line.order_item_id AS record_key)"
             listed = f"concat({listed}, transform({lines}, line -> {line_key}))"
         return (
             parse_records(staged, entity, [], ["order_item_id"])
-            .where("record IS NOT NULL")
+            .where("is_record")
             .selectExpr("*", "unhex(md5(data)) AS digest")
             .selectExpr("extracted_at", "digest", f"inline({listed})")
         )
@@ -112,12 +118,11 @@ def foreign_key_violations(spark: SparkSession, folder: str) -> DataFrame:
             lambda: changes.spool(parsed),
             lambda: load_dimension(changes, PRODUCTS, read_staged(source, PRODUCTS)),
         )
-        lines = identified_lines(winning_orders(orders, calendar), *rejects.ORIGIN)
-        unknown = constraints.orphans(lines, changes.read(DIM_PRODUCTS), "product_code")
+        misdated = rejects.find(orders, ORDERS, rejects.outside_calendar(calendar))
         run_together(
             spark,
-            lambda: changes.append(REJECTS, rejects.as_unknown_product(unknown)),
-            lambda: changes.append(REJECTS, rejects.outside_calendar(orders, calendar)),
+            lambda: hold_back_unknown_products(changes, winning_orders(orders, calendar)),
+            lambda: rejects.keep(changes, misdated),
         )
     held_back = warehouse.read(REJECTS).where("reason IN ('outside_calendar', 'unknown_product')")
     return held_back.selectExpr(
@@ -139,12 +144,11 @@ def strict_load_gate(spark: SparkSession, folder: str) -> DataFrame:
     orders = read_records(source, ORDERS, line_columns=LINE_COLUMNS)
     is_keyed = F.col("sale_order_id").isNotNull()
     record_faults = {
-        "malformed_rows": F.col("record").isNull(),
-        "unreadable_records": is_keyed
-        & (F.col("bad_line_list") | rejects.has_unreadable_value(orders, ORDERS)),
+        "malformed_rows": ~F.col("is_record"),
+        "unreadable_records": is_keyed & F.expr("bad_line_list OR size(unreadable) > 0"),
         "outside_calendar": is_keyed & stored_calendar(source).excludes("order_date"),
     }
-    codes = F.expr(f"filter(record.{LINE_LIST}, line -> line.id IS NOT NULL).product_code")
+    codes = F.expr("filter(lines, line -> line.order_item_id IS NOT NULL).product_code")
     # A record's own faults are counted on its first line, so that one pass serves all four counts.
     per_code = (
         orders.withColumns(record_faults)
@@ -201,8 +205,15 @@ def product_arrivals(source: Snapshot) -> DataFrame:
     )
 
 
-def _stored_rejects(source: Snapshot, faults: DataFrame) -> DataFrame:
+def _check_all_staged(
+    source: Snapshot, check: Callable[[Entity], str], columns: Collection[str]
+) -> DataFrame:
+    """Store and return the rejects that `check` finds, parsing only `columns` and the keys."""
+    found = stack(
+        rejects.find(read_records(source, entity, columns, columns), entity, check(entity))
+        for entity in ENTITIES
+    )
     warehouse = working_copy(source)
     with warehouse.transaction() as changes:
-        changes.append(REJECTS, faults)
+        rejects.keep(changes, found)
     return warehouse.read(REJECTS)

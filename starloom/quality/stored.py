@@ -64,7 +64,7 @@ def stored_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_code_fanout(spark: SparkSession, folder: str) -> DataFrame:
-    """Per code that several customers share, the rows and revenue it adds to the reporting views."""
+    """Per code that several customers share, the rows and revenue it adds to the views."""
     tables = open_tables(spark, folder)
     shared = constraints.repeated_values(tables.read(DIM_CUSTOMERS), "customer_code")
     sales = (

@@ -56,8 +56,9 @@ def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("customer_code", F.expr("12 * year + month - 1 AS month_no"))
         .agg(sum_or_zero("total_amount").alias("total_amount"))
     )
+    first_month = F.min("month_no").over(Window.partitionBy("customer_code"))
     cells = (
-        active_months.withColumn("cohort", F.min("month_no").over(Window.partitionBy("customer_code")))
+        active_months.withColumn("cohort", first_month)
         .groupBy("cohort", "month_no")
         .agg(F.count("*").alias("active_customers"), F.sum("total_amount").alias("total_amount"))
     )

@@ -72,7 +72,8 @@ def approx_hot_keys(spark: SparkSession, folder: str, percent: float = 1) -> Dat
         candidates = codes.freqItems(["code"], support=percent / 100).first()[0]
         return (
             codes.groupBy(F.when(F.col("code").isin(candidates), F.col("code")).alias("code"))
-            .agg(F.expr("count(*) AS estimated_rows"), F.expr("sum(count(*)) OVER () AS total_rows"))
+            .agg(F.count("*").alias("estimated_rows"))
+            .withColumn("total_rows", F.expr("sum(estimated_rows) OVER ()"))
             .where(f"code IS NOT NULL AND 100 * estimated_rows >= {percent} * total_rows")
             .select(F.lit(column).alias("column_name"), "*")
         )

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from starloom.functions.amounts import sum_or_zero
 from starloom.functions.dates import iso_weekday
 from starloom.model import DIM_CUSTOMERS, DIM_EMPLOYEES, ORDER_AMOUNTS
-from starloom.operators.partitioning import splittable
 from starloom.operators.running import rank_descending
 from starloom.reports.star import dated_orders
 from starloom.sources.folders import open_tables
@@ -103,7 +102,8 @@ def daily_sales_calendar(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("customer_code", "order_date")
         .agg(F.count("*").alias("orders"), sum_or_zero("total_amount").alias("amount"))
     )
-    next_visit = F.lead("order_date").over(Window.partitionBy("customer_code").orderBy("order_date"))
+    own_visits = Window.partitionBy("customer_code").orderBy("order_date")
+    next_visit = F.lead("order_date").over(own_visits)
     busy_days = (
         visits.withColumn("leaves", F.least(next_visit, F.date_add("order_date", 28)))
         .withColumn("counted", F.col("customer_code").isNotNull().cast("int"))
@@ -124,8 +124,8 @@ def daily_sales_calendar(spark: SparkSession, folder: str) -> DataFrame:
     )
     series = (
         days.where("day <= last_day")
-        .withColumn("date_key", F.expr("explode(sequence(unix_date(day), unix_date(next_day) - 1))"))
-        .withColumn("date_key", F.date_from_unix_date("date_key"))
+        .withColumn("elapsed", F.expr("explode(sequence(0, datediff(next_day, day) - 1))"))
+        .withColumn("date_key", F.date_add("day", "elapsed"))
         .where("date_key <= last_day")
         .withColumn("total_amount", F.expr("IF(date_key = day, amount, 0)"))
     )

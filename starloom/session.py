@@ -24,6 +24,9 @@ RECOMMENDED_SETTINGS = {
     ),
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run compiles several hundred classes, and the next run or slice needs the same ones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column operation slows plan building tenfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

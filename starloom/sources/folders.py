@@ -66,7 +66,7 @@ def import_tables(spark: SparkSession, folder: str, warehouse: str) -> None:
 
 def read_staged(source: Snapshot, entity: Entity) -> DataFrame:
     """The staged rows of one entity, ready to be parsed."""
-    return spread(source.read(entity.staged), "data")
+    return spread(source.read(entity.staged))
 
 
 def read_records(
@@ -93,4 +93,4 @@ def landing_of(source: Snapshot) -> str:
 
 def read_pages(source: Snapshot) -> DataFrame:
     """The table of pulled pages, ready to be parsed."""
-    return spread(source.read(model.PAGES), "page_id")
+    return spread(source.read(model.PAGES))

@@ -1,39 +1,39 @@
 """The landing zone, where responses of the CRM wait for a run.
 
-It is either a Parquet table of pages, which is what scales, or a tree of one file per response:
-
-    <landing>/entity=<entity>/page_id=<number>/<any file name>
+It is either a Parquet table of pages, which is what scales, or a folder with one file per response,
+named `<page id>-<entity>.json`. An entity name that needs it is URL-encoded.
 """
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starloom.model import PAGES
 from starloom.operators.partitioning import spread
 from starloom.sources.files import Files
 
-_PAGE_FILE_SCHEMA = "body string, entity string, page_id bigint"
+_PAGE_FILE_NAME = r"^(-?\d+)-(.*)\.json$"
 
 
 def read_landing(spark: SparkSession, landing: str) -> DataFrame:
     """The landed pages, in either layout, with at least `page_id`, `entity` and `body`."""
-    if _holds_page_files(spark, landing):
-        return read_page_tree(spark, landing)
-    return spread(spark.read.schema(PAGES.ddl).parquet(landing), "page_id")
+    if Files(spark, landing).last_matching(f"{landing}/*-*.json"):
+        return _read_page_files(spark, landing)
+    return spread(spark.read.schema(PAGES.ddl).parquet(landing))
 
 
-def read_page_tree(spark: SparkSession, landing: str) -> DataFrame:
+def _read_page_files(spark: SparkSession, landing: str) -> DataFrame:
     """One row per page file. Each is read whole as text, so a broken one affects no other."""
-    return spark.read.schema(_PAGE_FILE_SCHEMA).text(landing, wholetext=True)
-
-
-def write_page_tree(pages: DataFrame, landing: str) -> None:
-    """Add one file per page to a landing tree. A page without a body gets a blank file."""
-    bodies = pages.select("entity", "page_id", F.coalesce("body", F.lit("")).alias("body"))
-    bodies.write.mode("append").partitionBy("entity", "page_id").text(landing)
-
-
-def _holds_page_files(spark: SparkSession, landing: str) -> bool:
-    return Files(spark, landing).last_matching(f"{landing}/entity=*/page_id=*") is not None
+    files = spark.read.load(landing, "binaryFile", pathGlobFilter="*-*.json")
+    filled = files.selectExpr("substring_index(path, '/', -1) AS name", "string(content) AS body")
+    # Spark lists a file of no bytes but never scans it, and such a page must not go unnoticed.
+    names = [unquote(uri.rpartition("/")[2]) for uri in files.inputFiles()]
+    empty = spark.createDataFrame(pa.table({"name": names})).join(filled, "name", "left_anti")
+    return filled.unionByName(empty, allowMissingColumns=True).selectExpr(
+        f"CAST(regexp_extract(name, r'{_PAGE_FILE_NAME}', 1) AS bigint) AS page_id",
+        f"url_decode(regexp_extract(name, r'{_PAGE_FILE_NAME}', 2)) AS entity",
+        "body",
+    )

@@ -47,10 +47,12 @@ def parse_records(
     `columns` and `line_columns` narrow the parse to what the caller needs; the key and the
     modification time are always read. To the staged columns this adds:
 
+    - `is_record`, false if the text is not exactly one JSON object;
     - the entity's typed columns, null where a value is missing or unreadable;
-    - `modified_at`, the instant of `modified_date` in UTC;
-    - `record`, the same fields as strings under their source names, null for a malformed row;
-    - `bad_line_list`, true if lines were asked for and their list is present but no array.
+    - `modified_text`, the modification time as written, and `modified_at`, its instant in UTC;
+    - `lines`, if asked for: a typed struct per element of the list, null unless it is an object;
+    - `bad_line_list`, true if lines were asked for and their list is present but no array;
+    - `unreadable`, the `line`, `field` and `text` of each value that does not fit its type.
     """
     fields = [
         field
@@ -58,23 +60,32 @@ def parse_records(
         if columns is None or field.column in columns or field in (entity.key, MODIFIED_DATE)
     ]
     line_fields = [field for field in entity.line_fields if field.column in line_columns]
-    # A filter cannot be pushed through a generator, so no later filter repeats the parse.
-    parsed = staged.selectExpr("*", f"inline(array({_read_record(fields, line_fields)}))")
-    return parsed.selectExpr(
-        "*",
-        *_typed_columns("record", fields),
-        f"{casts.utc_time('record.modified_date')} AS modified_at",
+    typed = _typed_columns("record", fields)
+    if line_fields:
+        line = f"IF(raw IS NULL, NULL, struct({', '.join(_typed_columns('raw', line_fields))}))"
+        typed.append(f"transform(record.{LINE_LIST}, raw -> {line}) AS lines")
+    return (
+        # A filter cannot be pushed through a generator, so no later filter repeats the parse.
+        staged.selectExpr("*", f"inline(array({_read_record(fields, line_fields)}))")
+        .selectExpr("*", *typed)
+        .selectExpr(
+            "* EXCEPT (record)",
+            "record IS NOT NULL AS is_record",
+            "record.modified_date AS modified_text",
+            f"{casts.utc_time('record.modified_date', wall='modified_date')} AS modified_at",
+            f"{_list_unreadable(fields, line_fields)} AS unreadable",
+        )
     )
 
 
 def explode_lines(orders: DataFrame, *carried: str) -> DataFrame:
-    """One typed row per line of parsed orders, with the order's columns named in `carried`.
+    """One row per line of parsed orders, with the order's columns named in `carried`.
 
-    `line_position` counts every element of the list, and `line` holds the fields as strings.
+    `line_position` counts every element of the list.
     """
-    listed = orders.selectExpr(*carried, f"posexplode(record.{LINE_LIST}) AS (line_position, line)")
-    _, line_fields = parsed_fields(orders, ORDERS)
-    return listed.where("line IS NOT NULL").selectExpr("*", *_typed_columns("line", line_fields))
+    # Before a plain explode Spark would filter out empty lists, and so compute them once more.
+    listed = orders.selectExpr(*carried, "posexplode_outer(lines) AS (line_position, line)")
+    return listed.where("line IS NOT NULL").select(*carried, "line_position", "line.*")
 
 
 def identified_lines(orders: DataFrame, *carried: str) -> DataFrame:
@@ -89,16 +100,6 @@ def distinct_lines(winners: DataFrame) -> DataFrame:
     return first_per_key(identified_lines(winners), key, [F.asc("line_position")])
 
 
-def parsed_fields(records: DataFrame, entity: Entity) -> tuple[list[Field], list[Field]]:
-    """The record fields and the line fields that `records` were parsed with."""
-    record = records.schema["record"].dataType
-    line_names = record[LINE_LIST].dataType.elementType.names if LINE_LIST in record.names else []
-    return (
-        [field for field in entity.source_fields if field.source in record.names],
-        [field for field in entity.line_fields if field.source in line_names],
-    )
-
-
 def keyed(records: DataFrame, entity: Entity) -> DataFrame:
     """The records that have a key."""
     return records.where(f"{entity.key.column} IS NOT NULL")
@@ -144,6 +145,28 @@ def _typed_columns(struct: str, fields: Sequence[Field]) -> list[str]:
     ]
 
 
+def _list_unreadable(fields: Sequence[Field], line_fields: Sequence[Field]) -> str:
+    """SQL for the values that `record` has as text, but that the typed columns and lines lack."""
+
+    def findings(members: Sequence[Field], raw: str, typed: str, line: str) -> str:
+        lost = {
+            field.source: f"({typed}{field.column} IS NULL AND {raw}{field.source} IS NOT NULL)"
+            for field in members
+            if field.type != STRING
+        }
+        listed = ", ".join(
+            f"IF({is_lost}, struct({line} AS line, '{name}' AS field, {raw}{name} AS text), NULL)"
+            for name, is_lost in lost.items()
+        )
+        return f"IF({' OR '.join(lost.values())}, array_compact(array({listed})), array())"
+
+    own = findings(fields, "record.", "", "CAST(NULL AS int)")
+    if all(field.type == STRING for field in line_fields):
+        return own
+    of_line = findings(line_fields, f"record.{LINE_LIST}[at].", "typed.", "at")
+    return f"concat({own}, coalesce(flatten(transform(lines, (typed, at) -> {of_line})), array()))"
+
+
 def _read_record(fields: Sequence[Field], line_fields: Sequence[Field]) -> str:
     """SQL for the struct (record, bad_line_list): the quick pass, or else the careful one."""
     line_type = json_sql.struct_of_strings(field.source for field in line_fields)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.functions.dates import utc_now
-from starloom.model import BIGINT, ENTITIES, REJECTS, STRING, TIMESTAMP, WATERMARKS, Table
+from starloom.model import BIGINT, REJECTS, STAGED_BATCHES, STRING, TIMESTAMP, WATERMARKS, Table
 from starloom.operators.partitioning import spread
 from starloom.plans.extract import route_pages, staged_counts, watermark_cutoff
 from starloom.plans.watermarks import store_watermarks
@@ -32,9 +32,9 @@ def stage_arriving_pages(pages: DataFrame, warehouse: Warehouse) -> DataStreamWr
         if not changes.has(LANDED_PAGES):
             changes.adopt(STARTING_WATERMARKS, changes.paths_of(WATERMARKS))
         cutoff = watermark_cutoff(changes.read(STARTING_WATERMARKS))
-        routed = route_pages(spread(rows, "page_id"), cutoff, utc_now())
+        routed = route_pages(spread(rows), cutoff, utc_now())
         folders = changes.write_split("staging", routed, "destination")
-        for table in (REJECTS, *(entity.staged for entity in ENTITIES)):
+        for table in (REJECTS, *STAGED_BATCHES):
             if table.name in folders:
                 changes.attach(table, folders[table.name])
         instants = changes.read_paths(_STAGED_INSTANTS, list(folders.values()))

@@ -20,7 +20,6 @@ from starloom.model import (
     FACT_ORDERS,
     LINE_COLUMNS,
     ORDERS,
-    REJECTS,
     STRING,
     Table,
 )
@@ -51,7 +50,9 @@ def _ledger(name: str, key: str, **noted: str) -> Table:
 ORDER_LEDGER = _ledger("order", "sale_order_id")
 LINE_LEDGER = _ledger("line", "sale_order_id")
 CUSTOMER_LEDGER = _ledger("customer", "customer_id")
-SALES_LEDGER = _ledger("sales", "sale_order_id", province=STRING, status=STRING, total_amount=DOUBLE)
+SALES_LEDGER = _ledger(
+    "sales", "sale_order_id", province=STRING, status=STRING, total_amount=DOUBLE
+)
 
 # How many records each slice held for each customer.
 CUSTOMER_DELIVERIES = Table("customer_deliveries", {"customer_id": STRING, "count": BIGINT})
@@ -63,13 +64,13 @@ def upsert_orders(staged: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     def apply(changes: Transaction, rows: DataFrame) -> None:
         calendar = stored_calendar(changes)
-        records = changes.spool(parse_records(spread(rows, "data"), ORDERS))
+        records = changes.spool(parse_records(spread(rows), ORDERS))
         winners = _newer_than_ledger(changes, ORDER_LEDGER, loadable_orders(records, calendar))
         run_together(
             changes.spark,
             lambda: changes.upsert(FACT_ORDERS, winners),
             lambda: changes.append(ORDER_LEDGER, winners),
-            lambda: changes.append(REJECTS, rejects.order_faults(records, calendar)),
+            lambda: rejects.keep(changes, rejects.order_faults(records, calendar)),
         )
 
     return each_slice(staged, warehouse, "order_upsert", apply)
@@ -82,7 +83,7 @@ def replace_order_lines(staged: DataFrame, warehouse: Warehouse) -> DataStreamWr
     """
 
     def apply(changes: Transaction, rows: DataFrame) -> None:
-        records = parse_records(spread(rows, "data"), ORDERS, ["order_date"], LINE_COLUMNS)
+        records = parse_records(spread(rows), ORDERS, ["order_date"], LINE_COLUMNS)
         arrived = changes.spool(loadable_orders(records, stored_calendar(changes)))
         winners = _newer_than_ledger(changes, LINE_LEDGER, arrived)
         run_together(
@@ -101,7 +102,7 @@ def upsert_customers(
     """Merge customers into their dimension, and count the records that each came in."""
 
     def apply(changes: Transaction, rows: DataFrame) -> None:
-        records = changes.spool(parse_records(spread(rows, "data"), CUSTOMERS))
+        records = changes.spool(parse_records(spread(rows), CUSTOMERS))
         customers = keyed(records, CUSTOMERS)
         winners = _newer_than_ledger(changes, CUSTOMER_LEDGER, customers)
         run_together(
@@ -109,7 +110,7 @@ def upsert_customers(
             lambda: changes.upsert(DIM_CUSTOMERS, winners),
             lambda: changes.append(CUSTOMER_LEDGER, winners),
             lambda: changes.append(CUSTOMER_DELIVERIES, customers.groupBy("customer_id").count()),
-            lambda: changes.append(REJECTS, rejects.reading_faults(records, CUSTOMERS)),
+            lambda: rejects.keep(changes, rejects.reading_faults(records, CUSTOMERS)),
         )
 
     return each_slice(staged, warehouse, "customer_upsert", apply, progress)
@@ -124,9 +125,10 @@ def total_province_sales(staged: DataFrame, warehouse: Warehouse) -> DataStreamW
 
     def apply(changes: Transaction, rows: DataFrame) -> None:
         columns = ["order_date", "customer_code", "status", "total_amount"]
-        records = parse_records(spread(rows, "data"), ORDERS, columns).drop("record")
-        placed = with_customer(winning_orders(records, stored_calendar(changes)), changes, "province")
-        winners = _newer_than_ledger(changes, SALES_LEDGER, changes.spool(placed))
+        records = parse_records(spread(rows), ORDERS, columns).drop("unreadable")
+        arrived = winning_orders(records, stored_calendar(changes))
+        placed = changes.spool(with_customer(arrived, changes, "province"))
+        winners = _newer_than_ledger(changes, SALES_LEDGER, placed)
         entries = changes.read(SALES_LEDGER).join(winners, "sale_order_id", "left_semi")
         movements = [
             orders.select("province", "status", *tally("total_amount", sign))

@@ -104,7 +104,7 @@ def normalise_modified_dates(tables):
     counts = Counter((r.entity.name, as_string(r.members.get("modified_date"))) for r in records)
     return named(
         "entity modified_text wall_time offset_minutes utc_time record_count",
-        ((name, text, *split_time(text), as_instant(text), n) for (name, text), n in counts.items()),
+        ((e, text, *split_time(text), as_instant(text), n) for (e, text), n in counts.items()),
     )
 
 
@@ -199,9 +199,10 @@ def strict_load_gate(tables):
     for time, rows in by(tables["stg_sale_orders"], "extracted_at").items():
         records = records_in(rows, ORDERS)
         keyed = [record for record in records if record.key is not None]
+        faulty = [r for r in keyed if r.has_bad_line_list or r.unreadable_values]
         counts = {
             "malformed_rows": len(rows) - len(records),
-            "unreadable_records": sum(r.has_bad_line_list or any(r.unreadable_values) for r in keyed),
+            "unreadable_records": len(faulty),
             "outside_calendar": sum(record.is_outside for record in keyed),
             "unknown_product_lines": len(waiting[time]),
         }

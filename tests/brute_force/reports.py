@@ -44,7 +44,7 @@ def account_contact_coverage(tables):
     orders = by(tables["wh_sale_orders"], "customer_code")
     for customer in tables["wh_customers"]:
         code = customer["customer_code"]
-        details = [(contact["email"] or "") + (contact["mobile"] or "") for contact in contacts[code]]
+        details = [(row["email"] or "") + (row["mobile"] or "") for row in contacts[code]]
         yield {
             "customer_id": customer["customer_id"],
             "customer_code": code,

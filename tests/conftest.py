@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from starloom.session import build_session
+from starloom.sources.warehouse import Warehouse
 from tests.support.dirty import DirtyTables
 from tests.support.tables import read_folder, write_folder
 
@@ -59,3 +60,28 @@ def folder(request, tmp_path_factory) -> str:
 def tables(folder) -> dict[str, list[dict]]:
     """The rows of every table in `folder`."""
     return read_folder(folder)
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    """An empty warehouse."""
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    changed = set()
+
+    def apply(settings: dict[str, str]) -> None:
+        changed.update(settings)
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+
+    before = spark.conf.getAll
+    yield apply
+    for name in changed:
+        if name in before:
+            spark.conf.set(name, before[name])
+        else:
+            spark.conf.unset(name)

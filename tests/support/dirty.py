@@ -40,7 +40,8 @@ NUMBERS = [
 ]
 FLAGS = ["true", "false", "1", "0", '"true"', '"0"', "null", '"yes"', '"TRUE"', "2", "1.0", '""']
 TIMES = [
-    *('"2026-06-14T04:00:00.25"', '"2026-06-14T11:00:00.250+07:00"', '"2026-06-14 04:00:00.250001Z"'),
+    *('"2026-06-14T04:00:00.25"', '"2026-06-14T11:00:00.250+07:00"'),
+    '"2026-06-14 04:00:00.250001Z"',
     *('"2026-06-01T07:00:00+07:00"', '"2026-05-31T23:59:59.9999999Z"', '"2026-06-15"'),
     *('"2026-06-15T00:30:00-00:30"', '"2026-06-15T01:20:00Z"', '"2026-06-15T08:10:00+07:00"'),
     *('"2026-06-15T01:40:00.000000000001"', '"2026-03-08T02:30:00"', '"2026-11-01T01:30:00-23:59"'),
@@ -72,7 +73,7 @@ class DirtyTables:
             "etl_metadata": [{"table_name": n, "last_modified": t} for n, t in watermarks.items()],
             "wh_customers": [self.customer(number) for number in range(5, 45)],
             "wh_products": [self.product(number) for number in range(10, 30)],
-            "wh_employees": [{"employee_code": f"E{n}", "employee_name": f"N{n}"} for n in (1, 2, 9)],
+            "wh_employees": [{"employee_code": f"E{n}", "employee_name": f"N{n}"} for n in "129"],
             "wh_sale_orders": [self.order(number) for number in range(15, 150)],
             "wh_order_items": [self.line(number) for number in range(40, 700)],
             **{entity.staged.name: self.staged(entity) for entity in model.ENTITIES},

@@ -46,7 +46,7 @@ SCHEMAS = dict(
 def write_table(path: Path, name: str, rows: list[dict]) -> None:
     """Write rows in the schema of table `name`. Columns that a row lacks are null."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, SCHEMAS[name]), path)
+    pq.write_table(pa.Table.from_pylist(rows, SCHEMAS[name]), path, row_group_size=1000)
 
 
 def write_folder(folder: Path, **tables: list[dict]) -> str:

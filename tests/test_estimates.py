@@ -52,4 +52,4 @@ def test_hot_keys_are_the_codes_with_one_percent_of_the_rows(spark, folder, tabl
         size = counts.total()
         expected += [(column, code, n, size) for code, n in counts.items() if 100 * n >= size]
 
-    assert sorted(map(tuple, estimates.approx_hot_keys(spark, folder).collect())) == sorted(expected)
+    assert sorted(estimates.approx_hot_keys(spark, folder).collect()) == sorted(expected)

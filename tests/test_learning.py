@@ -27,7 +27,7 @@ NEW_YEAR, APRIL = date(2026, 1, 1), date(2026, 4, 1)
 
 @pytest.fixture
 def large(data_dir) -> str:
-    """Tables with enough rows to judge a model on."""
+    """Tables with enough rows to measure accuracy on."""
     return str(data_dir / "sf0.1")
 
 
@@ -94,14 +94,15 @@ def test_rejections_are_ranked_at_least_as_well_as_by_discount(spark, large, tmp
     saved = str(tmp_path / "model")
     scores = dict(order_rejection_model(spark, large, model_folder=saved).collect())
     orders = pd.DataFrame(read_folder(large)["wh_sale_orders"])
-    orders = orders[orders.sale_order_id.isin(scores) & orders.status.isin(["Approved", "Rejected"])]
+    is_decided = orders.status.isin(["Approved", "Rejected"])
+    orders = orders[orders.sale_order_id.isin(scores) & is_decided]
     rejected = orders.status == "Rejected"
 
     def area_under_curve(score):
         return (score.rank()[rejected].mean() - (rejected.sum() + 1) / 2) / (~rejected).sum()
 
     predicted = orders.sale_order_id.map(scores)
-    discount = (orders.total_discount / orders.total_amount).where(orders.total_amount > 0).fillna(0)
+    discount = orders.eval("total_discount / total_amount").where(orders.total_amount > 0).fillna(0)
     assert area_under_curve(predicted) >= area_under_curve(discount) - 0.005
     assert predicted.mean() == pytest.approx(rejected.mean(), abs=0.02)
     assert PipelineModel.load(saved).stages
@@ -164,7 +165,8 @@ def test_recommendations_beat_the_best_sellers(spark, large):
     hits = naive_hits = 0
     for code, own in bought.items():
         hits += any(row.product_code in later[code] for row in offers[code])
-        naive_hits += not later[code].isdisjoint(islice((p for p in best_sellers if p not in own), 10))
+        unbought = (product for product in best_sellers if product not in own)
+        naive_hits += any(product in later[code] for product in islice(unbought, 10))
     assert hits > 1.05 * naive_hits
 
 
@@ -185,7 +187,7 @@ def new_products(tables) -> dict:
 def test_every_gap_and_new_product_gets_a_known_category(spark, folder, tables):
     gaps = [product for product in tables["wh_products"] if product["category"] is None]
     origins = {"stored": gaps, "new": new_products(tables).values()}
-    expected = [(p["product_id"], name, p["product_name"]) for name in origins for p in origins[name]]
+    expected = [(p["product_id"], o, p["product_name"]) for o in origins for p in origins[o]]
     known = by((p for p in tables["wh_products"] if p["product_name"] is not None), "category")
     rows = fill_product_category(spark, folder).collect()
     assert Counter(row[:3] for row in rows) == Counter(expected)
@@ -212,6 +214,6 @@ def test_most_new_products_get_their_true_category(spark, large):
 )
 def test_category_ignores_case_and_outer_spaces(spark, tmp_path, examples, expected):
     stored = [{"product_id": n, "product_name": n, "category": c} for n, c in examples.items()]
-    new = staged(1, {"id": 1, "product_name": "long nail"}, {"id": 2, "product_name": " LONG Nail "})
+    new = staged(1, {"id": 1, "product_name": "big nail"}, {"id": 2, "product_name": " BIG Nail "})
     folder = write_folder(tmp_path, wh_products=stored, stg_products=new)
     assert [row[3] for row in fill_product_category(spark, folder).collect()] == [expected] * 2
