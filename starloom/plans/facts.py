@@ -58,7 +58,7 @@ def hold_back_unknown_products(changes: Transaction, winners: DataFrame) -> None
     """Keep as rejects the lines of winning orders whose product is not in the dimension."""
     lines = identified_lines(winners, *rejects.ORIGIN)
     unknown = constraints.orphans(lines, changes.read(DIM_PRODUCTS), "product_code")
-    rejects.keep(changes, rejects.find(unknown, ORDERS, rejects.unknown_product()))
+    rejects.keep(changes, rejects.as_unknown_product(unknown))
 
 
 def replace_lines(changes: Transaction, winners: DataFrame, lines: DataFrame) -> None:

@@ -92,17 +92,18 @@ def contested_code() -> str:
     )
 
 
-def unknown_product() -> str:
-    """The fault of a line that is known to lack its product. `data` is the line as it was read."""
+def as_unknown_product(lines: DataFrame) -> DataFrame:
+    """Order lines as held back for their product. `data` is the typed line, not its order."""
+    columns = [column for column in lines.columns if column in FACT_LINES.types]
     fault = _fault(
         reason="'unknown_product'",
         line_position="line_position",
         order_item_id="order_item_id",
         field="'product_code'",
         value="product_code",
-        data=f"to_json(struct({', '.join(FACT_LINES.columns)}))",
+        data=f"to_json(struct({', '.join(columns)}))",
     )
-    return f"array({fault})"
+    return find(lines, ORDERS, f"array({fault})")
 
 
 def _fault(**details: str) -> str:
