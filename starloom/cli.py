@@ -10,8 +10,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.model import REJECTS, STAR_SCHEMA, WATERMARKS
-from starloom.plans import extract, maintenance, runs, views
+from starloom.model import FACT_LINES, REJECTS, STAR_SCHEMA, WATERMARKS
+from starloom.plans import extract, facts, maintenance, runs, views
 from starloom.plans.pull import pull_pages
 from starloom.session import build_session
 from starloom.sources.crm import Crm
@@ -31,6 +31,13 @@ def pull(
     pull_pages(spark, session, landing, cutoff)
 
 
+def release(spark: SparkSession, warehouse: str) -> None:
+    """Store the order lines that were held back for a product which has arrived since."""
+    with Warehouse(spark, warehouse).transaction() as changes:
+        facts.release_lines(changes)
+    print("Lines released:", changes.read_added(FACT_LINES).count())
+
+
 def export(spark: SparkSession, warehouse: str, destination: str) -> None:
     """Write both reporting views as monthly folders for a BI tool, and print where they are."""
     target = Warehouse(spark, destination)
@@ -84,6 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--start-date", default=runs.DEFAULT_BACKFILL_START, help="YYYY-MM-DD")
     for run in (daily, backfill):
         run.add_argument("--strict", action="store_true", help="fail instead of rejecting input")
+    add("release", release, "warehouse")
     add("export", export, "warehouse", "destination")
     add("compact", compact, "warehouse")
     for query in (add("sql", sql, "warehouse", "statement"), add("job", job, "name", "folder")):

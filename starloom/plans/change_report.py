@@ -24,33 +24,40 @@ _COUNTS = {
 def compare_snapshots(before: Snapshot, after: Snapshot, tables: Sequence[Table]) -> DataFrame:
     """One row per table: its size before and after, and the keys added, removed and changed.
 
-    All tables share one shuffle, which carries a key and a fingerprint rather than the row.
+    All tables share one shuffle, which carries a key and a fingerprint rather than the row. The
+    rows of files that the run left alone are only counted.
     """
-    sides = [
-        _fingerprints(snapshot, table, is_after)
-        for table in tables
-        for snapshot, is_after in ((before, False), (after, True))
-    ]
+    compared, untouched = [], []
+    for table in tables:
+        old, new = before.files_of(table), after.files_of(table)
+        # The hash skips nulls, so without the flags a value could change columns unnoticed.
+        row_hash = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in table.columns)})"
+        compared.append(_fingerprints(before, table, old - new, before=row_hash))
+        compared.append(_fingerprints(after, table, new - old, after=row_hash))
+        if old & new:
+            untouched.append(_fingerprints(after, table, old & new, before="0", after="0"))
     per_key = (
-        stack(sides)
+        stack(compared)
         .groupBy("table_name", "key")
         .agg(*(F.max(column).alias(column) for column in ("before", "after", "last_modified")))
     )
-    per_table = per_key.groupBy("table_name").agg(
-        *(F.expr(f"count_if({condition}) AS {name}") for name, condition in _COUNTS.items()),
-        F.max("last_modified").alias("last_modified"),
+    counts = [F.expr(f"count_if({condition}) AS {name}") for name, condition in _COUNTS.items()]
+    per_table = (
+        stack([per_key, *untouched])
+        .groupBy("table_name")
+        .agg(*counts, F.max("last_modified").alias("last_modified"))
     )
     return one_row_each(per_table, "table_name", [table.name for table in tables])
 
 
-def _fingerprints(snapshot: Snapshot, table: Table, is_after: bool) -> DataFrame:
-    # The hash skips nulls, so without the flags a value could move to the next column unnoticed.
-    fingerprint = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in table.columns)})"
-    is_dated = is_after and "modified_date" in table.types
-    return snapshot.read(table).selectExpr(
+def _fingerprints(
+    snapshot: Snapshot, table: Table, files: set[str], before: str = "NULL", after: str = "NULL"
+) -> DataFrame:
+    is_dated = after != "NULL" and "modified_date" in table.types
+    return snapshot.read_paths(table, sorted(files)).selectExpr(
         f"'{table.name}' AS table_name",
         f"CAST({table.key} AS string) AS key",
-        f"IF({is_after}, NULL, {fingerprint}) AS before",
-        f"IF({is_after}, {fingerprint}, NULL) AS after",
+        f"CAST({before} AS bigint) AS before",
+        f"CAST({after} AS bigint) AS after",
         f"CAST({'modified_date' if is_dated else 'NULL'} AS timestamp_ntz) AS last_modified",
     )

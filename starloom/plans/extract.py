@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import timestamp_literal
 from starloom.model import ENTITIES, ENTITY_NAMES, REJECTS, STRING, TIMESTAMP, Entity, Table
-from starloom.operators.merge import one_row_each
+from starloom.operators.merge import one_row_each, stack
 from starloom.plans.watermarks import watermark_of
 from starloom.session import run_together
 from starloom.sources.pages import element_texts, open_pages, page_fault
-from starloom.sources.records import across_entities
 from starloom.sources.warehouse import Snapshot, Transaction
 
 
@@ -61,9 +60,9 @@ def route_pages(pages: DataFrame, cutoff: Column, extracted_at: datetime) -> Dat
     return elements.select(
         F.coalesce("text", "bad_body").alias("data"),
         timestamp_literal(extracted_at).alias("extracted_at"),
-        "entity",
         "page_id",
         "position",
+        "entity",
         "head.record_key",
         "head.modified_at",
         F.coalesce(page_fault(), F.expr("IF(head IS NULL, 'malformed', NULL)")).alias("reason"),
@@ -83,26 +82,28 @@ def stage_pages(
     if REJECTS.name in folders:
         changes.attach(REJECTS, folders[REJECTS.name])
 
-    def overwrite_batch(batch: Table) -> None:
+    def overwrite_batch(entity: Entity) -> None:
+        batch = _routed_batch(entity)
         if batch.name in folders:
             changes.adopt(batch, [folders[batch.name]])
         else:
             changes.truncate(batch)
 
-    run_together(changes.spark, *(partial(overwrite_batch, entity.staged) for entity in ENTITIES))
+    run_together(changes.spark, *(partial(overwrite_batch, entity) for entity in ENTITIES))
 
 
 def staged_records(tables: Snapshot) -> DataFrame:
     """All batches staged from pages, with the `record_key` and `modified_at` noted beside them."""
-
-    def batch(entity: Entity) -> DataFrame:
-        types = {**entity.staged.types, "record_key": STRING, "modified_at": TIMESTAMP}
-        return tables.read(Table(entity.staged.name, types))
-
-    return across_entities({entity: batch(entity) for entity in ENTITIES}, lambda rows, _: rows)
+    return stack(tables.read(_routed_batch(entity)) for entity in ENTITIES)
 
 
 def staged_counts(tables: Snapshot) -> DataFrame:
-    """The number of `staged` rows of every entity. Reads file footers only."""
+    """The number of `staged` rows of every entity."""
     counts = staged_records(tables).groupBy("entity").agg(F.count("*").alias("staged"))
     return one_row_each(counts, "entity", ENTITY_NAMES)
+
+
+def _routed_batch(entity: Entity) -> Table:
+    """An entity's staged batch with all the columns that `route_pages` gives it."""
+    noted = {"entity": STRING, "record_key": STRING, "modified_at": TIMESTAMP, "reason": STRING}
+    return Table(entity.staged.name, {**entity.staged.types, **noted})

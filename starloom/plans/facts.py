@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import Calendar
-from starloom.model import DIM_PRODUCTS, FACT_LINES, FACT_ORDERS, ORDERS
+from starloom.model import DIM_PRODUCTS, FACT_LINES, FACT_ORDERS, ORDERS, REJECTS
 from starloom.operators import constraints
 from starloom.operators.merge import delete_matching, first_per_key
 from starloom.plans import rejects
@@ -70,6 +70,25 @@ def replace_lines(changes: Transaction, winners: DataFrame, lines: DataFrame) ->
     changes.upsert(FACT_LINES, lines, winners.select("sale_order_id"))
 
 
+def release_lines(changes: Transaction) -> None:
+    """Store the lines that were held back for a product which has arrived since.
+
+    The watermark has passed their orders, so no daily run would bring them again. A line stays out
+    if its order has changed in the meantime, or if a stored line has its id.
+    """
+    orders = changes.read(FACT_ORDERS).selectExpr("sale_order_id AS id", "modified_date AS time")
+    releasable = (
+        rejects.held_lines(changes.read(REJECTS))
+        .join(changes.read(DIM_PRODUCTS), "product_code", "left_semi")
+        .join(orders, F.expr("sale_order_id = id AND modified_date <=> time"))
+    )
+    latest_first = [
+        *map(F.desc, ("extracted_at", "modified_date")),
+        *map(F.asc, ("sale_order_id", "line_position")),
+    ]
+    changes.insert_or_ignore(FACT_LINES, first_per_key(releasable, ["order_item_id"], latest_first))
+
+
 def _one_line_per_id(changes: Transaction, lines: DataFrame, winners: DataFrame) -> DataFrame:
     """Of lines that share an id, keep that of the newest order record, then the first listed.
 

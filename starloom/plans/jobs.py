@@ -171,6 +171,18 @@ def load_fact_sale_order_items(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(model.FACT_LINES)
 
 
+def release_held_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the staged orders ahead of the staged products, and return the lines that those free."""
+    source = open_tables(spark, folder)
+    warehouse = working_copy(source, *STAR_SCHEMA, model.REJECTS)
+    with warehouse.transaction() as changes:
+        load_staged(changes, {ORDERS: read_staged(source, ORDERS)})
+    with warehouse.transaction() as changes:
+        dimensions.load_dimension(changes, PRODUCTS, read_staged(source, PRODUCTS))
+        facts.release_lines(changes)
+    return changes.read_added(model.FACT_LINES)
+
+
 def advance_watermarks(spark: SparkSession, folder: str) -> DataFrame:
     """Move each watermark up to the latest change staged, and return the watermarks."""
     source = open_tables(spark, folder)

@@ -25,6 +25,7 @@ from starloom.sources.warehouse import Transaction
 ORIGIN = ("extracted_at", "page_id", "position")
 
 _DETAILS = ("reason", "line_position", "order_item_id", "field", "value", "data")
+_WITH_MICROSECONDS = "map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
 
 
 def find(rows: DataFrame, entity: Entity, *checks: str) -> DataFrame:
@@ -101,11 +102,18 @@ def as_unknown_product(lines: DataFrame) -> DataFrame:
         order_item_id="order_item_id",
         field="'product_code'",
         value="product_code",
-        data=f"to_json(struct({', '.join(columns)}))",
+        data=f"to_json(struct({', '.join(columns)}), {_WITH_MICROSECONDS})",
     )
     return find(lines, ORDERS, f"array({fault})")
 
 
+def held_lines(stored: DataFrame) -> DataFrame:
+    """The lines that the rejects table holds for an unknown product, with their origin."""
+    line = f"from_json(data, '{FACT_LINES.ddl}', {_WITH_MICROSECONDS})"
+    held = stored.where("reason = 'unknown_product'")
+    return held.selectExpr(f"inline(array({line}))", "extracted_at", "line_position")
+
+
 def _fault(**details: str) -> str:
     members = (f"CAST({details.get(n, 'NULL')} AS {REJECTS.types[n]}) AS {n}" for n in _DETAILS)
     return f"struct({', '.join(members)})"

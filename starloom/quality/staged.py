@@ -42,6 +42,9 @@ from starloom.sources.records import (
 )
 from starloom.sources.warehouse import Snapshot
 
+# For a staged line joined to `product_arrivals`: whether its product was there in time.
+_PRODUCT_IS_KNOWN = "((is_stored OR known_at <= extracted_at) IS TRUE)"
+
 
 def malformed_records(spark: SparkSession, folder: str) -> DataFrame:
     """Store as rejects, and return, the staged rows with broken JSON, no key or a bad line list."""
@@ -159,13 +162,12 @@ def strict_load_gate(spark: SparkSession, folder: str) -> DataFrame:
             *(F.expr(f"count_if({f} AND coalesce(place, 0) = 0) AS {f}") for f in record_faults),
         )
     )
-    is_known = "is_stored OR known_at <= extracted_at"
     return (
         per_code.join(splittable(product_arrivals(source)), "product_code", "left")
         .groupBy("extracted_at")
         .agg(
             *(F.sum(fault).alias(fault) for fault in record_faults),
-            F.expr(f"sum(IF({is_known}, 0, lines)) AS unknown_product_lines"),
+            F.expr(f"sum(IF({_PRODUCT_IS_KNOWN}, 0, lines)) AS unknown_product_lines"),
         )
         .withColumn("accepted", F.greatest(*record_faults, "unknown_product_lines") == 0)
     )
@@ -178,11 +180,11 @@ def late_arriving_products(spark: SparkSession, folder: str) -> DataFrame:
     """
     source = open_tables(spark, folder)
     orders = keyed(read_records(source, ORDERS, [], ["order_item_id", "product_code"]), ORDERS)
-    lines = identified_lines(orders, "extracted_at")
     return (
-        constraints.orphans(lines, source.read(DIM_PRODUCTS), "product_code")
+        identified_lines(orders, "extracted_at")
+        .where("product_code IS NOT NULL")
         .join(splittable(product_arrivals(source)), "product_code", "left")
-        .where("known_at IS NULL OR known_at > extracted_at")
+        .where(f"NOT {_PRODUCT_IS_KNOWN}")
         .groupBy("product_code")
         .agg(
             F.min("extracted_at").alias("first_needed_at"),

@@ -11,7 +11,7 @@ from starloom.operators.baskets import frequent_pairs
 from starloom.operators.merge import first_per_key, top_per_key
 from starloom.operators.partitioning import splittable
 from starloom.operators.running import running_totals
-from starloom.reports.star import dated_lines, with_category
+from starloom.reports.star import dated_lines, dated_orders, with_category
 from starloom.sources.folders import open_tables, read_records
 from starloom.sources.records import keyed, newest_first
 
@@ -43,25 +43,22 @@ def monthly_time_intelligence(spark: SparkSession, folder: str) -> DataFrame:
 def top_products_per_category(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
     """The `count` products with the most revenue in each category and year."""
     tables = open_tables(spark, folder)
+    sums = [sum_or_zero("revenue").alias("revenue"), sum_or_zero("quantity").alias("quantity")]
     per_product = (
-        dated_lines(tables)
+        tables.read(FACT_LINES)
+        .withColumnRenamed("total_amount", "revenue")
+        .groupBy("sale_order_id", "product_code")
+        .agg(*sums)
+        .join(dated_orders(tables), "sale_order_id")
         .where("year IS NOT NULL AND product_code IS NOT NULL")
         .groupBy("year", "product_code")
-        .agg(
-            sum_or_zero("total_amount").alias("revenue"),
-            sum_or_zero("quantity").alias("quantity"),
-            F.count_distinct("sale_order_id").alias("order_count"),
-        )
+        .agg(*sums, F.count("*").alias("order_count"))
     )
     # Where two products of a category share a code, its lines count twice but its orders once.
     figures = (
         with_category(per_product, tables)
         .groupBy("year", "category", "product_code")
-        .agg(
-            F.sum("revenue").alias("revenue"),
-            F.sum("quantity").alias("quantity"),
-            F.max("order_count").alias("order_count"),
-        )
+        .agg(*sums, F.max("order_count").alias("order_count"))
     )
     best_first = [F.round("revenue", 2).desc(), F.asc("product_code")]
     return top_per_key(figures, ["year", "category"], best_first, count).select(

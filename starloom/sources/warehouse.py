@@ -51,6 +51,10 @@ class Snapshot:
         """The Parquet files and folders that make up the table."""
         return self.paths.get(table.name, [])
 
+    def files_of(self, table: Table) -> set[str]:
+        """The single files that make up the table."""
+        return set(map(_path_of, self.read(table).inputFiles())) if self.has(table) else set()
+
     def has(self, table: Table) -> bool:
         return bool(self.paths_of(table))
 
@@ -138,6 +142,11 @@ class Transaction(Snapshot):
         added = set(self.paths_of(table)) - set(self._base.paths_of(table))
         return self.read_paths(table, sorted(added))
 
+    def read_matching(self, table: Table, values: DataFrame) -> DataFrame:
+        """The rows that match `values` in its one column. Other files give up only that column."""
+        _, holding = self._split_files(table, [values])
+        return self.read_paths(table, holding).join(values, values.columns, "left_semi")
+
     def spool(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once into shared storage, for several steps of this transaction to read.
 
@@ -173,15 +182,17 @@ class Transaction(Snapshot):
         """Append the rows whose key is not stored. The batch has one row per key."""
         self.append(table, merge.unseen_rows(self.read(table), batch, table.key))
 
-    def upsert(self, table: Table, batch: DataFrame, *also_deleted: DataFrame) -> None:
-        """Replace or add whole rows. The batch has one row per key.
+    def upsert(self, table: Table, batch: DataFrame, *also_deleted: DataFrame) -> DataFrame:
+        """Replace or add whole rows, and return them as written. The batch has one row per key.
 
         The batch is written first, and its keys are read back to `delete` the rows it replaces,
         along with the stored rows that match any of `also_deleted`.
         """
         folder = self._write(table.name, batch.select(table.columns))
-        self.delete(table, self.read_paths(table, [folder]).select(table.key), *also_deleted)
+        written = self.read_paths(table, [folder])
+        self.delete(table, written.select(table.key), *also_deleted)
         self.attach(table, folder)
+        return written
 
     def delete(self, table: Table, *values: DataFrame) -> None:
         """Remove the rows that match any of `values`, each of which holds one column."""
@@ -226,16 +237,15 @@ class Transaction(Snapshot):
         self, table: Table, affected: Sequence[DataFrame]
     ) -> tuple[list[str], list[str]]:
         """The paths that a merge can keep, and those it must rewrite. Reads key columns only."""
-        stored = self.read(table)
-        files = stored.inputFiles()
+        files = self.files_of(table)
         if len(files) <= self._warehouse.few_files:
             return [], self.paths_of(table)
-        located = stored.select("*", "_metadata.file_path", "_metadata.file_size")
+        located = self.read(table).select("*", "_metadata.file_path", "_metadata.file_size")
         hits = [located.join(values, values.columns, "left_semi") for values in affected]
         hits.append(located.where(located.file_size < self._warehouse.small_file_bytes))
         hit_files = merge.stack(rows.select("file_path") for rows in hits).distinct()
         rewritten = {_path_of(row.file_path) for row in hit_files.collect()}
-        return sorted(set(map(_path_of, files)) - rewritten), sorted(rewritten)
+        return sorted(files - rewritten), sorted(rewritten)
 
 
 def _path_of(uri: str) -> str:

@@ -1,7 +1,7 @@
 """Continuous upserts. Whatever order the staged records arrive in, the newest version wins.
 
-Each stream keeps a *ledger* of the versions that it has applied, to which it only appends. A record
-is applied if it beats all of its key's entries, so none is ever too late to be judged.
+Each stream keeps a *ledger* with the version of each key that it last applied. A record is applied
+if it beats that version. The ledger forgets no key, so no record is ever too late to be compared.
 """
 
 from __future__ import annotations
@@ -19,8 +19,10 @@ from starloom.model import (
     FACT_LINES,
     FACT_ORDERS,
     LINE_COLUMNS,
+    LINE_FIELDS,
     ORDERS,
     STRING,
+    TIMESTAMP,
     Table,
 )
 from starloom.operators.merge import first_per_key, stack
@@ -35,23 +37,24 @@ from starloom.sources.records import (
     keyed,
     loadable_orders,
     newest_first,
-    newest_records,
     parse_records,
-    winning_orders,
 )
 from starloom.sources.warehouse import Transaction, Warehouse
 from starloom.streaming.slices import SliceProgress, each_slice, log_slice
 
 
-def _ledger(name: str, key: str, **noted: str) -> Table:
-    return Table(f"{name}_ledger", {key: STRING, **PRECEDENCE, **noted}, key)
+def _ledger(name: str, **types: str) -> Table:
+    """A ledger that holds the given columns of a version, the first of which is its key."""
+    return Table(f"{name}_ledger", {**types, **PRECEDENCE}, key=next(iter(types)))
 
 
-ORDER_LEDGER = _ledger("order", "sale_order_id")
-LINE_LEDGER = _ledger("line", "sale_order_id")
-CUSTOMER_LEDGER = _ledger("customer", "customer_id")
+_LINES_TYPE = f"array<struct<{Table.of('line', LINE_FIELDS).ddl}>>"
+
+ORDER_LEDGER = _ledger("order", **FACT_ORDERS.types)
+CUSTOMER_LEDGER = _ledger("customer", **DIM_CUSTOMERS.types)
+LINE_LEDGER = _ledger("line", sale_order_id=STRING, modified_date=TIMESTAMP, lines=_LINES_TYPE)
 SALES_LEDGER = _ledger(
-    "sales", "sale_order_id", province=STRING, status=STRING, total_amount=DOUBLE
+    "sales", sale_order_id=STRING, province=STRING, status=STRING, total_amount=DOUBLE
 )
 
 # How many records each slice held for each customer.
@@ -65,11 +68,10 @@ def upsert_orders(staged: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     def apply(changes: Transaction, rows: DataFrame) -> None:
         calendar = stored_calendar(changes)
         records = changes.spool(parse_records(spread(rows), ORDERS))
-        winners = _newer_than_ledger(changes, ORDER_LEDGER, loadable_orders(records, calendar))
+        orders = loadable_orders(records, calendar)
         run_together(
             changes.spark,
-            lambda: changes.upsert(FACT_ORDERS, winners),
-            lambda: changes.append(ORDER_LEDGER, winners),
+            lambda: changes.upsert(FACT_ORDERS, _enter_newer(changes, ORDER_LEDGER, orders)),
             lambda: rejects.keep(changes, rejects.order_faults(records, calendar)),
         )
 
@@ -84,13 +86,9 @@ def replace_order_lines(staged: DataFrame, warehouse: Warehouse) -> DataStreamWr
 
     def apply(changes: Transaction, rows: DataFrame) -> None:
         records = parse_records(spread(rows), ORDERS, ["order_date"], LINE_COLUMNS)
-        arrived = changes.spool(loadable_orders(records, stored_calendar(changes)))
-        winners = _newer_than_ledger(changes, LINE_LEDGER, arrived)
-        run_together(
-            changes.spark,
-            lambda: changes.delete(FACT_LINES, winners.select("sale_order_id")),
-            lambda: changes.append(LINE_LEDGER, winners),
-        )
+        orders = loadable_orders(records, stored_calendar(changes))
+        winners = _enter_newer(changes, LINE_LEDGER, orders)
+        changes.delete(FACT_LINES, winners.select("sale_order_id"))
         changes.append(FACT_LINES, distinct_lines(winners))
 
     return each_slice(staged, warehouse, "order_lines", apply)
@@ -104,11 +102,10 @@ def upsert_customers(
     def apply(changes: Transaction, rows: DataFrame) -> None:
         records = changes.spool(parse_records(spread(rows), CUSTOMERS))
         customers = keyed(records, CUSTOMERS)
-        winners = _newer_than_ledger(changes, CUSTOMER_LEDGER, customers)
+        winners = _enter_newer(changes, CUSTOMER_LEDGER, customers)
         run_together(
             changes.spark,
             lambda: changes.upsert(DIM_CUSTOMERS, winners),
-            lambda: changes.append(CUSTOMER_LEDGER, winners),
             lambda: changes.append(CUSTOMER_DELIVERIES, customers.groupBy("customer_id").count()),
             lambda: rejects.keep(changes, rejects.reading_faults(records, CUSTOMERS)),
         )
@@ -125,34 +122,34 @@ def total_province_sales(staged: DataFrame, warehouse: Warehouse) -> DataStreamW
 
     def apply(changes: Transaction, rows: DataFrame) -> None:
         columns = ["order_date", "customer_code", "status", "total_amount"]
-        records = parse_records(spread(rows), ORDERS, columns).drop("unreadable")
-        arrived = winning_orders(records, stored_calendar(changes))
-        placed = changes.spool(with_customer(arrived, changes, "province"))
-        winners = _newer_than_ledger(changes, SALES_LEDGER, placed)
-        entries = changes.read(SALES_LEDGER).join(winners, "sale_order_id", "left_semi")
+        records = parse_records(spread(rows), ORDERS, columns)
+        orders = loadable_orders(records, stored_calendar(changes))
+        counted = changes.read(SALES_LEDGER)
+        winners = _enter_newer(changes, SALES_LEDGER, with_customer(orders, changes, "province"))
+        replaced = counted.join(winners, "sale_order_id", "left_semi")
         movements = [
-            orders.select("province", "status", *tally("total_amount", sign))
-            for orders, sign in ((winners, "1"), (newest_records(entries, ORDERS), "-1"))
+            versions.select("province", "status", *tally("total_amount", sign))
+            for versions, sign in ((winners, "1"), (replaced, "-1"))
         ]
         totals = (
             stack([changes.read(PROVINCE_SALES), *movements])
             .groupBy("province", "status")
             .agg(*summed_tally())
         )
-        run_together(
-            changes.spark,
-            lambda: changes.overwrite(PROVINCE_SALES, totals.where("order_count > 0")),
-            lambda: changes.append(SALES_LEDGER, winners),
-        )
+        changes.overwrite(PROVINCE_SALES, totals.where("order_count > 0"))
 
     return each_slice(staged, warehouse, "province_sales", apply)
 
 
-def _newer_than_ledger(changes: Transaction, ledger: Table, records: DataFrame) -> DataFrame:
-    """The newest of `records` per key, unless the ledger has that version or a newer one."""
-    entries = changes.read(ledger).join(records, ledger.key, "left_semi")
-    rivals = records.withColumn("is_applied", F.lit(False)).unionByName(
-        entries.withColumn("is_applied", F.lit(True)), allowMissingColumns=True
-    )
-    newest = first_per_key(rivals, [ledger.key], [*newest_first(), F.desc("is_applied")])
-    return changes.spool(newest.where("NOT is_applied"))
+def _enter_newer(changes: Transaction, ledger: Table, records: DataFrame) -> DataFrame:
+    """Enter the newest of `records` per key where it beats the ledger's, and return those."""
+    newest = first_per_key(records.select(ledger.columns), [ledger.key], newest_first())
+    if changes.has(ledger):
+        arrived = changes.spool(newest)
+        applied = changes.read_matching(ledger, arrived.select(ledger.key))
+        rivals = arrived.selectExpr("*", "true AS is_new").unionByName(
+            applied.selectExpr("*", "false AS is_new")
+        )
+        best_first = [*newest_first(), F.asc("is_new")]
+        newest = first_per_key(rivals, [ledger.key], best_first).where("is_new")
+    return changes.upsert(ledger, newest)

@@ -231,6 +231,19 @@ load_fact_sale_orders = _loaded("fact_sale_orders")
 load_fact_sale_order_items = _loaded("fact_sale_order_items")
 
 
+def release_held_lines(tables):
+    orders = staged_records(tables, ORDERS)
+    taken = set(load(tables, orders)["fact_sale_order_items"])
+    known_before = by(tables["wh_products"], "product_code").keys()
+    arrived = by(load_dim_products(tables), "product_code").keys() - known_before
+    ranked = [order for _, order in sorted(winners(orders).items())]
+    ranked.sort(key=lambda o: (o.extracted_at, o["modified_date"] or datetime.min), reverse=True)
+    for line in (line for order in ranked for line in order.identified_lines.values()):
+        if line["product_code"] in arrived and line["order_item_id"] not in taken:
+            taken.add(line["order_item_id"])
+            yield line
+
+
 def advance_watermarks(tables):
     return named("table_name last_modified", watermarks(tables, all_staged(tables)).items())
 

@@ -35,9 +35,13 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).parent.parent),
         "spark.driver.memory": "4g",
+        # The tables are tiny, so a JVM that starts quickly beats one that optimises hard.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:+UseSerialGC -XX:ReservedCodeCacheSize=512m"
+        ),
         "spark.ui.showConsoleProgress": "false",
     }
-    return build_session("local[4]", settings)
+    return build_session("local[2]", settings)
 
 
 @pytest.fixture(scope="session")

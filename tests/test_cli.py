@@ -14,6 +14,7 @@ def test_a_day_of_operations(spark, data_dir, tmp_path, capsys):
     with pytest.raises(FileExistsError):
         main(["import", folder, warehouse])
     main(["daily", f"{folder}/api_pages.parquet", warehouse])
+    main(["release", warehouse])
     main(["compact", warehouse])
 
     main(["sql", warehouse, "TABLE v_item_analysis", "--output", str(tmp_path / "lines")])

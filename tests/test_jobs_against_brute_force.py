@@ -33,6 +33,7 @@ JOBS = {
         jobs.load_dim_employees,
         jobs.load_fact_sale_orders,
         jobs.load_fact_sale_order_items,
+        jobs.release_held_lines,
         jobs.advance_watermarks,
         jobs.insert_new_customers_only,
         jobs.update_order_status_only,

@@ -92,7 +92,8 @@ def test_a_later_run_takes_only_newer_records_and_replaces_their_lines(spark, lo
     lines = spark.table(views.ITEM_VIEW.name).select("order_item_id", "sale_order_id")
     assert sorted(lines.collect()) == [("12", "1"), ("13", "1"), ("21", "2")]
     assert staged_counts(tables).where("staged > 0").collect() == [("sale_orders", 1)]
-    assert "data" in spark.read.parquet(*tables.paths_of(model.PRODUCTS.staged)).columns
+    batches = [spark.read.parquet(*tables.paths_of(batch)) for batch in model.STAGED_BATCHES]
+    assert len({batch.schema.simpleString() for batch in batches}) == 1
 
 
 def test_a_strict_run_commits_nothing_if_a_value_is_bad(spark, loaded, tmp_path):
