@@ -33,8 +33,8 @@ _NEXT_SCALAR = (
 )
 # A member name (1), a tagged string (2, 3) or another tagged scalar (4).
 _TAGGED_TOKEN = rf'("{_CHARACTERS}":)|(")\|({_CHARACTERS}")|"([^"|]++)\|"'
-# The point in a whole value that Spark spelled as a double, unlike that in a time or phone number.
-_DECIMAL_POINT = r'\.(?=\d++(?:E-?\d++)?(?:[,}\]]|\z))(?<=(?:^|[,\[{ ]|":)-?\d{1,7}\.)'
+# The point in a nested value that Spark spelled as a double, unlike that in a time or phone number.
+_DECIMAL_POINT = r'\.(?=\d++(?:E-?\d++)?[,}\]])(?<=(?:[,\[{ ]|":)-?\d{1,7}\.)'
 # In JSON text that was escaped once more: an escaped backslash (1) or half a surrogate pair (2).
 _ESCAPED_SURROGATE = r"(\\\\\\\\)|\\(\\uD[89A-F])"
 
@@ -66,20 +66,26 @@ def one_object(text: str, type_: str) -> str:
     )
 
 
-def may_be_respelled(text: str, values: Sequence[str]) -> str:
-    """Whether the quick pass over `text` may have altered any of these strings or string arrays.
+def may_be_respelled(text: str, arrays: Sequence[str]) -> str:
+    """Whether the quick pass over `text` may have altered any string in these arrays.
 
-    It rewrites fractions and exponents, escapes characters beyond U+FFFF, and turns -0 into 0.
+    It rewrites fractions and exponents, turns -0 into 0, and inside an object or array escapes
+    characters beyond U+FFFF. Plain comparisons clear nearly all values before any pattern is tried.
     """
-    may_hold_zero = "contains(joined, ',0,') OR contains(joined, '},') OR contains(joined, '],')"
-    return let(
-        "joined",
-        f"concat_ws(',', '', {', '.join(values)}, '')",
-        rf"""joined RLIKE r'{_DECIMAL_POINT}'
-             OR contains(joined, '"Infinity"') OR contains(joined, '"-Infinity"')
-             OR contains(joined, r'\uD')
-             OR (({may_hold_zero}) AND {text} RLIKE r'-0[\s,}}\]]')""",
-    )
+    has_minus_zero = rf"{text} RLIKE r'-0[\s,}}\]]'"
+    is_suspect = rf"""CASE
+        WHEN value IS NULL THEN false
+        WHEN value < 'A' THEN CASE
+            WHEN value = '0' THEN {has_minus_zero}
+            WHEN contains(value, ':') THEN false
+            WHEN contains(value, '.') THEN value RLIKE r'^{NUMBER}\z'
+            ELSE endswith(value, 'Infinity"') END
+        WHEN startswith(value, '{{') OR startswith(value, '[') THEN
+            value RLIKE r'{_DECIMAL_POINT}' OR contains(value, 'Infinity"')
+            OR contains(value, r'\uD') OR {has_minus_zero}
+        ELSE false END"""
+    values = ", ".join(f"coalesce({array}, array())" for array in arrays)
+    return f"exists(concat({values}), value -> {is_suspect})"
 
 
 def tag(text: str) -> str:

@@ -15,7 +15,7 @@ from starloom.session import checkpointed, run_together
 from starloom.sources.folders import open_tables
 
 # k-means finds a local optimum, so it is started from several seeds and the best fit is kept.
-STARTS = 6
+STARTS = 4
 # Above this many customers, points within a tenth of a standard deviation are fitted as one.
 COARSE_GRID_FROM = 20_000
 

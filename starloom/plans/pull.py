@@ -20,6 +20,9 @@ from starloom.sources.crm import CrmError, CrmSession
 from starloom.sources.files import Files
 from starloom.sources.pages import PAGE_SIZE, open_pages
 
+# A page is a very wide row. Small row groups keep a reader's batch of them from filling its heap.
+_ROW_GROUP_BYTES = 8 << 20
+
 
 def pull_pages(
     spark: SparkSession, session: CrmSession, landing: str, cutoff: Column, connections: int = 4
@@ -33,7 +36,8 @@ def pull_pages(
     with Files(spark, shared).temporary_folder(shared) as folder:
         pull = partial(_pull_listing, spark, session, folder, cutoff, connections)
         run_together(spark, *(partial(pull, entity) for entity in ENTITIES))
-        spark.read.schema(PAGES.ddl).parquet(f"{folder}/*").write.parquet(landing)
+        pages = spark.read.schema(PAGES.ddl).parquet(f"{folder}/*")
+        pages.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(landing)
 
 
 def _pull_listing(

@@ -43,8 +43,9 @@ class Crm:
         match self.request("POST", LOGIN_PATH, json=credentials).json():
             case {"success": True, "data": str(token)}:
                 return CrmSession(self, {"Authorization": f"Bearer {token}", "Clientid": client_id})
-            case refusal:
-                raise CrmError(f"The login was refused: {refusal}")
+            case {"error_message": str(reason)}:
+                raise CrmError(f"The login was refused: {reason}")
+        raise CrmError("The login was refused")
 
     def request(self, method: str, path: str, **options: object) -> requests.Response:
         """Send a request, and repeat it while the line is down or the CRM is overloaded."""

@@ -173,7 +173,8 @@ def _read_record(fields: Sequence[Field], line_fields: Sequence[Field]) -> str:
     lines = {LINE_LIST: f"array<{line_type}>"} if line_fields else {}
     record_type = json_sql.struct_of_strings((field.source for field in fields), **lines)
     # How an amount is spelled makes no difference to its value.
-    spelled = [f"quick.{field.source}" for field in fields if field.type != DOUBLE] + [
+    own = ", ".join(f"quick.{field.source}" for field in fields if field.type != DOUBLE)
+    spelled = [f"array({own})"] + [
         f"quick.{LINE_LIST}.{field.source}" for field in line_fields if field.type != DOUBLE
     ]
     return json_sql.let(

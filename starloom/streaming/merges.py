@@ -35,9 +35,10 @@ from starloom.sources.records import (
     PRECEDENCE,
     distinct_lines,
     keyed,
-    loadable_orders,
     newest_first,
+    newest_records,
     parse_records,
+    winning_orders,
 )
 from starloom.sources.warehouse import Transaction, Warehouse
 from starloom.streaming.slices import SliceProgress, each_slice, log_slice
@@ -68,7 +69,7 @@ def upsert_orders(staged: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     def apply(changes: Transaction, rows: DataFrame) -> None:
         calendar = stored_calendar(changes)
         records = changes.spool(parse_records(spread(rows), ORDERS))
-        orders = loadable_orders(records, calendar)
+        orders = winning_orders(records, calendar)
         run_together(
             changes.spark,
             lambda: changes.upsert(FACT_ORDERS, _enter_newer(changes, ORDER_LEDGER, orders)),
@@ -86,7 +87,7 @@ def replace_order_lines(staged: DataFrame, warehouse: Warehouse) -> DataStreamWr
 
     def apply(changes: Transaction, rows: DataFrame) -> None:
         records = parse_records(spread(rows), ORDERS, ["order_date"], LINE_COLUMNS)
-        orders = loadable_orders(records, stored_calendar(changes))
+        orders = winning_orders(records, stored_calendar(changes))
         winners = _enter_newer(changes, LINE_LEDGER, orders)
         changes.delete(FACT_LINES, winners.select("sale_order_id"))
         changes.append(FACT_LINES, distinct_lines(winners))
@@ -102,7 +103,7 @@ def upsert_customers(
     def apply(changes: Transaction, rows: DataFrame) -> None:
         records = changes.spool(parse_records(spread(rows), CUSTOMERS))
         customers = keyed(records, CUSTOMERS)
-        winners = _enter_newer(changes, CUSTOMER_LEDGER, customers)
+        winners = _enter_newer(changes, CUSTOMER_LEDGER, newest_records(customers, CUSTOMERS))
         run_together(
             changes.spark,
             lambda: changes.upsert(DIM_CUSTOMERS, winners),
@@ -123,7 +124,7 @@ def total_province_sales(staged: DataFrame, warehouse: Warehouse) -> DataStreamW
     def apply(changes: Transaction, rows: DataFrame) -> None:
         columns = ["order_date", "customer_code", "status", "total_amount"]
         records = parse_records(spread(rows), ORDERS, columns)
-        orders = loadable_orders(records, stored_calendar(changes))
+        orders = winning_orders(records, stored_calendar(changes))
         counted = changes.read(SALES_LEDGER)
         winners = _enter_newer(changes, SALES_LEDGER, with_customer(orders, changes, "province"))
         replaced = counted.join(winners, "sale_order_id", "left_semi")
@@ -141,9 +142,9 @@ def total_province_sales(staged: DataFrame, warehouse: Warehouse) -> DataStreamW
     return each_slice(staged, warehouse, "province_sales", apply)
 
 
-def _enter_newer(changes: Transaction, ledger: Table, records: DataFrame) -> DataFrame:
-    """Enter the newest of `records` per key where it beats the ledger's, and return those."""
-    newest = first_per_key(records.select(ledger.columns), [ledger.key], newest_first())
+def _enter_newer(changes: Transaction, ledger: Table, newest: DataFrame) -> DataFrame:
+    """Enter a slice's `newest` version of each key where it beats the ledger's; return those."""
+    newest = newest.select(ledger.columns)
     if changes.has(ledger):
         arrived = changes.spool(newest)
         applied = changes.read_matching(ledger, arrived.select(ledger.key))
