@@ -74,7 +74,7 @@ def element_texts() -> Column:
         json_sql.let(
             "spelled",
             f"CAST({json_sql.one_object('body', f'struct<data: array<{record}>>')} AS string)",
-            f"""IF(spelled IS NULL OR {json_sql.may_be_respelled("body", ["spelled"])},
+            f"""IF(spelled IS NULL OR {json_sql.may_be_respelled("body", ["array(spelled)"])},
                    transform({tagged}, item -> {json_sql.as_json_text("item")}),
                    from_json(body, 'data array<string>').data)""",
         )
