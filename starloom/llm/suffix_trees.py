@@ -84,7 +84,7 @@ def repeated_spans(passages: DataFrame, shape: TreeShape, group_size: int) -> Da
 
     def deal_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            suffixes, prefixes = _suffixes_by_prefix(batch, shape, shared.value)
+            suffixes, prefixes = suffixes_by_prefix(batch, shape, shared.value)
             yield pack(suffixes, prefixes % groups)
 
     def deal_deep_leaves(group: pa.Table) -> pa.Table:
@@ -153,7 +153,7 @@ def _lengthen(prefixes: np.ndarray, next_words: np.ndarray) -> np.ndarray:
     return arrays.scramble(prefixes + next_words)
 
 
-def _suffixes_by_prefix(
+def suffixes_by_prefix(
     batch: pa.RecordBatch, shape: TreeShape, crowded: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes of some passages, and for each its shortest prefix that is not crowded."""

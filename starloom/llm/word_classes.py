@@ -18,14 +18,14 @@ from starloom.llm.tasks import PACKED, pack, stored, unpack
 BOUNDARY = 0
 
 # How often a unit has a neighbour. `side` is 2 * neighbour if that follows, plus 1 if it precedes.
-_CONTEXT = np.dtype([("side", "u4"), ("count", "i8")])
+CONTEXT = np.dtype([("side", "u4"), ("count", "i8")])
 
 
 def packed_bigrams(stream: np.ndarray) -> pa.RecordBatch:
     """The bigram counts of a run of units, packed once for each unit of a bigram."""
     bigrams, counts = np.unique(stream[:-1].astype(np.int64) << 32 | stream[1:], return_counts=True)
     first, second = bigrams >> 32, bigrams & 0xFFFFFFFF
-    records = np.empty(2 * len(bigrams), _CONTEXT)
+    records = np.empty(2 * len(bigrams), CONTEXT)
     records["side"], records["count"] = np.append(2 * second, 2 * first + 1), np.tile(counts, 2)
     return pack(records, np.append(first, second))
 
@@ -83,9 +83,9 @@ def best_class(unit: int, context: np.ndarray, classes: np.ndarray, transitions:
 
 def _add_up(rows: pa.Table) -> pa.Table:
     """One unit's counts from all tasks as one row, whose size the number of units bounds."""
-    parts = unpack(rows, _CONTEXT)
+    parts = unpack(rows, CONTEXT)
     counts = np.bincount(parts["side"], parts["count"])
-    records = np.empty(np.count_nonzero(counts), _CONTEXT)
+    records = np.empty(np.count_nonzero(counts), CONTEXT)
     records["side"], records["count"] = np.flatnonzero(counts), counts[counts > 0]
     return pa.table({"bucket": rows["bucket"][:1], "records": [records.tobytes()]})
 
@@ -93,7 +93,7 @@ def _add_up(rows: pa.Table) -> pa.Table:
 def _each_unit(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
     for batch in batches:
         for unit, records in zip(batch["bucket"].to_pylist(), batch["records"]):
-            yield unit, np.frombuffer(records.as_buffer(), _CONTEXT)
+            yield unit, np.frombuffer(records.as_buffer(), CONTEXT)
 
 
 def _transitions(contexts: DataFrame, classes: np.ndarray, class_count: int) -> np.ndarray:
