@@ -46,6 +46,8 @@ _COMPRESSION = {
 }
 _SIGNATURE_WORDS, _SIGNATURE_SIZE = 5, 8
 _RIDGE = 0.01
+# Fits whose log-likelihoods differ by less than this are equally good.
+_LOSS_TOLERANCE = 1.0
 
 
 @dataclass(frozen=True)
@@ -155,7 +157,7 @@ class _Windows:
 
 
 def _fit(windows: _Windows, toxic: np.ndarray, toxic_share: float) -> ToxicityModel:
-    """Train the dictionaries, then keep the threshold whose hits explain the labels best."""
+    """Train the dictionaries, then take the middle one of the thresholds that fit best."""
     telling = _telling_windows(windows, toxic)
     dictionaries = Dictionaries(
         _train_dictionary(windows.excerpts(toxic, telling), TOXIC_DICTIONARY_BYTES),
@@ -163,12 +165,11 @@ def _fit(windows: _Windows, toxic: np.ndarray, toxic_share: float) -> ToxicityMo
     )
     savings = dictionaries.savings(windows.distinct)
     importance = np.where(toxic, toxic_share / toxic.mean(), (1 - toxic_share) / (~toxic).mean())
-    fits = (
-        (*_logistic_fit(windows.evidence(savings >= threshold), toxic, importance), threshold)
-        for threshold in _THRESHOLDS.tolist()
-    )
-    _, weights, threshold = min(fits)
-    return ToxicityModel(dictionaries, threshold, weights)
+    trials = (windows.evidence(savings >= threshold) for threshold in _THRESHOLDS)
+    losses, weights = zip(*(_logistic_fit(evidence, toxic, importance) for evidence in trials))
+    as_good = np.flatnonzero(np.array(losses) <= min(losses) + _LOSS_TOLERANCE)
+    middle = as_good[len(as_good) // 2]
+    return ToxicityModel(dictionaries, float(_THRESHOLDS[middle]), weights[middle])
 
 
 def _telling_windows(windows: _Windows, toxic: np.ndarray) -> np.ndarray:
