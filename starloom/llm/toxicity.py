@@ -130,7 +130,7 @@ class _Windows:
     def __init__(self, texts: pa.Array) -> None:
         words = Words(texts, fold_case=True)
         distinct, self.places = words.distinct()
-        self.distinct: list[bytes] = distinct.to_pylist()
+        self.distinct: list[bytes] = arrays.to_list(distinct)
         self.bounds = words.bounds
 
     def evidence(self, is_hit: np.ndarray) -> np.ndarray:
