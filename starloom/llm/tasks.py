@@ -18,6 +18,7 @@ SLICE_BYTES = 2 << 20
 # The rows that `pack` makes.
 PACKED = "bucket long, records binary"
 
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -27,7 +28,13 @@ def utf8(text: Column | str) -> Column:
 
 
 def sliced_udf(kernel: Callable[..., pa.Array], returns: str, *columns: Column | str) -> Column:
-    """Apply `kernel` to Arrow arrays of the columns, `SLICE_BYTES` of the first one at a time."""
+    """Apply `kernel` to Arrow arrays of the columns, `SLICE_BYTES` of the first one at a time.
+
+    A batch and its result are held several times over, in the JVM and in Python. So unless the
+    session has its own limit on the size of a batch, it is given a small one.
+    """
+    settings = SparkSession.active().conf
+    settings.set(_BATCH_LIMIT, settings.get(_BATCH_LIMIT, _BATCH_BYTES))
 
     def apply(*batch: pa.Array) -> pa.Array:
         parts = _parts(batch[0])
