@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from itertools import batched, chain
 
 import numpy as np
@@ -15,9 +16,10 @@ from starloom.llm.words import Words
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker forgets its words when it knows so many, which take about 80 MB.
-_REMEMBERED_WORDS = 2_000_000
-_TEXTS_PER_CALL = 1024
+# A worker forgets its words when they have so many ids, which is about 60 MB in all.
+_REMEMBERED_IDS = 8_000_000
+# New words are encoded so many at a time, with this rare word after each to tell them apart.
+_WORDS_PER_CALL, _SEPARATOR = 128, b" ^ "
 _SPACING_PROBE = " It's  two\tWords,\n\n 12 3. "
 
 
@@ -35,7 +37,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         probe = _SPACING_PROBE.encode()
-        self._by_word = np.array_equal(self._encode([probe])[0], self._encode(probe.split())[0])
+        self._separator, _ = self._encode([_SEPARATOR])
+        drops_spaces = np.array_equal(self._encode([probe])[0], self._encode(probe.split())[0])
+        self._by_word = drops_spaces and len(self._separator) == 1
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -44,36 +48,47 @@ class Encoder:
             return self._encode(texts.to_pylist())
         words = Words(texts)
         distinct, places = words.distinct()
-        entries = self._remember(distinct.to_pylist())
+        entries = self._remember(arrays.to_list(distinct))
         starts, lengths = self._starts[entries][places], self._lengths[entries][places]
         return self._ids[arrays.ranges(starts, lengths)], arrays.bounds_of(lengths)[words.bounds]
 
-    def _encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        decoded = (text.decode(errors="replace") for text in texts)
-        ids = [
-            encoding.ids
-            for some in batched(decoded, _TEXTS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        ]
+    def _encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        decoded = [text.decode(errors="replace") for text in texts]
+        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        ids = [encoding.ids for encoding in encodings]
         lengths = np.fromiter(map(len, ids), np.int64)
         return np.fromiter(chain.from_iterable(ids), ID_TYPE), arrays.bounds_of(lengths)
 
+    def _encode_together(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words and how many each has. One text costs half as much as many."""
+        ids, _ = self._encode([_SEPARATOR.join([*words, b""])])
+        ends = np.flatnonzero(ids == self._separator)
+        if len(ends) == len(words):
+            return ids[ids != self._separator], np.diff(ends, prepend=-1) - 1
+        ids, bounds = self._encode(words)
+        return ids, np.diff(bounds)
+
     def _remember(self, words: list[bytes]) -> np.ndarray:
         """The entry of each of these different words, once the new ones have been added."""
-        if len(self._keys) > _REMEMBERED_WORDS:
+        if len(self._ids) > _REMEMBERED_IDS:
             self._forget()
         keys = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)
-        new = np.flatnonzero(arrays.locate(keys, self._keys) < 0)
-        new = new[np.argsort(keys[new])]
-        ids, bounds = self._encode([words[word] for word in new.tolist()])
-        places = np.searchsorted(self._keys, keys[new])
-        self._keys = np.insert(self._keys, places, keys[new])
-        self._starts = np.insert(self._starts, places, len(self._ids) + bounds[:-1])
-        self._lengths = np.insert(self._lengths, places, np.diff(bounds))
-        self._ids = np.concatenate([self._ids, ids])
-        return np.searchsorted(self._keys, keys)
+        order = np.argsort(keys)
+        new = order[arrays.locate(keys[order], self._keys) < 0]
+        if len(new):
+            calls = batched((words[word] for word in new.tolist()), _WORDS_PER_CALL)
+            ids, lengths = map(np.concatenate, zip(*map(self._encode_together, calls)))
+            starts = len(self._ids) + arrays.bounds_of(lengths)[:-1]
+            places = np.searchsorted(self._keys, keys[new])
+            self._keys = np.insert(self._keys, places, keys[new])
+            self._starts = np.insert(self._starts, places, starts)
+            self._lengths = np.insert(self._lengths, places, lengths)
+            self._ids = np.concatenate([self._ids, ids])
+        entries = np.empty_like(order)
+        entries[order] = np.searchsorted(self._keys, keys[order])
+        return entries
 
     def _forget(self) -> None:
         self._keys = np.empty(0, np.uint64)
-        self._starts = self._lengths = np.empty(0, np.int64)
+        self._starts = self._lengths = np.empty(0, np.int32)
         self._ids = np.empty(0, ID_TYPE)
