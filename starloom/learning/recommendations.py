@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.model import DIM_PRODUCTS
@@ -52,7 +52,7 @@ def product_recommendations(
         _candidates(shelved, count)
         .unionByName(bought.select(*pair, "lines"), allowMissingColumns=True)
         .groupBy(pair)
-        .agg(F.sum("score").alias("score"), F.count("lines").alias("purchases"))
+        .agg(F.max("score").alias("score"), F.count("lines").alias("purchases"))
         .where("purchases = 0")
     )
     best = top_per_key(unbought, ["customer_code"], [F.desc("score"), F.asc("product_code")], count)
@@ -66,8 +66,12 @@ def _shelves() -> Column:
 def _candidates(shelved: DataFrame, count: int) -> DataFrame:
     """Score, per customer and shelf, as many best-sellers as they bought from it and `count` more.
 
-    That is sure to include the shelf's `count` best unbought products, and the work grows with the
-    purchases rather than with customers times products.
+    Within a category, and among all products of categories that the customer never bought from,
+    chances rise with sales. So the customer's `count` best unbought products are sure to be
+    included, and the work grows with the purchases rather than with customers times products.
+
+    A product met on a category's shelf is scored for both its shelves. Met on the whole range, it
+    is scored for that alone, so its greatest score is the one that counts.
     """
     best_sellers = running_totals(
         shelved.groupBy("shelf", "product_code").agg(F.sum("lines").alias("lines")),
@@ -75,14 +79,18 @@ def _candidates(shelved: DataFrame, count: int) -> DataFrame:
         order=[F.desc("lines"), F.asc("product_code")],
         values={"rows": F.lit(1), "lines": F.col("lines")},
     ).withColumn("run", F.expr(f"(running_rows - 1) DIV {RUN_LENGTH}"))
+    all_lines = shelved.where("shelf = 'whole range'").agg(F.sum("lines")).first()[0] or 1
+    # Nobody has bought more from a category than from the whole range.
+    all_bought = F.max("bought").over(Window.partitionBy("customer_code"))
     tastes = (
         shelved.groupBy("customer_code", "shelf")
         .agg(F.count("*").alias("bought"))
+        .withColumn("range_rate", (RANGE_WEIGHT + RANGE_SHARE * all_bought) / all_lines)
         .withColumn("run", F.expr(f"explode(sequence(0, (bought + {count - 1}) DIV {RUN_LENGTH}))"))
     )
-    weight = f"IF(shelf = 'whole range', {RANGE_WEIGHT} + {RANGE_SHARE}D * bought, bought)"
+    rate = "range_rate + IF(shelf = 'whole range', 0, bought / total_lines)"
     return (
         tastes.join(best_sellers, ["shelf", "run"])
         .where(f"running_rows <= bought + {count}")
-        .selectExpr("customer_code", "product_code", f"{weight} * lines / total_lines AS score")
+        .selectExpr("customer_code", "product_code", f"lines * ({rate}) AS score")
     )

@@ -16,8 +16,8 @@ from starloom.sources.folders import open_tables
 
 # k-means finds a local optimum, so it is started from several seeds and the best fit is kept.
 STARTS = 4
-# Above this many customers, points within a tenth of a standard deviation are fitted as one.
-COARSE_GRID_FROM = 20_000
+# Points that agree to so many decimals, in standard deviations, are fitted as one.
+GRID_DECIMALS = 1
 
 
 def customer_segments(spark: SparkSession, folder: str, segments: int = 5) -> DataFrame:
@@ -45,7 +45,7 @@ def customer_segments(spark: SparkSession, folder: str, segments: int = 5) -> Da
     if not customer_count:
         return figures.withColumn("segment", F.lit(0))
     points = _with_standardised_logs(figures, ["recency_days", "order_count", "total_amount"])
-    model = _best_fit(points, segments, decimals=1 if customer_count > COARSE_GRID_FROM else 9)
+    model = _best_fit(points, segments)
     return model.transform(points.withColumn("point", array_to_vector("point"))).drop("point")
 
 
@@ -56,11 +56,11 @@ def _with_standardised_logs(rows: DataFrame, columns: list[str]) -> DataFrame:
     return rows.withColumn("point", F.array(*scaled))
 
 
-def _best_fit(points: DataFrame, segments: int, decimals: int) -> KMeansModel:
+def _best_fit(points: DataFrame, segments: int) -> KMeansModel:
     """Fit on the weighted centres of grid cells, so that no iteration rereads all customers."""
     axes = [F.col("point")[axis] for axis in range(3)]
     cells = checkpointed(
-        points.groupBy(*(F.round(axis, decimals) for axis in axes)).agg(
+        points.groupBy(*(F.round(axis, GRID_DECIMALS) for axis in axes)).agg(
             array_to_vector(F.array(*map(F.avg, axes))).alias("point"),
             F.count("*").alias("customers"),
         )
