@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.amounts import sum_or_zero
+from starloom.functions.dates import Calendar
 from starloom.model import BIGINT, DIM_DATE, DOUBLE, FACT_ORDERS, INT, ORDER_AMOUNTS, ORDERS, Table
 from starloom.operators.merge import upsert
 from starloom.plans.calendar import stored_calendar
@@ -45,17 +48,32 @@ def refresh_summary(changes: Transaction, winners: DataFrame) -> list[str]:
     months keep their files, and a month left without orders is dropped.
     """
     columns = ["sale_order_id", "year", "month", *ORDER_AMOUNTS]
-    parts = stored_calendar(changes).parts("order_date", "year", "month")
+    calendar = stored_calendar(changes)
+    parts = calendar.parts("order_date", "year", "month")
     winners = changes.spool(winners.select("*", *parts).select(columns))
-    stored = dated_orders(changes).select(columns)
-    moving = stored.join(winners, "sale_order_id", "left_semi").unionByName(winners)
+    stored = dated_orders(changes)
+    moving = stored.select(columns).join(winners, "sale_order_id", "left_semi").unionByName(winners)
     # The calendar bounds the number of periods.
     touched = [row.period for row in moving.select(_period()).distinct().collect()]
-    merged = upsert(stored, winners, "sale_order_id").where(_period().isin(touched))
+    in_touched = stored.where(dated_in(touched, calendar)).select(columns)
+    merged = upsert(in_touched, winners, "sale_order_id")
     changes.overwrite_partitions(MONTHLY_SALES, _summarise(merged), "period", touched)
     return touched
 
 
+def dated_in(periods: Collection[str], calendar: Calendar) -> Column:
+    """Whether an order falls in one of the periods, as ranges of dates that a scan can skip by."""
+
+    def within(first: str, months: int) -> str:
+        return f"(order_date >= DATE '{first}' AND order_date < add_months('{first}', {months}))"
+
+    ranges = [within(f"{period}-01", 1) for period in periods if period != "undated"]
+    if "undated" in periods:
+        in_calendar = " OR ".join(within(f"{year:04d}-01-01", 12) for year in calendar.years)
+        ranges.append(f"order_date IS NULL OR NOT ({in_calendar})")
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 def _period() -> Column:
     return F.expr("IF(year IS NULL, 'undated', format_string('%04d-%02d', year, month)) AS period")
 

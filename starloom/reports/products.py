@@ -75,20 +75,26 @@ def sku_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count("*").alias("line_count"), F.round(F.sum("total_amount"), 2).alias("revenue"))
         .where("product_code IS NOT NULL AND revenue > 0")
     )
-    # Decimals keep a product that starts exactly on a threshold on the right side of it.
+    # Decimals keep a product that starts exactly on a threshold on the right side of it. A revenue
+    # too large for them is summed apart, as a double.
+    as_decimal = "try_cast(revenue AS decimal(22, 2))"
+    exact, giant = f"zeroifnull({as_decimal})", f"IF({as_decimal} IS NULL, revenue, 0)"
     cumulated = running_totals(
         products,
         group=[],
         order=[F.desc("revenue"), F.asc("product_code")],
-        values={"rows": F.lit(1), "amount": F.col("revenue").cast("decimal(38, 2)")},
+        values={"rows": F.lit(1), "exact": F.expr(exact), "giant": F.expr(giant)},
     )
-    earlier = "running_amount - CAST(revenue AS decimal(38, 2))"
+
+    def starts_below(percent: int) -> str:
+        return f"""100 * (running_exact - {exact}) - {percent} * total_exact
+                   + (100 * (running_giant - {giant}) - {percent} * total_giant) < 0"""
+
     return cumulated.selectExpr(
         *products.columns,
         "running_rows AS place",
-        "CAST(running_amount AS double) / CAST(total_amount AS double) AS cumulative_share",
-        f"""CASE WHEN 100 * ({earlier}) < 80 * total_amount THEN 'A'
-                 WHEN 100 * ({earlier}) < 95 * total_amount THEN 'B'
+        "(running_exact + running_giant) / (total_exact + total_giant) AS cumulative_share",
+        f"""CASE WHEN {starts_below(80)} THEN 'A' WHEN {starts_below(95)} THEN 'B'
                  ELSE 'C' END AS abc_class""",
     )
 
