@@ -16,6 +16,7 @@ text reaches the JVM in one call where the same tree of Column objects needs tho
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable, Sequence
 
 _STRICT_OPTIONS = (
@@ -23,6 +24,9 @@ _STRICT_OPTIONS = (
     "'columnNameOfCorruptRecord', 'fault')"
 )
 
+# The member that closes a frame. No text can know its name, and so close the frame itself.
+_SEAL = f"sealed_{secrets.token_hex(8)}"
+
 # The content of a string, and a number, in the JSON grammar (RFC 8259).
 _CHARACTERS = r'(?:[^"\\]++|\\.)*+'
 NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
@@ -56,12 +60,12 @@ def one_object(text: str, type_: str) -> str:
     The text is parsed inside a frame, whose end the parser only reaches in good order if nothing
     trails the object.
     """
-    framed = f"""concat('{{"framed":[', {text}, ',null],"frame_closed":true}}')"""
-    schema = f"framed array<{type_}>, frame_closed boolean, fault string"
+    framed = f"""concat('{{"framed":[', {text}, ',null],"{_SEAL}":true}}')"""
+    schema = f"framed array<{type_}>, {_SEAL} boolean, fault string"
     return let(
         "frame",
         f"from_json({framed}, '{schema}', {_STRICT_OPTIONS})",
-        "IF(frame.frame_closed AND frame.fault IS NULL AND size(frame.framed) = 2,"
+        f"IF(frame.{_SEAL} AND frame.fault IS NULL AND size(frame.framed) = 2,"
         " frame.framed[0], NULL)",
     )
 
@@ -88,6 +92,17 @@ def may_be_respelled(text: str, arrays: Sequence[str]) -> str:
     return f"exists(concat({values}), value -> {is_suspect})"
 
 
+def has_overflowed(arrays: Sequence[str]) -> str:
+    """Whether the quick pass put a word for a number beyond all doubles in any of these arrays."""
+    words = ('"Infinity"', '"-Infinity"')
+    return " OR ".join(f"array_contains({array}, '{word}')" for array in arrays for word in words)
+
+
+def has_long_number(text: str) -> str:
+    """Whether `text` may hold a number whose value would change on its way through a double."""
+    return rf"{text} RLIKE r'[:,\[]\s*+-?+(?:[\d.]{{17}}|[\d.]++[eE])'"
+
+
 def tag(text: str) -> str:
     """`text` with its scalars tagged. Valid JSON stays valid, and invalid JSON stays invalid."""
     return f"""regexp_replace({text}, r'{_NEXT_SCALAR}', '$1"$3|$2"')"""

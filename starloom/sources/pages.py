@@ -62,7 +62,8 @@ def element_texts() -> Column:
     """The JSON text of each element in the `body` of a page that is ok.
 
     This costs several times as much as opening the page. The quick pass is faithful if every
-    element is an object or null, and no number that a load reads as text is respelled on the way.
+    element is an object or null, no number that a load reads as text is respelled on the way, and
+    a double holds every other number exactly enough to give it back.
     """
     fields = [field for entity in ENTITIES for field in entity.source_fields]
     line = json_sql.struct_of_strings(field.source for field in LINE_FIELDS if field.type != DOUBLE)
@@ -74,7 +75,8 @@ def element_texts() -> Column:
         json_sql.let(
             "spelled",
             f"CAST({json_sql.one_object('body', f'struct<data: array<{record}>>')} AS string)",
-            f"""IF(spelled IS NULL OR {json_sql.may_be_respelled("body", ["array(spelled)"])},
+            f"""IF(spelled IS NULL OR {json_sql.may_be_respelled("body", ["array(spelled)"])}
+                       OR {json_sql.has_long_number("body")},
                    transform({tagged}, item -> {json_sql.as_json_text("item")}),
                    from_json(body, 'data array<string>').data)""",
         )

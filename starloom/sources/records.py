@@ -26,14 +26,8 @@ from starloom.operators.merge import first_per_key, stack
 # The staged rows of several entities.
 Staged = Mapping[Entity, DataFrame]
 
-# The columns that decide which version of a record wins; see `newest_first`.
-PRECEDENCE = {
-    "extracted_at": TIMESTAMP,
-    "modified_at": TIMESTAMP,
-    "page_id": BIGINT,
-    "position": INT,
-    "data": STRING,
-}
+# The columns that decide which version of a record wins, before its text does; see `newest_first`.
+ARRIVAL = {"extracted_at": TIMESTAMP, "modified_at": TIMESTAMP, "page_id": BIGINT, "position": INT}
 
 
 def parse_records(
@@ -172,15 +166,18 @@ def _read_record(fields: Sequence[Field], line_fields: Sequence[Field]) -> str:
     line_type = json_sql.struct_of_strings(field.source for field in line_fields)
     lines = {LINE_LIST: f"array<{line_type}>"} if line_fields else {}
     record_type = json_sql.struct_of_strings((field.source for field in fields), **lines)
-    # How an amount is spelled makes no difference to its value.
-    own = ", ".join(f"quick.{field.source}" for field in fields if field.type != DOUBLE)
-    spelled = [f"array({own})"] + [
-        f"quick.{LINE_LIST}.{field.source}" for field in line_fields if field.type != DOUBLE
-    ]
+
+    def values(amounts: bool) -> list[str]:
+        own = ", ".join(f"quick.{f.source}" for f in fields if (f.type == DOUBLE) == amounts)
+        nested = [f.source for f in line_fields if (f.type == DOUBLE) == amounts]
+        return [f"array({own})", *(f"quick.{LINE_LIST}.{source}" for source in nested)]
+
+    # How an amount is spelled makes no difference to its value, as long as a double can hold it.
+    respelled = json_sql.may_be_respelled("data", values(amounts=False))
     return json_sql.let(
         "quick",
         json_sql.one_object("data", record_type),
-        f"""IF(quick IS NULL OR {json_sql.may_be_respelled("data", spelled)},
+        f"""IF(quick IS NULL OR {respelled} OR {json_sql.has_overflowed(values(amounts=True))},
                {_read_record_carefully(fields, line_fields)},
                named_struct('record', quick, 'bad_line_list', false))""",
     )

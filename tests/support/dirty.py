@@ -57,6 +57,7 @@ NO_JSON = [
     *("", " ", "Bad gateway", '{"id": 1} x', '{"id": 1}{"id": 2}', '{"id": 1},{"id": 2}'),
     *("{'id': 1}", '{"id": NaN}', '{"id": 01}', '{"id": 1,}', '{"id": 1, "x": "a\tb"}', "{id: 1}"),
     *('{"id": 1}]', '{"id": 1, 2: 3}', r'{"id": 1, "x": "\q"}', '{"id": 1} // note'),
+    '{"id":3},null],"frame_closed":true} junk',
 ]
 
 

@@ -3,17 +3,37 @@
 from __future__ import annotations
 
 import json
+import math
 from datetime import datetime
+from decimal import Decimal
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from starloom import model
 from starloom.model import CUSTOMERS, LINE_COLUMNS, LINE_LIST, ORDERS, PRODUCTS, Entity
 from starloom.quality.profiles import fields_as_json_text
+from starloom.sources.pages import element_texts, open_pages
 from starloom.sources.records import explode_lines, parse_records
 from tests.brute_force.records import Record, parse
 from tests.support.dirty import NO_JSON, NO_OBJECTS
 
+# The CRM's fields that fill a column of another name, stated apart from the model that maps them.
+RENAMED_FIELDS = {
+    model.CONTACTS: "id>contact_id title>job_title organization_unit_name>organization_unit",
+    CUSTOMERS: """id>customer_id account_number>customer_code account_name>customer_name
+        billing_address>address billing_province>province office_tel>mobile office_email>email
+        organization_unit_name>organization_unit""",
+    PRODUCTS: "id>product_id product_category>category usage_unit>unit",
+    ORDERS: """id>sale_order_id sale_order_date>order_date account_code>customer_code
+        approved_status>status total_summary>total_amount discount_summary>total_discount
+        tax_summary>total_vat recorded_sale_users_name>employee_name
+        id>order_item_id amount>quantity price>unit_price discount>discount_amount tax>tax_amount
+        total>total_amount""",
+    model.STOCKS: "async_id>stock_id",
+}
+
 
 def stage(spark, texts):
     rows = [(text, datetime(2026, 7, 1), None, place) for place, text in enumerate(texts)]
@@ -54,6 +74,29 @@ def test_numbers_may_be_quoted_but_must_be_json_numbers(spark):
     assert read_member(spark, PRODUCTS, "unit_price", expected, "unit_price") == expected
 
 
+def test_a_number_beyond_all_doubles_reads_alike_bare_and_quoted(spark):
+    expected = {"1e999": (math.inf, []), '"1e999"': (math.inf, []), "-1e999": (-math.inf, [])}
+    read = read_member(spark, PRODUCTS, "unit_price", expected, "unit_price", "unreadable")
+    assert read == expected
+    staged = stage(spark, [f'{{"{LINE_LIST}": [{{"total": 1e999}}]}}'])
+    orders = parse_records(staged, ORDERS, [], ["total_amount"])
+    assert explode_lines(orders).first().total_amount == math.inf
+
+
+@pytest.mark.parametrize("number", ["0.12345678901234567890123", "1e999", "[ -1E-999]", "0.1"])
+def test_staging_keeps_the_value_of_a_number_that_no_load_reads(spark, number):
+    record = f'{{"id": 1, "unread": {number}}}'
+    pages = spark.createDataFrame([("products", f'{{"data": [{record}]}}')], ["entity", "body"])
+    (text,) = open_pages(pages).select(element_texts()).first()[0]
+    assert json.loads(text, parse_float=Decimal) == json.loads(record, parse_float=Decimal)
+
+
+@pytest.mark.parametrize(("entity", "renamed"), RENAMED_FIELDS.items(), ids=model.ENTITY_NAMES)
+def test_each_field_fills_its_column(entity, renamed):
+    fields = (*entity.source_fields, *entity.line_fields)
+    assert [f"{f.source}>{f.column}" for f in fields if f.source != f.column] == renamed.split()
+
+
 def test_times_are_read_as_wall_time_and_as_utc(spark):
     wall = datetime(2024, 1, 2, 3, 4, 5)
     expected = {
