@@ -1,3 +1,10 @@
 """An incremental star-schema warehouse for CRM data, built from Spark DataFrames."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Code that runs in tasks travels with its job, so executors need only third-party libraries.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

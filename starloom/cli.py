@@ -10,13 +10,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.model import FACT_LINES, REJECTS, STAR_SCHEMA, WATERMARKS
+from starloom.model import FACT_LINES, HELD_LINES, REJECTS, STAR_SCHEMA, WATERMARKS
 from starloom.plans import extract, facts, maintenance, runs, views
 from starloom.plans.pull import pull_pages
 from starloom.session import build_session
 from starloom.sources.crm import Crm
 from starloom.sources.folders import import_tables
 from starloom.sources.warehouse import Warehouse
+from starloom.streaming import merges, monitors
 
 
 def pull(
@@ -39,17 +40,24 @@ def release(spark: SparkSession, warehouse: str) -> None:
 
 
 def export(spark: SparkSession, warehouse: str, destination: str) -> None:
-    """Write both reporting views as monthly folders for a BI tool, and print where they are."""
-    target = Warehouse(spark, destination)
-    views.export_views(Warehouse(spark, warehouse).snapshot(), target)
-    for view, paths in target.snapshot().paths.items():
-        print(view, *paths)
+    """Write both reporting views as monthly folders for a BI tool, in place of the last export."""
+    views.export_views(Warehouse(spark, warehouse).snapshot(), destination)
+    for view in views.VIEWS:
+        print(f"{destination}/{view.name}")
 
 
-def compact(spark: SparkSession, warehouse: str) -> None:
-    """Rewrite every table into evenly sized files with the declared schema."""
-    for table in (*STAR_SCHEMA, REJECTS):
-        maintenance.compact(Warehouse(spark, warehouse), table)
+def publish(spark: SparkSession, warehouse: str, namespace: str) -> None:
+    """Keep the tables and reporting views under fixed names in the catalog from now on."""
+    maintenance.publish_catalog(Warehouse(spark, warehouse), namespace)
+
+
+def compact(spark: SparkSession, warehouse: str, file_mb: int) -> None:
+    """Rewrite every table's current rows into even files, and print the folders no longer used."""
+    target = Warehouse(spark, warehouse)
+    streamed = (*merges.GROWING_TABLES, *monitors.GROWING_TABLES)
+    maintenance.compact(target, (*STAR_SCHEMA, HELD_LINES, REJECTS, *streamed), file_mb << 20)
+    for folder in maintenance.unused_folders(target):
+        print(folder)
 
 
 def sql(spark: SparkSession, warehouse: str, statement: str, output: str | None) -> None:
@@ -93,7 +101,10 @@ def _parser() -> argparse.ArgumentParser:
         run.add_argument("--strict", action="store_true", help="fail instead of rejecting input")
     add("release", release, "warehouse")
     add("export", export, "warehouse", "destination")
-    add("compact", compact, "warehouse")
+    add("publish", publish, "warehouse", "namespace")
+    add("compact", compact, "warehouse").add_argument(
+        "--file-mb", type=int, default=maintenance.TARGET_FILE_BYTES >> 20, help="size of a file"
+    )
     for query in (add("sql", sql, "warehouse", "statement"), add("job", job, "name", "folder")):
         query.add_argument("--output", help="a new folder for the whole result as Parquet")
     return parser

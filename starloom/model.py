@@ -8,6 +8,9 @@ from dataclasses import dataclass
 STRING, DOUBLE, BOOLEAN = "string", "double", "boolean"
 INT, BIGINT, DATE, TIMESTAMP = "int", "bigint", "date", "timestamp_ntz"
 
+# The hidden column that tells which load wrote a row. Rows without it are older than any load.
+LOAD_NUMBER = "_load"
+
 
 @dataclass(frozen=True)
 class Field:
@@ -20,11 +23,15 @@ class Field:
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A stored table: its column types in declared order, and its primary key if it has one."""
+    """A stored table: its column types in declared order, and its primary key if it has one.
+
+    With `within`, the key need only be unique among the rows that agree in that column.
+    """
 
     name: str
     types: Mapping[str, str]
     key: str | None = None
+    within: str | None = None
 
     @classmethod
     def of(cls, name: str, fields: Iterable[Field]) -> Table:
@@ -40,6 +47,27 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"`{column}` {type_}" for column, type_ in self.types.items())
 
+    @property
+    def identity(self) -> list[str]:
+        """The columns that together tell a row from all others."""
+        return [column for column in (self.key, self.within) if column]
+
+    @property
+    def stamped(self) -> Table:
+        """The table with the load number of each row."""
+        return Table(self.name, {**self.types, LOAD_NUMBER: INT})
+
+    @property
+    def retired(self) -> Table:
+        """The identities that loads have replaced or deleted, each with its load's number."""
+        return Table(f"{self.name}_retired", {c: self.types[c] for c in self.identity}).stamped
+
+    @property
+    def is_retired_sql(self) -> str:
+        """The condition under which an entry `retired` puts an end to a row `stored`."""
+        same = " AND ".join(f"stored.{column} <=> retired.{column}" for column in self.identity)
+        return f"{same} AND zeroifnull(stored.{LOAD_NUMBER}) < retired.{LOAD_NUMBER}"
+
 
 @dataclass(frozen=True)
 class Entity:
@@ -216,6 +244,15 @@ FACT_LINES = Table(
         "modified_date": TIMESTAMP,
     },
     key="order_item_id",
+    within="sale_order_id",
+)
+
+# The current order lines that wait for their product to arrive.
+HELD_LINES = Table(
+    "held_order_items",
+    {**FACT_LINES.types, "extracted_at": TIMESTAMP, "line_position": INT},
+    key="order_item_id",
+    within="sale_order_id",
 )
 
 STAR_SCHEMA = (
@@ -248,7 +285,7 @@ PAGES = Table(
     key="page_id",
 )
 
-# Everything that a run set aside or could not read. A row fills the columns that apply to it.
+# A log of what each run set aside or could not read. A row fills the columns that apply to it.
 REJECTS = Table(
     "rejects",
     {

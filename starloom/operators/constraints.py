@@ -14,13 +14,8 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     return splittable(counts.where(f"{column} IS NOT NULL AND holder_count > 1"))
 
 
-def orphans(rows: DataFrame, parents: DataFrame, column: str) -> DataFrame:
-    """The rows whose `column` refers to a value that no parent has."""
-    return rows.where(f"{column} IS NOT NULL").join(parents.select(column), column, "left_anti")
-
-
-def without_orphans(rows: DataFrame, parents: DataFrame, column: str) -> DataFrame:
-    """All rows but the `orphans`."""
-    null = rows.sparkSession.sql("SELECT NULL")
-    allowed = parents.selectExpr(f"{column} AS _allowed").union(null)
-    return rows.join(allowed, F.expr(f"{column} <=> _allowed"), "left_semi")
+def flag_orphans(rows: DataFrame, parents: DataFrame, column: str) -> DataFrame:
+    """Add `is_orphan`: the row's `column` refers to a value that no parent has."""
+    known = splittable(parents.selectExpr(f"{column} AS _known").distinct())
+    flag = f"{column} IS NOT NULL AND _known IS NULL AS is_orphan"
+    return rows.join(known, F.expr(f"{column} = _known"), "left").selectExpr(*rows.columns, flag)

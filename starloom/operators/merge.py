@@ -62,24 +62,28 @@ def unseen_rows(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return delete_matching(batch.select(stored.columns), stored.select(key))
 
 
-def upsert_columns(
+def refreshed_rows(
     stored: DataFrame, batch: DataFrame, key: str, columns: Sequence[str]
 ) -> DataFrame:
-    """Set only `columns` of stored rows from the batch, and add its new keys whole."""
+    """What to upsert to set only `columns` of stored rows from the batch, and add its new keys."""
 
     def merged(column: str) -> str:
-        from_batch = "new IS NOT NULL" if column in columns else "old IS NULL"
+        from_batch = "true" if column in columns else "old IS NULL"
         return f"IF({from_batch}, new.`{column}`, old.`{column}`) AS `{column}`"
 
-    return pair_by_key(stored, batch, [key]).selectExpr(*map(merged, stored.columns))
+    return _with_stored(batch, stored, key).selectExpr(*map(merged, stored.columns))
 
 
-def upsert_if_newer(stored: DataFrame, batch: DataFrame, key: str, version: str) -> DataFrame:
-    """An upsert in which a row only replaces one whose `version` is null or strictly lower."""
+def newer_rows(stored: DataFrame, batch: DataFrame, key: str, version: str) -> DataFrame:
+    """The batch's rows whose key is new, or stored with a null or strictly lower `version`."""
     old, new = f"old.`{version}`", f"new.`{version}`"
     replaces = f"old IS NULL OR {new} > {old} OR ({new} IS NOT NULL AND {old} IS NULL)"
-    pairs = pair_by_key(stored, batch, [key])
-    return pairs.selectExpr(f"IF({replaces}, new, old) AS merged").select("merged.*")
+    return _with_stored(batch, stored, key).where(replaces).select("new.*")
+
+
+def _with_stored(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Each row of the batch as `new` beside the `old` one, if any. No other stored row moves."""
+    return pair_by_key(stored.join(batch.select(key), key, "left_semi"), batch, [key], "right")
 
 
 def pair_by_key(old: DataFrame, new: DataFrame, key: list[str], how: str = "full") -> DataFrame:

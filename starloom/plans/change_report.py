@@ -8,56 +8,66 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.model import Table
-from starloom.operators.merge import one_row_each, stack
+from starloom.operators.merge import stack
+from starloom.plans.maintenance import summarise
 from starloom.sources.warehouse import Snapshot
 
 # Each count, and the keys it counts, given the fingerprints of their rows `before` and `after`.
 _COUNTS = {
-    "rows_before": "before IS NOT NULL",
     "keys_added": "before IS NULL",
     "keys_removed": "after IS NULL",
     "rows_changed": "before != after",
-    "rows_after": "after IS NOT NULL",
 }
 
 
 def compare_snapshots(before: Snapshot, after: Snapshot, tables: Sequence[Table]) -> DataFrame:
     """One row per table: its size before and after, and the keys added, removed and changed.
 
-    All tables share one shuffle, which carries a key and a fingerprint rather than the row. The
-    rows of files that the run left alone are only counted.
+    All tables share one shuffle, which carries a key and a fingerprint rather than the row. Rows
+    that the run neither wrote nor retired are only counted.
     """
-    compared, untouched = [], []
+    compared, sizes = [], []
     for table in tables:
-        old, new = before.files_of(table), after.files_of(table)
         # The hash skips nulls, so without the flags a value could change columns unnoticed.
         row_hash = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in table.columns)})"
-        compared.append(_fingerprints(before, table, old - new, before=row_hash))
-        compared.append(_fingerprints(after, table, new - old, after=row_hash))
-        if old & new:
-            untouched.append(_fingerprints(after, table, old & new, before="0", after="0"))
-    per_key = (
+        touched = _touched_keys(before, after, table)
+        for side, snapshot in (("before", before), ("after", after)):
+            rows = snapshot.read(table).join(touched, table.key, "left_semi")
+            compared.append(_fingerprints(rows, table, **{side: row_hash}))
+        sizes.append(summarise(after.read(table), table.name))
+    changed = (
         stack(compared)
-        .groupBy("table_name", "key")
-        .agg(*(F.max(column).alias(column) for column in ("before", "after", "last_modified")))
+        .groupBy("name", "key")
+        .agg(F.max("before").alias("before"), F.max("after").alias("after"))
+        .groupBy("name")
+        .agg(*(F.expr(f"count_if({condition}) AS {name}") for name, condition in _COUNTS.items()))
     )
-    counts = [F.expr(f"count_if({condition}) AS {name}") for name, condition in _COUNTS.items()]
-    per_table = (
-        stack([per_key, *untouched])
-        .groupBy("table_name")
-        .agg(*counts, F.max("last_modified").alias("last_modified"))
+    return (
+        stack(sizes)
+        .join(changed, "name", "left")
+        .fillna(0)
+        .selectExpr(
+            "name AS table_name",
+            "row_count - keys_added + keys_removed AS rows_before",
+            *_COUNTS,
+            "row_count AS rows_after",
+            "last_modified",
+        )
     )
-    return one_row_each(per_table, "table_name", [table.name for table in tables])
+
+
+def _touched_keys(before: Snapshot, after: Snapshot, table: Table) -> DataFrame:
+    """The keys in the folders that only one of the snapshots lists for a table."""
+    old, new = ({*side.paths_of(table), *side.paths_of(table.retired)} for side in (before, after))
+    return after.scan(table, sorted(old ^ new)).select(table.key)
 
 
 def _fingerprints(
-    snapshot: Snapshot, table: Table, files: set[str], before: str = "NULL", after: str = "NULL"
+    rows: DataFrame, table: Table, before: str = "NULL", after: str = "NULL"
 ) -> DataFrame:
-    is_dated = after != "NULL" and "modified_date" in table.types
-    return snapshot.read_paths(table, sorted(files)).selectExpr(
-        f"'{table.name}' AS table_name",
+    return rows.selectExpr(
+        f"'{table.name}' AS name",
         f"CAST({table.key} AS string) AS key",
         f"CAST({before} AS bigint) AS before",
         f"CAST({after} AS bigint) AS after",
-        f"CAST({'modified_date' if is_dated else 'NULL'} AS timestamp_ntz) AS last_modified",
     )

@@ -9,7 +9,6 @@ from starloom.model import DIM_EMPLOYEES, DIM_PRODUCTS, PRODUCTS, Entity
 from starloom.operators.merge import first_per_key
 from starloom.operators.partitioning import splittable
 from starloom.plans import rejects
-from starloom.session import run_together
 from starloom.sources.records import newest_records, parse_records
 from starloom.sources.warehouse import Transaction
 
@@ -22,30 +21,20 @@ def load_dimension(changes: Transaction, entity: Entity, staged: DataFrame) -> D
     Returns the parsed records, which are computed only once.
     """
     records = changes.spool(parse_records(staged, entity))
-
-    def merge_winners() -> None:
-        winners = newest_records(records, entity)
-        if entity is PRODUCTS:
-            _upsert_products(changes, winners)
-        else:
-            changes.upsert(entity.table, winners)
-
-    run_together(
-        changes.spark,
-        merge_winners,
-        lambda: rejects.keep(changes, rejects.reading_faults(records, entity)),
-    )
+    rejects.keep(changes, rejects.reading_faults(records, entity))
+    winners = newest_records(records, entity)
+    if entity is PRODUCTS:
+        _upsert_products(changes, winners)
+    else:
+        changes.upsert(entity.table, winners)
     return records
 
 
 def _upsert_products(changes: Transaction, winners: DataFrame) -> None:
     """Order lines refer to products by code, so a winner may not take another product's code."""
     judged = changes.spool(flag_contested(changes.read(DIM_PRODUCTS), winners))
-    run_together(
-        changes.spark,
-        lambda: changes.upsert(DIM_PRODUCTS, judged.where("NOT is_contested")),
-        lambda: rejects.keep(changes, rejects.find(judged, PRODUCTS, rejects.contested_code())),
-    )
+    rejects.keep(changes, rejects.find(judged, PRODUCTS, rejects.contested_code()))
+    changes.upsert(DIM_PRODUCTS, judged.where("NOT is_contested"))
 
 
 def flag_contested(stored: DataFrame, winners: DataFrame) -> DataFrame:

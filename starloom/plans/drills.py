@@ -1,4 +1,4 @@
-"""Rehearsals that show on real data that runs are safe to fail and safe to repeat."""
+"""Rehearsals on real data: runs are safe to fail and to repeat, and upkeep changes no row."""
 
 from __future__ import annotations
 
@@ -7,13 +7,25 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.model import FACT_LINES, FACT_ORDERS, ORDERS, WATERMARKS
+from starloom import model
+from starloom.model import FACT_LINES, FACT_ORDERS, ORDERS, PRODUCTS, WATERMARKS
+from starloom.operators.merge import stack
+from starloom.plans import maintenance
+from starloom.plans.dimensions import load_dimension
 from starloom.plans.extract import staged_counts
 from starloom.plans.runs import run_daily, run_load
-from starloom.plans.watermarks import watermark_of
+from starloom.plans.transform import load_staged
+from starloom.plans.watermarks import store_watermarks, watermark_of
+from starloom.session import checkpointed
+from starloom.sources.folders import read_all_staged
 from starloom.sources.records import Staged
 from starloom.sources.warehouse import Snapshot, Warehouse
 
+_CATALOG_SUMMARY = (
+    "phase string, object_name string, column_names string, row_count bigint, total_amount double,"
+    " last_modified timestamp_ntz"
+)
+
 
 class RehearsedFailure(Exception):
     """Stops a run on purpose."""
@@ -45,6 +57,59 @@ def rehearse_rerun(spark: SparkSession, landing: str, warehouse: str) -> DataFra
     )
 
 
+def rehearse_publication(source: Snapshot, warehouse: Warehouse, namespace: str) -> DataFrame:
+    """Publish a warehouse, then load the batches staged in `source` without publishing again.
+
+    Returns a summary of every object that a new session finds by name in each `phase`.
+    """
+    maintenance.publish_catalog(warehouse, namespace)
+    stored = _catalog_as_seen(warehouse.spark, namespace, "stored")
+    with warehouse.transaction() as changes:
+        for batch in model.STAGED_BATCHES:
+            changes.inherit(batch, source)
+        store_watermarks(changes, load_staged(changes, read_all_staged(changes)))
+    return stored.unionByName(_catalog_as_seen(warehouse.spark, namespace, "loaded"))
+
+
+def rehearse_compaction(staged: Staged, warehouse: Warehouse) -> DataFrame:
+    """Load the products, then the orders in one run per month of extraction, and compact.
+
+    Returns the content and the storage of the tables that these loads write, in each `phase`.
+    """
+    tables = (model.DIM_PRODUCTS, model.DIM_EMPLOYEES, FACT_ORDERS, FACT_LINES)
+
+    def report(phase: str) -> DataFrame:
+        storage = maintenance.storage_report(warehouse, tables)
+        return checkpointed(storage.select(F.lit(phase).alias("phase"), "*"))
+
+    with warehouse.transaction() as changes:
+        load_dimension(changes, PRODUCTS, staged[PRODUCTS])
+    month = F.year("extracted_at") * 12 + F.month("extracted_at")
+    for (wanted,) in sorted(staged[ORDERS].select(month).distinct().collect()):
+        with warehouse.transaction() as changes:
+            load_staged(changes, {ORDERS: staged[ORDERS].where(month == wanted)})
+    loaded = report("loaded")
+    maintenance.compact(warehouse, tables)
+    return loaded.unionByName(report("compacted"))
+
+
+def _catalog_as_seen(spark: SparkSession, namespace: str, phase: str) -> DataFrame:
+    reader = spark.newSession()
+
+    def described(name: str) -> DataFrame:
+        rows = reader.table(f"{namespace}.{name}")
+        return maintenance.summarise(rows, name).selectExpr(
+            f"'{phase}' AS phase",
+            "name AS object_name",
+            f"'{','.join(rows.columns)}' AS column_names",
+            "* EXCEPT (name)",
+        )
+
+    names = [row.viewName for row in reader.sql(f"SHOW VIEWS IN {namespace}").collect()]
+    # There is one row per name, and the next commit would change what they are computed from.
+    return spark.createDataFrame(stack(map(described, names)).toArrow(), _CATALOG_SUMMARY)
+
+
 def _orders_as_seen(tables: Snapshot, phase: str) -> DataFrame:
     line_totals = (
         tables.read(FACT_LINES)

@@ -2,105 +2,112 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import Calendar
-from starloom.model import DIM_PRODUCTS, FACT_LINES, FACT_ORDERS, ORDERS, REJECTS
+from starloom.model import DIM_PRODUCTS, FACT_LINES, FACT_ORDERS, HELD_LINES, ORDERS
 from starloom.operators import constraints
-from starloom.operators.merge import delete_matching, first_per_key
+from starloom.operators.merge import first_per_key
 from starloom.plans import rejects
 from starloom.session import run_together
 from starloom.sources.records import (
-    PRECEDENCE,
     identified_lines,
+    loadable_orders,
     newest_first,
+    newest_records,
     parse_records,
-    winning_orders,
 )
+from starloom.sources.versions import PRECEDENCE, text_hash, with_tie_breaks
 from starloom.sources.warehouse import Transaction
 
 
+@dataclass(frozen=True)
+class OrderBatch:
+    """Staged orders that were parsed once.
+
+    `records` has all of them, and `versions` those that can be loaded, ready to be ranked. Neither
+    holds a text that it does not need; `texts` is where `with_tie_breaks` finds the others.
+    """
+
+    records: DataFrame
+    versions: DataFrame
+    texts: DataFrame | None
+
+
+def read_orders(
+    changes: Transaction, parsed: DataFrame, calendar: Calendar, staged: DataFrame | None
+) -> OrderBatch:
+    """Store parsed order records for the steps of a load, and keep their faults as rejects.
+
+    Pass the `staged` rows that they were parsed from, unless those were taken from pages.
+    """
+    slim = parsed.withColumns({"text_hash": text_hash(), "data": rejects.faulty_text(calendar)})
+    records = changes.spool(slim)
+    rejects.keep(changes, rejects.order_faults(records, calendar))
+    texts = staged and staged.select(text_hash(), "data")
+    versions = with_tie_breaks(changes, loadable_orders(records, calendar), "sale_order_id", texts)
+    return OrderBatch(records, versions, texts)
+
+
 def load_order_headers(changes: Transaction, staged: DataFrame, calendar: Calendar) -> None:
     """Upsert the headers of staged orders alone, without parsing their lines."""
-    records = changes.spool(parse_records(staged, ORDERS))
-    run_together(
-        changes.spark,
-        lambda: changes.upsert(FACT_ORDERS, winning_orders(records, calendar)),
-        lambda: rejects.keep(changes, rejects.order_faults(records, calendar)),
-    )
-
-
-def choose_orders(changes: Transaction, records: DataFrame, calendar: Calendar) -> DataFrame:
-    """Return the winning version of each order, and keep the faults of all versions as rejects."""
-    winners, _ = run_together(
-        changes.spark,
-        lambda: changes.spool(winning_orders(records, calendar).drop("unreadable")),
-        lambda: rejects.keep(changes, rejects.order_faults(records, calendar)),
-    )
-    return winners
-
-
-def choose_lines(changes: Transaction, winners: DataFrame) -> DataFrame:
-    """Return the lines of winning orders that can be stored, and hold back the others."""
-    known = constraints.without_orphans(
-        identified_lines(winners), changes.read(DIM_PRODUCTS), "product_code"
-    )
-    lines, _ = run_together(
-        changes.spark,
-        lambda: _one_line_per_id(changes, known, winners),
-        lambda: hold_back_unknown_products(changes, winners),
-    )
-    return lines
-
-
-def hold_back_unknown_products(changes: Transaction, winners: DataFrame) -> None:
-    """Keep as rejects the lines of winning orders whose product is not in the dimension."""
-    lines = identified_lines(winners, *rejects.ORIGIN)
-    unknown = constraints.orphans(lines, changes.read(DIM_PRODUCTS), "product_code")
-    rejects.keep(changes, rejects.as_unknown_product(unknown))
-
-
-def replace_lines(changes: Transaction, winners: DataFrame, lines: DataFrame) -> None:
-    """Give every winning order exactly its rows in `lines`, which may be none at all.
-
-    The source never announces that a line was removed, so all stored lines of such an order go.
-    A line that moved here from another order leaves that order.
+    store_headers(changes, read_orders(changes, parse_records(staged, ORDERS), calendar, staged))
+
+
+def store_headers(changes: Transaction, batch: OrderBatch) -> None:
+    """Upsert the newest version of each order."""
+    changes.upsert(FACT_ORDERS, newest_records(batch.versions, ORDERS))
+
+
+def list_lines(changes: Transaction, batch: OrderBatch) -> DataFrame:
+    """The lines of each order's newest version. One with an unknown product `is_orphan`."""
+    lines = identified_lines(newest_records(batch.versions, ORDERS), *PRECEDENCE)
+    products = changes.read(DIM_PRODUCTS)
+    return changes.spool(constraints.flag_orphans(lines, products, "product_code"))
+
+
+def replace_lines(changes: Transaction, batch: OrderBatch, lines: DataFrame) -> None:
+    """Give every order of the batch exactly its `lines`, and hold back the orphans among them.
+
+    The source never announces that a line was removed, so all earlier lines of such an order go,
+    whether stored or held. A line that moved here from another order leaves that order. Of lines
+    that share an id, that of the newest order record is stored, then the first listed.
     """
-    changes.upsert(FACT_LINES, lines, winners.select("sale_order_id"))
+    orders = batch.versions.select("sale_order_id")
+    held = lines.where("is_orphan")
+    rejects.keep(changes, rejects.as_unknown_product(held))
+
+    def store() -> None:
+        known = lines.where("NOT is_orphan")
+        rivals, _ = run_together(
+            changes.spark,
+            lambda: with_tie_breaks(changes, known, "order_item_id", batch.texts),
+            lambda: changes.delete(FACT_LINES, orders, known.select("order_item_id")),
+        )
+        best_first = [*newest_first(), F.asc("line_position")]
+        changes.append(FACT_LINES, first_per_key(rivals, ["order_item_id"], best_first))
+
+    def hold() -> None:
+        changes.delete(HELD_LINES, orders, lines.select("order_item_id"))
+        changes.append(HELD_LINES, held.hint("rebalance"))
+
+    run_together(changes.spark, store, hold)
 
 
 def release_lines(changes: Transaction) -> None:
-    """Store the lines that were held back for a product which has arrived since.
+    """Store the held lines whose product has arrived since, and stop holding them.
 
-    The watermark has passed their orders, so no daily run would bring them again. A line stays out
-    if its order has changed in the meantime, or if a stored line has its id.
+    The watermark has passed their orders, so no daily run would bring them again. A line is held
+    only until its order or its id is loaded again, and waits while a stored line has its id.
     """
-    orders = changes.read(FACT_ORDERS).selectExpr("sale_order_id AS id", "modified_date AS time")
-    releasable = (
-        rejects.held_lines(changes.read(REJECTS))
-        .join(changes.read(DIM_PRODUCTS), "product_code", "left_semi")
-        .join(orders, F.expr("sale_order_id = id AND modified_date <=> time"))
-    )
+    ready = changes.read_matching(HELD_LINES, changes.read(DIM_PRODUCTS).select("product_code"))
     latest_first = [
         *map(F.desc, ("extracted_at", "modified_date")),
         *map(F.asc, ("sale_order_id", "line_position")),
     ]
-    changes.insert_or_ignore(FACT_LINES, first_per_key(releasable, ["order_item_id"], latest_first))
-
-
-def _one_line_per_id(changes: Transaction, lines: DataFrame, winners: DataFrame) -> DataFrame:
-    """Of lines that share an id, keep that of the newest order record, then the first listed.
-
-    The last tie-break between records is their whole text. Only the few lines that have a rival
-    fetch it, so that an order's text is not shuffled once for each of its lines.
-    """
-    repeated = changes.spool(constraints.repeated_values(lines, "order_item_id"))
-    rivals = changes.spool(lines.join(repeated, "order_item_id", "left_semi"))
-    chosen = first_per_key(
-        rivals.join(winners.select("sale_order_id", *PRECEDENCE), "sale_order_id"),
-        ["order_item_id"],
-        [*newest_first(), F.asc("line_position")],
-    )
-    unrivalled = delete_matching(lines, repeated.select("order_item_id"))
-    return unrivalled.unionByName(chosen.select(lines.columns))
+    changes.insert_or_ignore(FACT_LINES, first_per_key(ready, ["order_item_id"], latest_first))
+    released = changes.scan(FACT_LINES, changes.paths_of(FACT_LINES)[-1:])
+    changes.delete(HELD_LINES, released.select("order_item_id"))

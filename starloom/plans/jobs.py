@@ -18,7 +18,7 @@ from starloom.plans.calendar import add_years_of, create_calendar, stored_calend
 from starloom.plans.change_report import compare_snapshots
 from starloom.plans.transform import load_staged
 from starloom.plans.watermarks import store_watermarks
-from starloom.session import run_together
+from starloom.session import run_together, scratch_folder
 from starloom.sources.folders import (
     landing_of,
     open_tables,
@@ -114,12 +114,32 @@ def preview_sales_view(spark: SparkSession, folder: str) -> DataFrame:
     return views.latest_sales(open_tables(spark, folder))
 
 
-def publish_bi_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """Export both reporting views as monthly folders, and return a manifest of them."""
+def publish_bi_extract(
+    spark: SparkSession, folder: str, destination: str | None = None
+) -> DataFrame:
+    """Export both reporting views as monthly folders, and return a manifest of them.
+
+    An earlier extract at `destination` is replaced. By default a new folder is taken.
+    """
+    destination = destination or scratch_folder(spark, "extract")
+    views.export_views(open_tables(spark, folder), destination)
+    return views.export_manifest(spark, destination)
+
+
+def publish_warehouse_catalog(
+    spark: SparkSession, folder: str, namespace: str = "starloom_trial"
+) -> DataFrame:
+    """Publish the tables by name, load the staged batches, and return what a reader saw of both."""
     source = open_tables(spark, folder)
-    export = working_copy(source)
-    views.export_views(source, export)
-    return views.export_manifest(export.snapshot())
+    warehouse = working_copy(source, *STAR_SCHEMA, WATERMARKS)
+    return drills.rehearse_publication(source, warehouse, namespace)
+
+
+def compact_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the staged orders month by month, compact, and return the storage before and after."""
+    source = open_tables(spark, folder)
+    staged = {entity: read_staged(source, entity) for entity in (PRODUCTS, ORDERS)}
+    return drills.rehearse_compaction(staged, working_copy(source, *STAR_SCHEMA))
 
 
 def load_dim_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,22 +179,23 @@ def load_fact_sale_orders(spark: SparkSession, folder: str) -> DataFrame:
 def load_fact_sale_order_items(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the lines of every staged order, and return the line table."""
     source = open_tables(spark, folder)
-    orders = read_records(source, ORDERS, ["order_date"], model.LINE_COLUMNS)
+    staged = read_staged(source, ORDERS)
+    parsed = parse_records(staged, ORDERS, ["order_date"], model.LINE_COLUMNS)
     warehouse = working_copy(source, model.DIM_PRODUCTS, model.FACT_LINES)
     with warehouse.transaction() as changes:
-        winners, _ = run_together(
+        orders, _ = run_together(
             spark,
-            lambda: facts.choose_orders(changes, changes.spool(orders), stored_calendar(source)),
+            lambda: facts.read_orders(changes, parsed, stored_calendar(source), staged),
             lambda: dimensions.load_dimension(changes, PRODUCTS, read_staged(source, PRODUCTS)),
         )
-        facts.replace_lines(changes, winners, facts.choose_lines(changes, winners))
+        facts.replace_lines(changes, orders, facts.list_lines(changes, orders))
     return warehouse.read(model.FACT_LINES)
 
 
 def release_held_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Load the staged orders ahead of the staged products, and return the lines that those free."""
     source = open_tables(spark, folder)
-    warehouse = working_copy(source, *STAR_SCHEMA, model.REJECTS)
+    warehouse = working_copy(source, *STAR_SCHEMA, model.HELD_LINES)
     with warehouse.transaction() as changes:
         load_staged(changes, {ORDERS: read_staged(source, ORDERS)})
     with warehouse.transaction() as changes:

@@ -2,40 +2,114 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from functools import partial
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from starloom.model import Table
+from starloom.operators.merge import stack
+from starloom.plans.calendar import create_calendar
+from starloom.session import run_together
+from starloom.sources import catalog
+from starloom.sources.listing import files_under, open_file
 from starloom.sources.warehouse import Warehouse
 
+TARGET_FILE_BYTES = 256 << 20
+
+
+def publish_catalog(warehouse: Warehouse, namespace: str) -> None:
+    """Publish the tables and reporting views under fixed names, now and after every later commit."""
+    catalog.check_namespace(namespace)
+    with warehouse.transaction() as changes:
+        create_calendar(changes)
+        changes.namespaces = sorted({*changes.namespaces, namespace})
+
 
 def migrate(warehouse: Warehouse, table: Table) -> set[str]:
-    """Rewrite the parts of `table` that lack declared columns, and return the columns added.
+    """Rewrite the folders of `table` in which any file lacks a column, and return those columns.
 
     The loads do not need this, since they read by the declared schema. It is for tools that take
-    the schema from the files. Complete parts are left alone, so a second call writes nothing.
+    the schema from the files. Complete folders are left alone, so a second call writes nothing.
     """
-    reader = warehouse.spark.read
+    declared = set(table.columns)
+
+    def find_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            with open_file(file["origin"], file["path"]) as content:
+                missing = declared - set(pq.read_schema(content).names)
+            for column in missing:
+                yield pa.record_batch({"origin": [file["origin"]], "missing": [column]})
+
     with warehouse.transaction() as changes:
-        missing = {
-            path: set(table.columns) - set(reader.parquet(path).columns)
-            for path in changes.paths_of(table)
-        }
-        if outdated := [path for path, columns in missing.items() if columns]:
-            changes.adopt(table, [path for path, columns in missing.items() if not columns])
-            changes.append(table, changes.read_paths(table, outdated))
-    return set().union(*missing.values())
+        files = files_under(warehouse.spark, changes.paths_of(table))
+        gaps = files.mapInArrow(find_gaps, "origin string, missing string").distinct().collect()
+        if outdated := sorted({gap.origin for gap in gaps}):
+            changes.append(table, changes.read(table, outdated))
+            changes.detach(table, outdated)
+    return {gap.missing for gap in gaps}
 
 
-def compact(warehouse: Warehouse, table: Table) -> None:
-    """Rewrite `table` into evenly sized files, each holding one range of its key.
+def compact(
+    warehouse: Warehouse, tables: Sequence[Table], file_bytes: int = TARGET_FILE_BYTES
+) -> None:
+    """Rewrite the current rows of `tables` into files of about `file_bytes`, each a range of keys.
 
-    Ids grow with time and most changes concern recent records, so afterwards a merge finds the
-    affected rows in fewer files.
+    Readers see no change, but no longer pay for leaving out retired rows. All tables are committed
+    together, and only then are replaced folders removed, as far as `warehouse` wrote them itself.
+    Those of earlier runs, which other readers may still use, are left to `unused_folders`.
     """
-    if not warehouse.snapshot().has(table):
-        return
     with warehouse.transaction() as changes:
-        rows = changes.read(table)
-        if table.key:
-            rows = rows.repartitionByRange(table.key).sortWithinPartitions(table.key)
-        else:
-            rows = rows.hint("rebalance")
-        changes.overwrite(table, rows)
+
+        def rewrite(table: Table) -> None:
+            rows, paths = changes.read(table), changes.paths_of(table)
+            share = rows.count() / max(changes.scan(table, paths).count(), 1)
+            files = int(share * sum(map(warehouse.files.size, paths)) / file_bytes) + 1
+            if table.key:
+                rows = rows.repartitionByRange(files, table.key).sortWithinPartitions(table.key)
+            else:
+                rows = rows.repartition(files)
+            changes.overwrite(table, rows)
+
+        run_together(changes.spark, *(partial(rewrite, t) for t in tables if changes.has(t)))
+    warehouse.remove_own_leftovers()
+
+
+def unused_folders(warehouse: Warehouse) -> list[str]:
+    """The folders that the last commit does not use. They can go once no run or reader is on."""
+    used = [path for paths in warehouse.snapshot().paths.values() for path in paths]
+    folders = warehouse.files.matching(f"{warehouse.root}/[^_]*/*")
+    return [folder for folder in folders if not any(path.startswith(folder) for path in used)]
+
+
+def summarise(rows: DataFrame, name: str) -> DataFrame:
+    """One row with the `name`, `row_count`, `total_amount` and `last_modified` of a table or view."""
+    amount = "total_amount" if "total_amount" in rows.columns else "NULL"
+    time = next((c for c in ("modified_date", "last_modified") if c in rows.columns), "NULL")
+    return rows.agg(
+        F.lit(name).alias("name"),
+        F.count("*").alias("row_count"),
+        F.expr(f"sum(CAST({amount} AS double)) AS total_amount"),
+        F.expr(f"max(CAST({time} AS timestamp_ntz)) AS last_modified"),
+    )
+
+
+def storage_report(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
+    """Each table's summary, with the `file_count` and `file_rows` of all its files, used or not."""
+    current = warehouse.snapshot()
+
+    def report(table: Table) -> DataFrame:
+        written = warehouse.files.matching(f"{warehouse.root}/{table.name}/*")
+        paths = sorted({*current.paths_of(table), *written})
+        return summarise(current.read(table), table.name).withColumns(
+            {
+                "file_count": F.lit(files_under(warehouse.spark, paths).count()).cast("bigint"),
+                "file_rows": F.lit(current.scan(table, paths).count()).cast("bigint"),
+            }
+        )
+
+    reports = run_together(warehouse.spark, *(partial(report, table) for table in tables))
+    return stack(reports).withColumnRenamed("name", "table_name")

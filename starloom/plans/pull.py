@@ -1,88 +1,141 @@
 """Pulling pages from the CRM into a landing folder.
 
-The executors fetch and store the pages. A listing does not tell its length, so it is fetched in
-waves of growing size until one of them reaches its end or the records that the warehouse has.
+A *listing* is one walk through an entity's pages, newest first. Only a page tells whether another
+is needed, so each listing is walked by one task, and listings are walked side by side. Pages go
+straight from the executors to storage.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+import json
+import re
+import time
+from collections.abc import Callable, Iterator
+from dataclasses import replace
+from datetime import UTC, datetime
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from starloom.functions.dates import utc_now
-from starloom.model import ENTITIES, PAGES, Entity
-from starloom.session import checkpoint_root, run_together
-from starloom.sources.crm import CrmError, CrmSession
+from starloom.model import BIGINT, ENTITIES, ENTITY_NAMES, INT, PAGES, STRING, Entity, Table
+from starloom.session import checkpoint_root, checkpointed
+from starloom.sources.crm import CrmError, CrmSession, Send
 from starloom.sources.files import Files
-from starloom.sources.pages import PAGE_SIZE, open_pages
+from starloom.sources.landing import INCOMPLETE
+from starloom.sources.pages import PAGE_SIZE
 
 # A page is a very wide row. Small row groups keep a reader's batch of them from filling its heap.
 _ROW_GROUP_BYTES = 8 << 20
+_REQUESTS = Table(
+    "requests", {**PAGES.types, "attempts": INT, "element_count": BIGINT, "outcome": STRING}
+)
+_TIMESTAMP = re.compile(
+    r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:[0-5]\d)?)?", re.ASCII
+)
 
 
-def pull_pages(
-    spark: SparkSession, session: CrmSession, landing: str, cutoff: Column, connections: int = 4
-) -> None:
-    """Fetch every entity back to `cutoff` into `landing`, which must not exist yet.
+class IncompletePull(CrmError):
+    """Some page could not be fetched. `log` is what `pull_pages` would have returned."""
 
-    `connections` is the most requests at a time per entity. The pages land only once all listings
-    are complete: loading the newest pages alone would move the watermark past the missing ones.
-    """
-    shared = checkpoint_root(spark)
-    with Files(spark, shared).temporary_folder(shared) as folder:
-        pull = partial(_pull_listing, spark, session, folder, cutoff, connections)
-        run_together(spark, *(partial(pull, entity) for entity in ENTITIES))
-        pages = spark.read.schema(PAGES.ddl).parquet(f"{folder}/*")
-        pages.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(landing)
+    def __init__(self, log: DataFrame) -> None:
+        first = log.where("outcome = 'failed'").first()
+        super().__init__(f"Page {first.page_no} of {first.entity} failed {first.attempts} times")
+        self.log = log
 
 
-def _pull_listing(
+def pull_pages(
     spark: SparkSession,
     session: CrmSession,
-    folder: str,
+    landing: str,
     cutoff: Column,
-    connections: int,
-    entity: Entity,
-) -> None:
-    # One old record may be out of place, so only a page without any new one ends the listing.
-    is_old = F.array_max("heads.modified_at") <= cutoff
-    is_last = (F.size("heads") < PAGE_SIZE) | is_old | F.lit(not entity.incremental)
-    page_nos = range(1)
-    while True:
-        wave = f"{folder}/{entity.name}-{page_nos.start}"
-        _fetch_pages(spark, session, entity, page_nos, connections).write.parquet(wave)
-        pages = open_pages(spark.read.schema(PAGES.ddl).parquet(wave))
-        ends = pages.where(is_last).select("page_no", "status", "error_message")
-        if last := ends.orderBy("page_no").first():
-            break
-        page_nos = range(page_nos.stop, 2 * page_nos.stop + connections)
-    if last.status not in ("ok", "empty"):
-        raise CrmError(f"Page {last.page_no} of {entity.name}: {last.error_message or last.status}")
-
-
-def _fetch_pages(
-    spark: SparkSession, session: CrmSession, entity: Entity, page_nos: range, connections: int
+    listings: DataFrame | None = None,
+    connect: Callable[[dict], Send] | None = None,
 ) -> DataFrame:
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for page_no in batch["id"].to_pylist():
-                body = session.fetch_page(entity, page_no)
-                yield pa.record_batch({"id": [page_no], "fetched_at": [utc_now()], "body": [body]})
-
-    listing_id = ENTITIES.index(entity)
-    return (
-        spark.range(page_nos.start, page_nos.stop, numPartitions=min(connections, len(page_nos)))
-        .mapInArrow(fetch, "id bigint, fetched_at timestamp_ntz, body string")
-        .selectExpr(
-            f"id * {len(ENTITIES)} + {listing_id} AS page_id",
-            f"{listing_id}L AS listing_id",
-            f"'{entity.name}' AS entity",
-            "CAST(id AS int) AS page_no",
-            "fetched_at",
-            "body",
-        )
-    )
+    """Fetch every listing back to `cutoff` into `landing`, which must not exist yet.
+
+    Returns a row for each page asked for, with its `attempts`, `element_count` and `outcome`:
+    failed, snapshot (the entity comes whole), watermark (it holds an old record), last, or more.
+
+    If a page failed, the others land where no run will take them and `IncompletePull` is raised:
+    loading the newest pages alone would move the watermark past the missing ones.
+
+    `listings` has an `entity` and a `listing_id` for each walk, by default one per entity.
+    `connect` can give each of its rows a connection other than the session's.
+    """
+    if listings is None:
+        numbered = F.posexplode(F.lit(ENTITY_NAMES)).alias("listing_id", "entity")
+        listings = spark.range(1).select(numbered)
+    schema = to_arrow_schema(StructType.fromDDL(_REQUESTS.ddl))
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for listing in (listing for batch in batches for listing in batch.to_pylist()):
+            crm = replace(session.crm, send=connect(listing)) if connect else session.crm
+            entity = ENTITIES[ENTITY_NAMES.index(listing["entity"])]
+            for request in _walk(replace(session, crm=crm), entity, listing["cutoff"]):
+                yield pa.RecordBatch.from_pylist([listing | request], schema)
+
+    walks = listings.where(F.col("entity").isin(ENTITY_NAMES)).withColumn("cutoff", cutoff)
+    tasks = max(spark.sparkContext.defaultParallelism, len(ENTITIES))
+    requests = walks.repartition(tasks).mapInArrow(walk, _REQUESTS.ddl)
+    shared = checkpoint_root(spark)
+    with Files(spark, shared).temporary_folder(shared) as folder:
+        _write_pages(requests.withColumn("page_id", F.monotonically_increasing_id()), folder)
+        made = spark.read.schema(_REQUESTS.ddl).parquet(folder)
+        log = checkpointed(made.drop("page_id", "fetched_at", "body"))
+        is_complete = log.where("outcome = 'failed'").isEmpty()
+        pages = made.where("outcome != 'failed'").select(PAGES.columns)
+        _write_pages(pages, landing if is_complete else f"{landing}/{INCOMPLETE}")
+    if not is_complete:
+        raise IncompletePull(log)
+    return log
+
+
+def _write_pages(pages: DataFrame, folder: str) -> None:
+    pages.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
+
+
+def _walk(session: CrmSession, entity: Entity, cutoff: datetime | None) -> Iterator[dict]:
+    for page_no in count():
+        time.sleep(session.crm.page_seconds if page_no else 0)
+        attempts, body = session.fetch_page(entity, page_no, lambda b: _elements(b) is not None)
+        elements = _elements(body) if body else []
+        if body is None:
+            outcome = "failed"
+        elif not entity.incremental:
+            outcome = "snapshot"
+        elif cutoff and any(_is_old(element, cutoff) for element in elements):
+            outcome = "watermark"
+        else:
+            outcome = "last" if len(elements) < PAGE_SIZE else "more"
+        page = {"page_no": page_no, "fetched_at": utc_now(), "body": body}
+        yield page | {"attempts": attempts, "element_count": len(elements), "outcome": outcome}
+        if outcome != "more":
+            return
+
+
+def _elements(body: str) -> list | None:
+    """The elements that a page lists, or None if the body is no successful page."""
+    try:
+        # Python would read NaN and Infinity, which are not JSON; `int` refuses them.
+        envelope = json.loads(body, parse_int=float, parse_constant=int)
+    except (ValueError, RecursionError):
+        return None
+    if not isinstance(envelope, dict) or envelope.get("success") is False:
+        return None
+    data = envelope.get("data")
+    return data or [] if isinstance(data, list | None) else None
+
+
+def _is_old(element: object, cutoff: datetime) -> bool:
+    """Whether an element is a record whose time is readable and no later than `cutoff`, in UTC."""
+    text = element.get("modified_date") if isinstance(element, dict) else None
+    try:
+        modified = datetime.fromisoformat(_TIMESTAMP.fullmatch(text)[0])
+    except (TypeError, ValueError):
+        return False
+    return modified.replace(tzinfo=modified.tzinfo or UTC) <= cutoff.replace(tzinfo=UTC)

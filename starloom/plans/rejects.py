@@ -15,7 +15,8 @@ A *check* is SQL for the array of one row's faults, so that any number of checks
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from starloom.functions.dates import Calendar
 from starloom.model import FACT_LINES, ORDERS, REJECTS, Entity
@@ -39,8 +40,8 @@ def find(rows: DataFrame, entity: Entity, *checks: str) -> DataFrame:
 
 
 def keep(changes: Transaction, found: DataFrame) -> None:
-    """Add to the rejects table. Faults are rare, so they are gathered into few files first."""
-    changes.append(REJECTS, found.hint("rebalance"))
+    """Add to the rejects table. Faults are rare, so those of a whole run are written together."""
+    changes.append_later(REJECTS, found)
 
 
 def reading_faults(records: DataFrame, entity: Entity) -> DataFrame:
@@ -54,6 +55,12 @@ def order_faults(orders: DataFrame, calendar: Calendar) -> DataFrame:
     return find(orders, ORDERS, *checks)
 
 
+def faulty_text(calendar: Calendar) -> Column:
+    """The text of an order record if `order_faults` will quote it, and otherwise null."""
+    is_quoted = F.expr("sale_order_id IS NULL OR bad_line_list") | calendar.excludes("order_date")
+    return F.when(is_quoted, F.col("data"))
+
+
 def faulty_row(entity: Entity) -> str:
     """The check for a row that is malformed, lacks a key or has a bad line list."""
     reason = f"""CASE
@@ -107,13 +114,6 @@ def as_unknown_product(lines: DataFrame) -> DataFrame:
     return find(lines, ORDERS, f"array({fault})")
 
 
-def held_lines(stored: DataFrame) -> DataFrame:
-    """The lines that the rejects table holds for an unknown product, with their origin."""
-    line = f"from_json(data, '{FACT_LINES.ddl}', {_WITH_MICROSECONDS})"
-    held = stored.where("reason = 'unknown_product'")
-    return held.selectExpr(f"inline(array({line}))", "extracted_at", "line_position")
-
-
 def _fault(**details: str) -> str:
     members = (f"CAST({details.get(n, 'NULL')} AS {REJECTS.types[n]}) AS {n}" for n in _DETAILS)
     return f"struct({', '.join(members)})"

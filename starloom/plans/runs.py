@@ -1,7 +1,8 @@
 """Whole runs. Each commits once, so its tables and watermarks change together or not at all.
 
 A run that fails therefore leaves the watermarks where they were, and the next run takes the same
-records again. Every run may be repeated without doubling a row.
+records again. Every run may be repeated without doubling a row of the star schema. The rejects are
+a log, in which each run notes what it met under its own `extracted_at`.
 """
 
 from __future__ import annotations
@@ -95,12 +96,12 @@ def _run(
         extract.stage_pages(changes, pages, cutoff(changes), utc_now())
         instants, _ = run_together(
             warehouse.spark,
-            lambda: load_staged(changes, read_all_staged(changes)),
+            lambda: load_staged(changes, read_all_staged(changes), from_pages=True),
             lambda: _report_staged(changes),
         )
+        run_together(warehouse.spark, changes.flush, lambda: store_watermarks(changes, instants))
         if strict:
             _refuse_faults(changes)
-        store_watermarks(changes, instants)
     committed = warehouse.snapshot(changes.version)
     publish_all(committed)
     return committed

@@ -8,8 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.dates import Calendar
-from starloom.model import FACT_ORDERS, LINE_COLUMNS, ORDERS
+from starloom.model import LINE_COLUMNS, ORDERS
 from starloom.plans import dimensions, facts
 from starloom.plans.calendar import create_calendar, stored_calendar
 from starloom.session import run_together
@@ -27,47 +26,41 @@ def log_progress(step: str) -> None:
 
 
 def load_staged(
-    changes: Transaction, staged: Staged, progress: Progress = log_progress
+    changes: Transaction,
+    staged: Staged,
+    progress: Progress = log_progress,
+    from_pages: bool = False,
 ) -> DataFrame:
     """Load the staged orders and whichever dimensions are staged, in dependency order.
 
     Every batch is parsed once. The constraints of the schema are enforced on the way: one winner
     per primary key, unique product codes, order dates in the calendar and known products on
     lines. Employees and lines come from the same records as the orders, so they always match.
+    Records that are all `from_pages` cannot tie, which saves looking for ties.
 
     Returns the `entity` and `modified_at` of all staged rows, held back or not, which is what the
     watermarks advance by.
     """
     calendar = stored_calendar(changes)
+    parsed = parse_records(staged[ORDERS], ORDERS, line_columns=LINE_COLUMNS)
+    texts = None if from_pages else staged[ORDERS]
     others = [entity for entity in staged if entity is not ORDERS]
-    (orders, winners), _, *other_records = run_together(
+    orders, _, *other_records = run_together(
         changes.spark,
-        partial(_prepare_orders, changes, staged[ORDERS], calendar),
+        partial(facts.read_orders, changes, parsed, calendar, texts),
         partial(create_calendar, changes, calendar),
         *(partial(dimensions.load_dimension, changes, entity, staged[entity]) for entity in others),
     )
     progress("dimensions")
-    lines, _ = run_together(
+    lines, *_ = run_together(
         changes.spark,
-        partial(facts.choose_lines, changes, winners),
-        partial(changes.upsert, FACT_ORDERS, winners),
+        partial(facts.list_lines, changes, orders),
+        partial(dimensions.load_employees, changes, orders.records),
+        partial(facts.store_headers, changes, orders),
     )
     progress("orders")
-    facts.replace_lines(changes, winners, lines)
+    facts.replace_lines(changes, orders, lines)
     progress("lines")
 
-    records = {ORDERS: orders, **dict(zip(others, other_records, strict=True))}
+    records = {ORDERS: orders.records, **dict(zip(others, other_records, strict=True))}
     return across_entities(records, lambda rows, _: rows.select("modified_at"))
-
-
-def _prepare_orders(
-    changes: Transaction, staged: DataFrame, calendar: Calendar
-) -> tuple[DataFrame, DataFrame]:
-    """Write what follows from all order records, and return them along with the winners."""
-    records = changes.spool(parse_records(staged, ORDERS, line_columns=LINE_COLUMNS))
-    winners, _ = run_together(
-        changes.spark,
-        partial(facts.choose_orders, changes, records, calendar),
-        partial(dimensions.load_employees, changes, records),
-    )
-    return records, winners

@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom import model
-from starloom.functions.dates import DEFAULT_CALENDAR, Calendar
+from starloom.functions.dates import DEFAULT_CALENDAR, Calendar, utc_now
 from starloom.model import DATE, FACT_LINES, FACT_ORDERS, INT, STRING, Table
 from starloom.operators.merge import stack
 from starloom.plans.calendar import stored_calendar
 from starloom.session import run_together
-from starloom.sources.warehouse import Snapshot, Warehouse
+from starloom.sources.files import Files
+from starloom.sources.warehouse import Snapshot
 
 _CALENDAR_PARTS = {"year": INT, "month": INT, "quarter": INT}
 
@@ -138,24 +139,34 @@ def latest_sales(tables: Snapshot, count: int = 10) -> DataFrame:
     return described.orderBy(row_order).limit(count).select(row_no, *SALES_VIEW.columns)
 
 
-def export_views(tables: Snapshot, extract: Warehouse) -> None:
-    """Write both views into `extract` as monthly folders, replacing the last export whole."""
-    with extract.transaction() as changes:
+def export_views(tables: Snapshot, destination: str) -> None:
+    """Write both views as `<destination>/<view>/year=/month=`, in place of the last extract.
 
-        def export(view: Table) -> None:
-            # Rebalancing gathers a small month into one file and cuts a large one into several.
-            rows = VIEWS[view](tables).hint("rebalance", "year", "month")
-            changes.overwrite(view, rows, partition_by=["year", "month"])
+    The new extract is finished out of sight and then renamed into place, so a failed export changes
+    nothing. The one that it replaces is kept under `<destination>/_previous`.
+    """
+    files, stamp = Files(tables.spark, destination), f"{utc_now():%Y%m%dT%H%M%S.%f}"
+
+    def write(view: Table) -> None:
+        # Rebalancing gathers a small month into one file and cuts a large one into several.
+        rows = VIEWS[view](tables).hint("rebalance", "year", "month")
+        rows.write.parquet(f"{destination}/_next/{view.name}-{stamp}", partitionBy=["year", "month"])
 
-        run_together(tables.spark, *(partial(export, view) for view in VIEWS))
+    run_together(tables.spark, *(partial(write, view) for view in VIEWS))
+    for view in VIEWS:
+        current = f"{destination}/{view.name}"
+        if files.exists(current):
+            files.move(current, f"{destination}/_previous/{view.name}-{stamp}")
+        files.move(f"{destination}/_next/{view.name}-{stamp}", current)
 
 
-def export_manifest(extract: Snapshot) -> DataFrame:
+def export_manifest(spark: SparkSession, destination: str) -> DataFrame:
     """Rows, orders and amount per view and month, as read back from an export."""
 
     def summary(view: Table) -> DataFrame:
         return (
-            extract.read(view)
+            spark.read.schema(view.ddl)
+            .parquet(f"{destination}/{view.name}")
             .groupBy(F.lit(view.name).alias("view_name"), "year", "month")
             .agg(
                 F.count("*").alias("row_count"),

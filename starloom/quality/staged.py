@@ -23,7 +23,6 @@ from starloom.operators.partitioning import splittable
 from starloom.plans import rejects
 from starloom.plans.calendar import stored_calendar
 from starloom.plans.dimensions import load_dimension
-from starloom.plans.facts import hold_back_unknown_products
 from starloom.session import checkpointed, run_together
 from starloom.sources.folders import (
     open_tables,
@@ -121,12 +120,10 @@ def foreign_key_violations(spark: SparkSession, folder: str) -> DataFrame:
             lambda: changes.spool(parsed),
             lambda: load_dimension(changes, PRODUCTS, read_staged(source, PRODUCTS)),
         )
-        misdated = rejects.find(orders, ORDERS, rejects.outside_calendar(calendar))
-        run_together(
-            spark,
-            lambda: hold_back_unknown_products(changes, winning_orders(orders, calendar)),
-            lambda: rejects.keep(changes, misdated),
-        )
+        lines = identified_lines(winning_orders(orders, calendar), *rejects.ORIGIN)
+        flagged = constraints.flag_orphans(lines, changes.read(DIM_PRODUCTS), "product_code")
+        rejects.keep(changes, rejects.as_unknown_product(flagged.where("is_orphan")))
+        rejects.keep(changes, rejects.find(orders, ORDERS, rejects.outside_calendar(calendar)))
     held_back = warehouse.read(REJECTS).where("reason IN ('outside_calendar', 'unknown_product')")
     return held_back.selectExpr(
         "field AS check_name",

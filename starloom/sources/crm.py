@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -11,6 +13,11 @@ import requests
 from starloom.model import Entity
 from starloom.sources.pages import PAGE_SIZE
 
+log = logging.getLogger(__name__)
+
+# Makes one HTTP request, as `requests.request` does.
+Send = Callable[..., requests.Response]
+
 # The paths of the interface: where to log in, and where each entity is listed.
 LOGIN_PATH = "/api/v2/Account"
 LISTING_PATHS = {
@@ -30,39 +37,47 @@ class CrmError(RuntimeError):
 
 @dataclass(frozen=True)
 class Crm:
-    """Where the CRM is and how patiently to talk to it. `send` makes one HTTP request."""
+    """Where the CRM is, and how long to wait for an answer, between attempts and between pages."""
 
     base_url: str
     attempts: int = 3
-    retry_seconds: float = 2
     timeout_seconds: float = 30
-    send: Callable[..., requests.Response] = requests.request
+    retry_seconds: float = 2
+    page_seconds: float = 0.1
+    send: Send = requests.request
 
     def log_in(self, client_id: str, client_secret: str) -> CrmSession:
         credentials = {"client_id": client_id, "client_secret": client_secret}
-        match self.request("POST", LOGIN_PATH, json=credentials).json():
+        _, answer = self.request("POST", LOGIN_PATH, json=credentials)
+        match json.loads(answer or "null"):
             case {"success": True, "data": str(token)}:
                 return CrmSession(self, {"Authorization": f"Bearer {token}", "Clientid": client_id})
             case {"error_message": str(reason)}:
                 raise CrmError(f"The login was refused: {reason}")
         raise CrmError("The login was refused")
 
-    def request(self, method: str, path: str, **options: object) -> requests.Response:
-        """Send a request, and repeat it while the line is down or the CRM is overloaded."""
+    def request(
+        self, method: str, path: str, accept: Callable[[str], bool] = bool, **options: object
+    ) -> tuple[int, str | None]:
+        """The number of attempts made, and the first body that `accept` takes, if there was one.
+
+        A request is repeated while the line is down, the CRM is overloaded or the body is refused.
+        """
         url = self.base_url.rstrip("/") + path
-        for attempt in range(self.attempts):
-            time.sleep(self.retry_seconds if attempt else 0)
+        for attempt in range(1, self.attempts + 1):
+            time.sleep(self.retry_seconds if attempt > 1 else 0)
             try:
                 response = self.send(method, url, timeout=self.timeout_seconds, **options)
-            except (requests.ConnectionError, requests.Timeout) as error:
-                problem = repr(error)
+                body = response.content.decode()
+            except (requests.RequestException, UnicodeDecodeError) as error:
+                log.warning("%s %s failed with %r", method, url, error)
                 continue
-            if response.ok:
-                return response
-            problem = f"status {response.status_code}"
-            if response.status_code < 500 and response.status_code != 429:
+            if response.ok and accept(body):
+                return attempt, body
+            log.warning("%s %s gave status %d and %.200r", method, url, response.status_code, body)
+            if 400 <= response.status_code < 500 and response.status_code != 429:
                 break
-        raise CrmError(f"{method} {url} failed with {problem}")
+        return attempt, None
 
 
 @dataclass(frozen=True)
@@ -72,8 +87,10 @@ class CrmSession:
     crm: Crm
     headers: dict[str, str] = field(repr=False)
 
-    def fetch_page(self, entity: Entity, page_no: int) -> str:
-        """The body of one page of an entity's listing, unparsed."""
+    def fetch_page(
+        self, entity: Entity, page_no: int, accept: Callable[[str], bool]
+    ) -> tuple[int, str | None]:
+        """Request one page of an entity's listing; see `Crm.request`."""
         paging = {"page": page_no, **NEWEST_FIRST} if entity.incremental else {}
         path = LISTING_PATHS[entity.name]
-        return self.crm.request("GET", path, headers=self.headers, params=paging).content.decode()
+        return self.crm.request("GET", path, accept, headers=self.headers, params=paging)

@@ -28,10 +28,27 @@ class Files:
         found = self._system.globStatus(self._path(pattern)) or []
         return [status.getPath().toString() for status in found]
 
-    def last_matching(self, pattern: str) -> str | None:
-        """The last of `matching`, found without fetching the others from the JVM."""
-        found = self._system.globStatus(self._path(pattern))
-        return found[len(found) - 1].getPath().toString() if found else None
+    def any_data_file(self, path: str) -> str | None:
+        """The name of some file at or below `path`, other than a marker or a checksum."""
+        found = self._system.listFiles(self._path(path), True)
+        while found.hasNext():
+            if not (name := found.next().getPath().getName()).startswith((".", "_")):
+                return name
+        return None
+
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to a path that does not exist yet."""
+        self._system.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
+            raise FileExistsError(target)
+
+    def remove(self, folder: str) -> None:
+        """Remove a folder that the caller has made itself, with all that is in it."""
+        self._system.delete(self._path(folder), True)
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
@@ -41,15 +58,14 @@ class Files:
             stream.close()
 
     def publish_text(self, path: str, text: str) -> None:
-        """Make a new file appear with all its content at once. Never replaces a file."""
-        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+        """Make a new file appear with all its content at once, unless one is seen at `path`."""
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        stream = self._system.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(path) or not self._system.rename(draft, self._path(path)):
-            raise FileExistsError(path)
+        self.move(draft, path)
 
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
@@ -58,4 +74,4 @@ class Files:
         try:
             yield folder
         finally:
-            self._system.delete(self._path(folder), True)
+            self.remove(folder)

@@ -46,7 +46,7 @@ def working_copy(source: Snapshot, *tables: Table) -> Warehouse:
     if tables:
         with warehouse.transaction() as changes:
             for table in tables:
-                changes.adopt(table, source.paths_of(table))
+                changes.inherit(table, source)
     return warehouse
 
 

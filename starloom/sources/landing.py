@@ -1,12 +1,13 @@
 """The landing zone, where responses of the CRM wait for a run.
 
-It is either a Parquet table of pages, which is what scales, or a folder with one file per response,
-named `<page id>-<entity>.json`. An entity name that needs it is URL-encoded.
+It is either a Parquet table of pages, which is what scales best, or a folder with one file per
+response, named `<page id>-<entity>.json`. An entity name that needs it is URL-encoded. Many such
+files belong in subfolders, which are then listed side by side.
 """
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,26 +15,38 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.model import PAGES
 from starloom.operators.partitioning import spread
 from starloom.sources.files import Files
+from starloom.sources.listing import files_under, open_file
 
-_PAGE_FILE_NAME = r"^(-?\d+)-(.*)\.json$"
+# The subfolder in which a pull that lost a page leaves the others.
+INCOMPLETE = "_incomplete"
+
+_PAGE_FILE_NAME = r"/(-?\d+)-([^/]*)\.json$"
 
 
 def read_landing(spark: SparkSession, landing: str) -> DataFrame:
     """The landed pages, in either layout, with at least `page_id`, `entity` and `body`."""
-    if Files(spark, landing).last_matching(f"{landing}/*-*.json"):
-        return _read_page_files(spark, landing)
+    files = Files(spark, landing)
+    if files.exists(f"{landing}/{INCOMPLETE}"):
+        raise ValueError(f"The pull into {landing} failed. Loading it would skip records for good.")
+    if (files.any_data_file(landing) or "").endswith(".json"):
+        return _read_page_files(spark, files.absolute(landing))
     return spread(spark.read.schema(PAGES.ddl).parquet(landing))
 
 
 def _read_page_files(spark: SparkSession, landing: str) -> DataFrame:
-    """One row per page file. Each is read whole as text, so a broken one affects no other."""
-    files = spark.read.load(landing, "binaryFile", pathGlobFilter="*-*.json")
-    filled = files.selectExpr("substring_index(path, '/', -1) AS name", "string(content) AS body")
-    # Spark lists a file of no bytes but never scans it, and such a page must not go unnoticed.
-    names = [unquote(uri.rpartition("/")[2]) for uri in files.inputFiles()]
-    empty = spark.createDataFrame(pa.table({"name": names})).join(filled, "name", "left_anti")
-    return filled.unionByName(empty, allowMissingColumns=True).selectExpr(
-        f"CAST(regexp_extract(name, r'{_PAGE_FILE_NAME}', 1) AS bigint) AS page_id",
-        f"url_decode(regexp_extract(name, r'{_PAGE_FILE_NAME}', 2)) AS entity",
-        "body",
+    """One row per page file. Each is read whole as text, so a broken one affects no other.
+
+    Spark's own readers would pass over a file of no bytes, and such a page must not go unnoticed.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            with open_file(landing, path) as content:
+                yield pa.record_batch({"path": [path], "body": [content.read()]})
+
+    files = files_under(spark, [landing]).where(f"path RLIKE r'{_PAGE_FILE_NAME}'")
+    return files.mapInArrow(read, "path string, body binary").selectExpr(
+        f"CAST(regexp_extract(path, r'{_PAGE_FILE_NAME}', 1) AS bigint) AS page_id",
+        f"url_decode(regexp_extract(path, r'{_PAGE_FILE_NAME}', 2)) AS entity",
+        "string(body) AS body",
     )

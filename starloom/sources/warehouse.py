@@ -6,29 +6,41 @@ JSON file that lists the paths making up every table:
     <root>/_commits/0000000007.json
     <root>/<table>/<write id>/part-*.parquet
 
-Readers follow the last commit. Nothing is overwritten or deleted, so a failed run leaves no trace
-that a reader could see, and a long query keeps its snapshot while the next run commits.
+Readers follow the last commit. Nothing is overwritten, so a failed run leaves no trace that a
+reader could see, and a long query keeps its snapshot while the next run commits.
+
+A merge rewrites no stored row. It adds its batch, stamped with a rising load number, and notes the
+keys that the batch *retires*. Reading is one anti join, which drops the rows that a later load has
+retired, until `starloom.plans.maintenance.compact` folds everything into plain files again.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.model import Table
+from starloom.model import LOAD_NUMBER, Table
 from starloom.operators import merge
 from starloom.session import checkpoint_root
+from starloom.sources import catalog
 from starloom.sources.files import Files
 
+_COMMITTED = ("version", "paths", "loads", "applied_slices", "namespaces")
+
 
 class ConcurrentRunError(RuntimeError):
-    """Another run committed first. Nothing of this one is visible, and it can simply be redone."""
+    """Another run committed first. Nothing of this one is visible, and it can simply be redone.
+
+    This is a safety net, not a lock: where a rename may replace a file, as on a local disk or an
+    object store, two runs that commit in the same instant can both succeed, and one is lost.
+    """
 
 
 class Snapshot:
@@ -39,34 +51,44 @@ class Snapshot:
         spark: SparkSession,
         paths: Mapping[str, Sequence[str]],
         version: int = 0,
+        loads: Mapping[str, int] | None = None,
         applied_slices: Mapping[str, int] | None = None,
+        namespaces: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.paths = {name: list(table_paths) for name, table_paths in paths.items()}
         self.version = version
+        # The number of the last load that retired rows of each table.
+        self.loads = dict(loads or {})
         # The last micro-batch of each stream whose effects this state contains.
         self.applied_slices = dict(applied_slices or {})
+        # Where in the catalog the tables are published.
+        self.namespaces = list(namespaces)
+
+    def state(self) -> dict:
+        """All that a commit records."""
+        return {name: getattr(self, name) for name in _COMMITTED}
 
     def paths_of(self, table: Table) -> list[str]:
-        """The Parquet files and folders that make up the table."""
+        """The Parquet files and folders that hold the table's rows, retired ones included."""
         return self.paths.get(table.name, [])
 
-    def files_of(self, table: Table) -> set[str]:
-        """The single files that make up the table."""
-        return set(map(_path_of, self.read(table).inputFiles())) if self.has(table) else set()
-
     def has(self, table: Table) -> bool:
         return bool(self.paths_of(table))
 
-    def read(self, table: Table) -> DataFrame:
-        """The table in its declared schema, and empty if it does not exist yet.
+    def read(self, table: Table, paths: Sequence[str] | None = None) -> DataFrame:
+        """The current rows of the table, or of some of its `paths`; empty if it does not exist yet.
 
         Columns are matched by name, and those that older files lack are added as nulls.
         """
-        return self.read_paths(table, self.paths_of(table))
+        rows = self.scan(table.stamped, self.paths_of(table) if paths is None else paths)
+        if self.has(table.retired):
+            retired = self.scan(table.retired, self.paths_of(table.retired)).alias("retired")
+            rows = rows.alias("stored").join(retired, F.expr(table.is_retired_sql), "left_anti")
+        return rows.select(table.columns)
 
-    def read_paths(self, table: Table, paths: Sequence[str]) -> DataFrame:
-        """Like `read`, for a part of the table."""
+    def scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
+        """Every row in some Parquet files, in the declared schema of `table`."""
         if paths:
             rows = self.spark.read.schema(table.ddl).parquet(*paths)
         else:
@@ -75,30 +97,20 @@ class Snapshot:
 
 
 class Warehouse:
-    """The tables under one root folder. One run may write at a time; any number may read.
+    """The tables under one root folder. One run may write at a time; any number may read."""
 
-    A merge rewrites a table of up to `few_files` files whole. Of a larger table it rewrites the
-    files that hold an affected row, and folds in those smaller than `small_file_bytes`.
-    """
-
-    def __init__(
-        self, spark: SparkSession, root: str, few_files: int = 32, small_file_bytes: int = 8 << 20
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.files = Files(spark, root)
         self.root = self.files.absolute(root)
-        self.few_files = few_files
-        self.small_file_bytes = small_file_bytes
+        self._written: list[str] = []
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The state after the given commit, by default the last."""
-        if version is None:
-            commit = self.files.last_matching(f"{self.root}/_commits/*.json")
-        else:
-            commit = self._commit_path(version)
-        if commit is None:
+        version = self._last_version() if version is None else version
+        if not version:
             return Snapshot(self.spark, {})
-        return Snapshot(self.spark, **json.loads(self.files.read_text(commit)))
+        return Snapshot(self.spark, **json.loads(self.files.read_text(self._commit_path(version))))
 
     def read(self, table: Table) -> DataFrame:
         """The table as last committed."""
@@ -111,15 +123,39 @@ class Warehouse:
         with Files(self.spark, shared).temporary_folder(shared) as spool_folder:
             changes = Transaction(self, self.snapshot(), spool_folder)
             yield changes
-        commit = {
-            "version": changes.version,
-            "paths": changes.paths,
-            "applied_slices": changes.applied_slices,
-        }
+            changes.flush()
         try:
-            self.files.publish_text(self._commit_path(changes.version), json.dumps(commit))
+            self.files.publish_text(self._commit_path(changes.version), json.dumps(changes.state()))
         except FileExistsError as error:
             raise ConcurrentRunError(f"{self.root} changed while this run was writing") from error
+        for namespace in changes.namespaces:
+            catalog.publish(self.spark, namespace, changes.paths, f"{self.root}/_catalog")
+
+    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        """Write rows into a new folder of the table `name`, which no commit lists yet."""
+        folder = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+        self._written.append(folder)
+        return folder
+
+    def remove_own_leftovers(self) -> None:
+        """Remove the folders that this very object wrote and the last commit does not use."""
+        used = [path for paths in self.snapshot().paths.values() for path in paths]
+        for folder in list(self._written):
+            if not any(path.startswith(folder) for path in used):
+                self.files.remove(folder)
+                self._written.remove(folder)
+
+    def _last_version(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last without a listing."""
+
+        def is_missing(version: int) -> bool:
+            return not self.files.exists(self._commit_path(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/_commits/{version:010d}.json"
@@ -132,20 +168,20 @@ class Transaction(Snapshot):
     """
 
     def __init__(self, warehouse: Warehouse, base: Snapshot, spool_folder: str) -> None:
-        super().__init__(base.spark, base.paths, base.version + 1, base.applied_slices)
+        super().__init__(base.spark, **base.state() | {"version": base.version + 1})
         self._warehouse = warehouse
         self._base = base
         self._spool_folder = spool_folder
+        self._queued: dict[Table, list[DataFrame]] = defaultdict(list)
 
     def read_added(self, table: Table) -> DataFrame:
         """The rows in the files that this transaction has added to the table."""
         added = set(self.paths_of(table)) - set(self._base.paths_of(table))
-        return self.read_paths(table, sorted(added))
+        return self.scan(table, sorted(added))
 
     def read_matching(self, table: Table, values: DataFrame) -> DataFrame:
-        """The rows that match `values` in its one column. Other files give up only that column."""
-        _, holding = self._split_files(table, [values])
-        return self.read_paths(table, holding).join(values, values.columns, "left_semi")
+        """The current rows that match a row of `values` in its columns."""
+        return self.read(table).join(values, values.columns, "left_semi")
 
     def spool(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once into shared storage, for several steps of this transaction to read.
@@ -160,56 +196,71 @@ class Transaction(Snapshot):
     def adopt(self, table: Table, paths: Sequence[str]) -> None:
         """Make existing Parquet files the table's content. They are neither copied nor changed."""
         self.paths[table.name] = list(paths)
+        self.paths.pop(table.retired.name, None)
+
+    def inherit(self, table: Table, source: Snapshot) -> None:
+        """Make the table what it is in another warehouse, by using the same files."""
+        self.adopt(table, source.paths_of(table))
+        self.paths[table.retired.name] = list(source.paths_of(table.retired))
+        self.loads[table.name] = source.loads.get(table.name, 0)
 
     def attach(self, table: Table, path: str) -> None:
         """Add existing Parquet files to the table."""
         self.paths.setdefault(table.name, []).append(path)
 
-    def overwrite(self, table: Table, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def detach(self, table: Table, paths: Collection[str]) -> None:
+        """Take some of its paths out of the table. Their files stay where they are."""
+        self.paths[table.name] = [path for path in self.paths_of(table) if path not in paths]
+
+    def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Replace the table as a whole."""
-        self.paths[table.name] = [self._write(table.name, rows.select(table.columns), partition_by)]
+        self.adopt(table, [self._warehouse.write(table.name, rows.select(table.columns))])
 
     def truncate(self, table: Table) -> None:
         """Replace the table by an empty file with its declared schema."""
-        self.overwrite(table, self.read_paths(table, []))
+        self.overwrite(table, self.scan(table, []))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows without touching a stored file. Columns that they lack are null."""
-        complete = merge.add_missing_columns(rows, table.types).select(table.columns)
-        self.attach(table, self._write(table.name, complete))
+        load = self.loads[table.name] if self.has(table.retired) else None
+        self.attach(table, self._write(table, merge.add_missing_columns(rows, table.types), load))
+
+    def append_later(self, table: Table, rows: DataFrame) -> None:
+        """Queue a few rows, to be appended along with all others in one write by `flush`."""
+        self._queued[table].append(merge.add_missing_columns(rows, table.types))
+
+    def flush(self) -> None:
+        """Append the queued rows, gathered into few files. The end of a transaction does so too."""
+        while self._queued:
+            table, queued = self._queued.popitem()
+            rows = merge.stack(rows.select(table.columns) for rows in queued)
+            self.append(table, rows.hint("rebalance"))
 
     def insert_or_ignore(self, table: Table, batch: DataFrame) -> None:
         """Append the rows whose key is not stored. The batch has one row per key."""
         self.append(table, merge.unseen_rows(self.read(table), batch, table.key))
 
-    def upsert(self, table: Table, batch: DataFrame, *also_deleted: DataFrame) -> DataFrame:
-        """Replace or add whole rows, and return them as written. The batch has one row per key.
+    def upsert(self, table: Table, batch: DataFrame) -> DataFrame:
+        """Replace or add whole rows, and return them as written. No stored row is even read.
 
-        The batch is written first, and its keys are read back to `delete` the rows it replaces,
-        along with the stored rows that match any of `also_deleted`.
+        The batch has one row per identity. Its own folder serves as the list of those it retires.
         """
-        folder = self._write(table.name, batch.select(table.columns))
-        written = self.read_paths(table, [folder])
-        self.delete(table, written.select(table.key), *also_deleted)
+        load = self._next_load(table) if self.has(table) else None
+        folder = self._write(table, batch, load)
+        if load:
+            self.attach(table.retired, folder)
         self.attach(table, folder)
-        return written
+        return self.scan(table, [folder])
 
     def delete(self, table: Table, *values: DataFrame) -> None:
-        """Remove the rows that match any of `values`, each of which holds one column."""
-        if self.has(table):
-            self.merge(table, lambda stored: reduce(merge.delete_matching, values, stored), *values)
-
-    def merge(
-        self, table: Table, change: Callable[[DataFrame], DataFrame], *affected: DataFrame
-    ) -> None:
-        """Replace stored rows by what `change` makes of them, creating the table if need be.
+        """Retire the rows that match any of `values`, each of which holds one column.
 
-        Each of `affected` holds values of one column of the table. `change` is given at least the
-        rows that have one of those values, and must pass any other rows through as they are.
+        Of the stored rows, only those columns and the identity are read.
         """
-        kept, rewritten = self._split_files(table, affected)
-        rows = change(self.read_paths(table, rewritten)).select(table.columns)
-        self.paths[table.name] = [*kept, self._write(table.name, rows)]
+        if self.has(table):
+            stored = self.scan(table, self.paths_of(table))
+            hits = merge.stack(stored.join(rows, rows.columns, "left_semi") for rows in values)
+            self.attach(table.retired, self._write(table.retired, hits, self._next_load(table)))
 
     def overwrite_partitions(
         self, table: Table, rows: DataFrame, column: str, values: Collection[str] = ()
@@ -221,33 +272,19 @@ class Transaction(Snapshot):
         replaced = tuple(f"/{column}={value}" for value in values)
         kept = [path for path in self.paths_of(table) if not path.endswith(replaced)]
         written = self.write_split(table.name, rows.select(*table.columns, column), column)
-        self.paths[table.name] = [*kept, *written.values()]
+        self.adopt(table, [*kept, *written.values()])
 
     def write_split(self, name: str, rows: DataFrame, column: str) -> dict[str, str]:
         """Write one folder per value of `column` in a single pass, for tables to adopt."""
-        folders = self._warehouse.files.matching(f"{self._write(name, rows, [column])}/{column}=*")
+        written = self._warehouse.write(name, rows, [column])
+        folders = self._warehouse.files.matching(f"{written}/{column}=*")
         return {folder.rpartition("=")[2]: folder for folder in folders}
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        folder = f"{self._warehouse.root}/{name}/{self.version:010d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
-        return folder
+    def _next_load(self, table: Table) -> int:
+        self.loads[table.name] = self.loads.get(table.name, 0) + 1
+        return self.loads[table.name]
 
-    def _split_files(
-        self, table: Table, affected: Sequence[DataFrame]
-    ) -> tuple[list[str], list[str]]:
-        """The paths that a merge can keep, and those it must rewrite. Reads key columns only."""
-        files = self.files_of(table)
-        if len(files) <= self._warehouse.few_files:
-            return [], self.paths_of(table)
-        located = self.read(table).select("*", "_metadata.file_path", "_metadata.file_size")
-        hits = [located.join(values, values.columns, "left_semi") for values in affected]
-        hits.append(located.where(located.file_size < self._warehouse.small_file_bytes))
-        hit_files = merge.stack(rows.select("file_path") for rows in hits).distinct()
-        rewritten = {_path_of(row.file_path) for row in hit_files.collect()}
-        return sorted(files - rewritten), sorted(rewritten)
-
-
-def _path_of(uri: str) -> str:
-    """A file's URI as a path. Spark spells an empty authority both as `file:/` and `file:///`."""
-    return unquote(uri.replace(":///", ":/", 1))
+    def _write(self, table: Table, rows: DataFrame, load: int | None) -> str:
+        if load:
+            rows, table = rows.withColumn(LOAD_NUMBER, F.lit(load)), table.stamped
+        return self._warehouse.write(table.name, rows.select(table.columns))

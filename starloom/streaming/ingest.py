@@ -37,7 +37,7 @@ def stage_arriving_pages(pages: DataFrame, warehouse: Warehouse) -> DataStreamWr
         for table in (REJECTS, *STAGED_BATCHES):
             if table.name in folders:
                 changes.attach(table, folders[table.name])
-        instants = changes.read_paths(_STAGED_INSTANTS, list(folders.values()))
+        instants = changes.scan(_STAGED_INSTANTS, list(folders.values()))
         run_together(
             changes.spark,
             lambda: store_watermarks(changes, instants),

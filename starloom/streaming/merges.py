@@ -2,6 +2,8 @@
 
 Each stream keeps a *ledger* with the version of each key that it last applied. A record is applied
 if it beats that version. The ledger forgets no key, so no record is ever too late to be compared.
+It holds little more than what ranks a version. The texts are appended once to a table beside it,
+and read only to break a tie.
 """
 
 from __future__ import annotations
@@ -18,21 +20,19 @@ from starloom.model import (
     DOUBLE,
     FACT_LINES,
     FACT_ORDERS,
+    HELD_LINES,
     LINE_COLUMNS,
-    LINE_FIELDS,
     ORDERS,
     STRING,
-    TIMESTAMP,
     Table,
 )
-from starloom.operators.merge import first_per_key, stack
+from starloom.operators.merge import delete_matching, first_per_key, stack
 from starloom.operators.partitioning import spread
 from starloom.plans import rejects
 from starloom.plans.calendar import stored_calendar
 from starloom.reports.star import with_customer
 from starloom.session import run_together
 from starloom.sources.records import (
-    PRECEDENCE,
     distinct_lines,
     keyed,
     newest_first,
@@ -40,6 +40,7 @@ from starloom.sources.records import (
     parse_records,
     winning_orders,
 )
+from starloom.sources.versions import PRECEDENCE, text_hash, with_tie_breaks
 from starloom.sources.warehouse import Transaction, Warehouse
 from starloom.streaming.slices import SliceProgress, each_slice, log_slice
 
@@ -49,11 +50,13 @@ def _ledger(name: str, **types: str) -> Table:
     return Table(f"{name}_ledger", {**types, **PRECEDENCE}, key=next(iter(types)))
 
 
-_LINES_TYPE = f"array<struct<{Table.of('line', LINE_FIELDS).ddl}>>"
+def _texts_of(ledger: Table) -> Table:
+    return Table(f"{ledger.name}_texts", {"text_hash": PRECEDENCE["text_hash"], "data": STRING})
 
-ORDER_LEDGER = _ledger("order", **FACT_ORDERS.types)
-CUSTOMER_LEDGER = _ledger("customer", **DIM_CUSTOMERS.types)
-LINE_LEDGER = _ledger("line", sale_order_id=STRING, modified_date=TIMESTAMP, lines=_LINES_TYPE)
+
+ORDER_LEDGER = _ledger("order", sale_order_id=STRING)
+CUSTOMER_LEDGER = _ledger("customer", customer_id=STRING)
+LINE_LEDGER = _ledger("line", sale_order_id=STRING)
 SALES_LEDGER = _ledger(
     "sales", sale_order_id=STRING, province=STRING, status=STRING, total_amount=DOUBLE
 )
@@ -62,6 +65,10 @@ SALES_LEDGER = _ledger(
 CUSTOMER_DELIVERIES = Table("customer_deliveries", {"customer_id": STRING, "count": BIGINT})
 PROVINCE_SALES = Table("province_sales", {"province": STRING, "status": STRING, **TALLY})
 
+# The tables that gain a folder with every slice, until they are compacted.
+_LEDGERS = (ORDER_LEDGER, CUSTOMER_LEDGER, LINE_LEDGER, SALES_LEDGER)
+GROWING_TABLES = (*_LEDGERS, *map(_texts_of, _LEDGERS), CUSTOMER_DELIVERIES)
+
 
 def upsert_orders(staged: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Merge order headers into the fact table, holding back those dated outside the calendar."""
@@ -69,12 +76,9 @@ def upsert_orders(staged: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     def apply(changes: Transaction, rows: DataFrame) -> None:
         calendar = stored_calendar(changes)
         records = changes.spool(parse_records(spread(rows), ORDERS))
-        orders = winning_orders(records, calendar)
-        run_together(
-            changes.spark,
-            lambda: changes.upsert(FACT_ORDERS, _enter_newer(changes, ORDER_LEDGER, orders)),
-            lambda: rejects.keep(changes, rejects.order_faults(records, calendar)),
-        )
+        rejects.keep(changes, rejects.order_faults(records, calendar))
+        winners = _enter_newer(changes, ORDER_LEDGER, winning_orders(records, calendar))
+        run_together(changes.spark, lambda: changes.upsert(FACT_ORDERS, winners), changes.flush)
 
     return each_slice(staged, warehouse, "order_upsert", apply)
 
@@ -89,7 +93,8 @@ def replace_order_lines(staged: DataFrame, warehouse: Warehouse) -> DataStreamWr
         records = parse_records(spread(rows), ORDERS, ["order_date"], LINE_COLUMNS)
         orders = winning_orders(records, stored_calendar(changes))
         winners = _enter_newer(changes, LINE_LEDGER, orders)
-        changes.delete(FACT_LINES, winners.select("sale_order_id"))
+        for table in (FACT_LINES, HELD_LINES):
+            changes.delete(table, winners.select("sale_order_id"))
         changes.append(FACT_LINES, distinct_lines(winners))
 
     return each_slice(staged, warehouse, "order_lines", apply)
@@ -102,13 +107,14 @@ def upsert_customers(
 
     def apply(changes: Transaction, rows: DataFrame) -> None:
         records = changes.spool(parse_records(spread(rows), CUSTOMERS))
+        rejects.keep(changes, rejects.reading_faults(records, CUSTOMERS))
         customers = keyed(records, CUSTOMERS)
         winners = _enter_newer(changes, CUSTOMER_LEDGER, newest_records(customers, CUSTOMERS))
         run_together(
             changes.spark,
             lambda: changes.upsert(DIM_CUSTOMERS, winners),
             lambda: changes.append(CUSTOMER_DELIVERIES, customers.groupBy("customer_id").count()),
-            lambda: rejects.keep(changes, rejects.reading_faults(records, CUSTOMERS)),
+            changes.flush,
         )
 
     return each_slice(staged, warehouse, "customer_upsert", apply, progress)
@@ -144,13 +150,21 @@ def total_province_sales(staged: DataFrame, warehouse: Warehouse) -> DataStreamW
 
 def _enter_newer(changes: Transaction, ledger: Table, newest: DataFrame) -> DataFrame:
     """Enter a slice's `newest` version of each key where it beats the ledger's; return those."""
-    newest = newest.select(ledger.columns)
+    key, texts = ledger.key, _texts_of(ledger)
+    winners = changes.spool(newest.select("*", text_hash()))
     if changes.has(ledger):
-        arrived = changes.spool(newest)
-        applied = changes.read_matching(ledger, arrived.select(ledger.key))
-        rivals = arrived.selectExpr("*", "true AS is_new").unionByName(
-            applied.selectExpr("*", "false AS is_new")
+        applied = changes.read_matching(ledger, winners.select(key)).select(key, *PRECEDENCE)
+        rivals = stack(
+            versions.select(key, *PRECEDENCE, F.lit(is_new).alias("is_new"))
+            for versions, is_new in ((winners, True), (changes.spool(applied), False))
         )
-        best_first = [*newest_first(), F.asc("is_new")]
-        newest = first_per_key(rivals, [ledger.key], best_first).where("is_new")
-    return changes.upsert(ledger, newest)
+        known_texts = changes.read(texts).unionByName(winners.select(texts.columns))
+        rivals = with_tie_breaks(changes, rivals, key, known_texts)
+        best = first_per_key(rivals, [key], [*newest_first(), F.asc("is_new")])
+        winners = delete_matching(winners, changes.spool(best.where("NOT is_new").select(key)))
+    run_together(
+        changes.spark,
+        lambda: changes.upsert(ledger, winners),
+        lambda: changes.append(texts, winners),
+    )
+    return winners

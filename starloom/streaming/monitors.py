@@ -12,7 +12,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.functions.dates import seconds_between, start_of_hour
 from starloom.model import BIGINT, DIM_EMPLOYEES, DOUBLE, ORDERS, STRING, TIMESTAMP, Table
-from starloom.operators.merge import upsert
 from starloom.plans.dimensions import EMPLOYEE_COLUMNS, employee_aggregates
 from starloom.sources.records import keyed, parse_records
 from starloom.sources.warehouse import Transaction, Warehouse
@@ -20,7 +19,9 @@ from starloom.streaming.slices import each_slice
 
 LATE_AFTER_SECONDS = 48 * 3600
 
-EMPLOYEE_ACTIVITY = Table("employee_activity", {**DIM_EMPLOYEES.types, "record_count": BIGINT})
+EMPLOYEE_ACTIVITY = Table(
+    "employee_activity", {**DIM_EMPLOYEES.types, "record_count": BIGINT}, key="employee_code"
+)
 HOURLY_CHANGES = Table(
     "hourly_order_changes",
     {
@@ -30,11 +31,15 @@ HOURLY_CHANGES = Table(
         "late_records": BIGINT,
         "max_delay_seconds": BIGINT,
     },
+    key="window_start",
+    within="status",
 )
 ORDER_VERSIONS = Table(
     "order_versions",
     {"sale_order_id": STRING, "modified_at": TIMESTAMP, "status": STRING, "total_amount": DOUBLE},
 )
+# The tables that gain a folder with every slice, until they are compacted.
+GROWING_TABLES = (EMPLOYEE_ACTIVITY, HOURLY_CHANGES, ORDER_VERSIONS)
 
 
 def track_employees(staged: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -45,7 +50,7 @@ def track_employees(staged: DataFrame, warehouse: Warehouse) -> DataStreamWriter
         .groupBy("employee_code")
         .agg(*employee_aggregates(), F.count("*").alias("record_count"))
     )
-    return _store_updates(activity, warehouse, EMPLOYEE_ACTIVITY, "employee_code")
+    return _store_updates(activity, warehouse, EMPLOYEE_ACTIVITY)
 
 
 def count_hourly_changes(staged: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -61,7 +66,7 @@ def count_hourly_changes(staged: DataFrame, warehouse: Warehouse) -> DataStreamW
             F.max(F.floor(delay).cast("bigint")).alias("max_delay_seconds"),
         )
     )
-    return _store_updates(hours, warehouse, HOURLY_CHANGES, "window_start", "status")
+    return _store_updates(hours, warehouse, HOURLY_CHANGES)
 
 
 def pass_versions_once(staged: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -83,13 +88,10 @@ def pass_versions_once(staged: DataFrame, warehouse: Warehouse) -> DataStreamWri
     return each_slice(sightings, warehouse, ORDER_VERSIONS.name, apply).outputMode("update")
 
 
-def _store_updates(
-    groups: DataFrame, warehouse: Warehouse, table: Table, *key: str
-) -> DataStreamWriter:
-    """Upsert the groups that each slice changed. The first column of `key` is never null."""
+def _store_updates(groups: DataFrame, warehouse: Warehouse, table: Table) -> DataStreamWriter:
+    """Upsert the groups that each slice changed."""
 
     def apply(changes: Transaction, rows: DataFrame) -> None:
-        updated = changes.spool(rows)
-        changes.merge(table, lambda stored: upsert(stored, updated, *key), updated.select(key[0]))
+        changes.upsert(table, rows)
 
     return each_slice(groups, warehouse, table.name, apply).outputMode("update")
