@@ -23,7 +23,7 @@ def customer_history(spark: SparkSession, folder: str) -> DataFrame:
     """
     source = open_tables(spark, folder)
     tracked = ["province", "account_type", "owner_name"]
-    states = _states_by_batch(
+    states = states_by_batch(
         source.read(DIM_CUSTOMERS).select("customer_id", *tracked),
         keyed(read_records(source, CUSTOMERS, tracked), CUSTOMERS),
         "customer_id",
@@ -51,7 +51,7 @@ def status_backlog_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     """
     source = open_tables(spark, folder)
     records = read_records(source, ORDERS, ["order_date", "status", "total_amount"])
-    states = _states_by_batch(
+    states = states_by_batch(
         source.read(FACT_ORDERS).select("sale_order_id", "status", "total_amount"),
         loadable_orders(records, stored_calendar(source)),
         "sale_order_id",
@@ -112,7 +112,7 @@ def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _states_by_batch(stored: DataFrame, records: DataFrame, key: str) -> DataFrame:
+def states_by_batch(stored: DataFrame, records: DataFrame, key: str) -> DataFrame:
     """The stored row of each key, without an `extracted_at`, and its winner of every batch.
 
     However many versions a key has, it thus keeps no more rows than there are batches.
