@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
+from functools import cache
 from itertools import groupby, pairwise
 from statistics import mean
 
 from starloom.model import CONTACTS, CUSTOMERS, DIM_CUSTOMERS, FACT_ORDERS, LINE_COLUMNS, ORDERS
-from tests.brute_force.loads import stored
+from tests.brute_force.loads import load_fact_sale_orders, stored
 from tests.brute_force.records import by, group, keyed_records, records_in, total, winners
 
 
@@ -97,3 +98,28 @@ def order_status_transitions(tables):
             "avg_hours": mean(hours),
             "max_hours": max(hours),
         }
+
+
+def sales_as_booked(tables):
+    customers = keyed_records(tables, CUSTOMERS)
+    orders = by((o for o in keyed_records(tables, ORDERS) if not o.is_outside), "sale_order_id")
+    known = stored(tables, FACT_ORDERS)
+
+    @cache
+    def holders(time: datetime) -> dict:
+        newest = winners(record for record in customers if record.extracted_at <= time)
+        rows = stored(tables, DIM_CUSTOMERS) | {key: r.row for key, r in newest.items()}
+        ranked = (row for _, row in sorted(rows.items(), reverse=True))
+        credits = {row["customer_code"]: (row["province"], row["owner_name"]) for row in ranked}
+        return credits | {None: (None, None)}
+
+    for order in load_fact_sale_orders(tables):
+        key, code = order["sale_order_id"], order["customer_code"]
+        booked_at = None if key in known else min(record.extracted_at for record in orders[key])
+        times = booked_at or datetime.min, datetime.max
+        then, now = (holders(time).get(code, (None, None)) for time in times)
+        yield (
+            {c: order[c] for c in ("sale_order_id", "order_date", "customer_code", "total_amount")}
+            | dict(zip(["province_then", "owner_then", "province_now", "owner_now"], then + now))
+            | {"booked_at": booked_at, "restated": then != now}
+        )

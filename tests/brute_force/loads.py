@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 
 from starloom import model
 from starloom.model import CONTACTS, CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, STOCKS, Table
+from starloom.plans.views import VIEWS
 from starloom.sources.folders import EXPORT_NAMES
 from tests.brute_force.records import (
     Record,
@@ -218,6 +219,39 @@ def preview_sales_view(tables):
     return [{"row_no": number} | row for number, row in enumerate(rows[:10], 1)]
 
 
+def summary(rows) -> dict:
+    times = (row.get("modified_date", row.get("last_modified")) for row in rows)
+    amounts = [row for row in rows if "total_amount" in row]
+    return {
+        "row_count": len(rows),
+        "total_amount": total(amounts, "total_amount", empty=None),
+        "last_modified": latest(times),
+    }
+
+
+def publish_warehouse_catalog(tables):
+    columns = {table.name: table.columns for table in (*model.STAR_SCHEMA, model.WATERMARKS, *VIEWS)}
+    for phase, records in (("stored", []), ("loaded", all_staged(tables))):
+        star = load(tables, records)
+        objects = {name: rows.values() for name, rows in star.items()}
+        objects |= {"v_sales_analysis": sales_view(star), "v_item_analysis": item_view(star)}
+        objects["etl_metadata"] = named("name last_modified", watermarks(tables, records).items())
+        if phase == "loaded":
+            objects |= {batch.name: tables[batch.name] for batch in model.STAGED_BATCHES}
+        for name, rows in objects.items():
+            names = ",".join(columns.get(name, ["data", "extracted_at"]))
+            yield {"phase": phase, "object_name": name, "column_names": names} | summary(rows)
+
+
+def loaded_month_by_month(tables):
+    written = (model.DIM_PRODUCTS, model.DIM_EMPLOYEES, model.FACT_ORDERS, model.FACT_LINES)
+    months = group(staged_records(tables, ORDERS), lambda order: f"{order.extracted_at:%Y-%m}")
+    for records in (staged_records(tables, PRODUCTS), *map(months.get, sorted(months))):
+        star = load(tables, records)
+        tables = tables | {EXPORT_NAMES[t.name]: list(star[t.name].values()) for t in written}
+    return [{"table_name": t.name} | summary(star[t.name].values()) for t in written]
+
+
 def _loaded(table_name: str):
     return lambda tables: load(tables, all_staged(tables))[table_name].values()
 

@@ -27,6 +27,7 @@ from tests.brute_force.records import (
     records_in,
     split_time,
     staged_records,
+    total,
     winners,
 )
 
@@ -303,3 +304,27 @@ def similar_customer_names(tables):
     }
     rows = ((a, b, counts[a], counts[b]) for a, b in pairs)
     return named("name_a name_b customers_a customers_b", rows)
+
+
+def flag_source_deletions(tables):
+    dependents = {
+        CUSTOMERS: ("wh_sale_orders", "customer_code"),
+        PRODUCTS: ("wh_order_items", "product_code"),
+        ORDERS: ("wh_order_items", "sale_order_id"),
+    }
+    for entity, (name, link) in dependents.items():
+        pages = [page for page in tables["api_pages"] if page["entity"] == entity.name]
+        listed = {record.key for record in page_records(pages)}
+        attempts = group(pages, lambda page: (page["listing_id"], page["page_no"])).values()
+        facts = by(tables[name], link)
+        for key, row in stored(tables, entity.table).items():
+            is_recent = (row["modified_date"] or datetime.min) >= datetime(2026, 3, 16)
+            if key not in listed and (is_recent or entity is PRODUCTS):
+                yield {
+                    "entity": entity.name,
+                    "record_key": key,
+                    "modified_date": row["modified_date"],
+                    "dependent_rows": len(facts[row[link]]),
+                    "dependent_amount": total(facts[row[link]], "total_amount"),
+                    "pages_lost": not (pages and all(any(map(is_good, a)) for a in attempts)),
+                }

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from starloom.reports import estimates
 from tests.brute_force.loads import calendar_parts, publish_item_view
 from tests.brute_force.records import group
+from tests.support.columns import run_job
 
 
 def test_active_customers_are_within_five_percent(spark, folder, tables):
@@ -18,7 +19,7 @@ def test_active_customers_are_within_five_percent(spark, folder, tables):
             for period in ((line["year"], line["month"]), (line["year"], None), (None, None)):
                 exact[line["product_category"], *period].add(code)
 
-    rows = estimates.approx_active_customers(spark, folder).collect()
+    rows = run_job(estimates.approx_active_customers, spark, folder).collect()
 
     assert Counter(row[:3] for row in rows) == Counter(exact.keys())
     for row in rows:
@@ -31,7 +32,7 @@ def test_quantiles_are_within_half_a_percent_of_rank(spark, folder, tables):
     priced = [order for order in tables["wh_sale_orders"] if order["total_amount"] is not None]
     groups = group(priced, lambda o: (calendar_parts(o["order_date"])["year"], o["status"]))
 
-    rows = estimates.approx_order_value_quantiles(spark, folder).collect()
+    rows = run_job(estimates.approx_order_value_quantiles, spark, folder).collect()
 
     assert Counter(row[:2] for row in rows) == Counter(groups.keys())
     for row in rows:
@@ -52,4 +53,4 @@ def test_hot_keys_are_the_codes_with_one_percent_of_the_rows(spark, folder, tabl
         size = counts.total()
         expected += [(column, code, n, size) for code, n in counts.items() if 100 * n >= size]
 
-    assert sorted(estimates.approx_hot_keys(spark, folder).collect()) == sorted(expected)
+    assert sorted(run_job(estimates.approx_hot_keys, spark, folder).collect()) == sorted(expected)

@@ -6,14 +6,18 @@ import json
 
 import pytest
 
-from starloom.history import deliveries, feeds, timelines
+from starloom.history import bookings, deliveries, feeds, timelines
 from starloom.plans import jobs
-from starloom.quality import duplicates, profiles, source, staged
+from starloom.quality import deletions, duplicates, profiles, source, staged
 from starloom.reports import customers, monthly_summary, products
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming import jobs as stream_jobs
 from tests.brute_force import history, loads, quality, reports, streams
+from tests.brute_force.records import by
+from tests.support.columns import run_job
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.dirty import DirtyTables
+from tests.support.tables import read_folder, write_table
 
 JOBS = {
     loads: [
@@ -26,6 +30,7 @@ JOBS = {
         jobs.publish_sales_view,
         jobs.publish_item_view,
         jobs.preview_sales_view,
+        jobs.publish_warehouse_catalog,
         jobs.load_dim_customers,
         jobs.load_dim_contacts,
         jobs.load_dim_products,
@@ -55,12 +60,14 @@ JOBS = {
         staged.foreign_key_violations,
         staged.strict_load_gate,
         staged.late_arriving_products,
+        deletions.flag_source_deletions,
         duplicates.duplicate_account_clusters,
         duplicates.similar_customer_names,
     ],
     history: [
         deliveries.distinct_contact_versions,
         deliveries.flatten_order_lines,
+        bookings.sales_as_booked,
         feeds.order_change_feed,
         feeds.line_change_feed,
         timelines.status_backlog_by_batch,
@@ -93,17 +100,39 @@ JOBS = {
     ],
 )
 def test_job(spark, folder, tables, job, brute_force):
-    assert_same_rows(job(spark, folder), brute_force(tables))
+    assert_same_rows(run_job(job, spark, folder), brute_force(tables))
 
 
 def test_staged_text_has_the_value_of_the_listed_record(spark, folder, tables):
     def by_value(rows):
         return [row | {"data": json.loads(row["data"])} for row in rows]
 
-    staged_rows = rows_of(jobs.extract_to_staging(spark, folder))
+    staged_rows = rows_of(run_job(jobs.extract_to_staging, spark, folder))
     assert_same_rows(by_value(staged_rows), by_value(loads.extract_to_staging(tables)))
 
 
+def test_compaction_frees_all_replaced_rows_and_changes_no_other(spark, folder, tables):
+    report = run_job(jobs.compact_warehouse, spark, folder)
+    phases = by(rows_of(report.orderBy("table_name")), "phase")
+    for loaded, compacted in zip(phases["loaded"], phases["compacted"], strict=True):
+        assert loaded.pop("file_rows") >= compacted.pop("file_rows") == compacted["row_count"]
+        assert loaded.pop("file_count") > compacted.pop("file_count") == 1
+    expected = loads.loaded_month_by_month(tables)
+    for phase in ("loaded", "compacted"):
+        assert_same_rows(phases[phase], [row | {"phase": phase} for row in expected])
+
+
+@pytest.mark.parametrize("job", [jobs.load_fact_sale_orders, jobs.load_fact_sale_order_items])
+def test_fact_loads_into_tables_of_many_files(spark, tmp_path, job):
+    tables = DirtyTables(3).build()
+    for name, rows in tables.items():
+        files = 40 if name in ("wh_sale_orders", "wh_order_items") else 1
+        for part in range(files):
+            write_table(tmp_path / f"{name}.parquet" / f"{part}.parquet", name, rows[part::files])
+    expected = getattr(loads, job.__name__)(read_folder(str(tmp_path)))
+    assert_same_rows(job(spark, str(tmp_path)), expected)
+
+
 def test_page_audit(spark, folder, tables, tmp_path):
     audit = source.audit_landing(f"{folder}/api_pages.parquet", Warehouse(spark, str(tmp_path)))
     assert_same_rows(audit, quality.page_audit(tables))

@@ -12,8 +12,9 @@ import starloom
 from starloom.plans import jobs
 from starloom.quality import stored
 from starloom.reports import customers, orders, products
+from tests.support.columns import run_job
 from tests.support.compare import assert_same_rows
-from tests.support.tables import SCHEMAS
+from tests.support.tables import SCHEMAS, write_folder
 
 JOBS = [
     jobs.publish_bi_extract,
@@ -44,7 +45,13 @@ def test_job(spark, folder, job):
             database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         answer = database.sql(sql_file(job).read_text(encoding="utf-8"))
         expected = [dict(zip(answer.columns, row, strict=True)) for row in answer.fetchall()]
-    assert_same_rows(job(spark, folder), expected)
+    assert_same_rows(run_job(job, spark, folder), expected)
+
+
+def test_a_mistyped_giant_revenue_is_classed_like_any_other(spark, tmp_path):
+    amounts = {"giant": 1e37, "large": 2e36, "small": 5.0}
+    lines = [{"product_code": code, "total_amount": amount} for code, amount in amounts.items()]
+    test_job(spark, write_folder(tmp_path, wh_order_items=lines), products.sku_abc_classes)
 
 
 def test_no_sql_file_is_left_out():

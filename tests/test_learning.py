@@ -19,6 +19,7 @@ from starloom.learning.segments import customer_segments
 from starloom.model import PRODUCTS
 from tests.brute_force.records import by, keyed_records, total, winners
 from tests.brute_force.streams import first_holders
+from tests.support.columns import run_job
 from tests.support.compare import assert_same_rows
 from tests.support.tables import read_folder, staged, write_folder
 
@@ -47,12 +48,25 @@ def test_segments_carry_each_customers_figures(spark, folder, tables):
         }
         for code, orders in customers.items()
     ]
-    segments = customer_segments(spark, folder)
+    segments = run_job(customer_segments, spark, folder)
     assert_same_rows(segments.where("segment BETWEEN 0 AND 4").drop("segment"), expected)
 
 
-def test_segments_are_as_tight_as_the_best_of_many_fits(spark, large):
-    rows = customer_segments(spark, large).collect()
+@pytest.fixture
+def many_customers(tmp_path) -> str:
+    random = np.random.default_rng(0)
+    codes = (60_000 * random.random(60_000) ** 2).astype(int)
+    figures = zip(codes, random.exponential(200, len(codes)), random.lognormal(8, 1.5, len(codes)))
+    orders = [
+        {"customer_code": str(code), "order_date": APRIL - timedelta(ago), "total_amount": amount}
+        for code, ago, amount in figures
+    ]
+    return write_folder(tmp_path, wh_sale_orders=orders)
+
+
+@pytest.mark.parametrize("customers", ["large", "many_customers"])
+def test_segments_are_as_tight_as_the_best_of_many_fits(spark, request, customers):
+    rows = customer_segments(spark, request.getfixturevalue(customers)).collect()
     points = np.log1p(np.maximum([row[1:4] for row in rows], 0))
     points = (points - points.mean(axis=0)) / points.std(axis=0)
 
@@ -75,7 +89,7 @@ def test_segments_are_as_tight_as_the_best_of_many_fits(spark, large):
 
 
 def test_every_recent_order_gets_a_probability(spark, folder, tables):
-    rows = order_rejection_model(spark, folder).collect()
+    rows = run_job(order_rejection_model, spark, folder).collect()
     recent = [o["sale_order_id"] for o in dated_orders(tables) if o["order_date"] >= NEW_YEAR]
     assert sorted(row.sale_order_id for row in rows) == sorted(recent)
     assert all(0 <= row.p_rejected <= 1 for row in rows)
@@ -118,7 +132,7 @@ def orders_per_branch_and_day(tables) -> Counter:
 
 def test_every_branch_with_a_history_is_forecast(spark, folder, tables):
     branches = {branch for branch, day in orders_per_branch_and_day(tables) if day < APRIL}
-    rows = daily_orders_forecast(spark, folder).collect()
+    rows = run_job(daily_orders_forecast, spark, folder).collect()
     expected = [(branch, APRIL + timedelta(ahead)) for branch in branches for ahead in range(28)]
     assert Counter(row[:2] for row in rows) == Counter(expected)
     assert all(0 <= row.forecast_orders < np.inf for row in rows)
@@ -149,7 +163,7 @@ def purchases(tables) -> tuple[dict, dict]:
 def test_every_customer_is_offered_ten_unbought_products(spark, folder, tables):
     bought, _ = purchases(tables)
     sold = set().union(*bought.values())
-    offers = by(product_recommendations(spark, folder).collect(), "customer_code")
+    offers = by(run_job(product_recommendations, spark, folder).collect(), "customer_code")
     assert offers.keys() <= bought.keys()
     for code, own in bought.items():
         expected = min(10, len(sold - own))
@@ -157,6 +171,27 @@ def test_every_customer_is_offered_ten_unbought_products(spark, folder, tables):
         assert len({row.product_code for row in offers[code]} & (sold - own)) == expected
 
 
+def test_recommendations_equal_a_scoring_of_every_product(spark, data_dir):
+    tables = read_folder(str(data_dir / "sf0.001"))
+    bought, _ = purchases(tables)
+    orders = by((o for o in dated_orders(tables) if o["order_date"] < NEW_YEAR), "customer_code")
+    counted = {order["sale_order_id"] for own in orders.values() for order in own}
+    sold = (line for line in tables["wh_order_items"] if line["sale_order_id"] in counted)
+    lines = {code: len(own) for code, own in by(sold, "product_code").items()}
+    products = by(tables["wh_products"], "product_code")
+    category = {code: min(by(products[code], "category"), default=None) for code in lines}
+    category_lines = Counter(category[code] for code in Counter(lines).elements())
+
+    offers = by(product_recommendations(spark, str(data_dir / "sf0.001")).collect(), "customer_code")
+    for customer, own in bought.items():
+        tastes = Counter(category[code] for code in own if category[code] is not None)
+        rates = {name: tastes[name] / total for name, total in category_lines.items()}
+        range_rate = (2 + 0.5 * len(own)) / category_lines.total()
+        ranked = sorted((-n * (range_rate + rates[category[c]]), c) for c, n in lines.items())
+        best = [code for _, code in ranked if code not in own][:10]
+        assert [row.product_code for row in sorted(offers[customer])] == best
+
+
 def test_recommendations_beat_the_best_sellers(spark, large):
     bought, later = purchases(read_folder(large))
     buyers = Counter(product for own in bought.values() for product in own)
@@ -189,7 +224,7 @@ def test_every_gap_and_new_product_gets_a_known_category(spark, folder, tables):
     origins = {"stored": gaps, "new": new_products(tables).values()}
     expected = [(p["product_id"], o, p["product_name"]) for o in origins for p in origins[o]]
     known = by((p for p in tables["wh_products"] if p["product_name"] is not None), "category")
-    rows = fill_product_category(spark, folder).collect()
+    rows = run_job(fill_product_category, spark, folder).collect()
     assert Counter(row[:3] for row in rows) == Counter(expected)
     assert {row.predicted_category for row in rows} <= known.keys()
 
@@ -216,4 +251,4 @@ def test_category_ignores_case_and_outer_spaces(spark, tmp_path, examples, expec
     stored = [{"product_id": n, "product_name": n, "category": c} for n, c in examples.items()]
     new = staged(1, {"id": 1, "product_name": "big nail"}, {"id": 2, "product_name": " BIG Nail "})
     folder = write_folder(tmp_path, wh_products=stored, stg_products=new)
-    assert [row[3] for row in fill_product_category(spark, folder).collect()] == [expected] * 2
+    assert [row[3] for row in run_job(fill_product_category, spark, folder).collect()] == [expected] * 2

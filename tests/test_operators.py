@@ -40,20 +40,18 @@ def test_the_four_ways_to_merge(spark):
     replaced = merge.upsert(stored, batch, "key")
     assert bag(replaced) == bag(merge.upsert(replaced, batch, "key")) == Counter([old[0], *new])
     assert bag(merge.unseen_rows(stored, batch, "key")) == Counter([new[3]])
-    assert bag(merge.upsert_columns(stored, batch, "key", ["version"])) == Counter(
-        [old[0], ("b", "old", 4), ("c", "old", 1), old[3], new[3]]
-    )
-    assert bag(merge.upsert_if_newer(stored, batch, "key", "version")) == Counter(
-        [old[0], old[1], new[1], old[3], new[3]]
-    )
+    refreshed = merge.upsert(stored, merge.refreshed_rows(stored, batch, "key", ["version"]), "key")
+    assert bag(refreshed) == Counter([old[0], ("b", "old", 4), ("c", "old", 1), old[3], new[3]])
+    guarded = merge.upsert(stored, merge.newer_rows(stored, batch, "key", "version"), "key")
+    assert bag(guarded) == Counter([old[0], old[1], new[1], old[3], new[3]])
 
 
 def test_null_breaks_no_constraint(spark):
     rows = spark.createDataFrame([("a",), ("a",), ("b",), (None,), (None,)], "code string")
     parents = spark.createDataFrame([("a",), ("a",), (None,)], "code string")
     assert constraints.repeated_values(rows, "code").collect() == [("a", 2)]
-    assert constraints.orphans(rows, parents, "code").collect() == [("b",)]
-    assert bag(constraints.without_orphans(rows, parents, "code")) == {("a",): 2, (None,): 2}
+    flagged = constraints.flag_orphans(rows, parents, "code")
+    assert bag(flagged) == {("a", False): 2, ("b", True): 1, (None, False): 2}
 
 
 def test_a_giant_amount_that_is_taken_back_leaves_no_trace(spark):

@@ -45,19 +45,22 @@ def serve(method, url, timeout, json=None, headers=None, params=None, busy_page=
 def test_each_listing_is_pulled_to_its_end_or_past_the_cutoff(spark, tmp_path):
     landing = str(tmp_path / "landing")
     session = Crm(URL, send=serve).log_in("me", "right")
-    pull_pages(spark, session, landing, backfill_cutoff(CUTOFF_DAY), connections=2)
+    log = pull_pages(spark, session, landing, backfill_cutoff(CUTOFF_DAY))
+    ends = dict(log.where("outcome != 'more'").select("entity", "outcome").collect())
+    assert ends == dict.fromkeys(SIZES, "last") | {"sale_orders": "watermark", "stocks": "snapshot"}
 
     pages = open_pages(read_landing(spark, landing)).selectExpr("*", "size(heads) AS records")
     pulled = dict(pages.groupBy("entity").sum("records").collect())
-    assert pulled == SIZES | {"sale_orders": 400}
+    assert pulled == SIZES | {"sale_orders": 300}
     assert pages.select("page_id").distinct().count() == pages.count()
 
 
-def test_nothing_lands_if_a_listing_has_a_hole(spark, tmp_path):
-    session = Crm(URL, send=partial(serve, busy_page=1)).log_in("me", "right")
-    with pytest.raises(CrmError, match="Busy"):
+def test_nothing_can_be_loaded_if_a_listing_has_a_hole(spark, tmp_path):
+    session = Crm(URL, retry_seconds=0, send=partial(serve, busy_page=1)).log_in("me", "right")
+    with pytest.raises(CrmError, match="Page 1 of .* failed 3 times"):
         pull_pages(spark, session, str(tmp_path / "landing"), backfill_cutoff(CUTOFF_DAY))
-    assert not (tmp_path / "landing").exists()
+    with pytest.raises(ValueError, match="failed"):
+        read_landing(spark, str(tmp_path / "landing"))
 
 
 def test_a_refused_login_raises():
@@ -82,17 +85,15 @@ def test_passing_trouble_gets_three_attempts(outcomes, succeeds):
             return reply({}, outcome)
         raise outcome
 
-    request = partial(Crm(URL, retry_seconds=0, send=send).request, "GET", "/")
-    if succeeds:
-        assert request().ok
-    else:
-        pytest.raises(CrmError, request)
+    attempts, body = Crm(URL, retry_seconds=0, send=send).request("GET", "/")
+    assert (attempts, body) == (len(outcomes), "{}" if succeeds else None)
     assert not remaining
 
 
 def test_page_files_are_read_even_if_broken_or_empty(spark, tmp_path):
-    files = {"1-products.json": '{"data":\n[{}]}', "2-products.json": "", "3-odd%20one.json": "{"}
-    for name, body in files.items():
+    files = {"1-products.json": '{"data":\n[{}]}', "a/2-products.json": "", "a/.4-hidden.json": ""}
+    for name, body in (files | {"b/c/3-odd%20one.json": "{"}).items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text(body)
     pages = open_pages(read_landing(spark, str(tmp_path))).select("page_id", "entity", "status")
     assert sorted(pages.collect()) == [

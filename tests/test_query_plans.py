@@ -7,14 +7,31 @@ from datetime import date
 
 import pytest
 
+from starloom.functions.dates import DEFAULT_CALENDAR
 from starloom.history.deliveries import flatten_order_lines
 from starloom.history.feeds import order_change_feed
-from starloom.model import LINE_COLUMNS, ORDERS
-from starloom.plans.jobs import publish_item_view
+from starloom.learning.recommendations import product_recommendations
+from starloom.model import (
+    DIM_PRODUCTS,
+    FACT_LINES,
+    FACT_ORDERS,
+    LINE_COLUMNS,
+    LINE_LIST,
+    ORDERS,
+    STAR_SCHEMA,
+)
+from starloom.operators.baskets import frequent_pairs
+from starloom.operators.constraints import flag_orphans
+from starloom.plans import jobs
+from starloom.plans.runs import run_load
+from starloom.quality.staged import late_arriving_products
+from starloom.reports.estimates import approx_active_customers
+from starloom.reports.monthly_summary import dated_in
 from starloom.reports.products import monthly_time_intelligence
 from starloom.reports.star import dated_orders, with_customer
-from starloom.sources.folders import open_tables, read_records
-from tests.support.tables import write_folder
+from starloom.sources.folders import open_tables, read_records, working_copy
+from starloom.sources.warehouse import Warehouse
+from tests.support.tables import staged, write_folder
 
 
 def final_plan(frame) -> str:
@@ -38,13 +55,20 @@ def skewed(configure, tmp_path) -> str:
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
             "spark.sql.files.maxPartitionBytes": "16k",
+            "spark.sql.maxMetadataStringLength": "1000",
         }
     )
     keys = [str(number) for number in range(6000)]
     codes = {key: key if int(key) % 3 else "0" for key in keys}
+    orders = (
+        {"id": key, LINE_LIST: [{"id": key, "product_code": c} for c in (code, f"new {key}")]}
+        for key, code in codes.items()
+    )
     return write_folder(
         tmp_path,
+        stg_sale_orders=staged(1, *orders),
         wh_customers=[{"customer_id": key, "customer_code": key} for key in keys],
         wh_products=[{"product_id": key, "product_code": key} for key in keys],
         wh_employees=[{"employee_code": key} for key in keys],
@@ -54,14 +78,14 @@ def skewed(configure, tmp_path) -> str:
             for key, code in codes.items()
         ],
         wh_order_items=[
-            {"order_item_id": key, "sale_order_id": code, "product_code": code}
-            for key, code in codes.items()
+            {"order_item_id": key, "sale_order_id": code, "product_code": product}
+            for (key, code), product in zip(codes.items(), reversed(codes.values()))
         ],
     )
 
 
 def test_every_join_of_the_line_view_splits_its_hot_key(spark, skewed):
-    plan = final_plan(publish_item_view(spark, skewed))
+    plan = final_plan(jobs.publish_item_view(spark, skewed))
     assert plan.count("SortMergeJoin(skew=true)") == plan.count("SortMergeJoin") == 4
 
 
@@ -70,6 +94,63 @@ def test_a_join_to_an_aggregate_splits_its_hot_key(spark, skewed):
     assert "skew=true" in final_plan(with_customer(dated_orders(tables), tables, "province"))
 
 
+@pytest.mark.parametrize("job", [approx_active_customers, late_arriving_products])
+def test_the_join_on_a_best_selling_product_is_split(spark, skewed, job):
+    assert "SortMergeJoin(skew=true) [product_code" in final_plan(job(spark, skewed))
+
+
+def test_the_check_for_unknown_products_splits_a_best_seller(spark, skewed):
+    lines, products = map(open_tables(spark, skewed).read, (FACT_LINES, DIM_PRODUCTS))
+    assert "skew=true" in final_plan(flag_orphans(lines, products, "product_code"))
+
+
+def test_an_item_in_a_third_of_all_baskets_is_split(spark, skewed):
+    contents = spark.range(30_000).selectExpr("id DIV 3", "IF(id % 3 = 0, 0, id % 2000)")
+    assert "SortMergeJoin(skew=true) [item" in final_plan(frequent_pairs(contents, min_count=2))
+
+
+def test_the_shelf_that_every_customer_shares_is_split(spark, skewed):
+    offers = product_recommendations(spark, skewed, before=date(2027, 1, 1))
+    assert "SortMergeJoin(skew=true) [shelf" in final_plan(offers)
+
+
+def test_a_merge_shuffles_no_stored_row_and_a_read_shuffles_it_once(spark, skewed, monkeypatch):
+    plans, write = [], Warehouse.write
+
+    def note_plan(warehouse, name, rows, *options):
+        plans.append(final_plan(rows))
+        return write(warehouse, name, rows, *options)
+
+    monkeypatch.setattr(Warehouse, "write", note_plan)
+    read = final_plan(jobs.load_fact_sale_order_items(spark, skewed))
+    scans = re.findall(r"wh_order_items.*ReadSchema: struct<(.*)>", "".join(plans))
+    assert set(scans) == {"order_item_id:string,sale_order_id:string"}
+    assert read.count("SortMergeJoin") == 1 and read.count("Exchange") == 2
+
+    jobs.load_fact_sale_orders(spark, skewed)
+    assert "wh_sale_orders" not in "".join(plans)
+    jobs.update_order_status_only(spark, skewed)
+    jobs.upsert_orders_if_newer(spark, skewed)
+    assert "FullOuter" not in "".join(plans)
+
+
+def test_a_small_batch_writes_in_proportion_to_itself(spark, data_dir):
+    source = open_tables(spark, str(data_dir / "sf0.1"))
+    warehouse = working_copy(source, *STAR_SCHEMA)
+    batch = source.read(ORDERS.staged).limit(source.read(FACT_ORDERS).count() // 100)
+    run_load({ORDERS: batch}, warehouse)
+    written = sum(map(warehouse.files.size, warehouse.files.matching(f"{warehouse.root}/fact_*")))
+    stored = [*source.paths_of(FACT_ORDERS), *source.paths_of(FACT_LINES)]
+    assert written < 0.03 * sum(map(warehouse.files.size, stored))
+
+
+def test_the_months_of_a_refresh_reach_the_scan(spark, sample, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    orders = open_tables(spark, sample).read(FACT_ORDERS)
+    plan = final_plan(orders.where(dated_in(["2026-05", "undated"], DEFAULT_CALENDAR)))
+    assert re.search(r"PushedFilters: \[[^\]]*LessThan\(order_date,2026-06-01\)", plan)
+
+
 def test_versions_are_thinned_out_before_the_shuffle(spark, sample):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(order_change_feed(spark, sample)))
 

@@ -9,13 +9,14 @@ import pytest
 
 from starloom import model
 from starloom.model import FACT_LINES, FACT_ORDERS, LINE_LIST, REJECTS, WATERMARKS
-from starloom.plans import runs, views
+from starloom.plans import drills, facts, maintenance, runs, views
 from starloom.plans.calendar import add_years_of
 from starloom.plans.extract import staged_counts
 from starloom.reports import monthly_summary
 from starloom.sources.folders import working_copy
 from starloom.sources.warehouse import Warehouse
-from tests.support.tables import page, write_table
+from tests.support.compare import assert_same_rows, rows_of
+from tests.support.tables import page, staged, write_table
 
 
 def order(key, modified, lines=(), day="2026-06-01", **members):
@@ -29,6 +30,16 @@ def land(folder, *pages) -> str:
     return str(folder / "pages.parquet")
 
 
+def load(warehouse: Warehouse, *orders, products=(), **options) -> None:
+    """Run a load of one staged batch."""
+    batches = {model.ORDERS: orders} | ({model.PRODUCTS: products} if products else {})
+    frames = {
+        entity: warehouse.spark.createDataFrame(staged(1, *records), entity.staged.ddl)
+        for entity, records in batches.items()
+    }
+    runs.run_load(frames, warehouse, **options)
+
+
 FIRST_PULL = [
     page(1, "products", {"id": 1, "product_code": "A"}, {"product_code": "keyless"}, None),
     page(2, "products", {"id": 2, "product_code": "B"}, {"id": 3, "product_code": "B"}),
@@ -131,12 +142,63 @@ def test_yesterday_is_a_valid_start_date():
     assert runs.parse_start_date(str(yesterday)) == yesterday
 
 
-def test_exporting_again_replaces_the_extract(first_run, warehouse):
-    for _ in range(2):
-        views.export_views(first_run, warehouse)
-    exported = warehouse.read(views.SALES_VIEW)
-    assert exported.count() == 2
-    assert all("/year=2026/month=" in file for file in exported.inputFiles())
+def test_each_run_logs_its_rejects_under_its_own_time(spark, first_run, loaded, tmp_path):
+    again = runs.run_daily(spark, land(tmp_path, *FIRST_PULL), loaded.root)
+    assert all(again.read(t).count() == first_run.read(t).count() for t in model.STAR_SCHEMA)
+    bad_pages = again.read(REJECTS).where("position IS NULL").groupBy("extracted_at").count()
+    assert [row["count"] for row in bad_pages.collect()] == [3, 3]
+
+
+def test_exporting_again_replaces_the_extract(spark, loaded, tmp_path):
+    views.export_views(loaded.snapshot(), str(tmp_path))
+    load(loaded, order(2, "2026-06-11", [(21, "A")], day="2026-07-01"))
+    views.export_views(loaded.snapshot(), str(tmp_path))
+
+    exported = spark.read.parquet(str(tmp_path / "v_sales_analysis"))
+    assert sorted(exported.select("sale_order_id", "month").collect()) == [("1", 6), ("2", 7)]
+    assert spark.read.parquet(str(tmp_path / "v_item_analysis")).count() == 3
+    assert not list(tmp_path.glob("v_*/year=2026/month=5"))
+
+
+def test_published_names_show_each_finished_load_and_no_other(spark, loaded):
+    def seen() -> list[str]:
+        lines = spark.newSession().table("sales.v_item_analysis")
+        return sorted(row.order_item_id for row in lines.collect())
+
+    maintenance.publish_catalog(loaded, "sales")
+    with pytest.raises(drills.RehearsedFailure):
+        load(loaded, order(1, "2026-06-11"), progress=drills.fail_after_orders)
+    assert seen() == ["11", "12", "21"]
+    load(loaded, order(1, "2026-06-11", [(13, "A")]))
+    assert seen() == ["13", "21"]
+    for view, define in views.VIEWS.items():
+        stored = spark.newSession().table(f"sales.{view.name}")
+        assert stored.dtypes == list(view.types.items())
+        assert_same_rows(stored, rows_of(define(loaded.snapshot())))
+    maintenance.compact(loaded, model.STAR_SCHEMA)
+    assert seen() == ["13", "21"]
+    maintenance.publish_catalog(loaded, "sales")
+    assert seen() == ["13", "21"]
+
+
+def test_only_lines_that_are_still_current_are_released_and_only_once(spark, loaded):
+    def release() -> list[tuple]:
+        with loaded.transaction() as changes:
+            facts.release_lines(changes)
+        return sorted(changes.read_added(FACT_LINES).select(FACT_LINES.identity).collect())
+
+    times = {"same time": "2026-06-11", "undated": None, "left": "2026-06-11", "untouched": None}
+    load(loaded, *(order(key, time, [(f"of {key}", "C")]) for key, time in times.items()))
+    load(loaded, order("same time", "2026-06-11"), order("undated", None))
+    load(loaded, order("new home", "2026-06-01", [("of left", "C")]))
+    assert release() == []
+
+    load(loaded, products=[{"id": 9, "product_code": "C"}])
+    assert release() == [("of left", "new home"), ("of untouched", "untouched")]
+    assert release() == []
+    load(loaded, order("taker", "2026-06-12", [("of untouched", "C")]))
+    load(loaded, order("taker", "2026-06-13"))
+    assert release() == []
 
 
 def test_a_refresh_rewrites_only_the_touched_months(loaded):

@@ -15,7 +15,7 @@ from starloom.streaming.drills import rehearse_restart
 from tests.brute_force import streams
 from tests.support.compare import assert_same_rows
 from tests.support.dirty import DirtyTables
-from tests.support.tables import read_folder, write_folder, write_table
+from tests.support.tables import read_folder, staged, write_folder, write_table
 
 
 @pytest.fixture(scope="module")
@@ -76,6 +76,17 @@ def test_stored_table(run_with_crash, source, stream, table, brute_force):
     assert_same_rows(run_with_crash(stream).read(table), brute_force(read_folder(source)))
 
 
+def test_ties_across_slices_go_to_the_greatest_text_which_is_stored_once(spark, warehouse, tmp_path):
+    arrivals = slices.read_arrivals(spark, str(tmp_path / "inbox"), model.ORDERS.staged)
+    for number, status in enumerate("bdacd"):
+        rows = staged(1, {"id": 1, "approved_status": status})
+        write_table(tmp_path / "inbox" / f"{number}.parquet", model.ORDERS.staged.name, rows)
+        slices.drain(merges.upsert_orders(arrivals, warehouse))
+        assert warehouse.read(model.FACT_ORDERS).first().status == "bdddd"[number]
+    assert "data" not in merges.ORDER_LEDGER.columns
+    assert spark.read.parquet(f"{warehouse.root}/order_ledger_texts/*").count() == 2
+
+
 def test_province_totals_take_back_what_changed(run_with_crash, source):
     totals = run_with_crash(merges.total_province_sales).read(merges.PROVINCE_SALES)
     amount = tallied_amount().alias("total_amount")
