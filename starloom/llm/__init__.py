@@ -1,11 +1,4 @@
 """Operators that prepare a text corpus for training language models.
 
-Nothing else in the library depends on this package. Its task code travels with each job, so the
-executors need only the third-party libraries.
+Nothing else in the library depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
