@@ -61,7 +61,7 @@ def _cut_rows(documents: DataFrame, min_words: int, group_size: int) -> DataFram
     rows = keyed_rows(documents)
     text = utf8("row.text")
 
-    seed_words = max(2 * min_words // 5, 1)
+    seed_words = min_words // 3 + 1
     sparse = TreeShape(depth=seed_words, spacing=min_words - seed_words + 1)
     whole_texts = rows.select(*_KEYS, F.lit(0).alias("base"), text.alias("text"))
     suspects = stored(repeated_spans(whole_texts, sparse, group_size), "suspect-spans")

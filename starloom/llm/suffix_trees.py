@@ -25,7 +25,7 @@ from starloom.llm import arrays
 from starloom.llm.tasks import PACKED, bucket_count, pack, stored, text_slices, unpack
 from starloom.llm.words import Words, phrase_hashes
 
-EDGE_WORDS = 7
+EDGE_WORDS = 12
 SPANS = "id_key long, text_key long, spans array<struct<start: int, end: int>>"
 
 # Prefix frequencies are estimated from about so many suffixes of each group.

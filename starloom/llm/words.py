@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from starloom.llm.arrays import GOLDEN, as_binary, bounds_of, from_binary, ranges, scramble
+from starloom.llm.arrays import GOLDEN, as_binary, bounds_of, from_binary, ranges, scramble, to_list
 
 SPACE = ord(" ")
 
@@ -44,7 +44,7 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word."""
         distinct, places = self.distinct()
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct.to_pylist()), np.uint64)[places]
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, to_list(distinct)), np.uint64)[places]
 
     def shingles(self, size: int) -> tuple[list[bytes], np.ndarray]:
         """Every run of `size` words, joined by spaces, and the bounds of each text's runs.
