@@ -59,22 +59,26 @@ def _least_roots(links: DataFrame) -> DataFrame:
     return splittable(links.groupBy("node").agg(F.min("root").alias("least")))
 
 
+def as_stars(one: pa.Array | np.ndarray, other: pa.Array | np.ndarray) -> pa.RecordBatch:
+    """Within a task, reduce edges to one link from each `node` to the least `root` that it reaches."""
+    ends = pa.chunked_array([one, other])
+    nodes = pc.unique(ends).sort()
+    one, other = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+    root = np.arange(len(nodes))
+    while (root[one] != root[other]).any():
+        pair = root[one], root[other]
+        np.minimum.at(root, np.maximum(*pair), np.minimum(*pair))
+        while (root != root[root]).any():
+            root = root[root]
+    members = np.flatnonzero(root != np.arange(len(nodes)))
+    return pa.record_batch({"node": nodes.take(members), "root": nodes.take(root[members])})
+
+
 def _merge_within_tasks(edges: DataFrame) -> DataFrame:
     """Replace each bounded run of edges by stars that connect the same nodes."""
-    batches_per_merge = BATCHES_PER_MERGE
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in batched(batches, batches_per_merge):
-            ends = pa.chunked_array([batch[side] for side in (0, 1) for batch in run])
-            nodes = pc.unique(ends).sort()
-            one, other = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
-            root = np.arange(len(nodes))
-            while (root[one] != root[other]).any():
-                pair = root[one], root[other]
-                np.minimum.at(root, np.maximum(*pair), np.minimum(*pair))
-                while (root != root[root]).any():
-                    root = root[root]
-            members = np.flatnonzero(root != np.arange(len(nodes)))
-            yield pa.record_batch({"node": nodes.take(members), "root": nodes.take(root[members])})
+        for run in batched(batches, BATCHES_PER_MERGE):
+            yield as_stars(*pa.concat_batches(run).columns)
 
     return edges.mapInArrow(merge, edges.schema.simpleString())
