@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from starloom.llm import arrays
 from starloom.llm.tasks import keyed_rows, sliced_udf, stored, utf8
 from starloom.llm.words import Words
-from starloom.operators.components import connected_components
+from starloom.operators.components import as_stars, connected_components
 from starloom.operators.partitioning import splittable
 
 BITS = 64
@@ -130,9 +130,10 @@ def hamming_components(
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _close_pairs(batch["probing"], batch["found"], max_distance)
+            yield from _verified_links(batch["probing"], batch["found"], max_distance)
 
-    return connected_components(matches.hint("rebalance").mapInArrow(verify, "a long, b long"))
+    links = matches.hint("rebalance").mapInArrow(verify, "node long, root long")
+    return connected_components(links)
 
 
 def split_bits(segments: int, max_distance: int) -> list[Segment]:
@@ -203,10 +204,10 @@ def _matching_blocks(index: DataFrame, layout: list[Segment], max_distance: int)
     return matches.selectExpr("p.members AS probing", "t.members AS found")
 
 
-def _close_pairs(
+def _verified_links(
     probing: pa.ListArray, found: pa.ListArray, max_distance: int
 ) -> Iterator[pa.RecordBatch]:
-    """The pairs from matching blocks whose whole fingerprints are close enough."""
+    """A spanning forest of the members of matching blocks that are close enough on all bits."""
     (ones, one_bounds), (others, other_bounds) = map(arrays.from_lists, (probing, found))
     ones, others = ones.to_numpy(), others.to_numpy()
     rows = arrays.owners_of(one_bounds)
@@ -214,4 +215,4 @@ def _close_pairs(
     for part in arrays.portions(sizes, _PAIRS_AT_A_TIME):
         a, b = ones[part].repeat(sizes[part]), others[arrays.ranges(firsts[part], sizes[part])]
         close = np.flatnonzero(np.bitwise_count((a ^ b).view(np.uint64)) <= max_distance)
-        yield pa.record_batch({"a": a[close], "b": b[close]})
+        yield as_stars(a[close], b[close])
