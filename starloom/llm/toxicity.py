@@ -31,6 +31,7 @@ ORDINARY_DICTIONARY_BYTES = 96 << 10
 _THRESHOLDS = np.arange(0.2, 0.75, 0.05)
 # A telling window is at least so many times as common in toxic documents as in ordinary ones.
 _LEAST_ENRICHMENT = 10
+_NEARLY_BEST = 0.7
 # Windows that begin with the same so many bytes, such as the forms of a word, share a stem.
 _STEM_BYTES = 5
 # Zstandard seeks no match in the last bytes of its input, so every window is followed by these.
@@ -139,12 +140,12 @@ class _Windows:
         density = hits / np.maximum(np.diff(self.bounds), 1)
         return np.column_stack([np.ones(len(hits)), np.log1p(100 * density), np.log1p(hits)])
 
-    def text_counts(self, among: np.ndarray, kinds: np.ndarray) -> np.ndarray:
-        """For each distinct window, how many texts marked by `among` hold one of its kind."""
+    def text_counts(self, among: np.ndarray) -> np.ndarray:
+        """In how many of the texts that `among` marks each distinct window occurs."""
         texts = arrays.owners_of(self.bounds)
-        pairs = np.sort((texts * len(kinds) + kinds[self.places])[among[texts]])
-        held = pairs[arrays.run_starts(pairs)] % len(kinds)
-        return np.bincount(held, minlength=len(kinds))[kinds]
+        pairs = np.sort((texts << 32 | self.places)[among[texts]])
+        held = pairs[arrays.run_starts(pairs)] & 0xFFFFFFFF
+        return np.bincount(held, minlength=len(self.distinct))
 
     def excerpts(self, among: np.ndarray, wanted: np.ndarray) -> list[bytes]:
         """The `wanted` windows of each text that `among` marks, each once and between spaces."""
@@ -175,19 +176,21 @@ def _fit(windows: _Windows, toxic: np.ndarray, toxic_share: float) -> ToxicityMo
 def _telling_windows(windows: _Windows, toxic: np.ndarray) -> np.ndarray:
     """Which windows, alone or with all of their stem, mark toxic texts by more than chance.
 
-    The bar is the log-likelihood ratio that one of so many windows reaches by chance. A sample too
-    small for that is held to a share of its best ratio instead.
+    The bar is the log-likelihood ratio that one of so many windows reaches by chance. In a sample too
+    small for any to clear it, those that come near the best one are taken.
     """
     stems = pa.array([window[:_STEM_BYTES] for window in windows.distinct], pa.binary())
-    groupings = np.arange(len(stems)), stems.dictionary_encode().indices.to_numpy()
-    ratios = np.maximum(*(_likelihood_ratios(windows, toxic, kinds) for kinds in groupings))
-    return ratios > min(np.log1p(len(ratios)), 0.7 * ratios.max(initial=0))
+    stem_of = stems.dictionary_encode().indices.to_numpy()
+    alone = windows.text_counts(toxic), windows.text_counts(~toxic)
+    by_stem = (np.bincount(stem_of, counts)[stem_of] for counts in alone)
+    share = (alone[0].sum() + 1) / (alone[0].sum() + alone[1].sum() + 2)
+    own, shared = _likelihood_ratios(*alone, share), _likelihood_ratios(*by_stem, share)
+    bar = np.log1p(len(stems))
+    return (own > min(bar, _NEARLY_BEST * own.max(initial=0))) | (shared > bar)
 
 
-def _likelihood_ratios(windows: _Windows, toxic: np.ndarray, kinds: np.ndarray) -> np.ndarray:
-    """How strongly each window's kind leans to toxic texts; 0 unless it is far commoner there."""
-    in_toxic, in_ordinary = windows.text_counts(toxic, kinds), windows.text_counts(~toxic, kinds)
-    share = toxic.mean()
+def _likelihood_ratios(in_toxic: np.ndarray, in_ordinary: np.ndarray, share: float) -> np.ndarray:
+    """How far counts depart from the toxic texts' `share`; 0 unless they are far above it."""
     ratios = sum(
         seen * np.log(np.maximum(seen, 1) / ((in_toxic + in_ordinary) * expected))
         for seen, expected in ((in_toxic, share), (in_ordinary, 1 - share))
