@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm import arrays
 from starloom.llm.suffix_trees import TreeShape, repeated_spans
-from starloom.llm.tasks import keyed_rows, sliced_udf, stored, utf8
+from starloom.llm.tasks import keyed_rows, sliced_udf, stored, stored_briefly, utf8
 from starloom.llm.words import Words
 
 _KEYS = ["id_key", "text_key"]
@@ -58,19 +58,8 @@ def _cut_rows(documents: DataFrame, min_words: int, group_size: int) -> DataFram
     """Each `row` with its text cut, beside its `n_words`, `n_removed` and removed `spans`."""
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
-    rows = keyed_rows(documents)
-    text = utf8("row.text")
-
-    seed_words = min_words // 3 + 1
-    sparse = TreeShape(depth=seed_words, spacing=min_words - seed_words + 1)
-    whole_texts = rows.select(*_KEYS, F.lit(0).alias("base"), text.alias("text"))
-    suspects = stored(repeated_spans(whole_texts, sparse, group_size), "suspect-spans")
-
-    excerpts = sliced_udf(_excerpts, "array<struct<base: int, text: binary>>", text, "spans")
-    passages = rows.join(suspects, _KEYS).select(*_KEYS, excerpts.alias("excerpts"))
-    passages = stored(passages.select(*_KEYS, F.inline("excerpts")), "suspect-passages")
-    repeats = stored(repeated_spans(passages, TreeShape(min_words), group_size), "repeated-spans")
-
+    rows, text = keyed_rows(documents), utf8("row.text")
+    repeats = _find_repeats(rows.select(*_KEYS, text.alias("text")), min_words, group_size)
     cut = sliced_udf(_cut, "text binary, n_words long, n_removed long", text, "spans")
     judged = rows.join(repeats, _KEYS, "left").withColumn("cut", cut)
     left = F.when(F.col("row.text").isNotNull(), F.col("cut.text").cast("string"))
@@ -78,6 +67,18 @@ def _cut_rows(documents: DataFrame, min_words: int, group_size: int) -> DataFram
     return judged.select(row, "cut.n_words", "cut.n_removed", "spans")
 
 
+def _find_repeats(texts: DataFrame, min_words: int, group_size: int) -> DataFrame:
+    """The repeated `spans` of each text that has any."""
+    seed_words = min_words // 3 + 1
+    sparse = TreeShape(depth=seed_words, spacing=min_words - seed_words + 1)
+    screened = repeated_spans(texts.withColumn("base", F.lit(0)), sparse, group_size)
+    with stored_briefly(screened) as suspects:
+        excerpts = sliced_udf(_excerpts, "array<struct<base: int, text: binary>>", "text", "spans")
+        cut_out = texts.join(suspects, _KEYS).select(*_KEYS, excerpts.alias("excerpts"))
+        with stored_briefly(cut_out.select(*_KEYS, F.inline("excerpts"))) as passages:
+            return stored(repeated_spans(passages, TreeShape(min_words), group_size), "repeats")
+
+
 def _locate(words: Words, spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where among `words` each span starts and ends, and the bounds of each text's spans."""
     flat, bounds = arrays.from_lists(spans)

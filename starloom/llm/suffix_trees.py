@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm import arrays
-from starloom.llm.tasks import PACKED, bucket_count, pack, stored, text_slices, unpack
+from starloom.llm.tasks import PACKED, bucket_count, pack, stored_briefly, text_slices, unpack
 from starloom.llm.words import Words, phrase_hashes
 
 EDGE_WORDS = 12
@@ -34,6 +34,10 @@ _PROBES_PER_GROUP = 1024
 _PREFIXES_PER_GROUP = 4
 # ... and if so many probes bear that out.
 _LEAST_PROBES = 8
+# At most so many prefixes are listed and broadcast, which is 8 MB.
+_LISTED_PREFIXES = 1 << 20
+# Over so many groups the copies of one much repeated row are scattered.
+_SCATTER = 64
 _PLACE = [("id_key", "i8"), ("text_key", "i8"), ("start", "i4")]
 
 
@@ -69,6 +73,19 @@ class TreeShape:
         return starts[arrays.sliding(np.maximum, least, self.spacing) == ranks]
 
 
+@dataclass(frozen=True)
+class PrefixPlan:
+    """How suffixes are split into `groups`.
+
+    A prefix is lengthened if its hash is among the `crowded`, or if it is not yet `shortest` words
+    long, which stands in for listing the short prefixes of a huge corpus.
+    """
+
+    groups: int
+    shortest: int
+    crowded: np.ndarray
+
+
 def repeated_spans(passages: DataFrame, shape: TreeShape, group_size: int) -> DataFrame:
     """For each text, the maximal `spans` of words that the deep nodes of the tree cover.
 
@@ -79,21 +96,20 @@ def repeated_spans(passages: DataFrame, shape: TreeShape, group_size: int) -> Da
     cover of all repeats of `depth + spacing - 1` or more words, which may reach past a text's end.
     A task holds about `group_size` suffixes at a time, which has no effect on the result.
     """
-    crowded, groups = plan_prefixes(passages, shape, group_size)
-    shared = passages.sparkSession.sparkContext.broadcast(crowded)
+    plan = plan_prefixes(passages, shape, group_size)
 
     def deal_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        salt = TaskContext.get().partitionId() % _SCATTER
         for batch in text_slices(batches):
-            suffixes, prefixes = suffixes_by_prefix(batch, shape, shared.value)
-            yield pack(suffixes, prefixes % groups)
+            suffixes, prefixes = suffixes_by_prefix(batch, shape, plan, salt)
+            yield pack(suffixes, prefixes % plan.groups)
 
     def deal_deep_leaves(group: pa.Table) -> pa.Table:
         suffixes = unpack(group, shape.suffix_type)
         repeats = suffixes["settled"].copy()
         repeats[deep_leaves(suffixes["path"], np.flatnonzero(~repeats))] = True
-        places = suffixes[[name for name, _ in _PLACE]][repeats].astype(_PLACE)
-        places = _distinct_places(places)
-        return pa.table(pack(places, (places["id_key"] ^ places["text_key"]) % groups))
+        places = _distinct_places(suffixes[[name for name, _ in _PLACE]][repeats].astype(_PLACE))
+        return pa.table(pack(places, (places["id_key"] ^ places["text_key"]) % plan.groups))
 
     def chain_leaves(group: pa.Table) -> pa.Table:
         return _maximal_spans(_distinct_places(unpack(group, np.dtype(_PLACE))), shape)
@@ -103,11 +119,11 @@ def repeated_spans(passages: DataFrame, shape: TreeShape, group_size: int) -> Da
     return leaves.groupBy("bucket").applyInArrow(chain_leaves, SPANS)
 
 
-def plan_prefixes(passages: DataFrame, shape: TreeShape, group_size: int) -> tuple[np.ndarray, int]:
-    """The sorted hashes of the prefixes that begin too many suffixes, and the number of groups.
+def plan_prefixes(passages: DataFrame, shape: TreeShape, group_size: int) -> PrefixPlan:
+    """Find the prefixes that begin too many suffixes, and the number of groups.
 
-    Like the bounds of a range partitioning these come from random probes, and decide only where a
-    suffix is examined. There are at most `_PREFIXES_PER_GROUP` of them for each group and length.
+    Like the bounds of a range partitioning these come from random probes. They decide only where a
+    suffix is examined, not whether.
     """
     step = max(group_size // _PROBES_PER_GROUP, 1)
 
@@ -121,16 +137,21 @@ def plan_prefixes(passages: DataFrame, shape: TreeShape, group_size: int) -> tup
             prefixes = [np.zeros(len(starts), np.uint64)]
             for length in range(shape.depth):
                 prefixes.append(_lengthen(prefixes[-1], hashes[starts + length]))
-            yield pa.record_batch({"prefix": np.concatenate(prefixes).view(np.int64)})
-
-    probes = passages.select("text").mapInArrow(probe, "prefix long")
-    frequent = probes.groupBy("prefix").count().where(F.col("count") >= _LEAST_PROBES)
-    frequent = stored(frequent, "prefixes")
-    # The most frequent prefix is the empty one, which every probe has.
-    total = frequent.agg(F.max("count")).first()[0] or 0
-    groups = bucket_count(passages.sparkSession, total * step, group_size)
-    crowded = frequent.where(F.col("count") > total / (groups * _PREFIXES_PER_GROUP))
-    return np.sort(crowded.toArrow()["prefix"].to_numpy().view(np.uint64)), groups
+            hashed = np.concatenate(prefixes).view(np.int64)
+            lengths = np.arange(len(prefixes)).repeat(len(starts))
+            yield pa.record_batch({"length": lengths, "prefix": hashed})
+
+    probes = passages.select("text").mapInArrow(probe, "length long, prefix long")
+    counts = probes.groupBy("length", "prefix").count().where(F.col("count") >= _LEAST_PROBES)
+    with stored_briefly(counts) as frequent:
+        # The most frequent prefix is the empty one, which every probe has.
+        total = frequent.agg(F.max("count")).first()[0] or 0
+        groups = bucket_count(passages.sparkSession, total * step, group_size)
+        crowded = frequent.where(F.col("count") > total / (groups * _PREFIXES_PER_GROUP))
+        listed = crowded.orderBy(F.desc("length"), F.desc("count")).limit(_LISTED_PREFIXES).toArrow()
+    is_cut_off = listed.num_rows == _LISTED_PREFIXES
+    shortest = min(listed["length"][-1].as_py() + 1, shape.depth) if is_cut_off else 1
+    return PrefixPlan(groups, shortest, np.sort(listed["prefix"].to_numpy().view(np.uint64)))
 
 
 def deep_leaves(paths: np.ndarray, leaves: np.ndarray) -> np.ndarray:
@@ -154,7 +175,7 @@ def _lengthen(prefixes: np.ndarray, next_words: np.ndarray) -> np.ndarray:
 
 
 def suffixes_by_prefix(
-    batch: pa.RecordBatch, shape: TreeShape, crowded: np.ndarray
+    batch: pa.RecordBatch, shape: TreeShape, plan: PrefixPlan, salt: int = 0
 ) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes of some passages, and for each its shortest prefix that is not crowded."""
     words = Words(batch["text"])
@@ -164,7 +185,8 @@ def suffixes_by_prefix(
     growing = np.arange(len(starts))
     for length in range(shape.depth):
         prefixes[growing] = _lengthen(prefixes[growing], hashes[starts[growing] + length])
-        growing = growing[arrays.locate(prefixes[growing], crowded) >= 0]
+        if length + 1 >= plan.shortest:
+            growing = growing[arrays.locate(prefixes[growing], plan.crowded) >= 0]
 
     texts = arrays.owners_of(words.bounds)[starts]
     edges = phrase_hashes(hashes, min(EDGE_WORDS, shape.depth))
@@ -173,12 +195,18 @@ def suffixes_by_prefix(
         suffixes[key] = batch[key].to_numpy()[texts]
     suffixes["start"] = starts + (batch["base"].to_numpy() - words.bounds[:-1])[texts]
     suffixes["path"] = edges[starts[:, None] + shape.edge_offsets]
+    if not len(growing):
+        return suffixes, prefixes
+
     # A prefix that is crowded at full depth is a deep node itself. Its leaves need not meet, so
-    # they are scattered, however many there are.
-    suffixes["settled"][growing] = True
-    suffixes["path"][growing] = 0
-    prefixes[growing] ^= suffixes["id_key"][growing].view(np.uint64)
-    return suffixes, prefixes
+    # they are scattered by their text, however many there are.
+    settled = _distinct_places(suffixes[growing])
+    settled["settled"], settled["path"] = True, 0
+    scattered = (settled["id_key"] ^ settled["text_key"]).view(np.uint64) + np.uint64(salt)
+    return (
+        np.concatenate([np.delete(suffixes, growing), settled]),
+        np.concatenate([np.delete(prefixes, growing), scattered]),
+    )
 
 
 def _distinct_places(places: np.ndarray) -> np.ndarray:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import as_binary, from_binary, portions, run_starts
-from starloom.session import scratch_folder
+from starloom.session import checkpoint_root, scratch_folder
+from starloom.sources.files import Files
 
 # How much text a task takes apart at a time. Its working arrays are some tens of times as large.
 SLICE_BYTES = 2 << 20
@@ -95,12 +97,21 @@ def bucket_count(spark: SparkSession, records: int, per_bucket: int) -> int:
 
 
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
-    """Compute `frame` once into Parquet on shared storage, where it outlives any executor.
+    """Compute `frame` once into Parquet on shared storage, where it outlives any executor."""
+    return _store(frame, scratch_folder(frame.sparkSession, purpose))
 
-    Nothing reads the shuffles behind it again, so their disk space is released at once.
-    """
+
+@contextmanager
+def stored_briefly(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like `stored`, for a step whose files can go when the block ends."""
+    shared = checkpoint_root(frame.sparkSession)
+    with Files(frame.sparkSession, shared).temporary_folder(shared) as folder:
+        yield _store(frame, folder)
+
+
+def _store(frame: DataFrame, folder: str) -> DataFrame:
+    """Nothing reads the shuffles behind a stored frame again, so their disk is released at once."""
     spark = frame.sparkSession
-    folder = scratch_folder(spark, purpose)
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:

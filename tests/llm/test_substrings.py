@@ -70,20 +70,21 @@ def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
 
-def test_prefixes_grow_until_no_group_is_crowded(spark):
+@pytest.mark.parametrize("listed", [1000, 10])
+def test_prefixes_grow_until_no_group_is_crowded(spark, monkeypatch, listed):
     """A third of the suffixes begin with the same words, and another third are all alike."""
+    monkeypatch.setattr(suffix_trees, "_LISTED_PREFIXES", listed)
     random, passage = Random(0), " ".join(f"p{n}" for n in range(12))
     texts = [" ".join(f"of the {word}" for word in prose(random, 50, 10**6)) for _ in range(100)]
     texts += [passage] * 2500
     keys = np.arange(len(texts))
-    batch = pa.record_batch(
-        {"id_key": keys, "text_key": keys, "base": 0 * keys, "text": pa.array(texts, pa.binary())}
-    )
+    batch = pa.record_batch({"id_key": keys, "text_key": 0 * keys, "base": 0 * keys, "text": texts})
     shape = suffix_trees.TreeShape(depth=10)
-    crowded, groups = suffix_trees.plan_prefixes(spark.createDataFrame(pa.table(batch)), shape, 500)
-    suffixes, prefixes = suffix_trees.suffixes_by_prefix(batch, shape, crowded)
+    plan = suffix_trees.plan_prefixes(spark.createDataFrame(pa.table(batch)), shape, 500)
+    suffixes, prefixes = suffix_trees.suffixes_by_prefix(batch, shape, plan)
+    assert len(plan.crowded) <= listed
     assert suffixes["settled"].sum() == 7500
-    assert np.bincount((prefixes % groups).astype(int)).max() < 2 * 500
+    assert np.bincount((prefixes % plan.groups).astype(int)).max() < 2 * 500
 
 
 def test_the_job_digests_what_is_kept(spark, sample):
