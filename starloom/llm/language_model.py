@@ -20,7 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm import arrays
-from starloom.llm.tasks import PACKED, per_worker, sliced_udf, stored, text_slices, utf8
+from starloom.llm.tasks import (
+    PACKED,
+    bucket_count,
+    per_worker,
+    sliced_udf,
+    stored,
+    text_slices,
+    utf8,
+)
 from starloom.llm.word_classes import BOUNDARY, cluster_units, packed_bigrams
 from starloom.llm.words import Words
 
@@ -33,6 +41,7 @@ DISCOUNT = 0.5
 _ENDINGS, _ENDING_BYTES = 8191, 4
 # Only words up to this long are broadcast.
 _COMMON_WORD_BYTES = 64
+_TOKENS_PER_BUCKET = 1 << 21
 _PARTIAL_SCORES = "n_tokens long, n_known long, base double, score double, rare array<binary>"
 
 
@@ -169,11 +178,13 @@ def train_language_model(
     words, frequencies = (column.combine_chunks() for column in common.toArrow().columns)
     own_units = min(np.count_nonzero(frequencies.to_numpy() >= min_count), clustered_words)
     lexicon = per_worker(documents.sparkSession, Lexicon, words, frequencies.to_numpy(), own_units)
+    distinct_words, tokens = vocabulary.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+    buckets = bucket_count(documents.sparkSession, tokens, _TOKENS_PER_BUCKET)
 
     def count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             streams = [_unit_stream(part["text"], lexicon())[1:] for part in text_slices([batch])]
-            yield packed_bigrams(np.concatenate([[BOUNDARY], *streams], dtype=np.int32))
+            yield packed_bigrams(np.concatenate([[BOUNDARY], *streams], dtype=np.int32), buckets)
 
     # The commonest words begin in classes of their own, and all other units together in class 1.
     initial = np.ones(1 + _ENDINGS + own_units, np.int64)
@@ -181,7 +192,7 @@ def train_language_model(
     initial[BOUNDARY], initial[1 + _ENDINGS + seeds] = BOUNDARY, 2 + seeds
     bigrams = texts.mapInArrow(count_bigrams, PACKED)
     classes, transitions = cluster_units(bigrams, initial, class_count, sweeps, min_count)
-    return ClassBigramModel(vocabulary, vocabulary.count(), lexicon, classes, transitions)
+    return ClassBigramModel(vocabulary, distinct_words, lexicon, classes, transitions)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,22 +12,35 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from starloom.llm.tasks import PACKED, pack, stored, unpack
+from starloom.llm.arrays import scramble
+from starloom.llm.tasks import PACKED, pack, stored_briefly, unpack
 
 BOUNDARY = 0
 
+_BIGRAM = np.dtype([("units", "u8"), ("count", "u4")])
 # How often a unit has a neighbour. `side` is 2 * neighbour if that follows, plus 1 if it precedes.
 CONTEXT = np.dtype([("side", "u4"), ("count", "i8")])
 
 
-def packed_bigrams(stream: np.ndarray) -> pa.RecordBatch:
-    """The bigram counts of a run of units, packed once for each unit of a bigram."""
-    bigrams, counts = np.unique(stream[:-1].astype(np.int64) << 32 | stream[1:], return_counts=True)
-    first, second = bigrams >> 32, bigrams & 0xFFFFFFFF
-    records = np.empty(2 * len(bigrams), CONTEXT)
-    records["side"], records["count"] = np.append(2 * second, 2 * first + 1), np.tile(counts, 2)
-    return pack(records, np.append(first, second))
+def packed_bigrams(stream: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """The bigram counts of a run of units, dealt by the whole bigram so that no unit is a hot key."""
+    units, counts = np.unique(stream[:-1].astype(np.int64) << 32 | stream[1:], return_counts=True)
+    records = np.empty(len(units), _BIGRAM)
+    records["units"], records["count"] = units, counts
+    return pack(records, scramble(records["units"]) % buckets)
+
+
+def packed_contexts(bucket: pa.Table) -> pa.Table:
+    """Add up a bucket of `packed_bigrams`, and deal each total to both its units."""
+    parts = unpack(bucket, _BIGRAM)
+    units, places = np.unique(parts["units"], return_inverse=True)
+    first, second = units >> 32, units & 0xFFFFFFFF
+    records = np.empty(2 * len(units), CONTEXT)
+    records["side"] = np.append(2 * second, 2 * first + 1)
+    records["count"] = np.tile(np.bincount(places, parts["count"]), 2)
+    return pa.table(pack(records, np.append(first, second)))
 
 
 def cluster_units(
@@ -39,16 +52,19 @@ def cluster_units(
     `initial` class. Units choose without knowing of each other's moves, so only a random half of
     them moves at a time, and the best assignment met on the way is returned.
     """
-    contexts = stored(bigrams.groupBy("bucket").applyInArrow(_add_up, PACKED), "contexts")
+    dealt = bigrams.groupBy("bucket").applyInArrow(packed_contexts, PACKED)
+    # A unit has at most two records for each other unit, however large the corpus is.
+    by_unit = dealt.repartition("bucket").groupBy("bucket").agg(F.listagg("records").alias("records"))
     random = np.random.default_rng(0)
-    states = [(initial, _transitions(contexts, initial, class_count))]
-    for _ in range(sweeps):
-        half = random.random(len(initial)) < 0.5
-        for movable in (half, ~half):
-            classes = _exchange(contexts, *states[-1], movable, min_count)
-            states.append((classes, _transitions(contexts, classes, class_count)))
-        if np.array_equal(states[-1][0], states[-3][0]):
-            break
+    with stored_briefly(by_unit) as contexts:
+        states = [(initial, _transitions(contexts, initial, class_count))]
+        for _ in range(sweeps):
+            half = random.random(len(initial)) < 0.5
+            for movable in (half, ~half):
+                classes = _exchange(contexts, *states[-1], movable, min_count)
+                states.append((classes, _transitions(contexts, classes, class_count)))
+            if np.array_equal(states[-1][0], states[-3][0]):
+                break
     return max(states, key=lambda state: log_likelihood(state[1]))
 
 
@@ -81,15 +97,6 @@ def best_class(unit: int, context: np.ndarray, classes: np.ndarray, transitions:
     return int(gains.argmax())
 
 
-def _add_up(rows: pa.Table) -> pa.Table:
-    """One unit's counts from all tasks as one row, whose size the number of units bounds."""
-    parts = unpack(rows, CONTEXT)
-    counts = np.bincount(parts["side"], parts["count"])
-    records = np.empty(np.count_nonzero(counts), CONTEXT)
-    records["side"], records["count"] = np.flatnonzero(counts), counts[counts > 0]
-    return pa.table({"bucket": rows["bucket"][:1], "records": [records.tobytes()]})
-
-
 def _each_unit(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
     for batch in batches:
         for unit, records in zip(batch["bucket"].to_pylist(), batch["records"]):

@@ -86,7 +86,7 @@ def test_the_chosen_class_is_the_best_of_all_tried_in_turn():
         path = assignment[stream]
         return np.bincount(5 * path[:-1] + path[1:], minlength=25).reshape(5, 5)
 
-    contexts = pa.table(word_classes.packed_bigrams(stream))
+    contexts = word_classes.packed_contexts(pa.table(word_classes.packed_bigrams(stream, 1)))
     for unit in range(1, 15):
         trials = (np.where(np.arange(15) == unit, target, classes) for target in range(1, 5))
         best = 1 + np.argmax([word_classes.log_likelihood(transitions(trial)) for trial in trials])
