@@ -114,7 +114,7 @@ def pack_for_training(documents: DataFrame) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a digest of its ids."""
+    """Where each piece of a document lies in the training sequences, with a digest of its ids."""
     return piece_manifest(pack_for_training(read_table(spark, folder, "documents")))
 
 

@@ -165,8 +165,8 @@ def train_language_model(
     """Learn from the whole `text` of every row, repeats included. No rows give a uniform model.
 
     The `clustered_words` commonest words, as far as they occur `min_count` times, choose their own
-    class; every unit may move once in each of the `sweeps`. The counts of `broadcast_words` words go
-    to every task, which saves time and changes no score.
+    class; every unit may move once in each of the `sweeps`. The counts of `broadcast_words` words
+    go to every task, which saves time and changes no score.
     """
     if class_count < 2:
         raise ValueError("class_count must be at least 2")

@@ -74,8 +74,8 @@ def pack_documents(
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
     """Join pieces into a row per `sequence_id`: its `length`, `boundaries` and padded `ids`.
 
-    `boundaries` are the offsets of its pieces. A sequence is padded to `capacity`, unless its length
-    is a power of two, at which it can be batched as it is.
+    `boundaries` are the offsets of its pieces. A sequence is padded to `capacity`, unless its
+    length is a power of two, at which it can be batched as it is.
     """
     sequences = pieces.groupBy("sequence_id").agg(
         F.sum("length").alias("length"),
@@ -84,7 +84,8 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) ->
     )
     padding = F.lit(np.array(pad_id, ID_TYPE).tobytes())
     padded = F.rpad("ids", capacity * ID_TYPE.itemsize, padding)
-    return sequences.withColumn("ids", F.when(F.bit_count("length") > 1, padded).otherwise(F.col("ids")))
+    is_power_of_two = F.bit_count("length") == 1
+    return sequences.withColumn("ids", F.when(is_power_of_two, F.col("ids")).otherwise(padded))
 
 
 def plan_sequences(sizes: list[int], capacity: int, least_gap: int) -> list[list[Piece]]:
@@ -130,7 +131,9 @@ def _pools(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBa
         yield waiting
 
 
-def _piece_rows(pool: pa.RecordBatch, sequences: list[list[Piece]], first_id: int) -> pa.RecordBatch:
+def _piece_rows(
+    pool: pa.RecordBatch, sequences: list[list[Piece]], first_id: int
+) -> pa.RecordBatch:
     ids, id_bounds = arrays.from_binary(pool["ids"], ID_TYPE)
     chunks, skipped, lengths = np.concatenate(sequences).T
     piece_bounds = arrays.bounds_of(np.array([len(sequence) for sequence in sequences]))

@@ -26,7 +26,7 @@ class PieceCodec:
         return sliced_udf(self._encode, "array<int>", utf8(text))
 
     def decode(self, ids: Column | str) -> Column:
-        """The text of an array of ids, which for encoded ids is the text as the model normalises it.
+        """The text of an array of ids. An encoded text comes back as the model normalises it.
 
         The model's own space mark, U+2581, comes back as a space. Control ids, null ids and ids
         outside the vocabulary add nothing, a null array is the empty text, and bytes that form no

@@ -127,7 +127,7 @@ def _scores(processor: SentencePieceProcessor, spellings: list[bytes]) -> dict[i
     fallback = [piece for piece in range(len(spellings)) if processor.is_byte(piece)]
     if len(fallback) != 256:
         raise ValueError("The SentencePiece model must have byte fallback")
-    pieces = [piece for piece, text in enumerate(spellings) if text and not processor.is_byte(piece)]
+    pieces = sorted({piece for piece, spelling in enumerate(spellings) if spelling} - {*fallback})
     logs = np.array(processor.get_score(pieces))
     if (logs == np.round(logs)).all():
         weights = 1 / (1 + np.argsort(np.argsort(-logs, kind="stable")))

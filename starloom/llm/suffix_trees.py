@@ -148,7 +148,8 @@ def plan_prefixes(passages: DataFrame, shape: TreeShape, group_size: int) -> Pre
         total = frequent.agg(F.max("count")).first()[0] or 0
         groups = bucket_count(passages.sparkSession, total * step, group_size)
         crowded = frequent.where(F.col("count") > total / (groups * _PREFIXES_PER_GROUP))
-        listed = crowded.orderBy(F.desc("length"), F.desc("count")).limit(_LISTED_PREFIXES).toArrow()
+        longest_first = crowded.orderBy(F.desc("length"), F.desc("count"))
+        listed = longest_first.limit(_LISTED_PREFIXES).toArrow()
     is_cut_off = listed.num_rows == _LISTED_PREFIXES
     shortest = min(listed["length"][-1].as_py() + 1, shape.depth) if is_cut_off else 1
     return PrefixPlan(groups, shortest, np.sort(listed["prefix"].to_numpy().view(np.uint64)))

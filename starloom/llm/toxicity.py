@@ -176,8 +176,8 @@ def _fit(windows: _Windows, toxic: np.ndarray, toxic_share: float) -> ToxicityMo
 def _telling_windows(windows: _Windows, toxic: np.ndarray) -> np.ndarray:
     """Which windows, alone or with all of their stem, mark toxic texts by more than chance.
 
-    The bar is the log-likelihood ratio that one of so many windows reaches by chance. In a sample too
-    small for any to clear it, those that come near the best one are taken.
+    The bar is the log-likelihood ratio that one of so many windows reaches by chance. In a sample
+    too small for any to clear it, those that come near the best one are taken.
     """
     stems = pa.array([window[:_STEM_BYTES] for window in windows.distinct], pa.binary())
     stem_of = stems.dictionary_encode().indices.to_numpy()

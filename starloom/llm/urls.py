@@ -36,6 +36,9 @@ class Rule:
     def name(self) -> str:
         return self.host + self.path
 
+    def precedence(self) -> tuple[int, int, bool]:
+        return len(self.name), len(self.host), self.verdict == BLOCK
+
     def fits(self) -> Column:
         in_domain = F.concat(F.lit("."), "host").endswith(f".{self.host}")
         return in_domain & F.col("path").startswith(self.path)
@@ -89,8 +92,8 @@ def train_url_model(
     Without examples of both labels there are no trees, and only rules can block a URL.
     """
     urls = split_urls(labelled.where(F.col("blocked").isNotNull()), "blocked")
-    tallies = urls.groupBy("suffix").agg(F.count("*").alias("n"), F.count_if("blocked").alias("bad"))
-    tallies = stored(tallies, "suffixes")
+    counts = F.count("*").alias("n"), F.count_if("blocked").alias("bad")
+    tallies = stored(urls.groupBy("suffix").agg(*counts), "suffixes")
     total, blocked = tallies.agg(F.zeroifnull(F.sum("n")), F.zeroifnull(F.sum("bad"))).first()
     share = blocked / max(total, 1)
     suffixes = tallies.selectExpr(
@@ -119,7 +122,7 @@ def judge_urls(
     ones the longer host wins, then blocking. Without a rule, a URL is blocked if the model's
     `block_score` reaches `threshold`. Rows are judged one by one, so repeats come back repeated.
     """
-    ranked = sorted(rules, key=lambda rule: (-len(rule.name), -len(rule.host), rule.verdict != BLOCK))
+    ranked = sorted(rules, key=Rule.precedence, reverse=True)
     rulings = (F.when(rule.fits(), F.lit([rule.name, rule.verdict])) for rule in ranked)
     ruling = F.coalesce(*rulings, F.lit(None).cast("array<string>"))
     log_odds = F.expr(" + ".join(model.trees) or "double('-Infinity')")

@@ -25,7 +25,7 @@ CONTEXT = np.dtype([("side", "u4"), ("count", "i8")])
 
 
 def packed_bigrams(stream: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """The bigram counts of a run of units, dealt by the whole bigram so that no unit is a hot key."""
+    """The bigram counts of a run of units, dealt by the whole bigram so that no unit is hot."""
     units, counts = np.unique(stream[:-1].astype(np.int64) << 32 | stream[1:], return_counts=True)
     records = np.empty(len(units), _BIGRAM)
     records["units"], records["count"] = units, counts
@@ -48,13 +48,14 @@ def cluster_units(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The class of each unit, and how often each class is followed by each.
 
-    `bigrams` holds rows from `packed_bigrams`. Units seen fewer than `min_count` times stay in their
-    `initial` class. Units choose without knowing of each other's moves, so only a random half of
-    them moves at a time, and the best assignment met on the way is returned.
+    `bigrams` holds rows from `packed_bigrams`. Units seen fewer than `min_count` times stay in
+    their `initial` class. Units choose without knowing of each other's moves, so only a random half
+    of them moves at a time, and the best assignment met on the way is returned.
     """
     dealt = bigrams.groupBy("bucket").applyInArrow(packed_contexts, PACKED)
     # A unit has at most two records for each other unit, however large the corpus is.
-    by_unit = dealt.repartition("bucket").groupBy("bucket").agg(F.listagg("records").alias("records"))
+    joined = F.listagg("records").alias("records")
+    by_unit = dealt.repartition("bucket").groupBy("bucket").agg(joined)
     random = np.random.default_rng(0)
     with stored_briefly(by_unit) as contexts:
         states = [(initial, _transitions(contexts, initial, class_count))]
@@ -82,7 +83,8 @@ def best_class(unit: int, context: np.ndarray, classes: np.ndarray, transitions:
     total = context["count"].sum() / 2
     doubled = total - after.sum()
 
-    own, rest, sizes = classes[unit], transitions.astype(float), transitions.sum(axis=1, dtype=float)
+    own, rest = classes[unit], transitions.astype(float)
+    sizes = rest.sum(axis=1)
     rest[own] -= after
     rest[:, own] -= before
     rest[own, own] -= doubled

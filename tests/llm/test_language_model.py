@@ -50,7 +50,8 @@ def test_scores_follow_the_stated_model(spark, small_slices, broadcast_words):
         for token, (before, own) in zip(tokens(text), pairwise(paths[text])):
             prior = (sizes[own] + 1) / (total + 5)
             score += log10((moves[before, own] + 5 * prior) / (sizes[before] + 5))
-            score += 0 if token is END else log10(max(counts[token] - 0.5, 0.5) / (sizes[own] + 0.5))
+            if token is not END:
+                score += log10(max(counts[token] - 0.5, 0.5) / (sizes[own] + 0.5))
             base += log10((counts[token] + 0.1) / (total + 0.1 * (len(counts) + 1)))
         return {
             "doc_id": doc_id,

@@ -89,6 +89,7 @@ def test_prefixes_grow_until_no_group_is_crowded(spark, monkeypatch, listed):
 
 def test_the_job_digests_what_is_kept(spark, sample):
     table = pq.read_table(f"{sample}/documents.parquet").to_pydict()
-    digests = (sha256(" ".join(kept).encode()).hexdigest() for kept in kept_words(table["text"], 35))
+    kept = map(" ".join, kept_words(table["text"], 35))
+    digests = (sha256(text.encode()).hexdigest() for text in kept)
     found = jobs.repeated_passages(spark, sample).select("doc_id", "kept_sha256").collect()
     assert sorted(found) == sorted(zip(table["doc_id"], digests))
