@@ -17,7 +17,7 @@ from starloom.llm.toxicity import drop_toxic
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labelled documents finds toxic. Other rows stay as they are."""
+    """Drop what a model of the folder's labelled documents finds toxic, and change no row."""
     return drop_toxic(docs, jobs.toxicity_model(spark, sf_dir), jobs.TOXIC_FROM)
 
 
@@ -27,7 +27,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated passages and measure `n_chars` anew. A document that loses every word goes."""
+    """Cut out repeated passages and measure `n_chars` anew. A text that loses every word goes."""
     cleaned = without_repeats(docs, jobs.REPEAT_WORDS)
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
