@@ -65,7 +65,9 @@ class Table:
     @property
     def is_retired_sql(self) -> str:
         """The condition under which an entry `retired` puts an end to a row `stored`."""
-        same = " AND ".join(f"stored.{column} <=> retired.{column}" for column in self.identity)
+        same = f"stored.{self.key} = retired.{self.key}"
+        if self.within:
+            same += f" AND stored.{self.within} <=> retired.{self.within}"
         return f"{same} AND zeroifnull(stored.{LOAD_NUMBER}) < retired.{LOAD_NUMBER}"
 
 

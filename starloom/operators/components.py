@@ -60,7 +60,7 @@ def _least_roots(links: DataFrame) -> DataFrame:
 
 
 def as_stars(one: pa.Array | np.ndarray, other: pa.Array | np.ndarray) -> pa.RecordBatch:
-    """Within a task, reduce edges to one link from each `node` to the least `root` that it reaches."""
+    """Within a task, reduce edges to a link from each `node` to the least `root` it reaches."""
     ends = pa.chunked_array([one, other])
     nodes = pc.unique(ends).sort()
     one, other = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)

@@ -71,19 +71,14 @@ def refreshed_rows(
         from_batch = "true" if column in columns else "old IS NULL"
         return f"IF({from_batch}, new.`{column}`, old.`{column}`) AS `{column}`"
 
-    return _with_stored(batch, stored, key).selectExpr(*map(merged, stored.columns))
+    return pair_by_key(stored, batch, [key], "right").selectExpr(*map(merged, stored.columns))
 
 
 def newer_rows(stored: DataFrame, batch: DataFrame, key: str, version: str) -> DataFrame:
     """The batch's rows whose key is new, or stored with a null or strictly lower `version`."""
     old, new = f"old.`{version}`", f"new.`{version}`"
     replaces = f"old IS NULL OR {new} > {old} OR ({new} IS NOT NULL AND {old} IS NULL)"
-    return _with_stored(batch, stored, key).where(replaces).select("new.*")
-
-
-def _with_stored(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """Each row of the batch as `new` beside the `old` one, if any. No other stored row moves."""
-    return pair_by_key(stored.join(batch.select(key), key, "left_semi"), batch, [key], "right")
+    return pair_by_key(stored, batch, [key], "right").where(replaces).select("new.*")
 
 
 def pair_by_key(old: DataFrame, new: DataFrame, key: list[str], how: str = "full") -> DataFrame:

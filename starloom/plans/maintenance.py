@@ -22,7 +22,7 @@ TARGET_FILE_BYTES = 256 << 20
 
 
 def publish_catalog(warehouse: Warehouse, namespace: str) -> None:
-    """Publish the tables and reporting views under fixed names, now and after every later commit."""
+    """Publish the tables and reporting views under fixed names, now and after every commit."""
     catalog.check_namespace(namespace)
     with warehouse.transaction() as changes:
         create_calendar(changes)
@@ -86,7 +86,7 @@ def unused_folders(warehouse: Warehouse) -> list[str]:
 
 
 def summarise(rows: DataFrame, name: str) -> DataFrame:
-    """One row with the `name`, `row_count`, `total_amount` and `last_modified` of a table or view."""
+    """One row with the `name`, `row_count`, `total_amount` and `last_modified` of a table."""
     amount = "total_amount" if "total_amount" in rows.columns else "NULL"
     time = next((c for c in ("modified_date", "last_modified") if c in rows.columns), "NULL")
     return rows.agg(

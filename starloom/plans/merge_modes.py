@@ -28,7 +28,8 @@ def update_columns(
     """Refresh only `columns` of stored rows from the newest records, and add new keys whole."""
     table = entity.table
     winners = changes.spool(newest_records(records, entity).select(table.columns))
-    changes.upsert(table, merge.refreshed_rows(changes.read(table), winners, table.key, columns))
+    stored = changes.read_matching(table, winners.select(table.key))
+    changes.upsert(table, merge.refreshed_rows(stored, winners, table.key, columns))
 
 
 def upsert_newer(changes: Transaction, entity: Entity, records: DataFrame) -> None:
@@ -37,4 +38,5 @@ def upsert_newer(changes: Transaction, entity: Entity, records: DataFrame) -> No
     latest_first = [F.desc_nulls_last("modified_date"), F.desc("data")]
     latest = merge.first_per_key(keyed(records, entity), [table.key], latest_first)
     latest = changes.spool(latest.select(table.columns))
-    changes.upsert(table, merge.newer_rows(changes.read(table), latest, table.key, "modified_date"))
+    stored = changes.read_matching(table, latest.select(table.key))
+    changes.upsert(table, merge.newer_rows(stored, latest, table.key, "modified_date"))

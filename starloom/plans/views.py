@@ -150,7 +150,7 @@ def export_views(tables: Snapshot, destination: str) -> None:
     def write(view: Table) -> None:
         # Rebalancing gathers a small month into one file and cuts a large one into several.
         rows = VIEWS[view](tables).hint("rebalance", "year", "month")
-        rows.write.parquet(f"{destination}/_next/{view.name}-{stamp}", partitionBy=["year", "month"])
+        rows.write.partitionBy("year", "month").parquet(f"{destination}/_next/{view.name}-{stamp}")
 
     run_together(tables.spark, *(partial(write, view) for view in VIEWS))
     for view in VIEWS:

@@ -54,19 +54,21 @@ def store_suspected_deletions(changes: Transaction, pages: DataFrame, covered_fr
     `pages` must list all products, and the customers and orders changed since `covered_from`. Where
     an entity has `pages_lost`, a row may be missing from them for that reason alone.
     """
-    listed = open_pages(pages).select("entity", "listing_id", "page_no", "is_good", "heads.record_key")
-    listed = changes.spool(listed.where(F.col("entity").isin([e.name for e in _DEPENDENTS])))
-    arrived = listed.groupBy("entity", "listing_id", "page_no").agg(F.max("is_good").alias("came"))
+    place = ["entity", "listing_id", "page_no"]
+    opened = open_pages(pages.where(F.col("entity").isin([entity.name for entity in _DEPENDENTS])))
+    listed = changes.spool(opened.select(*place, "is_good", "heads.record_key"))
+    arrived = listed.groupBy(place).agg(F.max("is_good").alias("came"))
     is_complete = dict(arrived.groupBy("entity").agg(F.min("came")).collect())
-    is_recent = F.col("modified_date") >= timestamp_literal(datetime.combine(covered_from, time.min))
+    midnight = timestamp_literal(datetime.combine(covered_from, time.min))
+    is_recent = F.col("modified_date") >= midnight
 
     def suspects(entity: Entity) -> DataFrame:
         facts, link = _DEPENDENTS[entity]
         covered = changes.read(entity.table).where(is_recent | F.lit(entity is PRODUCTS))
         keys = listed.where(F.col("entity") == entity.name).select(F.explode("record_key"))
         unlisted = delete_matching(covered, keys.toDF(entity.key.column))
-        dependents = changes.read_matching(facts, unlisted.select(link)).groupBy(link)
-        totals = dependents.agg(F.count("*").alias("n"), sum_or_zero("total_amount").alias("amount"))
+        figures = F.count("*").alias("n"), sum_or_zero("total_amount").alias("amount")
+        totals = changes.read_matching(facts, unlisted.select(link)).groupBy(link).agg(*figures)
         return unlisted.join(splittable(totals), link, "left").select(
             F.lit(entity.name).alias("entity"),
             F.col(entity.key.column).alias("record_key"),

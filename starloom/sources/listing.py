@@ -22,7 +22,8 @@ def files_under(spark: SparkSession, origins: Sequence[str]) -> DataFrame:
     Each subfolder of an origin is listed by a task. As in Spark's readers, names that begin with a
     dot or an underscore are passed over.
     """
-    schema, tasks = "origin string, path string, is_file boolean", spark.sparkContext.defaultParallelism
+    schema = "origin string, path string, is_file boolean"
+    tasks = spark.sparkContext.defaultParallelism
     start = spark.range(0, 1, numPartitions=1).select(
         F.explode(F.lit(list(origins)).cast("array<string>")).alias("origin"),
         F.lit("").alias("path"),

@@ -82,10 +82,12 @@ class Snapshot:
         Columns are matched by name, and those that older files lack are added as nulls.
         """
         rows = self.scan(table.stamped, self.paths_of(table) if paths is None else paths)
-        if self.has(table.retired):
-            retired = self.scan(table.retired, self.paths_of(table.retired)).alias("retired")
-            rows = rows.alias("stored").join(retired, F.expr(table.is_retired_sql), "left_anti")
-        return rows.select(table.columns)
+        return self._without_retired(table, rows)
+
+    def read_matching(self, table: Table, values: DataFrame) -> DataFrame:
+        """The current rows that match a row of `values` in its columns."""
+        rows = self.scan(table.stamped, self.paths_of(table))
+        return self._without_retired(table, rows.join(values, values.columns, "left_semi"), values)
 
     def scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
         """Every row in some Parquet files, in the declared schema of `table`."""
@@ -95,6 +97,17 @@ class Snapshot:
             rows = merge.add_missing_columns(self.spark.range(0).limit(0).select(), table.types)
         return rows.select(table.columns)
 
+    def _without_retired(
+        self, table: Table, rows: DataFrame, among: DataFrame | None = None
+    ) -> DataFrame:
+        if self.has(table.retired):
+            retired = self.scan(table.retired, self.paths_of(table.retired))
+            if among and set(among.columns) <= set(table.identity):
+                retired = retired.join(among, among.columns, "left_semi")
+            is_retired = F.expr(table.is_retired_sql)
+            rows = rows.alias("stored").join(retired.alias("retired"), is_retired, "left_anti")
+        return rows.select(table.columns)
+
 
 class Warehouse:
     """The tables under one root folder. One run may write at a time; any number may read."""
@@ -179,10 +192,6 @@ class Transaction(Snapshot):
         added = set(self.paths_of(table)) - set(self._base.paths_of(table))
         return self.scan(table, sorted(added))
 
-    def read_matching(self, table: Table, values: DataFrame) -> DataFrame:
-        """The current rows that match a row of `values` in its columns."""
-        return self.read(table).join(values, values.columns, "left_semi")
-
     def spool(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once into shared storage, for several steps of this transaction to read.
 

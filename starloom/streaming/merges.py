@@ -77,7 +77,7 @@ def upsert_orders(staged: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         calendar = stored_calendar(changes)
         records = changes.spool(parse_records(spread(rows), ORDERS))
         rejects.keep(changes, rejects.order_faults(records, calendar))
-        winners = _enter_newer(changes, ORDER_LEDGER, winning_orders(records, calendar))
+        winners, _ = _enter_newer(changes, ORDER_LEDGER, winning_orders(records, calendar))
         run_together(changes.spark, lambda: changes.upsert(FACT_ORDERS, winners), changes.flush)
 
     return each_slice(staged, warehouse, "order_upsert", apply)
@@ -92,7 +92,7 @@ def replace_order_lines(staged: DataFrame, warehouse: Warehouse) -> DataStreamWr
     def apply(changes: Transaction, rows: DataFrame) -> None:
         records = parse_records(spread(rows), ORDERS, ["order_date"], LINE_COLUMNS)
         orders = winning_orders(records, stored_calendar(changes))
-        winners = _enter_newer(changes, LINE_LEDGER, orders)
+        winners, _ = _enter_newer(changes, LINE_LEDGER, orders)
         for table in (FACT_LINES, HELD_LINES):
             changes.delete(table, winners.select("sale_order_id"))
         changes.append(FACT_LINES, distinct_lines(winners))
@@ -109,7 +109,7 @@ def upsert_customers(
         records = changes.spool(parse_records(spread(rows), CUSTOMERS))
         rejects.keep(changes, rejects.reading_faults(records, CUSTOMERS))
         customers = keyed(records, CUSTOMERS)
-        winners = _enter_newer(changes, CUSTOMER_LEDGER, newest_records(customers, CUSTOMERS))
+        winners, _ = _enter_newer(changes, CUSTOMER_LEDGER, newest_records(customers, CUSTOMERS))
         run_together(
             changes.spark,
             lambda: changes.upsert(DIM_CUSTOMERS, winners),
@@ -131,9 +131,8 @@ def total_province_sales(staged: DataFrame, warehouse: Warehouse) -> DataStreamW
         columns = ["order_date", "customer_code", "status", "total_amount"]
         records = parse_records(spread(rows), ORDERS, columns)
         orders = winning_orders(records, stored_calendar(changes))
-        counted = changes.read(SALES_LEDGER)
-        winners = _enter_newer(changes, SALES_LEDGER, with_customer(orders, changes, "province"))
-        replaced = counted.join(winners, "sale_order_id", "left_semi")
+        located = with_customer(orders, changes, "province")
+        winners, replaced = _enter_newer(changes, SALES_LEDGER, located)
         movements = [
             versions.select("province", "status", *tally("total_amount", sign))
             for versions, sign in ((winners, "1"), (replaced, "-1"))
@@ -148,15 +147,21 @@ def total_province_sales(staged: DataFrame, warehouse: Warehouse) -> DataStreamW
     return each_slice(staged, warehouse, "province_sales", apply)
 
 
-def _enter_newer(changes: Transaction, ledger: Table, newest: DataFrame) -> DataFrame:
-    """Enter a slice's `newest` version of each key where it beats the ledger's; return those."""
+def _enter_newer(
+    changes: Transaction, ledger: Table, newest: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Enter a slice's `newest` version of each key where it beats the ledger's.
+
+    Returns those versions, and the entries that they replace.
+    """
     key, texts = ledger.key, _texts_of(ledger)
     winners = changes.spool(newest.select("*", text_hash()))
+    applied = changes.read_matching(ledger, winners.select(key))
     if changes.has(ledger):
-        applied = changes.read_matching(ledger, winners.select(key)).select(key, *PRECEDENCE)
+        applied = changes.spool(applied)
         rivals = stack(
-            versions.select(key, *PRECEDENCE, F.lit(is_new).alias("is_new"))
-            for versions, is_new in ((winners, True), (changes.spool(applied), False))
+            versions.select(key, *PRECEDENCE, F.lit(versions is winners).alias("is_new"))
+            for versions in (winners, applied)
         )
         known_texts = changes.read(texts).unionByName(winners.select(texts.columns))
         rivals = with_tie_breaks(changes, rivals, key, known_texts)
@@ -167,4 +172,4 @@ def _enter_newer(changes: Transaction, ledger: Table, newest: DataFrame) -> Data
         lambda: changes.upsert(ledger, winners),
         lambda: changes.append(texts, winners),
     )
-    return winners
+    return winners, applied.join(winners, key, "left_semi")

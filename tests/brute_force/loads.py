@@ -230,7 +230,7 @@ def summary(rows) -> dict:
 
 
 def publish_warehouse_catalog(tables):
-    columns = {table.name: table.columns for table in (*model.STAR_SCHEMA, model.WATERMARKS, *VIEWS)}
+    columns = {t.name: t.columns for t in (*model.STAR_SCHEMA, model.WATERMARKS, *VIEWS)}
     for phase, records in (("stored", []), ("loaded", all_staged(tables))):
         star = load(tables, records)
         objects = {name: rows.values() for name, rows in star.items()}

@@ -172,7 +172,8 @@ def test_every_customer_is_offered_ten_unbought_products(spark, folder, tables):
 
 
 def test_recommendations_equal_a_scoring_of_every_product(spark, data_dir):
-    tables = read_folder(str(data_dir / "sf0.001"))
+    small = str(data_dir / "sf0.001")
+    tables = read_folder(small)
     bought, _ = purchases(tables)
     orders = by((o for o in dated_orders(tables) if o["order_date"] < NEW_YEAR), "customer_code")
     counted = {order["sale_order_id"] for own in orders.values() for order in own}
@@ -182,7 +183,7 @@ def test_recommendations_equal_a_scoring_of_every_product(spark, data_dir):
     category = {code: min(by(products[code], "category"), default=None) for code in lines}
     category_lines = Counter(category[code] for code in Counter(lines).elements())
 
-    offers = by(product_recommendations(spark, str(data_dir / "sf0.001")).collect(), "customer_code")
+    offers = by(product_recommendations(spark, small).collect(), "customer_code")
     for customer, own in bought.items():
         tastes = Counter(category[code] for code in own if category[code] is not None)
         rates = {name: tastes[name] / total for name, total in category_lines.items()}
@@ -251,4 +252,4 @@ def test_category_ignores_case_and_outer_spaces(spark, tmp_path, examples, expec
     stored = [{"product_id": n, "product_name": n, "category": c} for n, c in examples.items()]
     new = staged(1, {"id": 1, "product_name": "big nail"}, {"id": 2, "product_name": " BIG Nail "})
     folder = write_folder(tmp_path, wh_products=stored, stg_products=new)
-    assert [row[3] for row in run_job(fill_product_category, spark, folder).collect()] == [expected] * 2
+    assert [row[3] for row in fill_product_category(spark, folder).collect()] == [expected] * 2

@@ -76,7 +76,7 @@ def test_stored_table(run_with_crash, source, stream, table, brute_force):
     assert_same_rows(run_with_crash(stream).read(table), brute_force(read_folder(source)))
 
 
-def test_ties_across_slices_go_to_the_greatest_text_which_is_stored_once(spark, warehouse, tmp_path):
+def test_ties_across_slices_go_to_the_greatest_text_stored_once(spark, warehouse, tmp_path):
     arrivals = slices.read_arrivals(spark, str(tmp_path / "inbox"), model.ORDERS.staged)
     for number, status in enumerate("bdacd"):
         rows = staged(1, {"id": 1, "approved_status": status})
