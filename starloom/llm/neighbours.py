@@ -20,7 +20,7 @@ from starloom.llm.tasks import stored
 
 # A window reaches so many radii to either side. Radii are distances on the unit sphere.
 _REACH = 1.5
-_FIRST_RADIUS, _RADIUS_GROWTH, _DIAMETER = 0.25, 2.0, 2.0
+_FIRST_RADIUS, _RADIUS_GROWTH, _DIAMETER = 0.5, 2.0, 2.0
 # Windows begin and end at one of so many marks in a sorted array, so a place fits in a byte.
 _PAGES = 255
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -42,8 +42,8 @@ def nearest_neighbours(
     most about `miss_chance`; more `projections` leave fewer vectors to verify.
 
     Rows take no part if their id is null, or their vector is null, zero or has a null or infinite
-    component or a NaN. Of rows that share an id, only the least vector does. Vectors meet only those
-    of their own length.
+    component or a NaN. Of rows that share an id, only the least vector does. Vectors meet only
+    those of their own length.
 
     A task indexes about `shard_size` vectors and answers about `block_size` queries from them.
     """
@@ -85,7 +85,7 @@ class CollisionIndex:
         projected = self._lines @ lifted.T
         order = np.argsort(projected, axis=1)
         self._sorted = np.take_along_axis(projected, order, axis=1)
-        self._pages = np.empty(order.shape, np.uint8)
+        self._pages, *self._scratch = np.empty((3, *order.shape), np.uint8)
         np.put_along_axis(self._pages, order, np.arange(len(ids)) * _PAGES // len(ids), axis=1)
 
         # A vector at exactly the radius falls in a binomial number of windows.
@@ -131,7 +131,9 @@ class CollisionIndex:
 
     def _collide(self, firsts: np.ndarray, widths: np.ndarray) -> np.ndarray:
         """Which vectors fall in enough windows. A page before a window wraps round to beyond it."""
-        inside = (self._pages - firsts[:, None] < widths[:, None]).view(np.uint8)
+        offsets, inside = self._scratch
+        np.subtract(self._pages, firsts[:, None], out=offsets)
+        np.less(offsets, widths[:, None], out=inside.view(bool))
         return inside.sum(axis=0, dtype=np.min_scalar_type(len(inside))) >= self._threshold
 
     def _verify(
@@ -140,8 +142,11 @@ class CollisionIndex:
         """The best `count` among the earlier `ids` with their `scores` and the new `rows`."""
         self.verified += len(rows)
         # Unlike a matrix product, this gives equal vectors exactly equal scores.
-        scores = np.append(scores, (self.vectors[rows] * query).sum(axis=1))
+        scores = np.append(scores, np.einsum("ij,j->i", self.vectors.take(rows, axis=0), query))
         ids = np.append(ids, self.ids[rows])
+        if len(ids) > count:
+            leading = scores >= np.partition(scores, -count)[-count]
+            ids, scores = ids[leading], scores[leading]
         order = np.lexsort((ids, -scores))[:count]
         return ids[order], scores[order]
 
