@@ -9,6 +9,7 @@ from starloom.model import DIM_EMPLOYEES, DIM_PRODUCTS, PRODUCTS, Entity
 from starloom.operators.merge import first_per_key
 from starloom.operators.partitioning import splittable
 from starloom.plans import rejects
+from starloom.session import run_together
 from starloom.sources.records import newest_records, parse_records
 from starloom.sources.warehouse import Transaction
 
@@ -20,14 +21,29 @@ def load_dimension(changes: Transaction, entity: Entity, staged: DataFrame) -> D
 
     Returns the parsed records, which are computed only once.
     """
+    records = _read(changes, entity, staged)
+    _upsert_newest(changes, entity, records)
+    return records
+
+
+def load_dimension_alone(changes: Transaction, entity: Entity, staged: DataFrame) -> None:
+    """Like `load_dimension`, where there are no rejects of other loads to wait for."""
+    records = _read(changes, entity, staged)
+    run_together(changes.spark, lambda: _upsert_newest(changes, entity, records), changes.flush)
+
+
+def _read(changes: Transaction, entity: Entity, staged: DataFrame) -> DataFrame:
     records = changes.spool(parse_records(staged, entity))
     rejects.keep(changes, rejects.reading_faults(records, entity))
+    return records
+
+
+def _upsert_newest(changes: Transaction, entity: Entity, records: DataFrame) -> None:
     winners = newest_records(records, entity)
     if entity is PRODUCTS:
         _upsert_products(changes, winners)
     else:
         changes.upsert(entity.table, winners)
-    return records
 
 
 def _upsert_products(changes: Transaction, winners: DataFrame) -> None:

@@ -54,7 +54,8 @@ def read_orders(
 
 def load_order_headers(changes: Transaction, staged: DataFrame, calendar: Calendar) -> None:
     """Upsert the headers of staged orders alone, without parsing their lines."""
-    store_headers(changes, read_orders(changes, parse_records(staged, ORDERS), calendar, staged))
+    batch = read_orders(changes, parse_records(staged, ORDERS), calendar, staged)
+    run_together(changes.spark, lambda: store_headers(changes, batch), changes.flush)
 
 
 def store_headers(changes: Transaction, batch: OrderBatch) -> None:
@@ -94,7 +95,7 @@ def replace_lines(changes: Transaction, batch: OrderBatch, lines: DataFrame) ->
         changes.delete(HELD_LINES, orders, lines.select("order_item_id"))
         changes.append(HELD_LINES, held.hint("rebalance"))
 
-    run_together(changes.spark, store, hold)
+    run_together(changes.spark, store, hold, changes.flush)
 
 
 def release_lines(changes: Transaction) -> None:

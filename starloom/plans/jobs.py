@@ -257,7 +257,7 @@ def _loaded(source: Snapshot, table: Table, load: Callable, *inputs: object) ->
 
 def _loaded_dimension(source: Snapshot, entity: Entity) -> DataFrame:
     staged = read_staged(source, entity)
-    return _loaded(source, entity.table, dimensions.load_dimension, entity, staged)
+    return _loaded(source, entity.table, dimensions.load_dimension_alone, entity, staged)
 
 
 def _loadable_orders(source: Snapshot) -> DataFrame:

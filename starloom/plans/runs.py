@@ -99,9 +99,9 @@ def _run(
             lambda: load_staged(changes, read_all_staged(changes), from_pages=True),
             lambda: _report_staged(changes),
         )
-        run_together(warehouse.spark, changes.flush, lambda: store_watermarks(changes, instants))
         if strict:
             _refuse_faults(changes)
+        store_watermarks(changes, instants)
     committed = warehouse.snapshot(changes.version)
     publish_all(committed)
     return committed
@@ -109,6 +109,7 @@ def _run(
 
 def _refuse_faults(changes: Transaction) -> None:
     """Raise if this run rejected anything but records without a key, which no table could hold."""
+    changes.flush()
     faults = changes.read_added(REJECTS).where("reason != 'no_key'")
     if counts := dict(faults.groupBy("reason").count().collect()):
         raise StrictLoadError(f"The input has faults: {counts}")

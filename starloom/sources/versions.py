@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.partitioning import splittable
 from starloom.sources.records import ARRIVAL
 from starloom.sources.warehouse import Transaction
 
@@ -24,19 +25,17 @@ def text_hash() -> Column:
 def with_tie_breaks(
     changes: Transaction, versions: DataFrame, key: str, texts: DataFrame | None
 ) -> DataFrame:
-    """`versions` with a column `data` that holds their text where different texts tie for a key.
+    """`versions`, ready for picking the first of each key in an order that ends with `data`.
 
-    `texts` has the `data` of every `text_hash`, and is not read if nothing ties. Records from
-    pages need none, as no two of them have the same page and position.
+    Where different texts tie for a key, the rows are given a second time with their text, which
+    puts them ahead of their own copies without. `texts` has the `data` of every `text_hash`, and is
+    not read if nothing ties. Records from pages need none, as each has a place of its own.
     """
-    untied = versions.withColumn("data", F.hex("text_hash"))
     if texts is None:
-        return untied
+        return versions.withColumn("data", F.hex("text_hash"))
     tie, short_hash = F.xxhash64(key, *ARRIVAL).alias("tie"), F.xxhash64("text_hash")
     ties = versions.groupBy(tie).agg((F.min(short_hash) != F.max(short_hash)).alias("is_real"))
-    ties = changes.spool(ties.where("is_real"))
-    if ties.isEmpty():
-        return untied
-    wanted = changes.spool(versions.select(tie, "text_hash").join(ties, "tie", "left_semi"))
-    found = texts.join(wanted, "text_hash", "left_semi").select("text_hash", "data").distinct()
-    return versions.drop("data").join(changes.spool(found), "text_hash", "left")
+    tied = versions.select("*", tie).join(splittable(ties.where("is_real")), "tie", "left_semi")
+    tied = changes.spool(tied.drop("tie", "data").distinct())
+    untied = versions.withColumn("data", F.lit(None).cast("string"))
+    return untied if tied.isEmpty() else untied.unionByName(texts.join(tied, "text_hash"))

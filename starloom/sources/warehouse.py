@@ -22,6 +22,7 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -186,6 +187,7 @@ class Transaction(Snapshot):
         self._base = base
         self._spool_folder = spool_folder
         self._queued: dict[Table, list[DataFrame]] = defaultdict(list)
+        self._queue_lock = Lock()
 
     def read_added(self, table: Table) -> DataFrame:
         """The rows in the files that this transaction has added to the table."""
@@ -236,14 +238,16 @@ class Transaction(Snapshot):
 
     def append_later(self, table: Table, rows: DataFrame) -> None:
         """Queue a few rows, to be appended along with all others in one write by `flush`."""
-        self._queued[table].append(merge.add_missing_columns(rows, table.types))
+        complete = merge.add_missing_columns(rows, table.types).select(table.columns)
+        with self._queue_lock:
+            self._queued[table].append(complete)
 
     def flush(self) -> None:
         """Append the queued rows, gathered into few files. The end of a transaction does so too."""
-        while self._queued:
-            table, queued = self._queued.popitem()
-            rows = merge.stack(rows.select(table.columns) for rows in queued)
-            self.append(table, rows.hint("rebalance"))
+        with self._queue_lock:
+            queued, self._queued = self._queued, defaultdict(list)
+        for table, frames in queued.items():
+            self.append(table, merge.stack(frames).hint("rebalance"))
 
     def insert_or_ignore(self, table: Table, batch: DataFrame) -> None:
         """Append the rows whose key is not stored. The batch has one row per key."""
