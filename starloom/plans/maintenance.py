@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -15,6 +15,7 @@ from starloom.operators.merge import stack
 from starloom.plans.calendar import create_calendar
 from starloom.session import run_together
 from starloom.sources import catalog
+from starloom.sources.files import Files
 from starloom.sources.listing import files_under, open_file
 from starloom.sources.warehouse import Warehouse
 
@@ -63,21 +64,30 @@ def compact(
     Those of earlier runs, which other readers may still use, are left to `unused_folders`.
     """
     with warehouse.transaction() as changes:
-
-        def rewrite(table: Table) -> None:
-            rows, paths = changes.read(table), changes.paths_of(table)
-            share = rows.count() / max(changes.scan(table, paths).count(), 1)
-            files = int(share * sum(map(warehouse.files.size, paths)) / file_bytes) + 1
-            if table.key:
-                rows = rows.repartitionByRange(files, table.key).sortWithinPartitions(table.key)
-            else:
-                rows = rows.repartition(files)
-            changes.overwrite(table, rows)
-
-        run_together(changes.spark, *(partial(rewrite, t) for t in tables if changes.has(t)))
+        rewrite_tables(changes, tables, file_bytes)
     warehouse.remove_own_leftovers()
 
 
+def rewrite_tables(
+    changes: Transaction, tables: Iterable[Table], file_bytes: int = TARGET_FILE_BYTES
+) -> None:
+    """The part of `compact` that lies within a transaction. It removes nothing."""
+
+    def rewrite(table: Table) -> None:
+        rows, paths = changes.read(table), changes.paths_of(table)
+        stored_bytes = sum(Files(changes.spark, path).size(path) for path in paths)
+        current_share = rows.count() / max(changes.scan(table, paths).count(), 1)
+        files = int(current_share * stored_bytes / file_bytes) + 1
+        if table.key:
+            rows = rows.repartitionByRange(files, table.key).sortWithinPartitions(table.key)
+        else:
+            rows = rows.repartition(files)
+        changes.overwrite(table, rows)
+
+    present = [table for table in tables if changes.has(table)]
+    run_together(changes.spark, *(partial(rewrite, table) for table in present))
+
+
 def unused_folders(warehouse: Warehouse) -> list[str]:
     """The folders that the last commit does not use. They can go once no run or reader is on."""
     used = [path for paths in warehouse.snapshot().paths.values() for path in paths]

@@ -183,6 +183,8 @@ class Transaction(Snapshot):
 
     def __init__(self, warehouse: Warehouse, base: Snapshot, spool_folder: str) -> None:
         super().__init__(base.spark, **base.state() | {"version": base.version + 1})
+        # The tables that rows have been appended or upserted to.
+        self.grown: set[Table] = set()
         self._warehouse = warehouse
         self._base = base
         self._spool_folder = spool_folder
@@ -233,6 +235,7 @@ class Transaction(Snapshot):
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows without touching a stored file. Columns that they lack are null."""
+        self.grown.add(table)
         load = self.loads[table.name] if self.has(table.retired) else None
         self.attach(table, self._write(table, merge.add_missing_columns(rows, table.types), load))
 
@@ -258,6 +261,7 @@ class Transaction(Snapshot):
 
         The batch has one row per identity. Its own folder serves as the list of those it retires.
         """
+        self.grown.add(table)
         load = self._next_load(table) if self.has(table) else None
         folder = self._write(table, batch, load)
         if load:

@@ -14,10 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.model import Table
+from starloom.plans.maintenance import rewrite_tables
 from starloom.sources.warehouse import Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
+# Every slice adds a folder to the tables it writes. After so many slices they are compacted.
+COMPACT_EVERY = 200
+
 # Told the number of each slice once the warehouse has committed it.
 SliceProgress = Callable[[int], None]
 
@@ -47,6 +51,7 @@ def each_slice(
 
     Spark delivers a slice again if the job stopped between storing it and noting so in its
     checkpoint. The transaction therefore records the slice's number too, and a repeat is skipped.
+    No other run may write meanwhile, so the stream also compacts its own tables now and then.
     """
 
     def apply_once(rows: DataFrame, number: int) -> None:
@@ -57,6 +62,8 @@ def each_slice(
         with warehouse.transaction() as changes:
             apply(changes, rows)
             changes.applied_slices[name] = number
+            if (number + 1) % COMPACT_EVERY == 0:
+                rewrite_tables(changes, changes.grown)
         progress(number)
 
     checkpoint = f"{warehouse.root}/_streams/{name}"

@@ -40,7 +40,8 @@ def deliver(spark, source, warehouse, tmp_path):
 
 @pytest.fixture
 def run_with_crash(deliver, warehouse, monkeypatch):
-    """Run a stream that crashes just after storing its second slice, and then once more."""
+    """Run a stream that crashes just after storing and compacting its second slice, and again."""
+    monkeypatch.setattr(slices, "COMPACT_EVERY", 2)
 
     def crash(message, number):
         assert number != 1, "crashed on purpose"
@@ -76,6 +77,11 @@ def test_stored_table(run_with_crash, source, stream, table, brute_force):
     assert_same_rows(run_with_crash(stream).read(table), brute_force(read_folder(source)))
 
 
+def test_a_stream_folds_its_folders_together(run_with_crash):
+    tables = run_with_crash(monitors.count_hourly_changes)
+    assert len(tables.paths_of(monitors.HOURLY_CHANGES)) == 2
+
+
 def test_ties_across_slices_go_to_the_greatest_text_stored_once(spark, warehouse, tmp_path):
     arrivals = slices.read_arrivals(spark, str(tmp_path / "inbox"), model.ORDERS.staged)
     for number, status in enumerate("bdacd"):
