@@ -133,7 +133,8 @@ def hamming_components(
             yield from _verified_links(batch["probing"], batch["found"], max_distance)
 
     links = matches.hint("rebalance").mapInArrow(verify, "node long, root long")
-    return connected_components(links)
+    # Overlapping blocks find the same links again.
+    return connected_components(links.distinct())
 
 
 def split_bits(segments: int, max_distance: int) -> list[Segment]:
