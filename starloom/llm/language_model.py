@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,9 @@ DISCOUNT = 0.5
 _ENDINGS, _ENDING_BYTES = 8191, 4
 # Only words up to this long are broadcast.
 _COMMON_WORD_BYTES = 64
+# A task adds up the counts of so many slices before it passes them on.
+_SLICES_PER_COUNT = 4
+_ROWS_PER_BATCH = 1 << 16
 _TOKENS_PER_BUCKET = 1 << 21
 _PARTIAL_SCORES = "n_tokens long, n_known long, base double, score double, rare array<binary>"
 
@@ -182,8 +186,8 @@ def train_language_model(
     buckets = bucket_count(documents.sparkSession, tokens, _TOKENS_PER_BUCKET)
 
     def count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            streams = [_unit_stream(part["text"], lexicon())[1:] for part in text_slices([batch])]
+        for parts in batched(text_slices(batches), _SLICES_PER_COUNT):
+            streams = [_unit_stream(part["text"], lexicon())[1:] for part in parts]
             yield packed_bigrams(np.concatenate([[BOUNDARY], *streams], dtype=np.int32), buckets)
 
     # The commonest words begin in classes of their own, and all other units together in class 1.
@@ -196,14 +200,14 @@ def train_language_model(
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        parts = []
-        for part in text_slices([batch]):
-            distinct, places = Words(part["text"], fold_case=True).distinct()
-            parts.append(pa.table({"word": distinct, "count": np.bincount(places)}))
+    def count(part: pa.RecordBatch) -> pa.Table:
+        distinct, places = Words(part["text"], fold_case=True).distinct()
+        return pa.table({"word": distinct, "count": np.bincount(places)})
+
+    for parts in batched(map(count, text_slices(batches)), _SLICES_PER_COUNT):
         by_word = pa.concat_tables(parts).group_by("word", use_threads=False)
         totals = by_word.aggregate([("count", "sum")])
-        yield from totals.rename_columns(["word", "count"]).to_batches()
+        yield from totals.rename_columns(["word", "count"]).to_batches(_ROWS_PER_BATCH)
 
 
 def _unit_stream(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:

@@ -20,7 +20,7 @@ SLICE_BYTES = 2 << 20
 # The rows that `pack` makes.
 PACKED = "bucket long, records binary"
 
-_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -30,13 +30,8 @@ def utf8(text: Column | str) -> Column:
 
 
 def sliced_udf(kernel: Callable[..., pa.Array], returns: str, *columns: Column | str) -> Column:
-    """Apply `kernel` to Arrow arrays of the columns, `SLICE_BYTES` of the first one at a time.
-
-    A batch and its result are held several times over, in the JVM and in Python. So unless the
-    session has its own limit on the size of a batch, it is given a small one.
-    """
-    settings = SparkSession.active().conf
-    settings.set(_BATCH_LIMIT, settings.get(_BATCH_LIMIT, _BATCH_BYTES))
+    """Apply `kernel` to Arrow arrays of the columns, `SLICE_BYTES` of the first one at a time."""
+    _limit_batches(SparkSession.active())
 
     def apply(*batch: pa.Array) -> pa.Array:
         parts = _parts(batch[0])
@@ -69,6 +64,14 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[part] for batch in batches for part in _parts(batch["text"]))
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python one slice at a time, unless the session has a limit of its own.
+
+    A batch and its result are held several times over, in the JVM and in Python.
+    """
+    spark.conf.set(_BATCH_LIMIT, spark.conf.get(_BATCH_LIMIT, str(SLICE_BYTES)))
+
+
 def _parts(values: pa.Array) -> Iterator[slice]:
     if pa.types.is_list(values.type):
         sizes = np.diff(values.offsets) * values.type.value_type.byte_width
@@ -112,6 +115,7 @@ def stored_briefly(frame: DataFrame) -> Iterator[DataFrame]:
 def _store(frame: DataFrame, folder: str) -> DataFrame:
     """Nothing reads the shuffles behind a stored frame again, so their disk is released at once."""
     spark = frame.sparkSession
+    _limit_batches(spark)
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
