@@ -8,11 +8,10 @@ from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from tokenizers import Tokenizer
 
 from starloom.llm import arrays
-from starloom.llm.words import Words
+from starloom.llm.words import WordNumbers, Words
 
 ID_TYPE = np.dtype("<u4")
 
@@ -48,8 +47,9 @@ class Encoder:
             return self._encode(texts.to_pylist())
         words = Words(texts)
         distinct, places = words.distinct()
-        entries = self._remember(arrays.to_list(distinct))
-        starts, lengths = self._starts[entries][places], self._lengths[entries][places]
+        numbers = self._remember(arrays.to_list(distinct))
+        starts, ends = self._bounds[numbers][places], self._bounds[numbers + 1][places]
+        lengths = ends - starts
         return self._ids[arrays.ranges(starts, lengths)], arrays.bounds_of(lengths)[words.bounds]
 
     def _encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -69,26 +69,17 @@ class Encoder:
         return ids, np.diff(bounds)
 
     def _remember(self, words: list[bytes]) -> np.ndarray:
-        """The entry of each of these different words, once the new ones have been added."""
+        """The number of each of these different words, once the new ones have been encoded."""
         if len(self._ids) > _REMEMBERED_IDS:
             self._forget()
-        keys = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)
-        order = np.argsort(keys)
-        new = order[arrays.locate(keys[order], self._keys) < 0]
-        if len(new):
-            calls = batched((words[word] for word in new.tolist()), _WORDS_PER_CALL)
-            ids, lengths = map(np.concatenate, zip(*map(self._encode_together, calls)))
-            starts = len(self._ids) + arrays.bounds_of(lengths)[:-1]
-            places = np.searchsorted(self._keys, keys[new])
-            self._keys = np.insert(self._keys, places, keys[new])
-            self._starts = np.insert(self._starts, places, starts)
-            self._lengths = np.insert(self._lengths, places, lengths)
-            self._ids = np.concatenate([self._ids, ids])
-        entries = np.empty_like(order)
-        entries[order] = np.searchsorted(self._keys, keys[order])
-        return entries
+        numbers, new = self._known.add(words)
+        if new:
+            ids, lengths = zip(*map(self._encode_together, batched(new, _WORDS_PER_CALL)))
+            ends = len(self._ids) + np.concatenate(lengths).cumsum(dtype=np.int32)
+            self._bounds = np.append(self._bounds, ends)
+            self._ids = np.concatenate([self._ids, *ids])
+        return numbers
 
     def _forget(self) -> None:
-        self._keys = np.empty(0, np.uint64)
-        self._starts = self._lengths = np.empty(0, np.int32)
-        self._ids = np.empty(0, ID_TYPE)
+        self._known = WordNumbers()
+        self._ids, self._bounds = np.empty(0, ID_TYPE), np.zeros(1, np.int32)

@@ -12,17 +12,17 @@ longer one, the few bytes that an insult saves drown in the chance matches of it
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import arrays
-from starloom.llm.tasks import sliced_udf, utf8
-from starloom.llm.words import Words, phrase_hashes
+from starloom.llm.tasks import per_worker, sliced_udf, utf8
+from starloom.llm.words import WordNumbers, Words, phrase_hashes
 
 TOXIC_DICTIONARY_BYTES = 32 << 10
 ORDINARY_DICTIONARY_BYTES = 96 << 10
@@ -46,6 +46,8 @@ _COMPRESSION = {
     "chain_log": 18,
 }
 _SIGNATURE_WORDS, _SIGNATURE_SIZE = 5, 8
+# A worker forgets its windows when it knows so many, which take about 25 MB.
+_REMEMBERED_WINDOWS = 2_000_000
 _RIDGE = 0.01
 # Fits whose log-likelihoods differ by less than this are equally good.
 _LOSS_TOLERANCE = 1.0
@@ -79,12 +81,15 @@ class ToxicityModel:
 
         An empty or null text has no hits, and scores like any other text without hits.
         """
-        return sliced_udf(self._scores, "double", utf8(text))
+        contents, weights = astuple(self.dictionaries), self.weights
+        finder = per_worker(SparkSession.active(), _HitFinder, *contents, self.threshold)
 
-    def _scores(self, texts: pa.Array) -> pa.Array:
-        windows = _Windows(texts)
-        is_hit = self.dictionaries.savings(windows.distinct) >= self.threshold
-        return pa.array(_sigmoid((windows.evidence(is_hit) * self.weights).sum(axis=1)))
+        def scores(texts: pa.Array) -> pa.Array:
+            windows = _Windows(texts)
+            evidence = windows.evidence(finder().are_hits(windows.distinct))
+            return pa.array(_sigmoid((evidence * weights).sum(axis=1)))
+
+        return sliced_udf(scores, "double", utf8(text))
 
 
 def train_toxicity(
@@ -125,6 +130,24 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     return documents.where(model.score("text") < threshold)
 
 
+class _HitFinder:
+    """Tells which windows are hits, and compresses each only the first time that it meets it."""
+
+    def __init__(self, toxic: bytes, ordinary: bytes, threshold: float) -> None:
+        self._dictionaries, self._threshold = Dictionaries(toxic, ordinary), threshold
+        self._forget()
+
+    def are_hits(self, distinct: list[bytes]) -> np.ndarray:
+        if len(self._is_hit) > _REMEMBERED_WINDOWS:
+            self._forget()
+        numbers, new = self._known.add(distinct)
+        self._is_hit = np.append(self._is_hit, self._dictionaries.savings(new) >= self._threshold)
+        return self._is_hit[numbers]
+
+    def _forget(self) -> None:
+        self._known, self._is_hit = WordNumbers(), np.empty(0, bool)
+
+
 class _Windows:
     """The windows of some texts, with A-Z lower-cased."""
 

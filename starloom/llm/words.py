@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from starloom.llm.arrays import GOLDEN, as_binary, bounds_of, from_binary, ranges, scramble, to_list
+from starloom.llm import arrays
+from starloom.llm.arrays import bounds_of
 
 SPACE = ord(" ")
 
@@ -20,7 +21,7 @@ class Words:
 
     def __init__(self, texts: pa.Array, fold_case: bool = False) -> None:
         """`fold_case` turns A-Z into a-z and leaves all other letters as they are."""
-        data, self.byte_bounds = from_binary(texts)
+        data, self.byte_bounds = arrays.from_binary(texts)
         if fold_case:
             data = data | ((data >= ord("A")) & (data <= ord("Z"))) * np.uint8(0x20)
         self.data = data
@@ -37,14 +38,14 @@ class Words:
 
     def distinct(self) -> tuple[pa.Array, np.ndarray]:
         """The different words, and the place of every word among them."""
-        words = as_binary(self.data[self._in_word], bounds_of(self.ends - self.starts))
+        words = arrays.as_binary(self.data[self._in_word], bounds_of(self.ends - self.starts))
         encoded = words.dictionary_encode()
         return encoded.dictionary, encoded.indices.to_numpy()
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word."""
         distinct, places = self.distinct()
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, to_list(distinct)), np.uint64)[places]
+        return _hashes(arrays.to_list(distinct))[places]
 
     def shingles(self, size: int) -> tuple[list[bytes], np.ndarray]:
         """Every run of `size` words, joined by spaces, and the bounds of each text's runs.
@@ -53,7 +54,7 @@ class Words:
         """
         lengths = np.minimum(self.counts, size)
         counts = np.where(lengths > 0, self.counts - lengths + 1, 0)
-        firsts = ranges(self.bounds[:-1], counts)
+        firsts = arrays.ranges(self.bounds[:-1], counts)
 
         offsets = bounds_of(self.ends - self.starts + 1)
         in_word = np.ones(offsets[-1], bool)
@@ -65,10 +66,36 @@ class Words:
         return [text[a:b] for a, b in zip(starts.tolist(), ends.tolist())], bounds_of(counts)
 
 
+class WordNumbers:
+    """Numbers words in the order in which they are met, so that arrays can hold facts about them.
+
+    A word is known by its 64-bit hash alone, which takes a tenth of the memory of a dictionary.
+    """
+
+    def __init__(self) -> None:
+        self._keys, self._numbers = np.empty(0, np.uint64), np.empty(0, np.int32)
+
+    def add(self, distinct: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
+        """The number of each of some different words, and the new ones in their order."""
+        keys = _hashes(distinct)
+        order = np.argsort(keys)
+        new = order[arrays.locate(keys[order], self._keys) < 0]
+        places = np.searchsorted(self._keys, keys[new])
+        self._numbers = np.insert(self._numbers, places, len(self._keys) + np.arange(len(new)))
+        self._keys = np.insert(self._keys, places, keys[new])
+        numbers = np.empty_like(order)
+        numbers[order] = self._numbers[np.searchsorted(self._keys, keys[order])]
+        return numbers, [distinct[word] for word in new.tolist()]
+
+
 def phrase_hashes(word_hashes: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of the `length` words from each position on. Past the end, words hash to 0."""
     combined = word_hashes.copy()
     for offset in range(1, length):
-        combined *= GOLDEN
+        combined *= arrays.GOLDEN
         combined[:-offset] += word_hashes[offset:]
-    return scramble(combined)
+    return arrays.scramble(combined)
+
+
+def _hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)
