@@ -24,13 +24,14 @@ from starloom.llm import arrays
 from starloom.llm.tasks import (
     PACKED,
     bucket_count,
+    each_bucket,
     per_worker,
     sliced_udf,
     stored,
     text_slices,
     utf8,
 )
-from starloom.llm.word_classes import BOUNDARY, cluster_units, packed_bigrams
+from starloom.llm.word_classes import BOUNDARY, cluster_units, packed_bigrams, packed_contexts
 from starloom.llm.words import Words
 
 # What the unigram baseline adds to every count.
@@ -195,7 +196,8 @@ def train_language_model(
     seeds = np.arange(min(class_count - 2, own_units))
     initial[BOUNDARY], initial[1 + _ENDINGS + seeds] = BOUNDARY, 2 + seeds
     bigrams = texts.mapInArrow(count_bigrams, PACKED)
-    classes, transitions = cluster_units(bigrams, initial, class_count, sweeps, min_count)
+    contexts = each_bucket(bigrams, buckets, packed_contexts, PACKED)
+    classes, transitions = cluster_units(contexts, initial, class_count, sweeps, min_count)
     return ClassBigramModel(vocabulary, distinct_words, lexicon, classes, transitions)
 
 

@@ -22,7 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm import arrays
-from starloom.llm.tasks import PACKED, bucket_count, pack, stored_briefly, text_slices, unpack
+from starloom.llm.tasks import (
+    PACKED,
+    bucket_count,
+    each_bucket,
+    pack,
+    stored_briefly,
+    text_slices,
+    unpack,
+)
 from starloom.llm.words import Words, phrase_hashes
 
 EDGE_WORDS = 12
@@ -115,8 +123,8 @@ def repeated_spans(passages: DataFrame, shape: TreeShape, group_size: int) -> Da
         return _maximal_spans(_distinct_places(unpack(group, np.dtype(_PLACE))), shape)
 
     suffixes = passages.mapInArrow(deal_suffixes, PACKED)
-    leaves = suffixes.groupBy("bucket").applyInArrow(deal_deep_leaves, PACKED)
-    return leaves.groupBy("bucket").applyInArrow(chain_leaves, SPANS)
+    leaves = each_bucket(suffixes, plan.groups, deal_deep_leaves, PACKED)
+    return each_bucket(leaves, plan.groups, chain_leaves, SPANS)
 
 
 def plan_prefixes(passages: DataFrame, shape: TreeShape, group_size: int) -> PrefixPlan:

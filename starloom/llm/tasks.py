@@ -20,6 +20,7 @@ SLICE_BYTES = 2 << 20
 # The rows that `pack` makes.
 PACKED = "bucket long, records binary"
 
+_MOST_TASKS = 100_000
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -95,8 +96,17 @@ def unpack(rows: pa.Table, dtype: np.dtype) -> np.ndarray:
 
 
 def bucket_count(spark: SparkSession, records: int, per_bucket: int) -> int:
-    """Enough buckets to keep each within `per_bucket` records and every core busy."""
-    return max(-(-records // per_bucket), 4 * spark.sparkContext.defaultParallelism)
+    """Enough buckets to keep each within `per_bucket` records, and one per shuffle partition."""
+    return max(-(-records // per_bucket), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def each_bucket(
+    packed: DataFrame, buckets: int, work: Callable[[pa.Table], pa.Table], returns: str
+) -> DataFrame:
+    """Apply `work` to the rows of each bucket. Hashing would give some tasks several at once."""
+    rows = packed.withColumn("bucket", F.col("bucket").cast("int"))
+    dealt = rows.repartitionById(min(buckets, _MOST_TASKS), "bucket")
+    return dealt.groupBy("bucket").applyInArrow(work, returns)
 
 
 def stored(frame: DataFrame, purpose: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import scramble
-from starloom.llm.tasks import PACKED, pack, stored_briefly, unpack
+from starloom.llm.tasks import pack, stored_briefly, unpack
 
 BOUNDARY = 0
 
@@ -44,15 +44,14 @@ def packed_contexts(bucket: pa.Table) -> pa.Table:
 
 
 def cluster_units(
-    bigrams: DataFrame, initial: np.ndarray, class_count: int, sweeps: int, min_count: int
+    dealt: DataFrame, initial: np.ndarray, class_count: int, sweeps: int, min_count: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The class of each unit, and how often each class is followed by each.
 
-    `bigrams` holds rows from `packed_bigrams`. Units seen fewer than `min_count` times stay in
+    `dealt` holds rows from `packed_contexts`. Units seen fewer than `min_count` times stay in
     their `initial` class. Units choose without knowing of each other's moves, so only a random half
     of them moves at a time, and the best assignment met on the way is returned.
     """
-    dealt = bigrams.groupBy("bucket").applyInArrow(packed_contexts, PACKED)
     # A unit has at most two records for each other unit, however large the corpus is.
     joined = F.listagg("records").alias("records")
     by_unit = dealt.repartition("bucket").groupBy("bucket").agg(joined)
