@@ -86,5 +86,7 @@ def publish(
 
     for name, select in definitions.items():
         spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {select}")
+    for name in {batch.name for batch in STAGED_BATCHES} - definitions.keys():
+        spark.sql(f"DROP VIEW IF EXISTS {namespace}.{name}")
     for part in known - used:
         spark.sql(f"DROP TABLE IF EXISTS {side}.{part}")
