@@ -31,6 +31,7 @@ ORDINARY_DICTIONARY_BYTES = 96 << 10
 _THRESHOLDS = np.arange(0.2, 0.75, 0.05)
 # A telling window is at least so many times as common in toxic documents as in ordinary ones.
 _LEAST_ENRICHMENT = 10
+# In a tiny sample, a window tells if it has this share of the best one's evidence.
 _NEARLY_BEST = 0.7
 # Windows that begin with the same so many bytes, such as the forms of a word, share a stem.
 _STEM_BYTES = 5
@@ -45,9 +46,11 @@ _COMPRESSION = {
     "hash_log": 16,
     "chain_log": 18,
 }
+# Training texts are compared by so many words in a row, and by so many of their least hashes.
 _SIGNATURE_WORDS, _SIGNATURE_SIZE = 5, 8
 # A worker forgets its windows when it knows so many, which take about 25 MB.
 _REMEMBERED_WINDOWS = 2_000_000
+# Keeps the weights finite where the hits separate the labels perfectly.
 _RIDGE = 0.01
 # Fits whose log-likelihoods differ by less than this are equally good.
 _LOSS_TOLERANCE = 1.0
