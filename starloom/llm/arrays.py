@@ -54,6 +54,33 @@ def locate(keys: np.ndarray, table: np.ndarray) -> np.ndarray:
     return np.where(table[places] == keys, places, -1)
 
 
+class SortedHashes:
+    """Sorted 64-bit hashes with a directory of their leading bits, for a table probed often.
+
+    If the hashes are well spread, a probe takes one step instead of a binary search.
+    """
+
+    def __init__(self, hashes: np.ndarray) -> None:
+        bits = len(hashes).bit_length() + 3
+        self._shift = 64 - bits
+        leading = np.arange(1 << bits, dtype=np.uint64) << self._shift
+        self._directory = np.searchsorted(hashes, leading).astype(np.int32)
+        self._hashes = np.append(hashes, np.uint64(2**64 - 1))
+
+    def locate(self, keys: np.ndarray) -> np.ndarray:
+        """Where each key stands among the hashes, or -1."""
+        flat = keys.ravel()
+        places = self._directory.take((flat >> self._shift).view(np.int64)).astype(np.int64)
+        seen = self._hashes.take(places)
+        behind = np.flatnonzero(seen < flat)
+        while len(behind):
+            places[behind] += 1
+            seen[behind] = self._hashes[places[behind]]
+            behind = behind[seen[behind] < flat[behind]]
+        is_found = (seen == flat) & (places < len(self._hashes) - 1)
+        return np.where(is_found, places, -1).reshape(keys.shape)
+
+
 def sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """`np.minimum` or `np.maximum` of every `width` consecutive values, in log(width) passes."""
     covered = 1

@@ -8,7 +8,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import arrays
-from starloom.llm.pieces import Frontier, PieceTable, shared_table
+from starloom.llm.pieces import PieceTable, shared_table
 from starloom.llm.tasks import sliced_udf, utf8
 
 
@@ -19,7 +19,7 @@ class PieceCodec:
         self._table = shared_table(spark, model_file)
 
     def encode(self, text: Column | str) -> Column:
-        """The ids of the best-scoring pieces of a text. A null or empty text has none.
+        """The ids that the model, unigram or BPE, gives a text. A null or empty text has none.
 
         A character that no piece holds is spelled in bytes.
         """
@@ -69,7 +69,7 @@ def _viterbi(table: PieceTable, words: np.ndarray) -> np.ndarray:
     """For equally long words, one in each row: the id of the piece that ends at a byte, or -1."""
     count, length = words.shape
     last_ids, backpointers = np.empty((2, count, length), np.int32)
-    frontier = Frontier.of_empty_strings(count)
+    frontier = table.begin(count)
     for end in range(length):
         frontier, last_ids[:, end], sizes = table.advance(frontier, words[:, end])
         backpointers[:, end] = end - sizes

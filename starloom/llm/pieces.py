@@ -1,8 +1,8 @@
-"""A SentencePiece vocabulary as a unigram model, in which a text takes its best-scoring pieces."""
+"""A SentencePiece vocabulary, laid out to search for the best-scoring pieces of a text."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 
 from starloom.llm import arrays
+from starloom.llm.merge_rules import MergeRules
 from starloom.llm.tasks import per_worker
 
 # Scores are whole multiples of this, so that ties do not depend on the order of addition.
@@ -28,26 +29,25 @@ _IMPOSSIBLE = -(1 << 62)
 class Frontier:
     """What the next step of a segmentation needs to know of some byte strings, one in each row.
 
-    Column n holds the hash of a string's last n bytes, and the best score of what precedes them.
+    Column n holds the hash of a string's last n bytes, and of what precedes them the best score and
+    the last piece.
     """
 
     hashes: np.ndarray
     scores: np.ndarray
-
-    @classmethod
-    def of_empty_strings(cls, count: int) -> Frontier:
-        return cls(np.zeros((count, 1), np.uint64), np.zeros((count, 1), np.int64))
+    pieces: np.ndarray
 
     def take(self, rows: np.ndarray) -> Frontier:
-        return Frontier(self.hashes[rows], self.scores[rows])
+        return Frontier(self.hashes[rows], self.scores[rows], self.pieces[rows])
 
 
 class PieceTable:
     """The pieces of a model with byte fallback, as sorted hashes beside their ids and scores.
 
     A unigram model's scores are log-probabilities. A BPE model only ranks its pieces, so these get
-    the probabilities that Zipf's law gives their ranks; its ids then decode as usual, but need not
-    be those that its merges would choose.
+    the probabilities that Zipf's law gives their ranks, and a piece may follow only one that its
+    merges would leave beside it. Either way the best path has the ids that SentencePiece gives.
+    User-defined symbols get no special treatment.
     """
 
     def __init__(self, model: bytes) -> None:
@@ -55,12 +55,14 @@ class PieceTable:
         self.spellings = [_spelling(processor, piece) for piece in range(len(processor))]
         self.longest = max(map(len, self.spellings))
         self.adds_space = processor.normalize("a").startswith(_SPACE_MARK)
-        self.scores_by_id = _scores(processor, self.spellings)
+        is_unigram = _is_unigram(processor)
+        self.scores_by_id = _scores(processor, self.spellings, is_unigram)
+        self._rules = None if is_unigram else _merge_rules(processor, self.scores_by_id)
 
         # Where a byte is also an ordinary piece, the piece comes later and so takes its place.
         by_fallback_first = sorted(self.scores_by_id, key=processor.is_byte, reverse=True)
         ids = {_hash(self.spellings[piece]): piece for piece in by_fallback_first}
-        self._keys = np.array(sorted(ids), np.uint64)
+        self._keys = arrays.SortedHashes(np.array(sorted(ids), np.uint64))
         self._ids = np.array([ids[key] for key in sorted(ids)], np.int32)
         self._scores = np.array([*map(self.scores_by_id.get, self._ids.tolist()), _IMPOSSIBLE])
 
@@ -84,6 +86,12 @@ class PieceTable:
         encoded = arrays.as_binary(data, cuts).dictionary_encode()
         return encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(cuts, bounds)
 
+    def begin(self, count: int) -> Frontier:
+        """The frontier of `count` empty strings. They follow a piece that merges with nothing."""
+        shape = count, 1
+        nothing = np.full(shape, self._processor.unk_id(), np.int32)
+        return Frontier(np.zeros(shape, np.uint64), np.zeros(shape, np.int64), nothing)
+
     def advance(
         self, frontier: Frontier, next_bytes: np.ndarray
     ) -> tuple[Frontier, np.ndarray, np.ndarray]:
@@ -91,21 +99,34 @@ class PieceTable:
 
         The hash of every ending probes the sorted keys. Of equal totals the longest piece wins.
         """
-        hashes = frontier.hashes * arrays.GOLDEN + next_bytes[:, None] + 1
-        places = arrays.locate(hashes, self._keys)
+        hashes = (frontier.hashes + next_bytes[:, None] + 1) * arrays.GOLDEN
+        places = self._keys.locate(hashes)
+        if self._rules:
+            places = np.where(self._obeys_rules(frontier.pieces, places), places, -1)
         totals = frontier.scores + self._scores[places]
         lengths = totals.shape[1] - totals[:, ::-1].argmax(axis=1)
         best = np.arange(len(totals)), lengths - 1
+        last_ids = self._ids[places[best]]
         advanced = Frontier(
             self.push(np.zeros(len(hashes), np.uint64), hashes),
             self.push(totals[best], frontier.scores),
+            self.push(last_ids, frontier.pieces),
         )
-        return advanced, self._ids[places[best]], lengths
+        return advanced, last_ids, lengths
 
     def push(self, latest: np.ndarray, earlier: np.ndarray) -> np.ndarray:
         """Put a column in front of others, keeping as many as a piece can reach back."""
         return np.concatenate([latest[:, None], earlier[:, : self.longest - 1]], axis=1)
 
+    def _obeys_rules(self, before: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Which of the endings found may follow the pieces `before` them."""
+        found = places >= 0
+        allowed = np.zeros_like(found)
+        allowed[found] = self._rules.may_follow(before[found], self._ids[places[found]])
+        # A fallback byte merges with nothing, so it has to yield to any longer piece.
+        allowed[:, 0] &= ~allowed[:, 1:].any(axis=1)
+        return allowed
+
 
 def shared_table(spark: SparkSession, model_file: str) -> Callable[[], PieceTable]:
     """A function that gives tasks the table of a model file, which only the caller has to see."""
@@ -122,14 +143,30 @@ def _spelling(processor: SentencePieceProcessor, piece: int) -> bytes:
     return name.replace(_SPACE_MARK, " ").encode()
 
 
-def _scores(processor: SentencePieceProcessor, spellings: list[bytes]) -> dict[int, int]:
+def _is_unigram(processor: SentencePieceProcessor) -> bool:
+    """A processor does not tell its kind, but only a unigram one can list several segmentations."""
+    try:
+        processor.nbest_encode_as_ids("a", 1)
+    except RuntimeError:
+        return False
+    return True
+
+
+def _merge_rules(processor: SentencePieceProcessor, usable: Iterable[int]) -> MergeRules:
+    ids = {processor.id_to_piece(piece): piece for piece in usable if not processor.is_byte(piece)}
+    return MergeRules(ids, processor.get_score(list(range(len(processor)))))
+
+
+def _scores(
+    processor: SentencePieceProcessor, spellings: list[bytes], is_unigram: bool
+) -> dict[int, int]:
     """The score of each usable piece. A character in bytes pays on its first byte alone."""
     fallback = [piece for piece in range(len(spellings)) if processor.is_byte(piece)]
     if len(fallback) != 256:
         raise ValueError("The SentencePiece model must have byte fallback")
     pieces = sorted({piece for piece, spelling in enumerate(spellings) if spelling} - {*fallback})
     logs = np.array(processor.get_score(pieces))
-    if (logs == np.round(logs)).all():
+    if not is_unigram:
         weights = 1 / (1 + np.argsort(np.argsort(-logs, kind="stable")))
         logs = np.log(weights / weights.sum())
     scores = dict(zip(pieces, logs.tolist()))
@@ -142,5 +179,5 @@ def _scores(processor: SentencePieceProcessor, spellings: list[bytes]) -> dict[i
 def _hash(spelling: bytes) -> int:
     value = 0
     for byte in spelling:
-        value = (value * int(arrays.GOLDEN) + byte + 1) % 2**64
+        value = (value + byte + 1) * int(arrays.GOLDEN) % 2**64
     return value

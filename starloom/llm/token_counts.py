@@ -1,4 +1,4 @@
-"""Token counts under a unigram model, without ever listing the tokens.
+"""Token counts from unigram forward scores, without ever listing the tokens.
 
 The distinct pre-tokens of a slice of text are inserted in a trie. The best score of a prefix
 depends only on that prefix, so it is computed once for each node, however many words share it, and
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm import arrays
-from starloom.llm.pieces import SCORE_UNIT, Frontier, PieceTable, shared_table
+from starloom.llm.pieces import SCORE_UNIT, PieceTable, shared_table
 from starloom.llm.tasks import sliced_udf, utf8
 
 _COUNTS = "n_tokens long, n_pretokens long, log_probability double"
@@ -26,9 +26,9 @@ def count_tokens(
 ) -> DataFrame:
     """For each row, the columns in `keep` and the size of its `text` under a SentencePiece model.
 
-    `n_tokens` counts the pieces of the best segmentation, and `log_probability` is its natural
-    logarithm. `n_pretokens` counts the stretches that were segmented apart. All three are 0 for a
-    null or empty text. Rows are counted one by one, so repeated rows come back repeated.
+    `n_tokens` counts the pieces that the model gives it, and `log_probability` adds up their scores
+    in the `PieceTable`. `n_pretokens` counts the stretches that were segmented apart. All three are
+    0 for a null or empty text. Rows are counted one by one, so repeated rows come back repeated.
     """
     table = shared_table(documents.sparkSession, model_file)
 
@@ -65,7 +65,7 @@ def terminal_counts(table: PieceTable, pretokens: pa.Array) -> tuple[np.ndarray,
     counts, scores = np.zeros((2, len(pretokens)), np.int64)
 
     words, nodes = np.arange(len(pretokens)), np.zeros(len(pretokens), np.int64)
-    frontier, tallies = Frontier.of_empty_strings(1), np.zeros((1, 1), np.int64)
+    frontier, tallies = table.begin(1), np.zeros((1, 1), np.int64)
     for depth in range(lengths.max(initial=0)):
         edges, nodes = np.unique(nodes * 256 + data[bounds[words] + depth], return_inverse=True)
         parents = edges // 256

@@ -1,19 +1,21 @@
 from __future__ import annotations
 
-import math
 from collections import Counter
+from itertools import pairwise
 from pathlib import Path
 from random import Random
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from starloom.llm import jobs
-from starloom.llm.piece_codec import PieceCodec
+from starloom.llm import arrays, jobs, merge_rules
+from starloom.llm.piece_codec import PieceCodec, best_pieces
 from starloom.llm.pieces import SCORE_UNIT, PieceTable
-from starloom.llm.token_counts import count_tokens, token_totals
+from starloom.llm.token_counts import count_tokens, terminal_counts, token_totals
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose
+from tests.llm.piece_models import BPE, UNIGRAM, model_file, random_pieces, random_texts
 
 ROWS = [
     (1, "Information informs the informal informant, informally."),
@@ -25,10 +27,21 @@ ROWS = [
 
 
 @pytest.fixture(scope="module")
-def best_path(piece_model):
+def unigram_model(piece_model, tmp_path_factory) -> str:
+    """The pieces of the BPE model, with log-probabilities that are made up for the tests."""
+    processor, random = SentencePieceProcessor(piece_model), Random(0)
+    ordinary = range(processor.piece_to_id("<0xFF>") + 1, len(processor))
+    scores = {processor.id_to_piece(piece): -random.uniform(4, 14) for piece in ordinary}
+    path = tmp_path_factory.mktemp("models") / "unigram.model"
+    path.write_bytes(model_file(UNIGRAM, scores))
+    return str(path)
+
+
+@pytest.fixture(scope="module")
+def best_path(unigram_model):
     """The textbook Viterbi search over a whole text, as its score and its ids."""
-    processor = SentencePieceProcessor(model_file=piece_model)
-    table = PieceTable(Path(piece_model).read_bytes())
+    processor = SentencePieceProcessor(model_file=unigram_model)
+    table = PieceTable(Path(unigram_model).read_bytes())
     by_score = sorted(table.scores_by_id, key=table.scores_by_id.get)
     pieces = {table.spellings[piece]: piece for piece in by_score}
 
@@ -49,9 +62,9 @@ def best_path(piece_model):
 
 
 def test_ids_are_those_of_the_best_path_and_decode_to_the_text(
-    spark, small_slices, piece_model, best_path
+    spark, small_slices, unigram_model, best_path
 ):
-    codec, processor = PieceCodec(spark, piece_model), SentencePieceProcessor(piece_model)
+    codec, processor = PieceCodec(spark, unigram_model), SentencePieceProcessor(unigram_model)
     encoded = documents(spark, ROWS).select("text", codec.encode("text").alias("ids"))
     rows = encoded.withColumn("decoded", codec.decode("ids")).collect()
     assert len(rows) == len(ROWS)
@@ -69,16 +82,56 @@ def test_odd_ids_decode_to_nothing_or_a_replacement(spark, piece_model):
     assert [row[0] for row in decoded] == ["", "", "Hello there", "Hello there�"]
 
 
-def test_counts_are_those_of_the_best_path(spark, small_slices, piece_model, best_path):
+def test_counts_are_those_of_the_best_path(spark, small_slices, unigram_model, best_path):
     paths = [(doc_id, *best_path(text)) for doc_id, text in ROWS]
-    counts = count_tokens(documents(spark, ROWS), piece_model)
+    counts = count_tokens(documents(spark, ROWS), unigram_model)
     found = counts.select("doc_id", "log_probability", "n_tokens").collect()
     assert Counter(found) == Counter((a, score * SCORE_UNIT, len(ids)) for a, score, ids in paths)
 
 
-def test_totals_add_up_by_group(spark, piece_model, best_path):
+def test_a_bpe_model_gives_the_ids_and_counts_of_its_merges(spark, small_slices, piece_model):
+    codec, processor = PieceCodec(spark, piece_model), SentencePieceProcessor(piece_model)
+    counted = count_tokens(documents(spark, ROWS), piece_model, keep=["text"])
+    encoded = counted.select("text", "n_tokens", codec.encode("text").alias("ids"))
+    rows = encoded.withColumn("decoded", codec.decode("ids")).collect()
+    assert len(rows) == len(ROWS)
+    for text, n_tokens, ids, decoded in rows:
+        assert ids == processor.encode(text or "")
+        assert (n_tokens, decoded) == (len(ids), text or "")
+
+
+@pytest.mark.parametrize("seed", range(20))
+@pytest.mark.parametrize("kind", [UNIGRAM, BPE], ids=["unigram", "bpe"])
+def test_any_vocabulary_gives_the_ids_of_sentencepiece(monkeypatch, kind, seed):
+    """The BPE ranks are full of ties, and a piece may outrank those that it is made of."""
+    monkeypatch.setattr(merge_rules, "_MEMORY_BITS", 6)
+    random = Random(seed)
+    pieces = random_pieces(random)
+    draw = random.randrange if kind == BPE else random.uniform
+    model = model_file(kind, {piece: -draw(1, 12) for piece in pieces})
+    processor, table = SentencePieceProcessor(model_proto=model), PieceTable(model)
+    texts = random_texts(random, pieces)
+
+    distinct, places, bounds = table.pretokens(pa.array(texts, pa.binary()))
+    ids_of = arrays.as_lists(*best_pieces(table, distinct)).to_pylist()
+    assert terminal_counts(table, distinct)[0].tolist() == list(map(len, ids_of))
+    # The same pieces in another order tie under a unigram model, and rounding decides there.
+    comparable = sorted if kind == UNIGRAM else list
+    for text, (start, end) in zip(texts, pairwise(bounds), strict=True):
+        ids = [piece for place in places[start:end] for piece in ids_of[place]]
+        assert comparable(ids) == comparable(processor.encode(text))
+        assert processor.decode(ids) == text
+
+
+def test_a_bpe_model_must_hold_the_letters_of_its_pieces():
+    with pytest.raises(ValueError, match="letters"):
+        PieceTable(model_file(BPE, {"▁": -1, "a": -2, "ab": -3}))
+
+
+def test_totals_add_up_by_group(spark, piece_model):
     totals = token_totals(documents(spark, ROWS), piece_model, by=["counts"]).collect()
-    assert totals == [("extra", len(ROWS), sum(len(best_path(text)[1]) for _, text in ROWS))]
+    encoded = SentencePieceProcessor(piece_model).encode([text or "" for _, text in ROWS])
+    assert totals == [("extra", len(ROWS), sum(map(len, encoded)))]
 
 
 def test_an_empty_table_has_no_counts_or_ids(spark, piece_model):
@@ -87,10 +140,10 @@ def test_an_empty_table_has_no_counts_or_ids(spark, piece_model):
     assert empty.select(PieceCodec(spark, piece_model).encode("text")).collect() == []
 
 
-def test_the_jobs_agree_with_each_other_and_nearly_with_the_merges(spark, sample, piece_model):
-    counts = dict(jobs.document_token_counts(spark, sample).select("doc_id", "n_tokens").collect())
+def test_the_jobs_agree_with_sentencepiece_on_every_document(spark, sample, piece_model):
+    table = pq.read_table(f"{sample}/documents.parquet").to_pydict()
+    expected = dict(zip(table["doc_id"], SentencePieceProcessor(piece_model).encode(table["text"])))
     trips = jobs.piece_round_trips(spark, sample).where("round_trip")
-    assert dict(trips.select("doc_id", "n_tokens").collect()) == counts
-    texts = pq.read_table(f"{sample}/documents.parquet")["text"].to_pylist()
-    merged = sum(map(len, SentencePieceProcessor(piece_model).encode(texts)))
-    assert math.isclose(sum(counts.values()), merged, rel_tol=0.03)
+    assert dict(trips.select("doc_id", "ids").collect()) == expected
+    counts = jobs.document_token_counts(spark, sample).select("doc_id", "n_tokens").collect()
+    assert dict(counts) == {doc_id: len(ids) for doc_id, ids in expected.items()}
