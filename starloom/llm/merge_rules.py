@@ -25,12 +25,13 @@ _MEMORY_BITS = 21
 class MergeRules:
     """Tells which pieces BPE leaves side by side.
 
-    `ids` names the pieces that merges can make or use, and `scores` has a score for every id. Merges
-    are made from the highest score down, and from left to right where scores are equal.
+    `ids` names the pieces that merges can make or use, and `scores` has a score for every id.
+    Merges are made from the highest score down, and from left to right where scores are equal.
     """
 
     def __init__(self, ids: Mapping[str, int], scores: Sequence[float]) -> None:
-        self._size = len(scores)
+        self._ids, self._scores, self._size = ids, scores, len(scores)
+        self._names = {piece: name for name, piece in ids.items()}
         histories = [[(piece, piece, _NEVER)] for piece in range(self._size)]
         merges = {}
         for name, piece in ids.items():
@@ -65,6 +66,14 @@ class MergeRules:
             self._known_verdicts[taken] = verdicts[new[takers]]
         return verdicts
 
+    def one_may_follow(self, before: int, after: int) -> bool:
+        """`may_follow` for a single pair, by merging its letters."""
+        if after not in self._names:
+            return True
+        letters = self._names.get(before, "") + self._names[after]
+        *_, (_, last, _) = _stages(letters, self._ids, self._scores)
+        return last == after
+
     def _stay_apart(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         """Replay the merges of both pieces in their order, to see if one across them cuts in."""
         apart = self._is_reached[after]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import arrays
-from starloom.llm.pieces import PieceTable, shared_table
+from starloom.llm.pieces import LONGEST_BATCHED, PieceTable, shared_table
 from starloom.llm.tasks import sliced_udf, utf8
 
 
@@ -58,8 +58,11 @@ def best_pieces(table: PieceTable, words: pa.Array) -> tuple[np.ndarray, np.ndar
     """The ids of all words end to end, and the bounds of each word's ids."""
     data, bounds = arrays.from_binary(words)
     lengths = np.diff(bounds)
-    ids = np.empty(len(data), np.int32)
-    for length in np.unique(lengths):
+    ids = np.full(len(data), -1, np.int32)
+    for word in np.flatnonzero(lengths > LONGEST_BATCHED):
+        found = table.search_alone(words[word].as_py())
+        ids[bounds[word] : bounds[word] + len(found)] = found
+    for length in np.unique(lengths[lengths <= LONGEST_BATCHED]):
         cells = bounds[:-1][lengths == length, None] + np.arange(length)
         ids[cells] = _viterbi(table, data[cells])
     return ids[ids >= 0], arrays.bounds_of(ids >= 0)[bounds]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -18,11 +19,14 @@ from starloom.llm.tasks import per_worker
 
 # Scores are whole multiples of this, so that ties do not depend on the order of addition.
 SCORE_UNIT = 2.0**-20
+# A longer pre-token has no others to share its array steps with, and goes faster by `search_alone`.
+LONGEST_BATCHED = 128
 
 # SentencePiece's sign for a space, and how far below its worst piece it puts an unknown character.
 _SPACE_MARK = "▁"
 _UNKNOWN_PENALTY = 10
 _IMPOSSIBLE = -(1 << 62)
+_REMEMBERED_PAIRS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -118,6 +122,41 @@ class PieceTable:
         """Put a column in front of others, keeping as many as a piece can reach back."""
         return np.concatenate([latest[:, None], earlier[:, : self.longest - 1]], axis=1)
 
+    def search_alone(self, word: bytes) -> list[int]:
+        """The ids that `advance` would find for one pre-token, without paying for arrays."""
+        may_follow = self._rules and lru_cache(_REMEMBERED_PAIRS)(self._rules.one_may_follow)
+        scores, last_ids = [0], [self._processor.unk_id()]
+        for end in range(1, len(word) + 1):
+            best = _IMPOSSIBLE, -1
+            for start, piece in self._pieces_ending(word, end):
+                total = scores[start] + self.scores_by_id[piece]
+                wins = may_follow(last_ids[start], piece) if may_follow else total >= best[0]
+                if wins:
+                    best = total, piece
+            scores.append(best[0])
+            last_ids.append(best[1])
+
+        ids, end = [], len(word)
+        while end:
+            ids.append(last_ids[end])
+            end -= len(self.spellings[ids[-1]])
+        return ids[::-1]
+
+    def _pieces_ending(self, word: bytes, end: int) -> Iterator[tuple[int, int]]:
+        """The start and the id of each piece that ends at `end`, from the shortest up."""
+        for start in reversed(range(end)):
+            piece = self._ids_by_ending.get(word[start:end])
+            if piece is None:
+                return
+            if piece >= 0:
+                yield start, piece
+
+    @cached_property
+    def _ids_by_ending(self) -> dict[bytes, int]:
+        """Every ending of a piece, with its id if it is a piece itself, else -1."""
+        whole = {self.spellings[piece]: piece for piece in self._ids.tolist()}
+        return {name[cut:]: -1 for name in whole for cut in range(1, len(name))} | whole
+
     def _obeys_rules(self, before: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Which of the endings found may follow the pieces `before` them."""
         found = places >= 0

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm import arrays
-from starloom.llm.pieces import SCORE_UNIT, PieceTable, shared_table
+from starloom.llm.pieces import LONGEST_BATCHED, SCORE_UNIT, PieceTable, shared_table
 from starloom.llm.tasks import sliced_udf, utf8
 
 _COUNTS = "n_tokens long, n_pretokens long, log_probability double"
@@ -63,10 +63,14 @@ def terminal_counts(table: PieceTable, pretokens: pa.Array) -> tuple[np.ndarray,
     data, bounds = arrays.from_binary(pretokens)
     lengths = np.diff(bounds)
     counts, scores = np.zeros((2, len(pretokens)), np.int64)
+    for word in np.flatnonzero(lengths > LONGEST_BATCHED):
+        ids = table.search_alone(pretokens[word].as_py())
+        counts[word], scores[word] = len(ids), sum(map(table.scores_by_id.get, ids))
 
-    words, nodes = np.arange(len(pretokens)), np.zeros(len(pretokens), np.int64)
+    words = np.flatnonzero(lengths <= LONGEST_BATCHED)
+    nodes = np.zeros(len(words), np.int64)
     frontier, tallies = table.begin(1), np.zeros((1, 1), np.int64)
-    for depth in range(lengths.max(initial=0)):
+    for depth in range(lengths[words].max(initial=0)):
         edges, nodes = np.unique(nodes * 256 + data[bounds[words] + depth], return_inverse=True)
         parents = edges // 256
         frontier, _, last_piece = table.advance(frontier.take(parents), edges.astype(np.uint8))

@@ -5,6 +5,7 @@ from itertools import pairwise
 from pathlib import Path
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -22,6 +23,7 @@ ROWS = [
     (2, "def f(x):\n" + " " * 37 + "return x  # ====================================="),
     (3, "Привет, мир! 日本語のテキスト ｆｕｌｌ 𝔘 <s> <0x41>"),
     (4, " ".join(prose(Random(0), 3000))),
+    (5, "".join(Random(0).choices("acgt", k=20_000)) + " " * 1001 + "the" * 999),
     *ODD_DOCUMENTS,
 ]
 
@@ -115,6 +117,7 @@ def test_any_vocabulary_gives_the_ids_of_sentencepiece(monkeypatch, kind, seed):
     distinct, places, bounds = table.pretokens(pa.array(texts, pa.binary()))
     ids_of = arrays.as_lists(*best_pieces(table, distinct)).to_pylist()
     assert terminal_counts(table, distinct)[0].tolist() == list(map(len, ids_of))
+    assert list(map(table.search_alone, distinct.to_pylist())) == ids_of
     # The same pieces in another order tie under a unigram model, and rounding decides there.
     comparable = sorted if kind == UNIGRAM else list
     for text, (start, end) in zip(texts, pairwise(bounds), strict=True):
@@ -128,6 +131,13 @@ def test_a_bpe_model_must_hold_the_letters_of_its_pieces():
         PieceTable(model_file(BPE, {"▁": -1, "a": -2, "ab": -3}))
 
 
+@pytest.mark.parametrize("hashes", [[], [0, 1, 2, 2**63], [5, 2**64 - 1]])
+def test_the_directory_of_hashes_finds_what_a_binary_search_finds(hashes):
+    table = np.array(hashes, np.uint64)
+    keys = np.array([[0, 1, 2, 3], [5, 2**63, 2**64 - 2, 2**64 - 1]], np.uint64)
+    assert np.array_equal(arrays.SortedHashes(table).locate(keys), arrays.locate(keys, table))
+
+
 def test_totals_add_up_by_group(spark, piece_model):
     totals = token_totals(documents(spark, ROWS), piece_model, by=["counts"]).collect()
     encoded = SentencePieceProcessor(piece_model).encode([text or "" for _, text in ROWS])
