@@ -6,14 +6,20 @@ Its result is written as Parquet to shared storage, from which the next stage re
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import jobs
+from starloom.llm.packing import assemble_sequences
 from starloom.llm.simhash import drop_near_duplicates
 from starloom.llm.substrings import without_repeats
 from starloom.llm.tasks import stored
 from starloom.llm.toxicity import drop_toxic
+from starloom.session import build_session
+from starloom.sources.files import Files
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,3 +57,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Turn a folder of documents into padded training sequences, written as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("folder", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    parser.add_argument("--pad-id", type=int, default=0, help="the id that fills up a sequence")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    if Files(spark, options.output).exists(options.output):
+        parser.error(f"{options.output} already exists")
+    pieces = run(spark, options.folder)
+    assemble_sequences(pieces, options.pad_id, jobs.SEQUENCE_TOKENS).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
