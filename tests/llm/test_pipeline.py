@@ -3,6 +3,7 @@ from __future__ import annotations
 from collections import Counter
 from random import Random
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -45,6 +46,15 @@ def test_each_stage_removes_its_own_kind_and_nothing_else(spark, tmp_path):
     assert Counter(piece.doc_id for piece in firsts) == Counter(doc_id for doc_id, _ in trimmed)
 
 
+def test_the_command_writes_padded_sequences_and_overwrites_nothing(spark, tmp_path):
+    folder, output = write_folder(spark, tmp_path, [(1, "two words")], []), f"{tmp_path}/sequences"
+    corpus_pipeline.main([folder, output, "--pad-id", "7"])
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([folder, output])
+    (sequence,) = spark.read.parquet(output).collect()
+    assert np.frombuffer(sequence.ids, "<u4")[2:].tolist() == [1] + [7] * 2045
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None)]])
 def test_next_to_nothing_goes_through(spark, tmp_path, rows):
     pieces = corpus_pipeline.run(spark, write_folder(spark, tmp_path, rows, []))
