@@ -4,12 +4,14 @@ from collections import Counter
 from hashlib import sha256
 from random import Random
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from starloom.llm import jobs, suffix_trees
+from starloom.llm.job_sql import REPEATED_PASSAGES_SQL
 from starloom.llm.substrings import remove_repeats, without_repeats
 from tests.llm.corpus import ODD_DOCUMENTS, documents, edited, prose, words_of
 
@@ -93,3 +95,13 @@ def test_the_job_digests_what_is_kept(spark, sample):
     digests = (sha256(text.encode()).hexdigest() for text in kept)
     found = jobs.repeated_passages(spark, sample).select("doc_id", "kept_sha256").collect()
     assert sorted(found) == sorted(zip(table["doc_id"], digests))
+
+
+def test_the_job_equals_its_sql(spark, tmp_path, data_dir):
+    table = pq.read_table(data_dir / "sf0.001" / "documents.parquet").to_pydict()
+    rows = [*zip(table["doc_id"], table["text"]), (None, "again " * 36), *ODD_DOCUMENTS]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    with duckdb.connect() as database:
+        database.read_parquet(f"{tmp_path}/documents.parquet/*.parquet").create_view("documents")
+        expected = database.sql(REPEATED_PASSAGES_SQL).fetchall()
+    assert Counter(jobs.repeated_passages(spark, str(tmp_path)).collect()) == Counter(expected)
