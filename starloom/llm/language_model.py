@@ -3,35 +3,36 @@
     P(word | previous word) = P(its class | the previous word's class) * P(word | its class)
 
 A text's tokens are its words, with A-Z lower-cased, and then an end token. Every word of the corpus
-has its exact count. Frequent words are clustered one by one; each other word, seen or not, is
-clustered together with all those that end like it.
+has its exact count. All words that reach a minimum count are clustered one by one; each rarer word,
+seen or not, is clustered together with all those that end like it.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm import arrays
 from starloom.llm.tasks import (
     PACKED,
     bucket_count,
-    each_bucket,
     per_worker,
     sliced_udf,
     stored,
+    stored_briefly,
     text_slices,
     utf8,
 )
-from starloom.llm.word_classes import BOUNDARY, cluster_units, packed_bigrams, packed_contexts
+from starloom.llm.word_classes import BOUNDARY, cluster_units, packed_bigrams
 from starloom.llm.words import Words
 
 # What the unigram baseline adds to every count.
@@ -47,32 +48,40 @@ _COMMON_WORD_BYTES = 64
 _SLICES_PER_COUNT = 4
 _ROWS_PER_BATCH = 1 << 16
 _TOKENS_PER_BUCKET = 1 << 21
-_PARTIAL_SCORES = "n_tokens long, n_known long, base double, score double, rare array<binary>"
+# `monotonically_increasing_id` counts a partition's rows in so many of its lowest bits.
+_ROW_BITS = 33
+# A `path` has the unit or the class of each word. The `rare` words, which the lexicon lacks, have
+# that of their ending, negated, until a join tells which of them are units themselves.
+_OPEN_PATH = "path binary, rare array<binary>"
+_PARTIAL_SCORES = f"n_tokens long, n_known long, base double, score double, {_OPEN_PATH}"
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The commonest words and their counts, in falling order. The first `own_units` are units."""
+    """The commonest words, their counts, and their own units, or 0 where they have none."""
 
     words: pa.Array
     counts: np.ndarray
-    own_units: int
+    units: np.ndarray
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The unit of each word, and its count if it is among the commonest, else 0."""
+        """The unit and count of each of the commonest words; of others, their ending's and 0."""
         ranks = pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
         data, bounds = arrays.from_binary(words)
         endings = np.zeros(len(words), np.uint64)
         for back in range(1, _ENDING_BYTES + 1):
             endings = arrays.scramble(endings + data[np.maximum(bounds[1:] - back, bounds[:-1])])
         shared = (endings % _ENDINGS).astype(np.int32)
-        units = 1 + np.where(ranks < self.own_units, _ENDINGS + ranks, shared)
-        return units, np.append(self.counts, 0)[ranks]
+        own = np.append(self.units, 0)[ranks]
+        return np.where(own > 0, own, 1 + shared).astype(np.int32), np.append(self.counts, 0)[ranks]
 
 
 @dataclass(frozen=True)
 class ClassBigramModel:
-    """The count of every `word` in the `vocabulary` table, and the classes with their bigrams."""
+    """A `vocabulary` table, the class of each unit, and the bigram counts of the classes.
+
+    The table has every `word` with its `count` and its own `unit`, which is null if it is too rare.
+    """
 
     vocabulary: DataFrame
     distinct_words: int
@@ -89,7 +98,7 @@ class ClassBigramModel:
         - `score`, the log10 probability of the text, and its `perplexity` for each token;
         - `base_score`, the same under a unigram model with `BASE_PRIOR` added to each count.
 
-        Tasks know the counts of the commonest words, and fetch those of all others by a join.
+        Tasks know the commonest words, and fetch the counts and units of all others by a join.
         """
         partial = sliced_udf(self._partial_scorer(), _PARTIAL_SCORES, utf8("text"))
         rows = documents.select(
@@ -98,21 +107,24 @@ class ClassBigramModel:
         rows = stored(rows.select("row", "doc_id", "partial.*"), "partial-scores")
         count = F.zeroifnull("count")
         rare = (
-            rows.select("row", F.explode("rare").alias("word"))
+            rows.select("row", F.posexplode("rare").alias("place", "word"))
             .join(self.vocabulary, "word", "left")
             .groupBy("row")
             .agg(
                 F.count("count").alias("rare_known"),
                 F.sum(F.log10(count + BASE_PRIOR)).alias("rare_base"),
                 F.sum(F.log10(F.greatest(count - DISCOUNT, F.lit(DISCOUNT)))).alias("rare_score"),
+                _found_units(),
             )
         )
         train_tokens = int(self.transitions.sum())
         distinct_tokens = self.distinct_words + (train_tokens > 0)
         base_total = math.log10(train_tokens + BASE_PRIOR * (distinct_tokens + 1))
         base = F.col("base") + F.zeroifnull("rare_base") - F.col("n_tokens") * base_total
-        score = F.col("score") + F.zeroifnull("rare_score")
-        return rows.join(rare, "row", "left").select(
+        moves = sliced_udf(self._move_scorer(), "double", "path", "found")
+        joined = rows.join(rare, "row", "left").withColumn("moves", moves)
+        score = F.col("moves") + F.col("score") + F.zeroifnull("rare_score")
+        return joined.select(
             "doc_id",
             "n_tokens",
             (F.col("n_known") + F.zeroifnull("rare_known")).alias("n_known"),
@@ -128,32 +140,38 @@ class ClassBigramModel:
         common = (sizes + 1) / (sizes + 1).sum()
         return (self.transitions + strength * common) / (sizes[:, None] + strength)
 
-    def _partial_scorer(self) -> Callable[[pa.Array], pa.Array]:
-        """A function that sums all of a text's terms but the counts of its `rare` words."""
-        lexicon, classes = self.lexicon, self.classes
-        sizes = self.transitions.sum(axis=0)
-        ends = int(sizes[BOUNDARY])
+    def _move_scorer(self) -> Callable[[pa.Array, pa.Array], pa.Array]:
+        """A function that sums the terms of a text that depend on the classes of its words."""
+        classes, sizes = self.classes, self.transitions.sum(axis=0)
         divisors = np.where(np.arange(len(sizes)) == BOUNDARY, 1, sizes + DISCOUNT)
         steps = np.log10(self.class_probabilities() / divisors)
 
+        def score(paths: pa.Array, found: pa.Array) -> pa.Array:
+            path, bounds = _closed_path(paths, found, classes)
+            return pa.array(arrays.sums(steps[path[:-1], path[1:]], bounds))
+
+        return score
+
+    def _partial_scorer(self) -> Callable[[pa.Array], pa.Array]:
+        """A function that sums the terms for the counts of a text's words but the `rare` ones."""
+        lexicon, classes = self.lexicon, self.classes
+        ends = int(self.transitions[:, BOUNDARY].sum())
+
         def score(texts: pa.Array) -> pa.Array:
             words = Words(texts, fold_case=True)
             distinct, places = words.distinct()
             units, counts = lexicon().look_up(distinct)
-            path = classes[_with_boundaries(units[places], words)]
-            moves = arrays.sums(steps[path[:-1], path[1:]], arrays.bounds_of(words.counts + 1))
 
             def sum_of_common(values: np.ndarray) -> np.ndarray:
                 return arrays.sums((values * (counts > 0))[places], words.bounds)
 
             known = sum_of_common(np.ones_like(counts))
-            rare = distinct.take(places[(counts == 0)[places]])
             return arrays.as_struct(
                 n_tokens=words.counts + 1,
                 n_known=known + (ends > 0),
                 base=sum_of_common(np.log10(counts + BASE_PRIOR)) + math.log10(ends + BASE_PRIOR),
-                score=moves + sum_of_common(np.log10(np.maximum(counts - DISCOUNT, DISCOUNT))),
-                rare=arrays.as_lists(rare, arrays.bounds_of(words.counts - known)),
+                score=sum_of_common(np.log10(np.maximum(counts - DISCOUNT, DISCOUNT))),
+                **_open_path(words, distinct, places, classes[units], counts == 0),
             )
 
         return score
@@ -164,43 +182,70 @@ def train_language_model(
     class_count: int = 48,
     sweeps: int = 3,
     min_count: int = 20,
-    clustered_words: int = 8192,
     broadcast_words: int = 1 << 17,
 ) -> ClassBigramModel:
     """Learn from the whole `text` of every row, repeats included. No rows give a uniform model.
 
-    The `clustered_words` commonest words, as far as they occur `min_count` times, choose their own
-    class; every unit may move once in each of the `sweeps`. The counts of `broadcast_words` words
-    go to every task, which saves time and changes no score.
+    Every word that occurs `min_count` times chooses its own class; every unit may move once in each
+    of the `sweeps`. The counts and units of `broadcast_words` words go to every task, which saves
+    time and changes no score.
     """
     if class_count < 2:
         raise ValueError("class_count must be at least 2")
     texts = documents.select(utf8("text").alias("text"))
     counts = texts.mapInArrow(_count_words, "word binary, count long")
-    vocabulary = stored(counts.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
-    common = vocabulary.where(F.length("word") <= _COMMON_WORD_BYTES)
-    common = common.orderBy(F.desc("count"), "word").limit(max(broadcast_words, clustered_words))
-    words, frequencies = (column.combine_chunks() for column in common.toArrow().columns)
-    own_units = min(np.count_nonzero(frequencies.to_numpy() >= min_count), clustered_words)
-    lexicon = per_worker(documents.sparkSession, Lexicon, words, frequencies.to_numpy(), own_units)
-    distinct_words, tokens = vocabulary.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+    totals = stored(counts.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
+    frequent, own_units = _with_units(totals.where(F.col("count") >= min_count))
+    others = totals.where(F.col("count") < min_count)
+    vocabulary = frequent.unionByName(others, allowMissingColumns=True)
+    common = vocabulary.where(F.length("word") <= _COMMON_WORD_BYTES).fillna(0, "unit")
+    common = common.orderBy(F.desc("count"), "word").limit(broadcast_words)
+    words, *numbers = (column.combine_chunks() for column in common.toArrow().columns)
+    lexicon = per_worker(documents.sparkSession, Lexicon, words, *(n.to_numpy() for n in numbers))
+    distinct_words, tokens = totals.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
     buckets = bucket_count(documents.sparkSession, tokens, _TOKENS_PER_BUCKET)
 
+    def trace(texts: pa.Array) -> pa.Array:
+        words = Words(texts, fold_case=True)
+        distinct, places = words.distinct()
+        units, counts = lexicon().look_up(distinct)
+        return arrays.as_struct(**_open_path(words, distinct, places, units, counts == 0))
+
     def count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parts in batched(text_slices(batches), _SLICES_PER_COUNT):
-            streams = [_unit_stream(part["text"], lexicon())[1:] for part in parts]
+            streams = [_closed_path(part["text"], part["found"])[0][1:] for part in parts]
             yield packed_bigrams(np.concatenate([[BOUNDARY], *streams], dtype=np.int32), buckets)
 
     # The commonest words begin in classes of their own, and all other units together in class 1.
-    initial = np.ones(1 + _ENDINGS + own_units, np.int64)
+    initial = np.ones(1 + _ENDINGS + own_units, np.min_scalar_type(-class_count))
     seeds = np.arange(min(class_count - 2, own_units))
     initial[BOUNDARY], initial[1 + _ENDINGS + seeds] = BOUNDARY, 2 + seeds
-    bigrams = texts.mapInArrow(count_bigrams, PACKED)
-    contexts = each_bucket(bigrams, buckets, packed_contexts, PACKED)
-    classes, transitions = cluster_units(contexts, initial, class_count, sweeps, min_count)
+    traced = texts.select(sliced_udf(trace, _OPEN_PATH, "text").alias("open"))
+    traced = traced.select(F.monotonically_increasing_id().alias("row"), "open.*")
+    with ExitStack() as steps:
+        with stored_briefly(traced, "zstd") as rows:
+            rare = rows.select("row", F.posexplode("rare").alias("place", "word"))
+            found = rare.join(frequent, "word").groupBy("row").agg(_found_units())
+            joined = rows.join(found, "row", "left").select(F.col("path").alias("text"), "found")
+            paths = steps.enter_context(stored_briefly(joined, "zstd"))
+        bigrams = paths.mapInArrow(count_bigrams, PACKED)
+        classes, transitions = cluster_units(
+            bigrams, buckets, initial, class_count, sweeps, min_count
+        )
     return ClassBigramModel(vocabulary, distinct_words, lexicon, classes, transitions)
 
 
+def _with_units(words: DataFrame) -> tuple[DataFrame, int]:
+    """The words, each with a `unit` in falling order of `count`, and how many they are."""
+    ordered = words.orderBy(F.desc("count"), "word")
+    ordered = stored(ordered.withColumn("id", F.monotonically_increasing_id()), "units")
+    part, place = F.shiftright("id", _ROW_BITS), F.col("id") % (1 << _ROW_BITS)
+    sizes = dict(ordered.groupBy(part).count().collect())
+    starts = arrays.bounds_of([sizes.get(n, 0) for n in range(max(sizes, default=0) + 1)])
+    unit = 1 + _ENDINGS + F.lit(starts)[part.cast("int")] + place
+    return ordered.select("word", "count", unit.cast("int").alias("unit")), int(starts[-1])
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def count(part: pa.RecordBatch) -> pa.Table:
         distinct, places = Words(part["text"], fold_case=True).distinct()
@@ -212,12 +257,34 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from totals.rename_columns(["word", "count"]).to_batches(_ROWS_PER_BATCH)
 
 
-def _unit_stream(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
-    words = Words(texts, fold_case=True)
-    distinct, places = words.distinct()
-    return _with_boundaries(lexicon.look_up(distinct)[0][places], words)
+def _open_path(
+    words: Words, distinct: pa.Array, places: np.ndarray, values: np.ndarray, is_rare: np.ndarray
+) -> dict[str, pa.Array]:
+    """The columns of `_OPEN_PATH`, from the unit or class of each distinct word."""
+    at_rare = np.flatnonzero(is_rare[places])
+    rare_bounds = np.searchsorted(at_rare, words.bounds)
+    return {
+        "path": arrays.as_binary(np.where(is_rare, -values, values)[places], words.bounds),
+        "rare": arrays.as_lists(distinct.take(places[at_rare]), rare_bounds),
+    }
 
 
-def _with_boundaries(units: np.ndarray, words: Words) -> np.ndarray:
-    """The units of all words, with a boundary before, between and after the texts."""
-    return np.insert(units, words.bounds, BOUNDARY)
+def _found_units() -> Column:
+    """Gathers the own `unit` of each rare word that has one, with its `place` among the rare."""
+    return F.collect_list(F.expr("shiftleft(bigint(place), 32) | unit")).alias("found")
+
+
+def _closed_path(
+    paths: pa.Array, found: pa.Array, classes: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The units of all words, or their `classes`, and the bounds of each text's moves.
+
+    A boundary stands before, between and after the texts.
+    """
+    values, bounds = arrays.from_binary(paths, np.int32 if classes is None else classes.dtype)
+    entries, entry_bounds = arrays.from_lists(found)
+    places, units = np.divmod(entries.to_numpy(), 1 << 32)
+    at_rare, path = np.flatnonzero(values < 0), np.abs(values)
+    places += np.searchsorted(at_rare, bounds)[arrays.owners_of(entry_bounds)]
+    path[at_rare[places]] = units if classes is None else classes[units]
+    return np.insert(path, bounds, BOUNDARY), bounds + np.arange(len(bounds))

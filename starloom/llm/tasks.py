@@ -115,21 +115,21 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def stored_briefly(frame: DataFrame) -> Iterator[DataFrame]:
+def stored_briefly(frame: DataFrame, compression: str | None = None) -> Iterator[DataFrame]:
     """Like `stored`, for a step whose files can go when the block ends."""
     shared = checkpoint_root(frame.sparkSession)
     with Files(frame.sparkSession, shared).temporary_folder(shared) as folder:
-        yield _store(frame, folder)
+        yield _store(frame, folder, compression)
 
 
-def _store(frame: DataFrame, folder: str) -> DataFrame:
+def _store(frame: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
     """Nothing reads the shuffles behind a stored frame again, so their disk is released at once."""
     spark = frame.sparkSession
     _limit_batches(spark)
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        frame.write.parquet(folder)
+        frame.write.parquet(folder, compression=compression)
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(frame.schema).parquet(folder)

@@ -2,26 +2,29 @@
 
 What is clustered is called a unit, and numbered. Unit 0 is the boundary between texts and alone in
 class 0. Every other unit is taken out of its class and put in the one under which the class bigram
-model gives the corpus the greatest likelihood.
+model gives the corpus the greatest likelihood. Contexts stay in a table; the driver and the tasks
+hold only the class of each unit, in one byte for up to 128 classes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from starloom.llm.arrays import scramble
-from starloom.llm.tasks import pack, stored_briefly, unpack
+from starloom.llm import arrays
+from starloom.llm.tasks import PACKED, each_bucket, pack, stored_briefly
 
 BOUNDARY = 0
 
-_BIGRAM = np.dtype([("units", "u8"), ("count", "u4")])
+_BIGRAM = np.dtype([("units", "u8"), ("count", "i8")])
 # How often a unit has a neighbour. `side` is 2 * neighbour if that follows, plus 1 if it precedes.
 CONTEXT = np.dtype([("side", "u4"), ("count", "i8")])
+# So many units choose their classes at once, in arrays that fit the processor's cache.
+_UNITS_PER_CHOICE = 32
 
 
 def packed_bigrams(stream: np.ndarray, buckets: int) -> pa.RecordBatch:
@@ -29,34 +32,53 @@ def packed_bigrams(stream: np.ndarray, buckets: int) -> pa.RecordBatch:
     units, counts = np.unique(stream[:-1].astype(np.int64) << 32 | stream[1:], return_counts=True)
     records = np.empty(len(units), _BIGRAM)
     records["units"], records["count"] = units, counts
-    return pack(records, scramble(records["units"]) % buckets)
+    return _compress(records, arrays.scramble(records["units"]) % buckets)
 
 
-def packed_contexts(bucket: pa.Table) -> pa.Table:
-    """Add up a bucket of `packed_bigrams`, and deal each total to both its units."""
-    parts = unpack(bucket, _BIGRAM)
+def packed_totals(bucket: pa.Table, groups: int) -> pa.Table:
+    """Add up a bucket of `packed_bigrams`, and deal each total to the groups of both its units."""
+    parts = _decompress(bucket)
     units, places = np.unique(parts["units"], return_inverse=True)
-    first, second = units >> 32, units & 0xFFFFFFFF
-    records = np.empty(2 * len(units), CONTEXT)
-    records["side"] = np.append(2 * second, 2 * first + 1)
-    records["count"] = np.tile(np.bincount(places, parts["count"]), 2)
-    return pa.table(pack(records, np.append(first, second)))
+    totals = np.empty(len(units), _BIGRAM)
+    totals["units"], totals["count"] = units, np.bincount(places, parts["count"])
+    first, second = (units >> 32) % groups, (units & 0xFFFFFFFF) % groups
+    apart = first != second
+    dealt = [_compress(totals, first), _compress(totals[apart], second[apart])]
+    return pa.Table.from_batches(dealt)
+
+
+def packed_contexts(group: pa.Table, groups: int = 1) -> pa.Table:
+    """A row of `CONTEXT` records for each unit in one group of `packed_totals`."""
+    totals, own = _decompress(group), group["bucket"][0].as_py()
+    first, second = (totals["units"] >> 32).astype(np.uint32), totals["units"].astype(np.uint32)
+    leads, follows = first % groups == own, second % groups == own
+    units = np.append(first[leads], second[follows])
+    records = np.empty(len(units), CONTEXT)
+    records["side"] = np.append(2 * second[leads], 2 * first[follows] + 1)
+    records["count"] = np.append(totals["count"][leads], totals["count"][follows])
+    return pa.table(pack(records, units))
 
 
 def cluster_units(
-    dealt: DataFrame, initial: np.ndarray, class_count: int, sweeps: int, min_count: int
+    bigrams: DataFrame,
+    buckets: int,
+    initial: np.ndarray,
+    class_count: int,
+    sweeps: int,
+    min_count: int,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The class of each unit, and how often each class is followed by each.
 
-    `dealt` holds rows from `packed_contexts`. Units seen fewer than `min_count` times stay in
+    `bigrams` holds rows from `packed_bigrams`. Units seen fewer than `min_count` times stay in
     their `initial` class. Units choose without knowing of each other's moves, so only a random half
     of them moves at a time, and the best assignment met on the way is returned.
     """
-    # A unit has at most two records for each other unit, however large the corpus is.
-    joined = F.listagg("records").alias("records")
-    by_unit = dealt.repartition("bucket").groupBy("bucket").agg(joined)
+    # A total goes to two groups, so this many keep a group as small as a bucket.
+    groups = 2 * buckets
+    totals = each_bucket(bigrams, buckets, lambda rows: packed_totals(rows, groups), PACKED)
+    by_unit = each_bucket(totals, groups, lambda rows: packed_contexts(rows, groups), PACKED)
     random = np.random.default_rng(0)
-    with stored_briefly(by_unit) as contexts:
+    with stored_briefly(by_unit, "zstd") as contexts:
         states = [(initial, _transitions(contexts, initial, class_count))]
         for _ in range(sweeps):
             half = random.random(len(initial)) < 0.5
@@ -73,45 +95,70 @@ def log_likelihood(transitions: np.ndarray) -> float:
     return _x_log_x(transitions).sum() - 2 * _x_log_x(transitions.sum(axis=1)).sum()
 
 
-def best_class(unit: int, context: np.ndarray, classes: np.ndarray, transitions: np.ndarray) -> int:
-    """The class that gives the greatest likelihood if this unit alone moves."""
-    neighbours, precedes = context["side"] // 2, context["side"] % 2
-    with_others = context["count"] * (neighbours != unit)
-    cells = precedes * len(transitions) + classes[neighbours]
-    after, before = np.bincount(cells, with_others, 2 * len(transitions)).reshape(2, -1)
-    total = context["count"].sum() / 2
-    doubled = total - after.sum()
+def best_classes(rows: pa.RecordBatch, classes: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """For each row of `packed_contexts`, the likeliest class if that unit alone moves."""
+    units, context, bounds = _contexts_of(rows)
+    owners, class_count = arrays.owners_of(bounds), len(transitions)
+    neighbours, precedes = context["side"] >> 1, context["side"] & 1
+    with_others = context["count"] * (neighbours != units[owners])
+    cells = (2 * owners + precedes) * class_count + classes[neighbours]
+    sides = np.bincount(cells, with_others, 2 * len(units) * class_count)
+    after, before = sides.reshape(-1, 2, class_count).swapaxes(0, 1)
+    total = arrays.sums(context["count"], bounds)[:, None] / 2
+    inner = after + before + total - after.sum(axis=1, keepdims=True)
+
+    own, table = classes[units], transitions.astype(float)
+    is_own = own[:, None] == np.arange(class_count)
+    gains = _gains_across(table.T, own, after, before) + _gains_across(table, own, before, after)
+    gains += _gain(table.diagonal() - is_own * inner, inner)
+    gains -= 2 * _gain(table.sum(axis=1) - is_own * total, total)
+    gains[:, BOUNDARY] = -np.inf
+    return gains.argmax(axis=1)
+
 
-    own, rest = classes[unit], transitions.astype(float)
-    sizes = rest.sum(axis=1)
-    rest[own] -= after
-    rest[:, own] -= before
-    rest[own, own] -= doubled
-    sizes[own] -= total
+def _compress(bigrams: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+    """Like `pack`, but compressed, with the n-th bytes of all records side by side to help that."""
+    rows, compress = pack(bigrams, buckets), zstandard.ZstdCompressor(level=1).compress
+    records = (np.frombuffer(row.as_buffer(), np.uint8) for row in rows["records"])
+    frames = [compress(data.reshape(-1, _BIGRAM.itemsize).T.ravel()) for data in records]
+    return rows.set_column(1, "records", pa.array(frames, pa.binary()))
 
-    base = _x_log_x(rest)
-    across = _x_log_x(rest + after) - base + _x_log_x(rest.T + before) - base.T
-    within = _x_log_x(rest.diagonal() + after + before + doubled) - base.diagonal()
-    growth = _x_log_x(sizes + total) - _x_log_x(sizes)
-    gains = across.sum(axis=1) - across.diagonal() + within - 2 * growth
-    gains[BOUNDARY] = -np.inf
-    return int(gains.argmax())
 
+def _decompress(rows: pa.Table) -> np.ndarray:
+    frames = map(zstandard.ZstdDecompressor().decompress, arrays.to_list(rows["records"]))
+    planes = [np.frombuffer(frame, np.uint8).reshape(_BIGRAM.itemsize, -1) for frame in frames]
+    return np.hstack(planes).T.ravel().view(_BIGRAM)
 
-def _each_unit(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-    for batch in batches:
-        for unit, records in zip(batch["bucket"].to_pylist(), batch["records"]):
-            yield unit, np.frombuffer(records.as_buffer(), CONTEXT)
+
+def _gains_across(
+    table: np.ndarray, own: np.ndarray, side: np.ndarray, other_side: np.ndarray
+) -> np.ndarray:
+    """What each unit gains in each class from its neighbours of other classes on one `side`.
+
+    `table` has a row for each class of those neighbours. Every unit has some, if only the boundary.
+    """
+    units, beside = np.nonzero(side)
+    added, rest, pairs = side[units, beside], table[beside], np.arange(len(units))
+    rest[pairs, own[units]] -= added
+    at_home = beside == own[units]
+    rest[at_home] -= other_side[units[at_home]]
+    gains = _gain(rest, added[:, None])
+    gains[pairs, beside] = 0
+    return np.add.reduceat(gains, np.flatnonzero(arrays.run_starts(units)))
+
+
+def _contexts_of(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return rows["bucket"].to_numpy(), *arrays.from_binary(rows["records"], CONTEXT)
 
 
 def _transitions(contexts: DataFrame, classes: np.ndarray, class_count: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((class_count, class_count, 2))
-        cells = (2 * classes[:, None] + [0, 1]).ravel()
-        for unit, context in _each_unit(batches):
-            sides = np.bincount(cells[context["side"]], context["count"], 2 * class_count)
-            counts[classes[unit]] += sides.reshape(-1, 2)
-        followers = counts[..., 0].astype(np.int64).ravel()
+        counts = np.zeros(class_count**2)
+        for units, context, bounds in map(_contexts_of, batches):
+            cells = (classes[units].astype(np.int64) * class_count).repeat(np.diff(bounds))
+            cells += classes.take(context["side"] >> 1)
+            counts += np.bincount(cells, context["count"] * (~context["side"] & 1), len(counts))
+        followers = counts.astype(np.int64)
         yield pa.record_batch({"cell": np.flatnonzero(followers), "n": followers[followers > 0]})
 
     totals = contexts.mapInArrow(count, "cell long, n long").groupBy("cell").sum("n").toArrow()
@@ -128,18 +175,26 @@ def _exchange(
     min_count: int,
 ) -> np.ndarray:
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chosen = classes.copy()
-        for unit, context in _each_unit(batches):
-            if unit != BOUNDARY and movable[unit] and context["count"].sum() >= 2 * min_count:
-                chosen[unit] = best_class(unit, context, classes, transitions)
-        moved = np.flatnonzero(chosen != classes)
-        yield pa.record_batch({"unit": moved, "target": chosen[moved]})
-
-    moves = contexts.mapInArrow(choose, "unit long, target long").toArrow()
+        for batch in batches:
+            units, context, bounds = _contexts_of(batch)
+            is_frequent = arrays.sums(context["count"], bounds) >= 2 * min_count
+            free = np.flatnonzero((units != BOUNDARY) & movable[units] & is_frequent)
+            chosen = classes[units].astype(np.int32)
+            for start in range(0, len(free), _UNITS_PER_CHOICE):
+                some = free[start : start + _UNITS_PER_CHOICE]
+                chosen[some] = best_classes(batch.take(some), classes, transitions)
+            moved = chosen != classes[units]
+            yield pa.record_batch({"unit": units[moved].astype(np.int32), "target": chosen[moved]})
+
+    moves = contexts.mapInArrow(choose, "unit int, target int").toArrow()
     exchanged = classes.copy()
     exchanged[moves["unit"].to_numpy()] = moves["target"].to_numpy()
     return exchanged
 
 
+def _gain(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _x_log_x(counts + added) - _x_log_x(counts)
+
+
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))

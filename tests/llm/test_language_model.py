@@ -11,7 +11,6 @@ import pytest
 
 from starloom.llm import jobs, word_classes
 from starloom.llm.language_model import train_language_model
-from starloom.llm.tasks import unpack
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, words_of
 from tests.support.compare import assert_same_rows
 
@@ -23,10 +22,11 @@ def tokens(text: str | None) -> list:
     return [*words_of(text, fold_case=True), END]
 
 
-def class_of(model, word: str | None) -> int:
-    if word is END:
-        return 0
-    return model.classes[model.lexicon().look_up(pa.array([word.encode()]))[0][0]]
+def classes_of(model, words) -> dict:
+    own = dict(model.vocabulary.selectExpr("string(word)", "unit").collect())
+    words = [word for word in words if word is not END]
+    shared = model.lexicon().look_up(pa.array([word.encode() for word in words]))[0]
+    return {END: 0} | {w: int(model.classes[own.get(w) or unit]) for w, unit in zip(words, shared)}
 
 
 @pytest.mark.parametrize("broadcast_words", [20, 1000])
@@ -35,11 +35,11 @@ def test_scores_follow_the_stated_model(spark, small_slices, broadcast_words):
     training = [*((n, " ".join(prose(random, 80 * n))) for n in range(12)), *ODD_DOCUMENTS]
     rows = [*training, (50, "w1 W2 unheard of"), (51, " ".join(prose(random, 5000, 900)))]
     model = train_language_model(
-        documents(spark, training), 5, sweeps=1, clustered_words=10, broadcast_words=broadcast_words
+        documents(spark, training), 5, sweeps=1, broadcast_words=broadcast_words
     )
 
     counts = Counter(token for _, text in training for token in tokens(text))
-    classes = {word: class_of(model, word) for word in {w for _, t in rows for w in tokens(t)}}
+    classes = classes_of(model, {word for _, text in rows for word in tokens(text)})
     paths = {text: [0, *map(classes.get, tokens(text))] for _, text in rows}
     moves = Counter(move for _, text in training for move in pairwise(paths[text]))
     sizes = Counter(classes[token] for token in counts.elements())
@@ -70,7 +70,8 @@ def test_exchange_separates_the_parts_of_speech(spark):
     random = Random(0)
     texts = [" ".join(map(random.choice, PARTS_OF_SPEECH * 20)) for _ in range(30)]
     model = train_language_model(documents(spark, enumerate(texts)), class_count=8)
-    found = [{class_of(model, word) for word in words} for words in PARTS_OF_SPEECH]
+    classes = classes_of(model, {word for words in PARTS_OF_SPEECH for word in words})
+    found = [{classes[word] for word in words} for words in PARTS_OF_SPEECH]
     assert sum(map(len, found)) == len(set().union(*found))
     rows = [(1, "the cat sees a dog hears"), (2, "cat the a hears sees dog")]
     fluent, jumbled = model.score(documents(spark, rows)).orderBy("doc_id").collect()
@@ -78,6 +79,20 @@ def test_exchange_separates_the_parts_of_speech(spark):
     assert 10 * fluent.perplexity < jumbled.perplexity
 
 
+def test_every_frequent_word_chooses_its_class_whatever_is_broadcast(spark):
+    # Made-up words that all end alike, so that only their contexts tell the two kinds apart.
+    kinds = {kind: [f"{kind}{n}-same" for n in (*range(4500), "long" * 20)] for kind in "ab"}
+    texts = [f"{kind} {word} {kind}{kind} " * 20 for kind in kinds for word in kinds[kind]]
+    table, scores = documents(spark, enumerate(texts)), []
+    for broadcast_words in (100, 1 << 17):
+        model = train_language_model(table, 9, sweeps=1, broadcast_words=broadcast_words)
+        scores.append([row.score for row in model.score(table).orderBy("doc_id").collect()])
+        classes = classes_of(model, kinds["a"] + kinds["b"])
+        assert {classes[word] for word in kinds["a"]}.isdisjoint(map(classes.get, kinds["b"]))
+        assert model.vocabulary.select("unit").dropna().distinct().count() == len(texts) + 4
+    assert scores[0] == pytest.approx(scores[1])
+
+
 def test_the_chosen_class_is_the_best_of_all_tried_in_turn():
     random = np.random.default_rng(0)
     stream = np.pad(random.zipf(1.5, 3000) % 15, 1)
@@ -88,11 +103,11 @@ def test_the_chosen_class_is_the_best_of_all_tried_in_turn():
         return np.bincount(5 * path[:-1] + path[1:], minlength=25).reshape(5, 5)
 
     contexts = word_classes.packed_contexts(pa.table(word_classes.packed_bigrams(stream, 1)))
+    chosen = word_classes.best_classes(contexts.to_batches()[0][1:], classes, transitions(classes))
     for unit in range(1, 15):
         trials = (np.where(np.arange(15) == unit, target, classes) for target in range(1, 5))
         best = 1 + np.argmax([word_classes.log_likelihood(transitions(trial)) for trial in trials])
-        context = unpack(contexts[unit : unit + 1], word_classes.CONTEXT)
-        assert word_classes.best_class(unit, context, classes, transitions(classes)) == best
+        assert chosen[unit - 1] == best
 
 
 def test_a_model_of_no_texts_knows_no_token(spark):
