@@ -4,10 +4,14 @@ A k-mer is a run of k bytes. It is a closed syncmer if, of the shorter s-mers in
 or the last hashes lowest. That depends on the k-mer alone, so a passage gives the same anchors
 wherever it stands and whatever is edited around it. About 2 / (k - s + 1) of all k-mers are chosen,
 and at least one of any k - s in a row.
+
+A text too short for that to promise an anchor in each half also gets the syncmers of ever smaller
+k, until one does. So two texts share an anchor if they share a passage of half the longer one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +27,10 @@ ANCHOR = np.dtype([("position", "<u4"), ("hash", "<u4")])
 
 _MATCH = "likeness double, spans array<struct<start: long, other_start: long, anchors: long>>"
 _WORD_BYTES = 8
+# The k and s of the further levels of anchors for short texts.
+_FINER_SIZES = ((11, 3), (4, 2), (2, 1), (1, 1))
+# No text has 2**31 bytes. A `position` from there on holds such a level above so many bits.
+_FINER, _POSITION_BITS = 1 << 31, 28
 
 
 @dataclass(frozen=True)
@@ -39,7 +47,8 @@ class Syncmers:
     def fingerprint(self, text: Column | str) -> Column:
         """The anchors of a whole UTF-8 text in their order, as bytes that hold `ANCHOR` records.
 
-        A text too short to have a syncmer has one anchor for all of it. Null is the empty text.
+        Those of a smaller k follow level by level, and have their level in the highest bits of
+        their position. The empty text, which null counts as, has one anchor of its own.
         """
         return sliced_udf(self._anchors, "binary", utf8(text))
 
@@ -49,50 +58,92 @@ class Syncmers:
         The n-th anchor with some hash is paired with the other text's n-th. `likeness` is the share
         of all anchors that are paired, from 0 to 1. `spans` are the passages in common: runs of
         `anchors` that lie equally far apart in both texts, from byte `start` in the one and
-        `other_start` in the other.
+        `other_start` in the other. Levels that only the shorter text has are left out.
         """
         sides = (F.coalesce(side, F.lit(b"")) for side in (fingerprint, other))
         return sliced_udf(_match, _MATCH, *sides)
 
     def _anchors(self, texts: pa.Array) -> pa.Array:
-        data, bounds = arrays.from_binary(texts)
-        padded = np.pad(data, (0, self.kmer + _WORD_BYTES))
-        # The eight bytes from every position on, as one number.
-        words = np.ndarray(len(data) + self.kmer, "<u8", padded, strides=1)
-        smers = words << np.uint64(8 * (_WORD_BYTES - self.smer))
-        smers *= arrays.GOLDEN
-
-        last = self.kmer - self.smer
-        least = arrays.sliding(np.minimum, smers, last + 1)
-        is_closed = (smers[:-last] == least) | (smers[last:] == least)
-        starts = np.flatnonzero(is_closed[: len(data)])
-        owners = arrays.owners_of(np.searchsorted(starts, bounds))
-        inside = starts + self.kmer <= bounds[owners + 1]
-        starts, owners = starts[inside], owners[inside]
-
-        hashes = np.zeros(len(starts), np.uint64)
-        for offset in (*range(0, self.kmer - _WORD_BYTES, _WORD_BYTES), self.kmer - _WORD_BYTES):
-            hashes = arrays.scramble(hashes + words[starts + offset])
-        anchors = np.empty(len(starts), ANCHOR)
-        anchors["position"], anchors["hash"] = starts - bounds[owners], hashes
-
-        counts = np.bincount(owners, minlength=len(texts))
-        short = np.flatnonzero(counts == 0)
-        wholes = [(0, xxhash.xxh32_intdigest(text)) for text in texts.take(short).to_pylist()]
-        anchors = np.insert(anchors, arrays.bounds_of(counts)[short], np.array(wholes, ANCHOR))
-        return arrays.as_binary(anchors, arrays.bounds_of(np.maximum(counts, 1)))
+        lengths = np.diff(arrays.from_binary(texts)[1])
+        empty = np.flatnonzero(lengths == 0)
+        blanks = np.array([(0, xxhash.xxh32_intdigest(b""))], ANCHOR).repeat(len(empty))
+        levels = [_closed_syncmers(texts, self.kmer, self.smer), (blanks, empty)]
+
+        sure = _sure_bytes(self.kmer, self.smer)
+        finer = [sizes for sizes in _FINER_SIZES if _sure_bytes(*sizes) < sure]
+        for level, sizes in enumerate(finer, 1):
+            short = np.flatnonzero(lengths < 2 * sure)
+            anchors, owners = _closed_syncmers(texts.take(short), *sizes, seed=level << 56)
+            anchors["position"] += _FINER + (level << _POSITION_BITS)
+            levels.append((anchors, short[owners]))
+            sure = _sure_bytes(*sizes)
+
+        anchors, owners = map(np.concatenate, zip(*levels))
+        bounds = arrays.bounds_of(np.bincount(owners, minlength=len(texts)))
+        return arrays.as_binary(anchors[np.argsort(owners, kind="stable")], bounds)
+
+
+def _sure_bytes(kmer: int, smer: int) -> int:
+    """The length from which every passage holds a syncmer."""
+    return max(2 * kmer - smer - 1, kmer)
+
+
+def _closed_syncmers(
+    texts: pa.Array, kmer: int, smer: int, seed: int = 0
+) -> tuple[np.ndarray, np.ndarray]:
+    """The anchors of one size in their order, and the number of the text that each lies in."""
+    data, bounds = arrays.from_binary(texts)
+    padded = np.pad(data, (0, kmer + _WORD_BYTES))
+    # The eight bytes from every position on, as one number.
+    words = np.ndarray(len(data) + kmer, "<u8", padded, strides=1)
+    smers = words << np.uint64(8 * (_WORD_BYTES - smer))
+    smers *= arrays.GOLDEN
+
+    last = kmer - smer
+    least = arrays.sliding(np.minimum, smers, last + 1)
+    is_closed = (smers[: len(least)] == least) | (smers[last:] == least)
+    starts = np.flatnonzero(is_closed[: len(data)])
+    owners = arrays.owners_of(np.searchsorted(starts, bounds))
+    inside = starts + kmer <= bounds[owners + 1]
+    starts, owners = starts[inside], owners[inside]
+
+    hashes, width = np.full(len(starts), seed, np.uint64), min(kmer, _WORD_BYTES)
+    for offset in (*range(0, kmer - width, width), kmer - width):
+        hashes = arrays.scramble(hashes + (words[starts + offset] & np.uint64(256**width - 1)))
+    anchors = np.empty(len(starts), ANCHOR)
+    anchors["position"], anchors["hash"] = starts - bounds[owners], hashes
+    return anchors, owners
+
+
+def levels_and_starts(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The level of each anchor, 0 for the greatest k, and the byte at which it starts."""
+    positions = anchors["position"]
+    levels = (np.maximum(positions, _FINER) - _FINER) >> _POSITION_BITS
+    return levels, np.where(levels > 0, positions % (1 << _POSITION_BITS), positions)
+
+
+def _on_shared_levels(*fingerprints: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The anchors and bounds of each column, down to the finest level that all have in a row."""
+    sides = [arrays.from_binary(column, ANCHOR) for column in fingerprints]
+    levels = [levels_and_starts(anchors)[0] for anchors, _ in sides]
+    finest = [
+        np.where(np.diff(bounds) > 0, np.append(0, level)[bounds[1:]], 0)
+        for level, (_, bounds) in zip(levels, sides)
+    ]
+    for level, (anchors, bounds) in zip(levels, sides):
+        kept = level <= np.minimum.reduce(finest).repeat(np.diff(bounds))
+        yield anchors[kept], arrays.bounds_of(kept)[bounds]
 
 
 def _match(fingerprints: pa.Array, others: pa.Array) -> pa.Array:
-    ours, our_bounds = arrays.from_binary(fingerprints, ANCHOR)
-    theirs, their_bounds = arrays.from_binary(others, ANCHOR)
+    (ours, our_bounds), (theirs, their_bounds) = _on_shared_levels(fingerprints, others)
     rows = arrays.owners_of(our_bounds)
     their_keys = arrays.owners_of(their_bounds) << 32 | theirs["hash"]
     partners = _pair_in_order(rows << 32 | ours["hash"], their_keys)
 
     paired = np.flatnonzero(partners >= 0)
-    starts = ours["position"][paired].astype(np.int64)
-    other_starts = theirs["position"][partners[paired]].astype(np.int64)
+    starts = levels_and_starts(ours[paired])[1].astype(np.int64)
+    other_starts = levels_and_starts(theirs[partners[paired]])[1].astype(np.int64)
     skipped = paired - np.arange(len(paired))
     firsts = np.flatnonzero(arrays.run_starts(rows[paired], skipped, other_starts - starts))
     sizes = np.diff(firsts, append=len(paired))

@@ -1,24 +1,34 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import chain
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
 
 from starloom.llm.arrays import GOLDEN
-from starloom.llm.syncmers import ANCHOR, Syncmers
+from starloom.llm.syncmers import ANCHOR, Syncmers, levels_and_starts
 from tests.llm.corpus import ODD_DOCUMENTS, documents, edited, prose
 
 
 def closed_syncmers(text: str | None, k: int, s: int) -> list[tuple[int, bytes]]:
-    """Every k-mer judged on its own, or else the whole text."""
+    """Every k-mer judged on its own."""
     data = (text or "").encode()
     values = (int.from_bytes(data[at : at + s], "little") for at in range(len(data) - s + 1))
     ranks = [value * int(GOLDEN) % 256**s for value in values]
     inner = ((at, ranks[at : at + k - s + 1]) for at in range(len(data) - k + 1))
-    chosen = [(at, data[at : at + k]) for at, own in inner if min(own) in (own[0], own[-1])]
-    return chosen or [(0, data)]
+    return [(at, data[at : at + k]) for at, own in inner if min(own) in (own[0], own[-1])]
+
+
+def levels_of(text: str | None, k: int, s: int) -> list[list[tuple[int, bytes]]]:
+    """The syncmers of ever smaller k, until each half of the text is sure to hold one."""
+    if not text:
+        return [[(0, b"")]]
+    finer = [sizes for sizes in [(11, 3), (4, 2), (2, 1), (1, 1)] if sizes[0] < k]
+    goes_on = finer and len(text.encode()) // 2 < 2 * k - s - 1
+    return [closed_syncmers(text, k, s), *(levels_of(text, *finer[0]) if goes_on else [])]
 
 
 def matches(spark, pairs: list[tuple]) -> list:
@@ -35,8 +45,8 @@ def test_anchors_are_the_closed_syncmers(spark, small_slices, k, s):
     table = documents(spark, [*enumerate(texts), *ODD_DOCUMENTS])
     hashed = set()
     for text, fingerprint in table.select("text", Syncmers(k, s).fingerprint("text")).collect():
-        anchors, expected = np.frombuffer(fingerprint, ANCHOR), closed_syncmers(text, k, s)
-        assert anchors["position"].tolist() == [at for at, _ in expected]
+        anchors, expected = np.frombuffer(fingerprint, ANCHOR), [*chain(*levels_of(text, k, s))]
+        assert levels_and_starts(anchors)[1].tolist() == [at for at, _ in expected]
         hashed.update(zip((kmer for _, kmer in expected), anchors["hash"].tolist()))
     assert len(hashed) == len(dict(hashed)) == len(set(dict(hashed).values()))
 
@@ -48,10 +58,24 @@ def test_likeness_is_the_share_of_anchors_in_common(spark, small_slices):
     texts += [None, "", "short", "ab" * 100, "ab" * 300]
     pairs = [(one, other) for one in texts for other in texts]
     for pair, match in zip(pairs, matches(spark, pairs), strict=True):
-        one, other = (Counter(kmer for _, kmer in closed_syncmers(text, 32, 7)) for text in pair)
+        sides = [levels_of(text, 32, 7) for text in pair]
+        shared = min(map(len, sides))
+        one, other = (Counter(kmer for _, kmer in chain(*side[:shared])) for side in sides)
         assert match.likeness == 2 * (one & other).total() / (one.total() + other.total())
 
 
+def test_texts_of_any_length_are_alike_if_they_share_a_half(spark):
+    random, pairs = Random(0), []
+    for length in [*range(1, 150)] * 5:
+        kept = "".join(random.choices(ascii_lowercase, k=length - length // 2))
+        pairs.append((kept + "<" * (length // 2), ">" * (length // 2) + kept))
+    for (one, other), match in zip(pairs, matches(spark, pairs), strict=True):
+        assert match.likeness > 0
+        assert all(one[span.start] == other[span.other_start] for span in match.spans)
+    unrelated = matches(spark, [(one, other.upper()) for one, other in pairs])
+    assert {match.likeness for match in unrelated} == {0}
+
+
 def test_a_moved_passage_is_found_with_both_positions(spark):
     random = Random(0)
     passage, before, after = (random.randbytes(size).hex() for size in (200, 500, 300))
