@@ -10,10 +10,11 @@ from __future__ import annotations
 import json
 import re
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
-from itertools import count
+from itertools import count, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +32,7 @@ from starloom.sources.pages import PAGE_SIZE
 
 # A page is a very wide row. Small row groups keep a reader's batch of them from filling its heap.
 _ROW_GROUP_BYTES = 8 << 20
+_LISTING = ("entity", "listing_id")
 _REQUESTS = Table(
     "requests", {**PAGES.types, "attempts": INT, "element_count": BIGINT, "outcome": STRING}
 )
@@ -54,7 +56,8 @@ def pull_pages(
     landing: str,
     cutoff: Column,
     listings: DataFrame | None = None,
-    connect: Callable[[dict], Send] | None = None,
+    connect: Callable[[Iterator[dict]], Send] | None = None,
+    order_by: Sequence[str] = (),
 ) -> DataFrame:
     """Fetch every listing back to `cutoff` into `landing`, which must not exist yet.
 
@@ -65,23 +68,28 @@ def pull_pages(
     loading the newest pages alone would move the watermark past the missing ones.
 
     `listings` has an `entity` and a `listing_id` for each walk, by default one per entity.
-    `connect` can give each of its rows a connection other than the session's.
+    `connect` can give each walk a connection other than the session's. It gets the rows of that
+    listing, of which there may be any number, one at a time and sorted by `order_by`.
     """
+    tasks = max(spark.sparkContext.defaultParallelism, len(ENTITIES))
     if listings is None:
         numbered = F.posexplode(F.lit(ENTITY_NAMES)).alias("listing_id", "entity")
-        listings = spark.range(1).select(numbered)
+        dealt = spark.range(1).select(numbered).repartition(tasks)
+    else:
+        dealt = listings.where(F.col("entity").isin(ENTITY_NAMES)).repartition(tasks, *_LISTING)
     schema = to_arrow_schema(StructType.fromDDL(_REQUESTS.ddl))
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for listing in (listing for batch in batches for listing in batch.to_pylist()):
-            crm = replace(session.crm, send=connect(listing)) if connect else session.crm
-            entity = ENTITIES[ENTITY_NAMES.index(listing["entity"])]
-            for request in _walk(replace(session, crm=crm), entity, listing["cutoff"]):
+        rows = (batch[n : n + 1].to_pylist()[0] for batch in batches for n in range(len(batch)))
+        for (name, listing_id, since), own in groupby(rows, itemgetter(*_LISTING, "cutoff")):
+            crm = replace(session.crm, send=connect(own)) if connect else session.crm
+            entity = ENTITIES[ENTITY_NAMES.index(name)]
+            listing = {"entity": name, "listing_id": listing_id}
+            for request in _walk(replace(session, crm=crm), entity, since):
                 yield pa.RecordBatch.from_pylist([listing | request], schema)
 
-    walks = listings.where(F.col("entity").isin(ENTITY_NAMES)).withColumn("cutoff", cutoff)
-    tasks = max(spark.sparkContext.defaultParallelism, len(ENTITIES))
-    requests = walks.repartition(tasks).mapInArrow(walk, _REQUESTS.ddl)
+    walks = dealt.sortWithinPartitions(*_LISTING, *order_by).withColumn("cutoff", cutoff)
+    requests = walks.mapInArrow(walk, _REQUESTS.ddl)
     shared = checkpoint_root(spark)
     with Files(spark, shared).temporary_folder(shared) as folder:
         _write_pages(requests.withColumn("page_id", F.monotonically_increasing_id()), folder)

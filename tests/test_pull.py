@@ -55,6 +55,19 @@ def test_each_listing_is_pulled_to_its_end_or_past_the_cutoff(spark, tmp_path):
     assert pages.select("page_id").distinct().count() == pages.count()
 
 
+def test_a_connection_gets_the_rows_of_its_listing_one_by_one(spark, tmp_path, configure):
+    def connect(rows):
+        return lambda *_, **__: reply({"data": [{}] * next(rows)["size"]})
+
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    sizes = [104, 101, 103, 102, 7]
+    pages = [("customers", listing, *page) for listing in range(8) for page in enumerate(sizes)]
+    rows = spark.createDataFrame(pages[::-1], "entity string, listing_id long, n int, size int")
+    session, cutoff = Crm(URL, send=serve).log_in("me", "right"), backfill_cutoff(CUTOFF_DAY)
+    log = pull_pages(spark, session, str(tmp_path / "landing"), cutoff, rows, connect, ["n"])
+    assert sorted(log.select("entity", "listing_id", "page_no", "element_count").collect()) == pages
+
+
 def test_nothing_can_be_loaded_if_a_listing_has_a_hole(spark, tmp_path):
     session = Crm(URL, retry_seconds=0, send=partial(serve, busy_page=1)).log_in("me", "right")
     with pytest.raises(CrmError, match="Page 1 of .* failed 3 times"):
