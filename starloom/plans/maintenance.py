@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import batched
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.model import Table
+from starloom.model import STRING, Table
 from starloom.operators.merge import stack
 from starloom.plans.calendar import create_calendar
 from starloom.session import run_together
@@ -20,6 +23,8 @@ from starloom.sources.listing import files_under, open_file
 from starloom.sources.warehouse import Transaction, Warehouse
 
 TARGET_FILE_BYTES = 256 << 20
+# The uncompressed rows that one task sorts. Those of a whole file take many times its size.
+SORT_BYTES = 128 << 20
 
 
 def publish_catalog(warehouse: Warehouse, namespace: str) -> None:
@@ -76,18 +81,47 @@ def rewrite_tables(
     def rewrite(table: Table) -> None:
         rows, paths = changes.read(table), changes.paths_of(table)
         stored_bytes = sum(Files(changes.spark, path).size(path) for path in paths)
-        current_share = rows.count() / max(changes.scan(table, paths).count(), 1)
+        stored = changes.scan(table, paths).selectExpr("count(*)", f"sum({_row_bytes(table)})")
+        stored_rows, plain_bytes = stored.first()
+        current_share = rows.count() / max(stored_rows, 1)
         files = int(current_share * stored_bytes / file_bytes) + 1
         if table.key:
-            rows = rows.repartitionByRange(files, table.key).sortWithinPartitions(table.key)
+            ranges_per_file = int(current_share * (plain_bytes or 0) / files / SORT_BYTES) + 1
+            _overwrite_sorted(changes, table, rows, files, ranges_per_file)
         else:
-            rows = rows.repartition(files)
-        changes.overwrite(table, rows)
+            changes.overwrite(table, rows.repartition(files))
 
     present = [table for table in tables if changes.has(table)]
     run_together(changes.spark, *(partial(rewrite, table) for table in present))
 
 
+def _row_bytes(table: Table) -> str:
+    """SQL for about the memory that a row takes while it is sorted."""
+    texts = [name for name, type_ in table.types.items() if type_ in (STRING, "binary")]
+    fixed = 8 * (len(table.columns) + 3)
+    return " + ".join([f"{fixed}L", *(f"zeroifnull(octet_length(`{name}`))" for name in texts)])
+
+
+def _overwrite_sorted(
+    changes: Transaction, table: Table, rows: DataFrame, files: int, ranges_per_file: int
+) -> None:
+    """Sort each range of keys in a task of its own, and stream neighbouring ranges into a file."""
+    ranges = rows.repartitionByRange(files * ranges_per_file, table.key)
+    ranges = ranges.sortWithinPartitions(table.key)
+    if ranges_per_file == 1:
+        changes.overwrite(table, ranges)
+        return
+    # Spark numbers the files by range, but a scan of several would read the largest first.
+    paths = sorted(changes.spool(ranges).inputFiles(), key=_part_order)
+    groups = batched(paths, math.ceil(len(paths) / files))
+    contents = (stack(changes.scan(table, [unquote(path)]) for path in group) for group in groups)
+    changes.overwrite_files(table, contents)
+
+
+def _part_order(path: str) -> tuple[int, str]:
+    return int(path.rpartition("/")[2].split("-")[1]), path
+
+
 def unused_folders(warehouse: Warehouse) -> list[str]:
     """The folders that the last commit does not use. They can go once no run or reader is on."""
     used = [path for paths in warehouse.snapshot().paths.values() for path in paths]

@@ -20,8 +20,10 @@ import json
 import uuid
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
+from itertools import batched
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +31,7 @@ from pyspark.sql import functions as F
 
 from starloom.model import LOAD_NUMBER, Table
 from starloom.operators import merge
-from starloom.session import checkpoint_root
+from starloom.session import checkpoint_root, run_together
 from starloom.sources import catalog
 from starloom.sources.files import Files
 
@@ -152,6 +154,24 @@ class Warehouse:
         self._written.append(folder)
         return folder
 
+    def write_files(self, name: str, contents: Iterable[DataFrame]) -> str:
+        """Like `write`, with one file for each of `contents`, whose rows keep their order."""
+        folder = f"{self.root}/{name}/{uuid.uuid4().hex}"
+
+        def write_file(number: int, rows: DataFrame) -> None:
+            # Jobs that run side by side cannot write into the same folder.
+            with self.files.temporary_folder(folder) as draft:
+                rows.coalesce(1).write.parquet(draft)
+                while file := self.files.any_data_file(draft):
+                    numbered = file.replace("part-00000", f"part-{number:05d}")
+                    self.files.move(f"{draft}/{file}", f"{folder}/{numbered}")
+
+        steps = (partial(write_file, number, rows) for number, rows in enumerate(contents))
+        for some in batched(steps, self.spark.sparkContext.defaultParallelism):
+            run_together(self.spark, *some)
+        self._written.append(folder)
+        return folder
+
     def remove_own_leftovers(self) -> None:
         """Remove the folders that this very object wrote and the last commit does not use."""
         used = [path for paths in self.snapshot().paths.values() for path in paths]
@@ -229,6 +249,11 @@ class Transaction(Snapshot):
         """Replace the table as a whole."""
         self.adopt(table, [self._warehouse.write(table.name, rows.select(table.columns))])
 
+    def overwrite_files(self, table: Table, contents: Iterable[DataFrame]) -> None:
+        """Replace the table by one file for each of `contents`."""
+        declared = (rows.select(table.columns) for rows in contents)
+        self.adopt(table, [self._warehouse.write_files(table.name, declared)])
+
     def truncate(self, table: Table) -> None:
         """Replace the table by an empty file with its declared schema."""
         self.overwrite(table, self.scan(table, []))
