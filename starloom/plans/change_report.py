@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.model import Table
-from starloom.operators.merge import stack
-from starloom.plans.maintenance import summarise
+from starloom.model import LOAD_NUMBER, Table
+from starloom.operators.merge import one_row_each, stack
 from starloom.sources.warehouse import Snapshot
 
+_SIDES = ("before", "after")
 # Each count, and the keys it counts, given the fingerprints of their rows `before` and `after`.
 _COUNTS = {
-    "keys_added": "before IS NULL",
-    "keys_removed": "after IS NULL",
+    "keys_added": "before IS NULL AND after IS NOT NULL",
+    "keys_removed": "after IS NULL AND before IS NOT NULL",
     "rows_changed": "before != after",
 }
 
@@ -23,51 +23,70 @@ _COUNTS = {
 def compare_snapshots(before: Snapshot, after: Snapshot, tables: Sequence[Table]) -> DataFrame:
     """One row per table: its size before and after, and the keys added, removed and changed.
 
-    All tables share one shuffle, which carries a key and a fingerprint rather than the row. Rows
-    that the run neither wrote nor retired are only counted.
+    Every folder is read once, even if both snapshots list it. All tables share one shuffle, which
+    carries a key and a fingerprint rather than the row, and also tells which rows are retired.
     """
-    compared, sizes = [], []
-    for table in tables:
-        # The hash skips nulls, so without the flags a value could change columns unnoticed.
-        row_hash = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in table.columns)})"
-        touched = _touched_keys(before, after, table)
-        for side, snapshot in (("before", before), ("after", after)):
-            rows = snapshot.read(table).join(touched, table.key, "left_semi")
-            compared.append(_fingerprints(rows, table, **{side: row_hash}))
-        sizes.append(summarise(after.read(table), table.name))
-    changed = (
-        stack(compared)
-        .groupBy("name", "key")
-        .agg(F.max("before").alias("before"), F.max("after").alias("after"))
-        .groupBy("name")
-        .agg(*(F.expr(f"count_if({condition}) AS {name}") for name, condition in _COUNTS.items()))
-    )
-    return (
-        stack(sizes)
-        .join(changed, "name", "left")
-        .fillna(0)
-        .selectExpr(
-            "name AS table_name",
-            "row_count - keys_added + keys_removed AS rows_before",
-            *_COUNTS,
-            "row_count AS rows_after",
-            "last_modified",
-        )
-    )
+    entries = stack(_entries(before, after, table) for table in tables).repartition("name", "key")
+    same_row = Window.partitionBy("name", "key", "within")
+    same_key = Window.partitionBy("name", "key").orderBy("within")
+    whole_key = same_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
+    def if_current(side: str) -> Column:
+        retired_by = F.max(F.expr(f"IF(in_{side}, retires, NULL)")).over(same_row)
+        is_current = F.col(f"in_{side}") & (F.col("load") >= F.zeroifnull(retired_by))
+        return F.when(is_current, F.col("fingerprint")).alias(side)
 
-def _touched_keys(before: Snapshot, after: Snapshot, table: Table) -> DataFrame:
-    """The keys in the folders that only one of the snapshots lists for a table."""
-    old, new = ({*side.paths_of(table), *side.paths_of(table.retired)} for side in (before, after))
-    return after.scan(table, sorted(old ^ new)).select(table.key)
+    # The windows share one sort, whereas a grouping by key would also hold all keys in memory.
+    compared = entries.select("*", *map(if_current, _SIDES)).select(
+        "name",
+        "modified",
+        F.expr("after IS NOT NULL AS is_current"),
+        (F.col("key").isNotNull() & (F.row_number().over(same_key) == 1)).alias("is_first"),
+        *(F.max(side).over(whole_key).alias(side) for side in _SIDES),
+    )
+    counts = compared.groupBy("name").agg(
+        *(F.expr(f"count_if(is_first AND {keys}) AS {name}") for name, keys in _COUNTS.items()),
+        F.expr("count_if(is_current) AS rows_after"),
+        F.expr("max(IF(is_current, modified, NULL)) AS last_modified"),
+    )
+    return one_row_each(counts, "name", [table.name for table in tables]).selectExpr(
+        "name AS table_name",
+        "rows_after - keys_added + keys_removed AS rows_before",
+        *_COUNTS,
+        "rows_after",
+        "last_modified",
+    )
 
 
-def _fingerprints(
-    rows: DataFrame, table: Table, before: str = "NULL", after: str = "NULL"
-) -> DataFrame:
-    return rows.selectExpr(
+def _entries(before: Snapshot, after: Snapshot, table: Table) -> DataFrame:
+    """The `fingerprint` of each stored row, and the load that `retires` each retired identity."""
+    # The hash skips nulls, so without the flags a value could change columns unnoticed.
+    row_hash = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in table.columns)})"
+    time = next((c for c in ("modified_date", "last_modified") if c in table.columns), "NULL")
+    common = [
         f"'{table.name}' AS name",
         f"CAST({table.key} AS string) AS key",
-        f"CAST({before} AS bigint) AS before",
-        f"CAST({after} AS bigint) AS after",
+        f"CAST({table.within or 'NULL'} AS string) AS within",
+        *(f"in_{side}" for side in _SIDES),
+    ]
+    stored = _scan_both(before, after, table.stamped).selectExpr(
+        *common,
+        f"zeroifnull({LOAD_NUMBER}) AS load",
+        f"{row_hash} AS fingerprint",
+        f"CAST({time} AS timestamp_ntz) AS modified",
+    )
+    retired = _scan_both(before, after, table.retired).where(f"{table.key} IS NOT NULL")
+    retired = retired.selectExpr(*common, f"{LOAD_NUMBER} AS retires")
+    return stored.unionByName(retired, allowMissingColumns=True)
+
+
+def _scan_both(before: Snapshot, after: Snapshot, table: Table) -> DataFrame:
+    """The rows in the folders of either snapshot, flagged as `in_before` and `in_after`."""
+    old, new = set(before.paths_of(table)), set(after.paths_of(table))
+    groups = [paths for paths in (old - new, old & new, new - old) if paths] or [set()]
+    return stack(
+        after.scan(table, sorted(paths)).selectExpr(
+            "*", f"{paths <= old} AS in_before", f"{paths <= new} AS in_after"
+        )
+        for paths in groups
     )

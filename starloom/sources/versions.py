@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.partitioning import splittable
 from starloom.sources.records import ARRIVAL
 from starloom.sources.warehouse import Transaction
 
@@ -35,7 +34,11 @@ def with_tie_breaks(
         return versions.withColumn("data", F.hex("text_hash"))
     tie, short_hash = F.xxhash64(key, *ARRIVAL).alias("tie"), F.xxhash64("text_hash")
     ties = versions.groupBy(tie).agg((F.min(short_hash) != F.max(short_hash)).alias("is_real"))
-    tied = versions.select("*", tie).join(splittable(ties.where("is_real")), "tie", "left_semi")
-    tied = changes.spool(tied.drop("tie", "data").distinct())
+    # Unless Spark knows how few the ties are, it shuffles every version whole to meet them.
+    ties = changes.spool(ties.where("is_real").select("tie"))
     untied = versions.withColumn("data", F.lit(None).cast("string"))
-    return untied if tied.isEmpty() else untied.unionByName(texts.join(tied, "text_hash"))
+    if ties.isEmpty():
+        return untied
+    tied = versions.select("*", tie).join(ties, "tie", "left_semi")
+    tied = changes.spool(tied.drop("tie", "data").distinct())
+    return untied.unionByName(texts.join(tied, "text_hash"))
