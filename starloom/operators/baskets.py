@@ -1,11 +1,12 @@
 """Exact counts of the items that often share a basket.
 
-Three things keep the number of pairs, and each task's share of them, in check without losing any:
+Four things keep the number of pairs, and each task's share of them, in check without losing any:
 
 - An item in fewer than `min_count` baskets is in no frequent pair, and is dropped first.
 - Up to `min_count - 1` giant baskets are never paired up. A frequent pair must also occur in some
   other basket, so it is found there, and the giants that hold both items are added to its count.
 - Other large baskets are cut into blocks, and each pair of blocks is a piece of work of its own.
+- The pieces are dealt to as many tasks as their pairs call for, however few bytes they take.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 from starloom.operators.partitioning import splittable
 from starloom.session import checkpointed, run_together
 
+# A task holds a count for each different pair that it lists.
+PAIRS_PER_TASK = 1_000_000
+
 
 def frequent_pairs(contents: DataFrame, min_count: int, block_size: int = 256) -> DataFrame:
     """The pairs of items that are `together` in at least `min_count` baskets, with their `lift`.
@@ -31,7 +35,9 @@ def frequent_pairs(contents: DataFrame, min_count: int, block_size: int = 256) -
     giants = [row.basket for row in large.orderBy(F.desc("size")).take(min_count - 1)]
     in_giant = F.col("basket").isin(giants)
 
-    # Pairs are counted by number rather than by name, which halves their size.
+    # Pairs are counted by number rather than by name, which halves their size. The remainder of a
+    # number by `stride` is how many giants hold the item.
+    stride = len(giants) + 1
     items = checkpointed(
         contents.groupBy("item")
         .agg(
@@ -39,18 +45,22 @@ def frequent_pairs(contents: DataFrame, min_count: int, block_size: int = 256) -
             F.array(*(F.count_if(F.col("basket") == giant) for giant in giants))
             .cast("array<bigint>")
             .alias("in_giants"),
+            F.count_if(in_giant).alias("giant_count"),
         )
         .where(F.col("baskets") >= min_count)
-        .withColumn("number", F.monotonically_increasing_id())
+        .withColumn("number", F.monotonically_increasing_id() * stride + F.col("giant_count"))
     )
     numbered = contents.where(~in_giant).join(items.select("item", "number"), "item")
     blocks = large.select("basket", F.ceil(F.col("size") / block_size).alias("blocks"))
-    counts = _count_pairs(numbered.join(splittable(blocks), "basket", "left").fillna({"blocks": 1}))
+    blocked = numbered.join(splittable(blocks), "basket", "left").fillna({"blocks": 1})
+    counts = _count_pairs(blocked, _pairing_tasks(numbered))
 
+    # Most pairs are rare, and go before the joins unless enough giants hold each of their items.
+    at_most = F.expr(f"count + least(low % {stride}, high % {stride})")
     described = items.selectExpr("number", "struct(item, baskets, in_giants)")
     shared_giants = "size(filter(one.in_giants, (has, at) -> has + other.in_giants[at] = 2))"
     return (
-        counts.where(F.col("count") >= min_count - len(giants))
+        counts.where(at_most >= min_count)
         .join(described.toDF("low", "one"), "low")
         .join(described.toDF("high", "other"), "high")
         .withColumn("together", F.expr(f"count + {shared_giants}"))
@@ -64,7 +74,14 @@ def frequent_pairs(contents: DataFrame, min_count: int, block_size: int = 256) -
     )
 
 
-def _count_pairs(contents: DataFrame) -> DataFrame:
+def _pairing_tasks(contents: DataFrame) -> int:
+    """Enough tasks to keep every core busy, and each to about `PAIRS_PER_TASK` pairs."""
+    sizes = contents.groupBy("basket").count()
+    (pairs,) = sizes.selectExpr("zeroifnull(sum(count * (count - 1) DIV 2))").first()
+    return max(pairs // PAIRS_PER_TASK + 1, contents.sparkSession.sparkContext.defaultParallelism)
+
+
+def _count_pairs(contents: DataFrame, tasks: int) -> DataFrame:
     """How many baskets hold the item numbers `low` and `high`, given each basket's `blocks`."""
     tiles = (
         contents.selectExpr(
@@ -74,6 +91,7 @@ def _count_pairs(contents: DataFrame) -> DataFrame:
             "explode(sequence(0, blocks - 1)) AS other",
         )
         .withColumns({"row": F.least("own", "other"), "col": F.greatest("own", "other")})
+        .repartition(tasks, "basket", "row", "col")
         .groupBy("basket", "row", "col")
         .agg(
             F.expr("collect_list(IF(own <= other, number, NULL)) AS row_items"),

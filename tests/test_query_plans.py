@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from datetime import date
+from itertools import combinations
 
 import pytest
 
@@ -31,6 +32,7 @@ from starloom.reports.products import monthly_time_intelligence
 from starloom.reports.star import dated_orders, with_customer
 from starloom.sources.folders import open_tables, read_records, working_copy
 from starloom.sources.warehouse import Warehouse
+from tests.support.metrics import measured
 from tests.support.tables import staged, write_folder
 
 
@@ -109,6 +111,24 @@ def test_an_item_in_a_third_of_all_baskets_is_split(spark, skewed):
     assert "SortMergeJoin(skew=true) [item" in final_plan(frequent_pairs(contents, min_count=2))
 
 
+def test_giant_baskets_let_no_hopeless_pair_into_the_joins(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    baskets = [*combinations(range(40), 2), (0, 100, 101), *[range(100, 110)] * 4]
+    rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    pairs = frequent_pairs(spark.createDataFrame(rows), min_count=5, block_size=4)
+    by_high, by_low, *_ = measured(pairs, "SortMergeJoin", "numOutputRows")
+    assert by_high == by_low == 1
+    assert [(row.a.item, row.b.item, row.together) for row in pairs.collect()] == [(100, 101, 5)]
+
+
+@pytest.mark.parametrize(("baskets", "tasks"), [(30, 6), (90, 18)])
+def test_more_pairs_are_listed_by_more_tasks(spark, monkeypatch, baskets, tasks):
+    monkeypatch.setattr("starloom.operators.baskets.PAIRS_PER_TASK", 1000, raising=False)
+    pairs = frequent_pairs(spark.range(baskets * 20).selectExpr("id DIV 20", "id % 20"), 5)
+    assert re.search(rf"hashpartitioning\(basket\S+ row\S+ col\S+ {tasks}\)", final_plan(pairs))
+    assert [row.together for row in pairs.collect()] == [baskets] * 190
+
+
 def test_the_shelf_that_every_customer_shares_is_split(spark, skewed):
     offers = product_recommendations(spark, skewed, before=date(2027, 1, 1))
     assert "SortMergeJoin(skew=true) [shelf" in final_plan(offers)
