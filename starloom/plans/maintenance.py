compact_warehouse: stop scanning tables only to count rows

Symptom: Compacting a warehouse and reporting its storage read every table seven times or more.
Evidence: With 1.8 million stored order lines, 9.0 of the 47.8 million rows read went into counts: 5.6 million for file_rows, and 3.4 million for sizing the files, which ran the anti join with the retired keys an extra time.
Fix: file_rows comes from the Parquet footers, in one listing for all tables. Compaction counts the current rows while it writes their sorted ranges, and not at all if one file holds the table. The number of files is computed as before; their sizes may now differ by one range.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2126 -> 1545 s, shuffle 6.53 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 12.06 -> 7.67 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 277 -> 336 MB; at 6 GB of input CPU 8315 -> 6908 s, shuffle 51.22 -> 46.64 GB, spill 0.00 -> 0.00 GB, read 72.60 -> 46.33 GB, longest task 36 -> 37 s, peak JVM execution memory of a task 504 -> 474 MB; with hot keys, at 1 GB of input CPU 1983 -> 1794 s, shuffle 6.43 -> 4.99 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 7.69 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import batched
+from itertools import pairwise
 from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starloom.model import STRING, Table
@@ -19,7 +18,7 @@ from starloom.plans.calendar import create_calendar
 from starloom.session import run_together
 from starloom.sources import catalog
 from starloom.sources.files import Files
-from starloom.sources.listing import files_under, open_file
+from starloom.sources.listing import files_under, open_file, with_row_counts
 from starloom.sources.warehouse import Transaction, Warehouse
 
 TARGET_FILE_BYTES = 256 << 20
@@ -83,13 +82,23 @@ def rewrite_tables(
         stored_bytes = sum(Files(changes.spark, path).size(path) for path in paths)
         stored = changes.scan(table, paths).selectExpr("count(*)", f"sum({_row_bytes(table)})")
         stored_rows, plain_bytes = stored.first()
-        current_share = rows.count() / max(stored_rows, 1)
-        files = int(current_share * stored_bytes / file_bytes) + 1
-        if table.key:
-            ranges_per_file = int(current_share * (plain_bytes or 0) / files / SORT_BYTES) + 1
-            _overwrite_sorted(changes, table, rows, files, ranges_per_file)
+        most_files = stored_bytes // file_bytes + 1
+
+        def files_needed(count_current: Callable[[], int]) -> int:
+            may_be_fewer = most_files > 1 and changes.has(table.retired)
+            current_rows = count_current() if may_be_fewer else stored_rows
+            return int(current_rows / max(stored_rows, 1) * stored_bytes / file_bytes) + 1
+
+        ranges_per_file = (plain_bytes or 0) // most_files // SORT_BYTES + 1
+        if not table.key:
+            changes.overwrite(table, rows.repartition(files_needed(rows.count)))
+        elif ranges_per_file == 1:
+            changes.overwrite(table, _sorted_ranges(table, rows, files_needed(rows.count)))
         else:
-            changes.overwrite(table, rows.repartition(files))
+            # Counting the current rows beforehand would repeat the anti join that finds them.
+            ranges, seen = _sorted_ranges(table, rows, most_files * ranges_per_file), Observation()
+            ranges = changes.spool(ranges.observe(seen, F.count("*").alias("rows")))
+            _overwrite_sorted(changes, table, ranges, files_needed(lambda: seen.get["rows"]))
 
     present = [table for table in tables if changes.has(table)]
     run_together(changes.spark, *(partial(rewrite, table) for table in present))
@@ -102,18 +111,17 @@ def _row_bytes(table: Table) -> str:
     return " + ".join([f"{fixed}L", *(f"zeroifnull(octet_length(`{name}`))" for name in texts)])
 
 
-def _overwrite_sorted(
-    changes: Transaction, table: Table, rows: DataFrame, files: int, ranges_per_file: int
-) -> None:
-    """Sort each range of keys in a task of its own, and stream neighbouring ranges into a file."""
-    ranges = rows.repartitionByRange(files * ranges_per_file, table.key)
-    ranges = ranges.sortWithinPartitions(table.key)
-    if ranges_per_file == 1:
-        changes.overwrite(table, ranges)
-        return
+def _sorted_ranges(table: Table, rows: DataFrame, count: int) -> DataFrame:
+    """`rows` in `count` ranges of keys, each sorted in a task of its own."""
+    return rows.repartitionByRange(count, table.key).sortWithinPartitions(table.key)
+
+
+def _overwrite_sorted(changes: Transaction, table: Table, ranges: DataFrame, files: int) -> None:
+    """Stream neighbouring spooled `ranges` into files, which differ by one range at most."""
     # Spark numbers the files by range, but a scan of several would read the largest first.
-    paths = sorted(changes.spool(ranges).inputFiles(), key=_part_order)
-    groups = batched(paths, math.ceil(len(paths) / files))
+    paths = sorted(ranges.inputFiles(), key=_part_order)
+    cuts = sorted({len(paths) * number // files for number in range(files + 1)})
+    groups = (paths[start:end] for start, end in pairwise(cuts))
     contents = (stack(changes.scan(table, [unquote(path)]) for path in group) for group in groups)
     changes.overwrite_files(table, contents)
 
@@ -143,17 +151,22 @@ def summarise(rows: DataFrame, name: str) -> DataFrame:
 
 def storage_report(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
     """Each table's summary, with the `file_count` and `file_rows` of all its files, used or not."""
-    current = warehouse.snapshot()
+    current, root = warehouse.snapshot(), warehouse.root
+    paths = {
+        table: {*current.paths_of(table), *warehouse.files.matching(f"{root}/{table.name}/*")}
+        for table in tables
+    }
+    files = with_row_counts(files_under(warehouse.spark, sorted(set().union(*paths.values()))))
+    totals = F.count("*").alias("file_count"), F.sum("row_count").alias("file_rows")
+    folders = files.groupBy("origin").agg(*totals).collect()
 
     def report(table: Table) -> DataFrame:
-        written = warehouse.files.matching(f"{warehouse.root}/{table.name}/*")
-        paths = sorted({*current.paths_of(table), *written})
+        own = [folder for folder in folders if folder.origin in paths[table]]
         return summarise(current.read(table), table.name).withColumns(
             {
-                "file_count": F.lit(files_under(warehouse.spark, paths).count()).cast("bigint"),
-                "file_rows": F.lit(current.scan(table, paths).count()).cast("bigint"),
+                total: F.lit(sum(folder[total] for folder in own)).cast("bigint")
+                for total in ("file_count", "file_rows")
             }
         )
 
-    reports = run_together(warehouse.spark, *(partial(report, table) for table in tables))
-    return stack(reports).withColumnRenamed("name", "table_name")
+    return stack(map(report, tables)).withColumnRenamed("name", "table_name")

@@ -8,6 +8,7 @@ from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,22 @@ def open_file(origin: str, path: str) -> pa.NativeFile:
     return _resolve(origin)[0].open_input_file(path)
 
 
+def with_row_counts(files: DataFrame) -> DataFrame:
+    """Add the `row_count` in the footer of each Parquet file that `files_under` found."""
+    dealt = files.repartition(files.sparkSession.sparkContext.defaultParallelism)
+    return dealt.mapInArrow(_read_row_counts, "origin string, path string, row_count bigint")
+
+
+def _read_row_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def row_count(origin: str, path: str) -> int:
+        with open_file(origin, path) as content:
+            return pq.read_metadata(content).num_rows if content.size() else 0
+
+    for batch in batches:
+        counts = [row_count(**file) for file in batch.to_pylist()]
+        yield batch.append_column("row_count", pa.array(counts, pa.int64()))
+
+
 def _resolve(origin: str) -> tuple[FileSystem, str]:
     """The file system of a URI as Hadoop spells it, and the path there."""
     if origin not in _SYSTEMS:
