@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.partitioning import splittable
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name."""
@@ -47,6 +49,26 @@ def delete_matching(stored: DataFrame, values: DataFrame) -> DataFrame:
     return stored.join(values, values.columns, "left_anti").select(stored.columns)
 
 
+def matching_any(stored: DataFrame, values: Sequence[DataFrame], key: str) -> DataFrame:
+    """The stored rows that match any of `values`, each of which holds one column, in one scan.
+
+    A row comes once however many values it matches. Null matches nothing.
+    """
+    if len(values) == 1:
+        return stored.join(values[0], values[0].columns, "left_semi").select(stored.columns)
+    rows, matches = stored, F.lit(False)
+    for number, listed in enumerate(values):
+        column, found = listed.columns[0], f"_found_{number}"
+        if column == key:
+            matches |= F.col(key).isin(listed)
+        else:
+            # Other columns can have a hot value. Spark splits it in an outer join, but not for IN.
+            lookup = splittable(listed.toDF(found).distinct())
+            rows = rows.join(lookup, F.col(column) == F.col(found), "left")
+            matches |= F.col(found).isNotNull()
+    return rows.where(matches).select(stored.columns)
+
+
 def upsert(stored: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
     """Replace stored rows by the batch's, and add its new keys.
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ _COUNTS = {
     "keys_removed": "after IS NULL AND before IS NOT NULL",
     "rows_changed": "before != after",
 }
+# For each folder, whether the snapshot before and the snapshot after list it.
+_Folders = dict[str, tuple[bool, bool]]
 
 
 def compare_snapshots(before: Snapshot, after: Snapshot, tables: Sequence[Table]) -> DataFrame:
@@ -69,24 +72,39 @@ def _entries(before: Snapshot, after: Snapshot, table: Table) -> DataFrame:
         f"CAST({table.within or 'NULL'} AS string) AS within",
         *(f"in_{side}" for side in _SIDES),
     ]
-    stored = _scan_both(before, after, table.stamped).selectExpr(
+    row_folders, key_folders = (_listed(before, after, part) for part in (table, table.retired))
+    # An upsert's folder also lists the identities that it retires, so one entry stands for both.
+    upserts = {path for path, sides in row_folders.items() if key_folders.get(path) == sides}
+    key_folders = {path: sides for path, sides in key_folders.items() if path not in upserts}
+    stored = _scan_both(after, table.stamped, row_folders, upserts).selectExpr(
         *common,
         f"zeroifnull({LOAD_NUMBER}) AS load",
         f"{row_hash} AS fingerprint",
         f"CAST({time} AS timestamp_ntz) AS modified",
+        f"IF(is_upsert AND {table.key} IS NOT NULL, {LOAD_NUMBER}, NULL) AS retires",
     )
-    retired = _scan_both(before, after, table.retired).where(f"{table.key} IS NOT NULL")
+    if not key_folders:
+        return stored
+    retired = _scan_both(after, table.retired, key_folders).where(f"{table.key} IS NOT NULL")
     retired = retired.selectExpr(*common, f"{LOAD_NUMBER} AS retires")
     return stored.unionByName(retired, allowMissingColumns=True)
 
 
-def _scan_both(before: Snapshot, after: Snapshot, table: Table) -> DataFrame:
-    """The rows in the folders of either snapshot, flagged as `in_before` and `in_after`."""
+def _listed(before: Snapshot, after: Snapshot, table: Table) -> _Folders:
     old, new = set(before.paths_of(table)), set(after.paths_of(table))
-    groups = [paths for paths in (old - new, old & new, new - old) if paths] or [set()]
+    return {path: (path in old, path in new) for path in sorted(old | new)}
+
+
+def _scan_both(
+    tables: Snapshot, table: Table, folders: _Folders, upserts: Collection[str] = ()
+) -> DataFrame:
+    """The rows in folders of either snapshot, flagged `in_before`, `in_after` and `is_upsert`."""
+    groups = defaultdict(list)
+    for path, (old, new) in folders.items():
+        groups[old, new, path in upserts].append(path)
     return stack(
-        after.scan(table, sorted(paths)).selectExpr(
-            "*", f"{paths <= old} AS in_before", f"{paths <= new} AS in_after"
+        tables.scan(table, paths).selectExpr(
+            "*", f"{old} AS in_before", f"{new} AS in_after", f"{upserted} AS is_upsert"
         )
-        for paths in groups
+        for (old, new, upserted), paths in (groups or {(True, True, False): []}).items()
     )

@@ -30,11 +30,13 @@ class OrderBatch:
 
     `records` has all of them, and `versions` those that can be loaded, ready to be ranked. Neither
     holds a text that it does not need; `texts` is where `with_tie_breaks` finds the others.
+    `order_ids` names the orders that the versions reload, some more than once.
     """
 
     records: DataFrame
     versions: DataFrame
     texts: DataFrame | None
+    order_ids: DataFrame
 
 
 def read_orders(
@@ -48,8 +50,9 @@ def read_orders(
     records = changes.spool(slim)
     rejects.keep(changes, rejects.order_faults(records, calendar))
     texts = staged and staged.select(text_hash(), "data")
-    versions = with_tie_breaks(changes, loadable_orders(records, calendar), "sale_order_id", texts)
-    return OrderBatch(records, versions, texts)
+    loadable = loadable_orders(records, calendar)
+    versions = with_tie_breaks(changes, loadable, "sale_order_id", texts)
+    return OrderBatch(records, versions, texts, loadable.select("sale_order_id"))
 
 
 def load_order_headers(changes: Transaction, staged: DataFrame, calendar: Calendar) -> None:
@@ -77,7 +80,7 @@ def replace_lines(changes: Transaction, batch: OrderBatch, lines: DataFrame) ->
     whether stored or held. A line that moved here from another order leaves that order. Of lines
     that share an id, that of the newest order record is stored, then the first listed.
     """
-    orders = batch.versions.select("sale_order_id")
+    orders = batch.order_ids
     held = lines.where("is_orphan")
     rejects.keep(changes, rejects.as_unknown_product(held))
 

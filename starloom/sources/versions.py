@@ -27,8 +27,9 @@ def with_tie_breaks(
     """`versions`, ready for picking the first of each key in an order that ends with `data`.
 
     Where different texts tie for a key, the rows are given a second time with their text, which
-    puts them ahead of their own copies without. `texts` has the `data` of every `text_hash`, and is
-    not read if nothing ties. Records from pages need none, as each has a place of its own.
+    puts them ahead of their own copies without. `texts` has the `data` of every `text_hash`. It is
+    read once, however often the result is, and not at all if nothing ties. Records from pages need
+    none, as each has a place of its own.
     """
     if texts is None:
         return versions.withColumn("data", F.hex("text_hash"))
@@ -41,4 +42,4 @@ def with_tie_breaks(
         return untied
     tied = versions.select("*", tie).join(ties, "tie", "left_semi")
     tied = changes.spool(tied.drop("tie", "data").distinct())
-    return untied.unionByName(texts.join(tied, "text_hash"))
+    return untied.unionByName(changes.spool(texts.join(tied, "text_hash")))

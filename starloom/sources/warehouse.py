@@ -297,11 +297,11 @@ class Transaction(Snapshot):
     def delete(self, table: Table, *values: DataFrame) -> None:
         """Retire the rows that match any of `values`, each of which holds one column.
 
-        Of the stored rows, only those columns and the identity are read.
+        Of the stored rows, only those columns and the identity are read, and only once.
         """
         if self.has(table):
             stored = self.scan(table, self.paths_of(table))
-            hits = merge.stack(stored.join(rows, rows.columns, "left_semi") for rows in values)
+            hits = merge.matching_any(stored, values, table.key)
             self.attach(table.retired, self._write(table.retired, hits, self._next_load(table)))
 
     def overwrite_partitions(

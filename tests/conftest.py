@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 
 from starloom.session import build_session
-from starloom.sources.warehouse import Warehouse
+from starloom.sources.warehouse import Snapshot, Warehouse
 from tests.support.dirty import DirtyTables
+from tests.support.metrics import counted
 from tests.support.tables import read_folder, write_folder
 
 
@@ -72,6 +73,19 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def scanned(spark, monkeypatch):
+    """Counts the rows that Spark scans in the folders of tables."""
+    counter, scan = spark.sparkContext.accumulator(0), Snapshot.scan
+
+    def counting_scan(tables, table, paths):
+        rows = scan(tables, table, paths)
+        return counted(rows, counter) if set(paths) <= set(tables.paths_of(table)) else rows
+
+    monkeypatch.setattr(Snapshot, "scan", counting_scan)
+    return counter
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

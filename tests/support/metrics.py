@@ -2,6 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+
+def counted(frame, counter):
+    """`frame`, which adds to the accumulator `counter` whenever one of its rows is computed."""
+    tick = F.udf(lambda: counter.add(1) or True, "boolean").asNondeterministic()
+    return frame.where(tick())
+
 
 def measured(frame, step: str, metric: str) -> list[int]:
     """Run `frame`, and return a metric of each step of its plan whose name starts with `step`."""

@@ -7,11 +7,9 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from starloom.model import BIGINT, STRING, Table
 from starloom.plans import maintenance
-from starloom.sources.warehouse import Snapshot
 
 NOTES = Table("notes", {"id": BIGINT, "text": STRING}, key="id")
 ABSENT = Table("absent", NOTES.types, key="id")
@@ -27,20 +25,6 @@ def rewritten(spark, warehouse):
     return warehouse
 
 
-@pytest.fixture
-def scanned(spark, monkeypatch):
-    """Counts the rows that Spark scans in the folders of tables."""
-    counter, scan = spark.sparkContext.accumulator(0), Snapshot.scan
-    tick = F.udf(lambda: counter.add(1) or True, "boolean").asNondeterministic()
-
-    def counting_scan(tables, table, paths):
-        rows = scan(tables, table, paths)
-        return rows.where(tick()) if set(paths) <= set(tables.paths_of(table)) else rows
-
-    monkeypatch.setattr(Snapshot, "scan", counting_scan)
-    return counter
-
-
 def last_folder(warehouse) -> Path:
     return Path(urlparse(warehouse.snapshot().paths_of(NOTES)[-1]).path)
 
