@@ -16,23 +16,22 @@ from pyspark.sql.types import StructType
 
 from starloom.model import STAGED_BATCHES, STAR_SCHEMA, WATERMARKS, Table
 
-_DESCRIBE_ORDER = """
-    LEFT JOIN {0}.dim_employees AS employee ON employee.employee_code = sale.employee_code
-    LEFT JOIN {0}.dim_customers AS customer ON customer.customer_code = sale.customer_code
-    LEFT JOIN {0}.dim_date AS calendar ON calendar.date_key = sale.order_date"""
-
-# The views of `starloom.plans.views` as stored definitions; {0} is the namespace.
+# The views of `starloom.plans.views` as stored definitions; {0} is the namespace. The second builds
+# on the first, so that customer, employee and day are looked up per order rather than per line.
 _REPORTING_VIEWS = {
     "v_sales_analysis": """
         SELECT sale.*, customer_name, address AS customer_address, province AS customer_province,
                account_type, employee_name, year, month, quarter
-        FROM {0}.fact_sale_orders AS sale""",
+        FROM {0}.fact_sale_orders AS sale
+        LEFT JOIN {0}.dim_employees AS employee ON employee.employee_code = sale.employee_code
+        LEFT JOIN {0}.dim_customers AS customer ON customer.customer_code = sale.customer_code
+        LEFT JOIN {0}.dim_date AS calendar ON calendar.date_key = sale.order_date""",
     "v_item_analysis": """
         SELECT line.*, sale_order_no, order_date, product_name, category AS product_category,
-               customer_name, province AS customer_province, employee_name, year, month, quarter
+               customer_name, customer_province, employee_name, year, month, quarter
         FROM {0}.fact_sale_order_items AS line
         LEFT JOIN {0}.dim_products AS product ON product.product_code = line.product_code
-        JOIN {0}.fact_sale_orders AS sale ON sale.sale_order_id = line.sale_order_id""",
+        JOIN {0}.v_sales_analysis AS sale ON sale.sale_order_id = line.sale_order_id""",
 }
 
 
@@ -56,9 +55,9 @@ def publish(
     known = {name for name in listed if re.fullmatch("part_[0-9a-f]{20}", name)}
     used: set[str] = set()
 
-    def all_parts(table: Table) -> str:
+    def all_parts(table: Table, folders: Sequence[str]) -> str:
         selects = []
-        for path in paths.get(table.name, []):
+        for path in folders:
             part = f"part_{sha256(f'{path} {table.ddl}'.encode()).hexdigest()[:20]}"
             if part not in known | used:
                 schema = StructType.fromDDL(table.ddl)
@@ -68,21 +67,29 @@ def publish(
         nulls = ", ".join(f"CAST(NULL AS {type_}) AS {name}" for name, type_ in table.types.items())
         return " UNION ALL ".join(selects) or f"SELECT {nulls} WHERE false"
 
+    def current_rows(table: Table) -> str:
+        folders, retiring = paths.get(table.name, []), paths.get(table.retired.name, [])
+        # Only a later load retires a row, so if the last one was an upsert, all its rows count.
+        latest = [path for path in folders if path in retiring[-1:]]
+        earlier = [path for path in folders if path not in latest]
+        columns = ", ".join(table.columns)
+        select = f"SELECT {columns} FROM ({all_parts(table.stamped, earlier)}) AS stored"
+        if retiring:
+            retired = f"({all_parts(table.retired, retiring)}) AS retired"
+            select += f" LEFT ANTI JOIN {retired} ON {table.is_retired_sql}"
+        if latest:
+            select += f" UNION ALL SELECT {columns} FROM ({all_parts(table.stamped, latest)})"
+        return select
+
     batches = [
         Table(batch.name, {name: batch.types[name] for name in ("data", "extracted_at")})
         for batch in STAGED_BATCHES
         if paths.get(batch.name)
     ]
-    definitions = {}
-    for table in (*STAR_SCHEMA, WATERMARKS, *batches):
-        definitions[table.name] = (
-            f"SELECT {', '.join(table.columns)} FROM ({all_parts(table.stamped)}) AS stored"
-        )
-        if paths.get(table.retired.name):
-            retired = f"({all_parts(table.retired)}) AS retired"
-            definitions[table.name] += f" LEFT ANTI JOIN {retired} ON {table.is_retired_sql}"
+    tables = (*STAR_SCHEMA, WATERMARKS, *batches)
+    definitions = {table.name: current_rows(table) for table in tables}
     for name, select in _REPORTING_VIEWS.items():
-        definitions[name] = (select + _DESCRIBE_ORDER).format(namespace)
+        definitions[name] = select.format(namespace)
 
     for name, select in definitions.items():
         spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {select}")

@@ -11,7 +11,7 @@ def counted(frame, counter):
     return frame.where(tick())
 
 
-def measured(frame, step: str, metric: str) -> list[int]:
+def measured(frame, step: str | tuple[str, ...], metric: str) -> list[int]:
     """Run `frame`, and return a metric of each step of its plan whose name starts with `step`."""
     frame.collect()
     steps = _steps(frame._jdf.queryExecution().executedPlan())
